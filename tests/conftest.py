@@ -1,14 +1,22 @@
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.hostile import hostile_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
+from tiffin.jobs.catalog import JOBS
 from tiffin.plans import admission, matching, ordering
 from tiffin.session import build_session
+from tiffin.sources.releases import Release, load_tables
+from tiffin.sources.scratch import materialize
 
 
 @pytest.fixture(scope="session")
@@ -27,52 +35,80 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture
-def configure(spark):
-    """Changes session settings for one test."""
-    earlier = {}
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
 
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
 
-    yield apply
-    for name, value in earlier.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+@contextmanager
+def _large_data_paths(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "BLOCK_BITS", 3)
+        patch.setattr(admission, "SERIAL_CLAIMS", 25)
+        patch.setattr(matching, "RANKS_PER_PAGE", 4)
+        yield
 
 
 @pytest.fixture
-def as_on_a_cluster(configure, monkeypatch):
+def as_on_a_cluster(spark):
     """Makes small data take the paths of large data: no broadcasts, many blocks and pages, several passes."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(ordering, "BLOCK_BITS", 3)
-    monkeypatch.setattr(admission, "SERIAL_CLAIMS", 25)
-    monkeypatch.setattr(matching, "RANKS_PER_PAGE", 4)
+    with _large_data_paths(spark):
+        yield
 
 
-@pytest.fixture(scope="session")
-def sample_dir(data_dir) -> str:
-    return str(data_dir / "sf0.01")
+@dataclass(frozen=True)
+class Run:
+    name: str
+    input_dir: str
+    output_dir: str
+    result: DataFrame
 
+    @property
+    def before(self) -> Release:
+        return load_tables(self.result.sparkSession, self.input_dir)
 
-@pytest.fixture(scope="session")
-def hostile_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=1))
+    @property
+    def published(self) -> Release:
+        return load_tables(self.result.sparkSession, self.output_dir)
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def _job_of(test) -> str:
+    return test.get_closest_marker("job").args[0]
 
 
-@pytest.fixture(params=["sample", "hostile", "empty"])
-def any_dir(request) -> str:
-    """Each kind of input in turn. The hostile tables also take the code paths of large data."""
-    if request.param == "hostile":
-        request.getfixturevalue("as_on_a_cluster")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session", params=["sample", "hostile", "empty"])
+def _runs(request, spark, tmp_path_factory):
+    """Runs the jobs of all selected tests on one kind of input, several at a time since each leaves most cores idle."""
+    input_dir, outputs = request.getfixturevalue(f"{request.param}_dir"), tmp_path_factory.mktemp("runs")
+    tests = [test for test in request.session.items if "_runs" in test.fixturenames]
+    names = {_job_of(test) for test in tests if test.callspec.params["_runs"] == request.param}
+
+    def start(name: str) -> Run:
+        output = [str(outputs / name)] if "output_dir" in inspect.signature(JOBS[name]).parameters else []
+        return Run(name, input_dir, str(outputs / name), materialize(JOBS[name](spark, input_dir, *output), "result"))
+
+    with _large_data_paths(spark) if request.param == "hostile" else nullcontext(), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(start, name) for name in sorted(names, reverse=True)}
+
+
+@pytest.fixture
+def run(request, _runs) -> Run:
+    """The job named by the test's `job` mark, run on sample, hostile and empty tables in turn.
+
+    The hostile tables also take the code paths of large data.
+    """
+    return _runs[_job_of(request.node)].result()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.jobs.specs import sql_spec
 from tiffin.model import LOGS, STORED_TABLES, fields_of
@@ -23,6 +24,18 @@ ARROW_TYPES = {
 }
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]):
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def write_table(path: Path, table: str, rows: Iterable[dict]) -> None:
     schema = pa.schema([(field.name, ARROW_TYPES[field.type]) for field in fields_of(table)])
     path.parent.mkdir(parents=True, exist_ok=True)

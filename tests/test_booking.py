@@ -2,11 +2,11 @@
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.one_at_a_time import Service
 from tests.support import assert_rows, rows_of
 from tiffin.functions.stock import balance
-from tiffin.jobs import dispatch, ordering, service, streams
-from tiffin.sources.releases import load_tables
 
 
 def assert_decisions(frame, outcomes):
@@ -46,45 +46,49 @@ def assert_confirmed(tables, model):
     assert all(statuses[trip["delivery_id"]] == trip["status"] for trip in model.rows["deliveries"])
 
 
-def test_place_orders(spark, any_dir, tmp_path):
-    model = Service(any_dir)
+@pytest.mark.job("place_orders")
+def test_place_orders(run):
+    model = Service(run.input_dir)
     outcomes = model.run("order")
-    assert_decisions(ordering.place_orders(spark, any_dir, str(tmp_path)), outcomes)
-    assert_booked(load_tables(spark, str(tmp_path)), model, outcomes)
+    assert_decisions(run.result, outcomes)
+    assert_booked(run.published, model, outcomes)
 
 
-def test_process_request_log(spark, any_dir, tmp_path):
-    model = Service(any_dir)
+@pytest.mark.job("process_request_log")
+def test_process_request_log(run):
+    model = Service(run.input_dir)
     outcomes = model.run("target", "order", "confirm")
-    assert_decisions(service.process_request_log(spark, any_dir, str(tmp_path)), outcomes)
-    tables = load_tables(spark, str(tmp_path))
+    assert_decisions(run.result, outcomes)
+    tables = run.published
     assert_booked(tables, model, outcomes)
     assert_confirmed(tables, model)
     assert_rows(tables["targets"].select("user_id", "target_kcal"), model.targets.items())
 
 
-def test_stream_orders(spark, any_dir, tmp_path):
-    model = Service(any_dir)
+@pytest.mark.job("stream_orders")
+def test_stream_orders(run):
+    model = Service(run.input_dir)
     outcomes = model.run("order", by_arrival=True)
-    assert_decisions(streams.stream_orders(spark, any_dir, str(tmp_path)), outcomes)
-    assert_booked(load_tables(spark, str(tmp_path)), model, outcomes)
+    assert_decisions(run.result, outcomes)
+    assert_booked(run.published, model, outcomes)
 
 
-def test_stream_orders_with_confirmations(spark, any_dir, tmp_path):
-    model = Service(any_dir)
+@pytest.mark.job("stream_orders_with_confirmations")
+def test_stream_orders_with_confirmations(run):
+    model = Service(run.input_dir)
     outcomes = model.run("order", "confirm", by_arrival=True)
-    decisions = streams.stream_orders_with_confirmations(spark, any_dir, str(tmp_path))
-    assert_decisions(decisions.drop("schedule_id"), outcomes)
-    tables = load_tables(spark, str(tmp_path))
+    assert_decisions(run.result.drop("schedule_id"), outcomes)
+    tables = run.published
     assert_booked(tables, model, outcomes)
     assert_confirmed(tables, model)
 
 
-def test_import_orders(spark, any_dir, tmp_path):
-    model = Service(any_dir)
+@pytest.mark.job("import_orders")
+def test_import_orders(run):
+    model = Service(run.input_dir)
     outcomes = model.import_orders()
-    assert_rows(ordering.import_orders(spark, any_dir, str(tmp_path)), outcomes)
-    tables = load_tables(spark, str(tmp_path))
+    assert_rows(run.result, outcomes)
+    tables = run.published
     imported = (
         new_rows(tables, model, "meal_orders")
         .join(new_rows(tables, model, "schedules"), "order_id", "full")
@@ -95,8 +99,9 @@ def test_import_orders(spark, any_dir, tmp_path):
     assert_stock(tables, model)
 
 
-def test_run_business_flow(spark, any_dir):
-    model = Service(any_dir)
+@pytest.mark.job("run_business_flow")
+def test_run_business_flow(run):
+    model = Service(run.input_dir)
     model.run("target")
     asked = defaultdict(list)
     for outcome in model.run("order"):
@@ -114,12 +119,13 @@ def test_run_business_flow(spark, any_dir):
         orders = (len(booked), len(asked[user_id]) - len(booked), sum(booked))
         return user_id, model.targets.get(user_id), *orders, len(billed[user_id]), sum(billed[user_id]), on_target[user_id]
 
-    assert_rows(service.run_business_flow(spark, any_dir), map(summary, model.users))
+    assert_rows(run.result, map(summary, model.users))
 
 
-def test_lost_sales(spark, any_dir):
+@pytest.mark.job("lost_sales")
+def test_lost_sales(run):
     groups, per_day = defaultdict(list), Counter()
-    for outcome in Service(any_dir).run("order"):
+    for outcome in Service(run.input_dir).run("order"):
         groups[outcome["requested_at"].date(), outcome["reject_code"] or "ACCEPTED"].append(outcome)
         per_day[outcome["requested_at"].date()] += 1
 
@@ -128,11 +134,12 @@ def test_lost_sales(spark, any_dir):
         quoted = sum(outcome["quoted_price"] or 0 for outcome in outcomes)
         return day, code, len(outcomes), len(users), quoted, len(outcomes) / per_day[day]
 
-    assert_rows(ordering.lost_sales(spark, any_dir), [summary(*group, outcomes) for group, outcomes in groups.items()])
+    assert_rows(run.result, [summary(*group, outcomes) for group, outcomes in groups.items()])
 
 
-def test_courier_shortfall(spark, any_dir):
-    model = Service(any_dir, unlimited_couriers=True)
+@pytest.mark.job("courier_shortfall")
+def test_courier_shortfall(run):
+    model = Service(run.input_dir, unlimited_couriers=True)
     outcomes = model.run("order")
 
     def summary(day):
@@ -141,7 +148,7 @@ def test_courier_shortfall(spark, any_dir):
         return day, len(prices), sum(prices), free, max(len(prices) - free, 0)
 
     days = {outcome["quoted_date"] for outcome in outcomes} - {None}
-    assert_rows(dispatch.courier_shortfall(spark, any_dir), map(summary, days))
+    assert_rows(run.result, map(summary, days))
 
 
 def test_hostile_tables_reach_every_rule(hostile_dir):

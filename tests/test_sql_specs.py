@@ -7,6 +7,6 @@ from tiffin.jobs.catalog import JOBS
 from tiffin.jobs.specs import has_sql_spec
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_sql_spec(name)])
-def test_job_matches_its_sql(spark, any_dir, name):
-    assert_matches_spec(JOBS[name](spark, any_dir), name, any_dir)
+@pytest.mark.parametrize("name", [pytest.param(job, marks=pytest.mark.job(job)) for job in JOBS if has_sql_spec(job)])
+def test_job_matches_its_sql(run, name):
+    assert_matches_spec(run.result, name, run.input_dir)

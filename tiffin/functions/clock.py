@@ -7,14 +7,6 @@ from pyspark.sql import functions as F
 
 from tiffin.model import SLOT_CUT_OFFS
 
-MICROS_PER_SECOND = 1_000_000
-
-
-def epoch_micros(time: str) -> Column:
-    """Microseconds since 1970-01-01 00:00:00."""
-    seconds = f"cast({time} - timestamp_ntz'1970-01-01 00:00:00' as decimal(18,6))"
-    return F.expr(f"cast({seconds} * {MICROS_PER_SECOND} as bigint)")
-
 
 def epoch_minute(time: str) -> Column:
     """The number of the clock minute in which `time` falls."""
@@ -31,6 +23,10 @@ def seconds_between(earlier: str, later: str) -> Column:
     return F.expr(f"cast({later} - {earlier} as bigint)")
 
 
+def hour_start(time: str) -> Column:
+    return F.expr(f"cast(cast({time} as date) as timestamp_ntz) + make_dt_interval(0, hour({time}))")
+
+
 def week_start(time: str) -> Column:
     """The Monday on or before a date or time."""
     return F.trunc(F.to_date(time), "week")

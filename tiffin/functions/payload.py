@@ -95,11 +95,6 @@ def _reject_code(field: Field) -> str:
 
 
 def violations(fields: Iterable[Field]) -> str:
-    """An array with one `(column_name, reject_code)` for every field whose value is not acceptable."""
-
-    def finding(name: str, code: str) -> str:
-        return f"named_struct('column_name', '{name}', 'reject_code', {code})"
-
-    findings = ", ".join(finding(field.name, _reject_code(field)) for field in fields)
-    unreadable = finding("payload", "'BAD_PAYLOAD'")
-    return f"if(payload_keys is null, array({unreadable}), filter(array({findings}), f -> f.reject_code is not null))"
+    """All that is wrong with the payload, as text like `age:OUT_OF_RANGE,sex:BAD_ENUM`; empty if nothing is."""
+    findings = ", ".join(f"concat('{field.name}:', {_reject_code(field)})" for field in fields)
+    return f"if(payload_keys is null, 'payload:BAD_PAYLOAD', concat_ws(',', {findings}))"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.operators import edits, inserts, integrity
+from tiffin.operators import duplicates, edits, inserts, intake, integrity
 from tiffin.sources.releases import load_tables
 
 
@@ -36,4 +36,9 @@ def reconcile_orders(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def duplicate_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders that were submitted again within a minute under a new id, each tied to its original."""
-    return integrity.duplicate_orders(load_tables(spark, input_dir)["meal_orders"])
+    return duplicates.duplicate_orders(load_tables(spark, input_dir)["meal_orders"])
+
+
+def calorie_cap_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stored meals that break today's calorie cap, as imports, lowered targets and changed dishes can cause."""
+    return intake.meals_over_cap(load_tables(spark, input_dir))

@@ -14,6 +14,7 @@ from tiffin.jobs import (
     dispatch,
     finance,
     kitchen,
+    loading,
     maintenance,
     nutrition,
     ordering,
@@ -31,6 +32,7 @@ AREAS = (
     dispatch,
     finance,
     customers,
+    loading,
     maintenance,
     audits,
     streams,

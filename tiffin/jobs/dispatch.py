@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.functions.labels import ACCEPTED
 from tiffin.model import Changes
 from tiffin.operators import booking, couriers, deliveries, orders
+from tiffin.operators.derived import with_precomputed
 from tiffin.operators.logs import BY_TIME, requests_of
 from tiffin.plans.ordering import sequenced
 from tiffin.sources.releases import Publisher, load_tables
-from tiffin.sources.scratch import materialize
 
 MANIFESTS = "courier_manifests"
 
@@ -29,8 +29,8 @@ def assign_couriers(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = load_tables(spark, input_dir)
     requests = requests_of(tables["requests"], "order")
     queue = sequenced(orders.quote_orders(tables, requests).where(ACCEPTED).select(*BY_TIME, "delivery_date"), BY_TIME)
-    busy = materialize(couriers.busy_couriers(orders.near_orders(tables, queue)), "busy")
-    assigned = couriers.assign_couriers(tables, queue, busy)
+    nearby = with_precomputed(orders.near_orders(tables, queue), couriers.busy_couriers)
+    assigned = couriers.assign_couriers(queue, couriers.shortlist(nearby, queue))
     return assigned.select("request_id", "delivery_date", "courier_id", "reject_code")
 
 

@@ -1,48 +1,16 @@
-"""Jobs that load the stored tables and apply the edit log to them. Rejected edits are published with their reason."""
+"""Jobs that change the stored tables directly. Rejected edits are published with their reason."""
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.functions.labels import ACCEPTED
-from tiffin.model import STORED_TABLES, Changes, columns_of
-from tiffin.operators import inserts, integrity, recipes, removals, updates
-from tiffin.session import concurrently
-from tiffin.sources.csv_dump import read_dump, write_dump
+from tiffin.model import BROWSING, columns_of
+from tiffin.operators import customers, inserts, recipes, removals, updates
 from tiffin.sources.releases import Publisher, load_tables
 
 
-def load_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the stored tables without the rows that break a constraint. Returns the row counts of each table.
-
-    The rows left out, and all that depend on them, go to the table `quarantine` with their reason.
-    """
-    publisher = Publisher(spark, input_dir, output_dir)
-    return integrity.quarantine_summary(publisher.commit("snapshot", integrity.quarantine(publisher.tables)))
-
-
-def dump_and_reload(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Dump the stored tables as CSV and publish them anew from those files alone, which proves the dump restorable.
-
-    The dump stays under `_dumps` in the output folder. Returns the reloaded users with a few counts from other tables.
-    """
-    publisher = Publisher(spark, input_dir, output_dir)
-    dump = f"{publisher.folder}/_dumps/{uuid4().hex[:12]}"
-
-    def through_csv(table: str) -> DataFrame:
-        write_dump(publisher.tables[table], f"{dump}/{table}")
-        reloaded = read_dump(spark, table, f"{dump}/{table}")
-        expected, found = publisher.tables[table].count(), reloaded.count()
-        if found != expected:
-            raise RuntimeError(f"the dump of {table} has {found} rows instead of {expected}")
-        return reloaded
-
-    reloaded = dict(zip(STORED_TABLES, concurrently(spark, through_csv, STORED_TABLES)))
-    return integrity.user_digest(publisher.commit("reload", Changes(replace=reloaded)))
-
-
 def assign_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """The key that each inserted order, delivery and allergy would get, counting on from its table's largest."""
     tables = load_tables(spark, input_dir)
@@ -85,6 +53,15 @@ def update_menus(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return _update(spark, input_dir, output_dir, "menus")
 
 
+def expire_subscriptions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Send subscribers back to browsing after four weeks without an order, unless a meal is due. Returns who."""
+    publisher = Publisher(spark, input_dir, output_dir)
+    dormant = customers.dormant_subscribers(publisher.tables, days=28)
+    outcomes, changes = updates.update_rows(publisher.tables, "users", dormant, {"status": F.lit(BROWSING)})
+    publisher.commit("expiry", changes)
+    return outcomes.select("user_id", "last_ordered_at", "column_name", "reject_code")
+
+
 def maintain_recipes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply recipe inserts, updates and deletes at once. Returns the table, marked `INSERTED`, `UPDATED` or `KEPT`."""
     publisher = Publisher(spark, input_dir, output_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.model import EVENING, MIDDAY, MORNING, Tables
-from tiffin.operators.allergens import with_blocked_dishes
+from tiffin.operators.allergens import BLOCKED_COUNT, IS_BLOCKED, with_blocked_dishes
 from tiffin.operators.stock import HAS_PORTIONS
 from tiffin.plans.joins import lookup, scalar
 from tiffin.plans.ordering import numbered, sequenced
@@ -40,7 +40,7 @@ def rank_safe_menus(tables: Tables, cut_off: dt.date, picks: int = 5) -> DataFra
         .groupBy("user_id")
         .agg(F.sum("orders").alias("total"), F.expr("map_from_entries(collect_list(struct(place, orders))) as history"))
     )
-    places = f"array_union(map_keys(history), sequence(1L, {picks} + size(blocked)))"
+    places = f"array_union(map_keys(history), sequence(1L, {picks} + {BLOCKED_COUNT}))"
     candidates = (
         with_blocked_dishes(customers, tables)
         .selectExpr("*", f"explode({places}) as place")
@@ -49,7 +49,7 @@ def rank_safe_menus(tables: Tables, cut_off: dt.date, picks: int = 5) -> DataFra
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "menu_id")
     return (
         lookup(candidates, chart, "place", "inner")
-        .where("not array_contains(blocked, menu_id)")
+        .where(f"not {IS_BLOCKED}")
         .withColumn("score", F.expr(f"(orders + {PRIOR_ORDERS} * popularity) / (total + {PRIOR_ORDERS})"))
         .withColumn("pick_rank", F.row_number().over(best_first))
         .where(f"pick_rank <= {picks}")

@@ -11,27 +11,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.model import Tables
+from tiffin.operators.derived import derived
 from tiffin.operators.trips import trips
-from tiffin.plans.joins import join_containing, join_similar, lookup, union_all
+from tiffin.plans.joins import join_containing, join_similar, lookup, spread, union_all
 
 MAX_TYPOS = 2
 
+_MATCH = ["allergy_text", "menu_id"]
+_DISH_WORD, _DISH_BIT = "shiftright(menu_id, 6)", "int(menu_id & 63)"
+
+# SQL over the column that `with_blocked_dishes` adds.
+IS_BLOCKED = f"(bit_get(blocked[{_DISH_WORD}], {_DISH_BIT}) <=> 1)"
+BLOCKED_COUNT = "aggregate(map_values(blocked), 0, (total, bits) -> total + bit_count(bits))"
+
 
 def worded(allergies: DataFrame) -> DataFrame:
     """Allergies with their lower-cased wording as `allergy_text`."""
     return allergies.selectExpr("allergy_id", "user_id", "lower(allergy) as allergy_text")
 
 
-def clashing_dishes(allergies: DataFrame, menus: DataFrame) -> DataFrame:
-    """One row per `allergy_text` and `menu_id` that clash, with the flags `by_category` and `by_ingredient`."""
+def _matches(allergies: DataFrame, menus: DataFrame) -> DataFrame:
+    """`(allergy_text, menu_id, by_category)` for each way in which a wording clashes with a dish."""
     wordings = worded(allergies).select("allergy_text").distinct()
     categories = menus.selectExpr("menu_id", "lower(allergen_category) as category").where("category is not null")
     contents = menus.selectExpr("menu_id", "lower(ingredients) as contents")
     named = join_containing(wordings, "allergy_text", "allergy_text", categories, "category")
     listed = join_containing(contents, "menu_id", "contents", wordings, "allergy_text")
+    return named.selectExpr(*_MATCH, "true as by_category").union(listed.selectExpr(*_MATCH, "false"))
+
+
+def clashing_dishes(allergies: DataFrame, menus: DataFrame) -> DataFrame:
+    """One row per `allergy_text` and `menu_id` that clash, with the flags `by_category` and `by_ingredient`."""
     return (
-        union_all([named.withColumn("by_category", F.lit(True)), listed.withColumn("by_category", F.lit(False))])
-        .groupBy("allergy_text", "menu_id")
+        spread(_matches(allergies, menus), *_MATCH)
+        .groupBy(*_MATCH)
         .agg(F.expr("bool_or(by_category) as by_category"), F.expr("bool_or(not by_category) as by_ingredient"))
     )
 
@@ -55,21 +68,35 @@ def allergen_conflicts(allergies: DataFrame, menus: DataFrame) -> DataFrame:
     )
 
 
-def with_clashes(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add to rows with a `user_id` and a `menu_id` the number of the user's allergies that clash with the dish."""
-    conflicts = allergen_conflicts(tables["allergies"], tables["menus"]).select("user_id", "menu_id", "clashes")
-    return lookup(rows, conflicts, ["user_id", "menu_id"]).fillna(0, ["clashes"])
+@derived
+def blocked_dishes(tables: Tables) -> DataFrame:
+    """The dishes that each user must not eat, as a bitmap: `(user_id, dish_word, dish_bits)`, 64 dish ids to a row.
+
+    One allergy blocks dozens of dishes, so this is about a tenth the size of `allergen_conflicts`.
+    """
+    by_wording = (
+        _matches(tables["allergies"], tables["menus"])
+        .groupBy("allergy_text", F.expr(f"{_DISH_WORD} as dish_word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, {_DISH_BIT})) as dish_bits"))
+    )
+    held = lookup(worded(tables["allergies"]), by_wording, "allergy_text", "inner")
+    return held.groupBy("user_id", "dish_word").agg(F.bit_or("dish_bits").alias("dish_bits"))
+
+
+def with_allergic(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add to rows with a `user_id` and a `menu_id` whether the user is `allergic` to the dish."""
+    found = lookup(rows.withColumn("dish_word", F.expr(_DISH_WORD)), blocked_dishes(tables), ["user_id", "dish_word"])
+    return found.selectExpr("* except (dish_word, dish_bits)", f"bit_get(dish_bits, {_DISH_BIT}) <=> 1 as allergic")
 
 
 def with_blocked_dishes(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add `blocked`: the sorted ids of the dishes that the row's user must not eat, at most the whole catalogue."""
-    held = worded(tables["allergies"]).select("user_id", "allergy_text").distinct()
-    blocked = (
-        lookup(held, clashing_dishes(tables["allergies"], tables["menus"]), "allergy_text", "inner")
-        .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_set(menu_id)) as blocked"))
-    )
-    return lookup(rows, blocked, "user_id").withColumn("blocked", F.expr("coalesce(blocked, array())"))
+    """Add the whole bitmap of each row's user as `blocked`, a map from word to bits, for use with `IS_BLOCKED`.
+
+    The map is bounded by the catalogue, however many allergies the user has.
+    """
+    bitmap = F.expr("map_from_entries(sort_array(collect_list(struct(dish_word, dish_bits)))) as blocked")
+    found = lookup(rows, blocked_dishes(tables).groupBy("user_id").agg(bitmap), "user_id")
+    return found.withColumn("blocked", F.expr("coalesce(blocked, map())"))
 
 
 def exposure_audit(tables: Tables) -> DataFrame:
@@ -88,8 +115,7 @@ def exposure_audit(tables: Tables) -> DataFrame:
 def retag_impact(tables: Tables, new_menus: DataFrame) -> DataFrame:
     """Deliveries in transit whose dish is safe for the customer as stored, but not as `new_menus` has it."""
     pair = ["user_id", "menu_id"]
-    before = allergen_conflicts(tables["allergies"], tables["menus"])
-    newly_unsafe = allergen_conflicts(tables["allergies"], new_menus).join(before, pair, "left_anti")
+    newly_unsafe = with_allergic(allergen_conflicts(tables["allergies"], new_menus), tables).where("not allergic")
     under_way = lookup(trips(tables).where("in_transit"), tables["meal_orders"], "order_id", "inner")
     return lookup(under_way, newly_unsafe, pair, "inner").select(
         "delivery_id", "order_id", *pair, "delivery_date", "courier_id", "allergy_id"
@@ -106,7 +132,7 @@ def unmatched_allergies(tables: Tables) -> DataFrame:
         worded(tables["allergies"])
         .groupBy("allergy_text")
         .agg(F.count_distinct("user_id").alias("user_count"))
-        .join(clashing_dishes(tables["allergies"], menus), "allergy_text", "left_anti")
+        .join(_matches(tables["allergies"], menus), "allergy_text", "left_anti")
     )
     known = menus.selectExpr("lower(allergen_category) as term").union(tables["stock"].selectExpr("lower(ingredient)"))
     wordings = tables["allergies"].selectExpr("lower(allergy) as text").distinct()

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from tiffin.functions.clock import whole_seconds
 from tiffin.functions.labels import ACCEPTED
 from tiffin.model import Changes, Tables, key_of
-from tiffin.operators.couriers import SHIFT, assign_couriers, assign_returning_couriers, busy_couriers
+from tiffin.operators import couriers
+from tiffin.operators.allergens import blocked_dishes
 from tiffin.operators.deliveries import CONFIRM_OUTCOMES, confirm_deliveries, courier_returns, dispatch
+from tiffin.operators.derived import with_precomputed
+from tiffin.operators.intake import daily_calories
 from tiffin.operators.logs import BY_TIME, REQUEST_ARGUMENTS, unanswered
-from tiffin.operators.orders import near_orders, order_facts
+from tiffin.operators.orders import near_orders, order_facts, standings
 from tiffin.operators.rationing import admit_orders
 from tiffin.operators.rows import as_rows_of, next_key
-from tiffin.operators.stock import deduct_stock
+from tiffin.operators.stock import deduct_stock, dish_needs
 from tiffin.operators.targets import TARGET_OUTCOMES, upsert_targets
 from tiffin.plans.joins import lookup, union_all
 from tiffin.plans.ordering import numbered, sequenced, totals_before
+from tiffin.session import side_by_side
 from tiffin.sources.scratch import materialize
 
 ORDER_OUTCOMES = "order_outcomes"
@@ -35,23 +39,39 @@ def record_orders(tables: Tables, orders: DataFrame) -> Changes:
     )
 
 
-def _book(tables: Tables, decided: DataFrame, assigned: DataFrame) -> Changes:
-    """Number the `assigned` orders and record them, together with the outcome of every `decided` request."""
+def _prepared_for(tables: Tables, requests: DataFrame) -> Tables:
+    """The tables cut to the dates of `requests`, with everything that admission looks up worked out once."""
+    lookups = (blocked_dishes, daily_calories, couriers.busy_couriers, standings, dish_needs)
+    return with_precomputed(near_orders(tables, requests), *lookups)
+
+
+def _admit_and_book(tables: Tables, nearby: Tables, queue: DataFrame, returns: DataFrame | None = None) -> Changes:
+    """Decide a queue of order facts, then give the accepted orders their couriers and keys, and record everything."""
+    decided, candidates = side_by_side(
+        queue.sparkSession,
+        lambda: materialize(admit_orders(nearby, queue, couriers_return=returns is not None), "decided"),
+        lambda: couriers.shortlist(nearby, queue.where(ACCEPTED)),
+    )
+    accepted = decided.where(ACCEPTED)
+    if returns is None:
+        assigned = couriers.assign_couriers(accepted, candidates)
+    else:
+        assigned = couriers.assign_returning_couriers(accepted, candidates, returns)
+
     keys = {key_of(table): next_key(tables, table, "number") for table in ("meal_orders", "schedules", "deliveries")}
-    numbers = numbered(decided.where(ACCEPTED).select("position"), [], "number")
-    booked = assigned.join(numbers, "position").withColumns(keys).select(*_REQUEST, *keys, *SHIFT, "total_price")
+    booked = assigned.join(numbered(accepted.select("position"), [], "number"), "position").withColumns(keys)
+    booked = booked.select(*_REQUEST, *keys, *couriers.SHIFT, "total_price")
     outcomes = materialize(union_all([booked, decided.where(f"not {ACCEPTED}").select(*_REQUEST)]), "booked")
-    orders = outcomes.where(ACCEPTED).withColumns({"slot": F.lower("slot"), "ordered_at": whole_seconds("requested_at")})
-    return record_orders(tables, orders) | dispatch(orders) | Changes(append={ORDER_OUTCOMES: outcomes})
+    as_stored = {"slot": F.lower("slot"), "ordered_at": whole_seconds("requested_at")}
+    orders = outcomes.where(ACCEPTED).withColumns(as_stored)
+    return record_orders(nearby, orders) | dispatch(orders) | Changes(append={ORDER_OUTCOMES: outcomes})
 
 
 def place_orders(tables: Tables, requests: DataFrame, order: Sequence[str] = BY_TIME) -> Changes:
     """Decide new order requests one after another by `order`, and book those accepted."""
-    nearby = near_orders(tables, requests)
-    busy = materialize(busy_couriers(nearby), "busy")
-    queue = sequenced(order_facts(nearby, unanswered(requests, tables, ORDER_OUTCOMES), busy), order)
-    decided = materialize(admit_orders(tables, queue), "decided")
-    return _book(tables, decided, assign_couriers(tables, decided.where(ACCEPTED), busy))
+    nearby = _prepared_for(tables, requests)
+    queue = sequenced(order_facts(nearby, unanswered(requests, tables, ORDER_OUTCOMES)), order)
+    return _admit_and_book(tables, nearby, queue)
 
 
 def _with_target_in_force(facts: DataFrame, target_outcomes: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -65,8 +85,7 @@ def _with_target_in_force(facts: DataFrame, target_outcomes: DataFrame, order: S
         .agg(F.min(F.struct(*order)).alias("renewed_at"), F.max("target_kcal").alias("renewed_kcal"))
     )
     in_force = F.expr(f"if(struct({', '.join(order)}) > renewed_at, renewed_kcal, target_kcal)")
-    targets = {"target_kcal": in_force, "highest_target_kcal": F.greatest(in_force, "target_kcal")}
-    return lookup(facts, renewals, "user_id").withColumns(targets).drop("renewed_at", "renewed_kcal")
+    return lookup(facts, renewals, "user_id").withColumn("target_kcal", in_force).drop("renewed_at", "renewed_kcal")
 
 
 def process_in_turn(
@@ -82,10 +101,8 @@ def process_in_turn(
     target in force, and the couriers who have come back, at its own turn.
     """
     changes = confirm_deliveries(tables, confirmations, order)
-    nearby = near_orders(tables, orders)
-    busy = materialize(busy_couriers(nearby), "busy")
-    facts = order_facts(nearby, unanswered(orders, tables, ORDER_OUTCOMES), busy)
-    facts = facts.withColumn("highest_target_kcal", F.col("target_kcal"))
+    nearby = _prepared_for(tables, orders)
+    facts = order_facts(nearby, unanswered(orders, tables, ORDER_OUTCOMES))
     if targets is not None:
         changes |= upsert_targets(tables, targets)
         facts = _with_target_in_force(facts, changes.append[TARGET_OUTCOMES], order)
@@ -98,14 +115,13 @@ def process_in_turn(
     queue = union_all([dated, events.where("delivery_date is null")]).where("courier_id is null")
     queue = materialize(queue.drop("courier_id", "returned"), "queue")
 
-    decided = materialize(admit_orders(tables, queue, highest_target="highest_target_kcal"), "decided")
-    returned = events.where("courier_id is not null").select(*SHIFT, "position")
-    return changes | _book(tables, decided, assign_returning_couriers(tables, decided.where(ACCEPTED), busy, returned))
+    returned = events.where("courier_id is not null").select(*couriers.SHIFT, "position")
+    return changes | _admit_and_book(tables, nearby, queue, returned)
 
 
 def _rehearse(tables: Tables, requests: DataFrame, limit_couriers: bool) -> DataFrame:
-    nearby = near_orders(tables, requests)
-    return admit_orders(tables, sequenced(order_facts(nearby, requests, busy_couriers(nearby)), BY_TIME), limit_couriers)
+    nearby = _prepared_for(tables, requests)
+    return admit_orders(nearby, sequenced(order_facts(nearby, requests), BY_TIME), limit_couriers)
 
 
 def lost_sales(tables: Tables, requests: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.clock import month_start
 from tiffin.functions.labels import first_label
 from tiffin.model import COURIER, Tables
+from tiffin.operators.derived import derived
 from tiffin.operators.trips import trips
 from tiffin.plans.joins import lookup, scalar, spread, union_all
 from tiffin.plans.matching import take_lowest
@@ -27,6 +28,13 @@ def couriers(tables: Tables) -> DataFrame:
     return tables["staff"].where(f"staff_role = '{COURIER}'").selectExpr("staff_id as courier_id")
 
 
+@derived
+def roster(tables: Tables) -> DataFrame:
+    """The couriers with their `rank`, which counts up the ids from 1."""
+    return numbered(sequenced(couriers(tables), ["courier_id"]), [], "rank").select("rank", "courier_id")
+
+
+@derived
 def busy_couriers(tables: Tables) -> DataFrame:
     """The `(delivery_date, courier_id)` on which a courier on the staff has a delivery in transit."""
     return trips(tables).where("in_transit").select(*SHIFT).distinct().join(couriers(tables), "courier_id")
@@ -44,22 +52,22 @@ def free_couriers(tables: Tables, dated: DataFrame) -> DataFrame:
     return _on_every_date(tables, dated, "delivery_date").join(busy, SHIFT, "left_anti")
 
 
-def with_free_count(rows: DataFrame, tables: Tables, busy: DataFrame) -> DataFrame:
-    """Add `free_couriers`, the number of couriers who are not `busy` on the row's `delivery_date`."""
-    counted = lookup(rows, busy.groupBy("delivery_date").agg(F.count("*").alias("busy")), "delivery_date")
+def with_free_count(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add `free_couriers`, the number of couriers who are not busy on the row's `delivery_date`."""
+    busy = busy_couriers(tables).groupBy("delivery_date").agg(F.count("*").alias("busy"))
+    counted = lookup(rows, busy, "delivery_date")
     return counted.withColumn("free_couriers", scalar(couriers(tables), "count(*)") - F.zeroifnull("busy")).drop("busy")
 
 
-def _shortlist(tables: Tables, orders: DataFrame, busy: DataFrame) -> DataFrame:
-    """`(delivery_date, rank, courier_id)` for the couriers that `orders` can reach, with `rank` counting up the ids.
+def shortlist(tables: Tables, orders: DataFrame) -> DataFrame:
+    """`(delivery_date, rank, courier_id)` for the couriers whom `orders` can reach, and whether each is `busy`.
 
     A date with n orders and b busy couriers never gets past the n + b lowest ids. So the work follows the number of
     orders rather than couriers times dates.
     """
-    roster = numbered(sequenced(couriers(tables), ["courier_id"]), [], "rank").select("rank", "courier_id")
     runs = (
         orders.select("delivery_date")
-        .union(busy.select("delivery_date"))
+        .union(busy_couriers(tables).select("delivery_date"))
         .groupBy("delivery_date")
         .agg(F.count("*").alias("reach"))
         .selectExpr("*", f"explode(sequence(1, reach, {RANKS_PER_RUN})) as start")
@@ -67,28 +75,29 @@ def _shortlist(tables: Tables, orders: DataFrame, busy: DataFrame) -> DataFrame:
     ranks = spread(runs, "delivery_date", "start").selectExpr(
         "delivery_date", f"explode(sequence(start, least(start + {RANKS_PER_RUN - 1}, reach))) as rank"
     )
-    return materialize(ranks.hint("merge").join(roster, "rank"), "shortlist")
+    reached = ranks.hint("merge").join(roster(tables), "rank")
+    flagged = reached.join(busy_couriers(tables).withColumn("busy", F.lit(True)), SHIFT, "left")
+    return materialize(flagged.fillna(False, ["busy"]), "shortlist")
 
 
-def assign_couriers(tables: Tables, orders: DataFrame, busy: DataFrame) -> DataFrame:
-    """Give the k-th of the sequenced `orders` of each date the k-th lowest free courier, or `NO_COURIER`."""
-    free = _shortlist(tables, orders, busy).join(busy, SHIFT, "left_anti").withColumnRenamed("rank", "position")
+def assign_couriers(orders: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Give the k-th of the sequenced `orders` of a date the k-th free courier of its `shortlist`, or `NO_COURIER`."""
+    free = candidates.where("not busy").selectExpr(*SHIFT, "rank as position")
     turns = numbered(free, ["delivery_date"], "turn").drop("position")
     assigned = numbered(orders, ["delivery_date"], "turn").join(turns, ["delivery_date", "turn"], "left")
     return assigned.withColumn("reject_code", first_label(NO_COURIER="courier_id is null")).drop("turn")
 
 
-def assign_returning_couriers(tables: Tables, orders: DataFrame, busy: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add to each of the sequenced `orders` the lowest `courier_id` free at its turn; there must be one.
+def assign_returning_couriers(orders: DataFrame, candidates: DataFrame, returns: DataFrame) -> DataFrame:
+    """Add to each of the sequenced `orders` the lowest `courier_id` of the `shortlist` that is free at its turn.
 
-    `returns` tells at which `position` in that sequence a `busy` courier becomes free for the rest of a date.
+    There must be one. `returns` tells at which `position` a busy courier becomes free for the rest of a date.
     """
-    shortlist = _shortlist(tables, orders, busy)
-    free_from_start = shortlist.join(busy, SHIFT, "left_anti").withColumn("position", F.expr("-rank"))
-    offers = union_all([free_from_start, shortlist.join(returns, SHIFT)])
-    highest_rank = shortlist.agg(F.max("rank")).first()[0] or 0
+    free_from_start = candidates.where("not busy").withColumn("position", F.expr("-rank"))
+    offers = union_all([free_from_start, candidates.join(returns, SHIFT)])
+    highest_rank = candidates.agg(F.max("rank")).first()[0] or 0
     taken = take_lowest(orders, offers, "delivery_date", highest_rank)
-    return orders.join(taken, "position").join(shortlist, ["delivery_date", "rank"]).drop("rank")
+    return orders.join(taken, "position").join(candidates, ["delivery_date", "rank"]).drop("rank", "busy")
 
 
 def double_bookings(tables: Tables) -> DataFrame:

@@ -72,6 +72,19 @@ def subscription_history(tables: Tables, edits: DataFrame, orders: DataFrame) ->
     )
 
 
+def dormant_subscribers(tables: Tables, days: int) -> DataFrame:
+    """Subscribers who have ordered before, but not in the `days` dates up to the latest order, and have no meal due."""
+    latest = scalar(tables["meal_orders"], "to_date(max(ordered_at))")
+    last_orders = tables["meal_orders"].groupBy("user_id").agg(F.max("ordered_at").alias("last_ordered_at"))
+    expecting = tables["schedules"].where(F.col("delivery_date") > latest).select("user_id").distinct()
+    return (
+        tables["users"]
+        .where(IS_SUBSCRIBED)
+        .join(last_orders.where(F.datediff(latest, "last_ordered_at") >= days), "user_id")
+        .join(expecting, "user_id", "left_anti")
+    )
+
+
 def retention_cohorts(orders: DataFrame) -> DataFrame:
     """For the customers who first ordered in each week: how many ordered in every week since, and for how much."""
     orders = orders.where(HAS_PORTIONS).withColumn("week", week_start("ordered_at"))

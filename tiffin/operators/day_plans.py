@@ -6,6 +6,7 @@ over calorie totals, so its cost follows dishes times distinct totals and not th
 
 from __future__ import annotations
 
+import json
 import sys
 
 import numpy as np
@@ -45,9 +46,10 @@ class _Catalogue:
         self.by_total = np.argsort(triples, kind="stable")
         self.totals = triples[self.by_total]
 
-    def cheapest_plans(self, blocked: np.ndarray, targets: np.ndarray):
+    def cheapest_plans(self, blocked: dict[int, int], targets: np.ndarray):
         """Yield `(target, price, kcal, menu_ids)` for each of `targets` that can be met without `blocked` dishes."""
-        price = np.where(np.isin(self.ids, blocked), _UNAFFORDABLE, self.price)[:, None]
+        unsafe = [blocked.get(menu_id >> 6, 0) >> (menu_id & 63) & 1 for menu_id in self.ids.tolist()]
+        price = np.where(unsafe, _UNAFFORDABLE, self.price)[:, None]
         dish = np.arange(len(price))[:, None]
         ending_one = np.full((len(price), len(self.singles)), _UNAFFORDABLE)
         ending_one[dish, self.single_of[:, None]] = price
@@ -78,20 +80,21 @@ def _plan_shard(diets: pd.DataFrame, dishes: pd.DataFrame) -> pd.DataFrame:
     if len(diets) and len(dishes) >= 3:
         catalogue = _Catalogue(dishes)
         for row in diets.itertuples():
-            plans += [(row.diet, *plan) for plan in catalogue.cheapest_plans(row.blocked, row.targets)]
+            blocked = {int(word): bits for word, bits in json.loads(row.diet).items()}
+            plans += [(row.diet, *plan) for plan in catalogue.cheapest_plans(blocked, row.targets)]
     return pd.DataFrame(plans, columns=["diet", "target_kcal", "plan_price", "plan_kcal", "menu_ids"])
 
 
 def plan_safe_day(tables: Tables) -> DataFrame:
     """For every subscriber with a target: the cheapest plan at most `TOLERANCE_KCAL` below it, or nulls."""
     users = with_blocked_dishes(subscribers_with_target(tables), tables)
-    users = materialize(users.withColumn("diet", F.expr("sha2(array_join(blocked, ','), 256)")), "diets")
+    users = materialize(users.withColumn("diet", F.to_json("blocked")).drop("blocked"), "diets")
     shards = shuffle_partitions(users) * SHARDS_PER_PARTITION
     diets = (
-        users.groupBy("diet", "blocked", F.expr(f"target_kcal div {TARGET_SPAN} as span"))
+        users.groupBy("diet", F.expr(f"target_kcal div {TARGET_SPAN} as span"))
         .agg(F.collect_set("target_kcal").alias("targets"))
         .withColumn("shard", F.expr(f"int(pmod(xxhash64(diet, span), {shards}))"))
     )
     dishes = tables["menus"].selectExpr("menu_id", "kcal", "price", f"explode(sequence(0, {shards - 1})) as shard")
     paired = spread(diets, "shard").groupBy("shard").cogroup(spread(dishes, "shard").groupBy("shard"))
-    return lookup(users.drop("blocked"), paired.applyInPandas(_plan_shard, _PLANS), ["diet", "target_kcal"]).drop("diet")
+    return lookup(users, paired.applyInPandas(_plan_shard, _PLANS), ["diet", "target_kcal"]).drop("diet")

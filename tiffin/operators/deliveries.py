@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tiffin.functions.clock import delivery_date
 from tiffin.functions.labels import ACCEPTED, IS_DELIVERED, first_label
 from tiffin.model import DELIVERED, IN_TRANSIT, Changes, Tables
-from tiffin.operators.couriers import SHIFT, assign_couriers, busy_couriers, couriers
+from tiffin.operators.couriers import SHIFT, assign_couriers, busy_couriers, couriers, shortlist
+from tiffin.operators.derived import with_precomputed
 from tiffin.operators.logs import BY_TIME, unanswered
 from tiffin.operators.rows import as_rows_of, next_key
 from tiffin.operators.trips import trips
@@ -39,8 +40,8 @@ def create_deliveries(tables: Tables) -> Changes:
     waiting = tables["meal_orders"].join(scheduled, "order_id", "left_anti")
     dated = waiting.withColumn("delivery_date", delivery_date("slot", "ordered_at"))
     queue = sequenced(dated.drop("slot", "portions", "total_price"), ["ordered_at", "order_id"])
-    busy = materialize(busy_couriers(tables), "busy")
-    assigned = materialize(assign_couriers(tables, queue.where("delivery_date is not null"), busy), "assigned")
+    due = queue.where("delivery_date is not null")
+    assigned = materialize(assign_couriers(due, shortlist(with_precomputed(tables, busy_couriers), due)), "assigned")
     booked = numbered(assigned.where(ACCEPTED), [], "number").withColumns(
         {"schedule_id": next_key(tables, "schedules", "number"), "delivery_id": next_key(tables, "deliveries", "number")}
     )
@@ -57,11 +58,12 @@ def judge_confirmations(tables: Tables, requests: DataFrame, order: Sequence[str
     requests for one schedule is never sorted.
     """
     is_done = f"bool_or({IS_DELIVERED}) and not bool_or(lower(status) > '{DELIVERED}')"
+    asked = requests.select("schedule_id").distinct()
     states = (
-        tables["deliveries"]
+        lookup(tables["deliveries"], asked, "schedule_id", "left_semi")
         .groupBy("schedule_id")
         .agg(F.count("*").alias("trips"), F.expr(f"{is_done} as done"))
-        .join(tables["schedules"].select("schedule_id", "delivery_date"), "schedule_id")
+        .join(tables["schedules"].select("schedule_id", "delivery_date").join(asked, "schedule_id"), "schedule_id")
     )
     winners = (
         requests.groupBy("schedule_id", F.to_date("requested_at").alias("request_date"))

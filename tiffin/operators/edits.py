@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from tiffin.functions.payload import default_text, is_named, payload_entries, typed_value, violations
 from tiffin.model import PAYLOAD_FIELDS
 
+IS_INVALID = "violations != ''"
+
+
+def _chosen(log: DataFrame, tables: Iterable[str], *kinds: str) -> DataFrame:
+    return log.where(F.col("table_name").isin(*tables) & F.col("kind").isin(*kinds))
+
 
 def edits_of(log: DataFrame, tables: Iterable[str], *kinds: str) -> DataFrame:
     """The distinct edits of the given kinds that concern one of `tables`."""
-    return log.where(F.col("table_name").isin(*tables) & F.col("kind").isin(*kinds)).distinct()
+    return _chosen(log, tables, *kinds).distinct()
 
 
 def _opened(edits: DataFrame) -> DataFrame:
@@ -28,25 +34,29 @@ def read_payloads(log: DataFrame, table: str, kind: str) -> DataFrame:
     """The distinct inserts or updates of `table`, with their payloads read.
 
     Adds `values`, a struct with every declared field; `named`, the keys that the payload holds; and `violations`,
-    the `(column_name, reject_code)` of all that is wrong with it.
+    which lists each bad column with its reject code and is empty for a valid payload.
     """
     fields = PAYLOAD_FIELDS[table]
     values = ", ".join(f"{typed_value(field, fill_default=kind == 'insert')} as {field.name}" for field in fields)
-    return _opened(edits_of(log, [table], kind)).selectExpr(
+    edits = _opened(_chosen(log, [table], kind)).selectExpr(
         "* except (payload_keys, payload_texts)",
         f"struct({values}) as values",
         "payload_keys as named",
         f"{violations(fields)} as violations",
     )
+    return edits.distinct()
 
 
 def check_columns(log: DataFrame) -> DataFrame:
     """One row per insert or update and column that breaks a not-null, enum, length or range rule."""
     found = _by_table({table: violations(fields) for table, fields in PAYLOAD_FIELDS.items()})
     return (
-        _opened(edits_of(log, PAYLOAD_FIELDS, "insert", "update"))
-        .selectExpr("edit_id", "table_name", f"inline({found})")
+        _opened(_chosen(log, PAYLOAD_FIELDS, "insert", "update"))
+        .selectExpr("edit_id", "table_name", f"{found} as violations")
+        .selectExpr("edit_id", "table_name", "explode(str_to_map(violations)) as (column_name, reject_code)")
+        .where("reject_code is not null")
         .select("edit_id", "column_name", "table_name", "reject_code")
+        .distinct()
     )
 
 
@@ -62,8 +72,9 @@ def apply_defaults(log: DataFrame) -> DataFrame:
         if entries:
             filled[table] = f"map({', '.join(entries)})"
     return (
-        _opened(edits_of(log, filled, "insert"))
+        _opened(_chosen(log, filled, "insert"))
         .selectExpr("edit_id", "table_name", f"explode({_by_table(filled)}) as (column_name, default_value)")
         .where("default_value is not null")
         .select("edit_id", "column_name", "table_name", "default_value")
+        .distinct()
     )

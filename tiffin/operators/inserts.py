@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.labels import ACCEPTED, first_label
 from tiffin.model import IN_TRANSIT, Changes, Tables, foreign_keys_of, key_of
-from tiffin.operators.allergens import with_clashes
+from tiffin.operators.allergens import with_allergic
+from tiffin.operators.booking import record_orders
 from tiffin.operators.couriers import couriers
-from tiffin.operators.edits import edits_of, read_payloads
+from tiffin.operators.derived import with_precomputed
+from tiffin.operators.edits import IS_INVALID, edits_of, read_payloads
 from tiffin.operators.integrity import parent_keys
 from tiffin.operators.logs import BY_EDIT_TIME, unanswered
-from tiffin.operators.orders import with_standing
+from tiffin.operators.orders import standings
 from tiffin.operators.rationing import admit_on_stock
-from tiffin.operators.booking import record_orders
 from tiffin.operators.rows import as_rows_of, next_key
+from tiffin.operators.stock import dish_needs
 from tiffin.plans.joins import lookup, union_all
 from tiffin.plans.ordering import numbered, sequenced, totals_before
 from tiffin.sources.scratch import materialize
@@ -69,7 +71,7 @@ def _checked_inserts(tables: Tables, log: DataFrame, table: str) -> DataFrame:
     """The inserts of `table`, each judged alone. The new row, less its key, is in a struct named after the table."""
     edits = read_payloads(log, table, "insert")
     edits = edits.withColumn("row_id", F.col(key_of(table)) if table in SELF_KEYED else F.lit(None).cast("bigint"))
-    conditions = {"INVALID_ROW": "size(violations) > 0"}
+    conditions = {"INVALID_ROW": IS_INVALID}
     links = foreign_keys_of(table)
     for link in links:
         parents = parent_keys(tables, link).withColumn(f"has_{link.column}", F.lit(True))
@@ -111,14 +113,15 @@ def _checked_imports(tables: Tables, log: DataFrame) -> DataFrame:
     """Imported orders with their values filled in, judged on all that comes before the stock."""
     edits = read_payloads(log, "meal_orders", "insert")
     edits = edits.selectExpr(*_EDIT[:-1], "user_id", "menu_id", "staff_id as courier_id", "values.*")
-    edits = lookup(with_clashes(with_standing(edits, tables), tables), tables["menus"].select("menu_id", "price"), "menu_id")
+    edits = with_allergic(lookup(edits, standings(tables), "user_id"), tables)
+    edits = lookup(edits, tables["menus"].select("menu_id", "price"), "menu_id")
     edits = lookup(edits, couriers(tables).withColumn("is_courier", F.lit(True)), "courier_id")
     reject_code = first_label(
-        INVALID_ROW="size(violations) > 0",
+        INVALID_ROW=IS_INVALID,
         INVALID_PORTIONS="portions < 1",
         NOT_SUBSCRIBED="not subscribed",
         NO_TARGET="target_kcal is null",
-        ALLERGEN="clashes > 0",
+        ALLERGEN="allergic",
     )
     is_sent = "delivery_date is not null and courier_id is not null"
     return edits.withColumns(
@@ -128,7 +131,7 @@ def _checked_imports(tables: Tables, log: DataFrame) -> DataFrame:
             "delivery_status": F.expr(f"if({is_sent}, coalesce(delivery_status, '{IN_TRANSIT}'), null)"),
             "is_orphan": F.expr("subscribed is null or price is null or (courier_id is not null and is_courier is null)"),
         }
-    ).drop("subscribed", "target_kcal", "clashes", "price", "is_courier")
+    ).drop("subscribed", "target_kcal", "allergic", "price", "is_courier")
 
 
 def import_orders(tables: Tables, log: DataFrame) -> Changes:
@@ -136,6 +139,7 @@ def import_orders(tables: Tables, log: DataFrame) -> Changes:
 
     An order gets a schedule if it has a date, and a delivery if it has a courier too.
     """
+    tables = with_precomputed(tables, dish_needs)
     queue = sequenced(_checked_imports(tables, unanswered(log, tables, IMPORT_OUTCOMES)), BY_EDIT_TIME)
     decided = admit_on_stock(tables, queue, MISSING_PARENT="is_orphan", OUT_OF_RANGE="total_price is null")
     decided = materialize(decided.drop("is_orphan"), "decided")

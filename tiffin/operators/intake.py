@@ -9,8 +9,10 @@ from tiffin.functions.clock import week_start
 from tiffin.functions.labels import blank_if_rejected, first_label
 from tiffin.functions.nutrition import TOLERANCE_KCAL, energy_need, intake_status
 from tiffin.model import Tables
+from tiffin.operators.derived import derived
 from tiffin.operators.trips import scheduled_orders, within_dates
 from tiffin.plans.joins import lookup
+from tiffin.plans.ordering import sequenced, totals_before
 
 ANALYSIS = """
     case status
@@ -21,12 +23,15 @@ ANALYSIS = """
     end"""
 
 
+def _meals(tables: Tables) -> DataFrame:
+    return lookup(scheduled_orders(tables), tables["menus"].select("menu_id", "kcal"), "menu_id", "inner")
+
+
+@derived
 def daily_calories(tables: Tables) -> DataFrame:
     """Meals and calories per user and delivery date, at the dishes' current calories, delivered or not."""
-    meals = lookup(scheduled_orders(tables), tables["menus"].select("menu_id", "kcal"), "menu_id", "inner")
-    return meals.groupBy("user_id", "delivery_date").agg(
-        F.expr("count(*) as meals"), F.expr("sum(kcal * portions) as scheduled_kcal")
-    )
+    days = _meals(tables).groupBy("user_id", "delivery_date")
+    return days.agg(F.expr("count(*) as meals"), F.expr("sum(kcal * portions) as scheduled_kcal"))
 
 
 def with_scheduled_kcal(rows: DataFrame, tables: Tables, date: str) -> DataFrame:
@@ -136,3 +141,22 @@ def stale_targets(tables: Tables) -> DataFrame:
         .groupBy(*drifted.columns)
         .agg(F.expr("count_if(scheduled_kcal > formula_kcal) as days_over"))
     )
+
+
+def meals_over_cap(tables: Tables) -> DataFrame:
+    """The scheduled meals that, counted in the order of ordering, leave their user's day above the target."""
+    day = ["user_id", "delivery_date"]
+    meals = _meals(tables).selectExpr("schedule_id", "order_id", *day, "ordered_at", "kcal * portions as meal_kcal")
+    heavy_days = (
+        meals.groupBy(*day)
+        .agg(F.expr("sum(greatest(meal_kcal, 0)) as peak_kcal"))
+        .join(tables["targets"].select("user_id", "target_kcal"), "user_id")
+        .where("peak_kcal > target_kcal")
+    )
+    in_turn = sequenced(lookup(meals, heavy_days, day, "inner"), [*day, "ordered_at", "order_id", "schedule_id"])
+    return (
+        totals_before(in_turn, day, earlier_kcal="meal_kcal")
+        .withColumn("excess_kcal", F.expr("earlier_kcal + meal_kcal - target_kcal"))
+        .where("excess_kcal > 0")
+        .select("schedule_id", "order_id", *day, "target_kcal", "meal_kcal", "excess_kcal")
+    )

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.clock import epoch_minute, seconds_between
 from tiffin.functions.payload import broken_rules
 from tiffin.model import FOREIGN_KEYS, STORED_TABLES, Changes, ForeignKey, Tables, fields_of, foreign_keys_of, key_of
 from tiffin.plans.joins import lookup, union_all
@@ -37,6 +36,12 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
     return union_all(_orphans(tables[link.table], tables, link) for link in FOREIGN_KEYS)
 
 
+def duplicate_keys(tables: Tables) -> DataFrame:
+    """`(table_name, key_value, holders)` for each key that several stored rows share. All other code assumes none."""
+    keys = (tables[name].selectExpr(f"'{name}' as table_name", f"{key_of(name)} key_value") for name in STORED_TABLES)
+    return union_all(keys).groupBy("table_name", "key_value").agg(F.count("*").alias("holders")).where("holders > 1")
+
+
 def column_violations(rows: DataFrame, table: str) -> DataFrame:
     """`(row_id, column_name, reject_code)` for each value in `rows` that breaks a rule declared for `table`."""
     findings = []
@@ -127,37 +132,6 @@ def reconcile_orders(tables: Tables) -> DataFrame:
     )
 
 
-def duplicate_orders(orders: DataFrame) -> DataFrame:
-    """Orders that repeat an equal one within 60 seconds, each tied to the first of its chain.
-
-    Equal orders in one clock minute always chain, so they are reduced to one row first. The window that links the
-    minutes then sees at most one row per minute, however often an order was submitted.
-    """
-    same = ["user_id", "menu_id", "slot", "portions"]
-    orders = orders.withColumns({"slot": F.lower("slot"), "minute": epoch_minute("ordered_at")})
-    minutes = orders.groupBy(*same, "minute").agg(
-        F.min(F.struct("ordered_at", "order_id")).alias("first"),
-        F.max("ordered_at").alias("last_at"),
-        F.count("*").alias("submissions"),
-    )
-    in_time = Window.partitionBy(*same).orderBy("minute")
-    chains = (
-        minutes.withColumn("previous_at", F.lag("last_at").over(in_time))
-        .withColumn("follows_on", F.expr("first.ordered_at - previous_at <= interval 60 seconds"))
-        .withColumn("original", F.last(F.expr("if(follows_on, null, first)"), ignorenulls=True).over(in_time))
-        .where("follows_on or submissions > 1")
-        .select(*same, "minute", "original")
-    )
-    repeats = lookup(orders, chains, [*same, "minute"], "inner").where("order_id != original.order_id")
-    return repeats.select(
-        "order_id",
-        F.col("original.order_id").alias("original_order_id"),
-        "user_id",
-        seconds_between("original.ordered_at", "ordered_at").alias("seconds_after"),
-        "total_price",
-    )
-
-
 def user_digest(tables: Tables) -> DataFrame:
     """Every user with figures that a lossy copy of the tables would change: they rest on times, nulls and empty text."""
     orders = tables["meal_orders"].groupBy("user_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.labels import ACCEPTED, IS_SUBSCRIBED
 from tiffin.model import Tables
-from tiffin.operators.allergens import allergen_conflicts, with_blocked_dishes
+from tiffin.operators.allergens import IS_BLOCKED, allergen_conflicts, with_blocked_dishes
 from tiffin.operators.intake import remaining_calories
 from tiffin.operators.stock import HAS_PORTIONS
 from tiffin.operators.trips import scheduled_orders
@@ -33,7 +33,7 @@ def safe_menus(tables: Tables, days: DataFrame) -> DataFrame:
     budgets = spread(with_blocked_dishes(budgets, tables), *days.columns)
     dishes = tables["menus"].select("menu_id", "menu_name", "kcal", "price")
     fitting = join_at_most(budgets, "remaining_kcal", dishes, "kcal")
-    return fitting.where("not array_contains(blocked, menu_id)").drop("blocked", "reject_code")
+    return fitting.where(f"not {IS_BLOCKED}").drop("blocked", "reject_code")
 
 
 def dish_reach(tables: Tables) -> DataFrame:

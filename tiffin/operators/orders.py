@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tiffin.functions.clock import delivery_date
 from tiffin.functions.labels import ACCEPTED, IS_SUBSCRIBED, blank_if_rejected, first_label
 from tiffin.model import Tables
-from tiffin.operators.allergens import with_blocked_dishes, with_clashes
-from tiffin.operators.couriers import busy_couriers, with_free_count
+from tiffin.operators.allergens import IS_BLOCKED, allergen_conflicts, with_allergic, with_blocked_dishes
+from tiffin.operators.couriers import with_free_count
+from tiffin.operators.derived import derived
 from tiffin.operators.intake import with_scheduled_kcal
 from tiffin.operators.stock import portion_limits
 from tiffin.operators.trips import within_dates
@@ -49,15 +50,16 @@ def quote_orders(tables: Tables, requests: DataFrame) -> DataFrame:
     return quoted.withColumns(blank_if_rejected("delivery_date", "total_price", "order_kcal"))
 
 
-def with_standing(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add `subscribed`, null for an unknown user, and `target_kcal`, null without a target."""
+@derived
+def standings(tables: Tables) -> DataFrame:
+    """Per user id: `subscribed`, null for an unknown user, and `target_kcal`, null without a target."""
     accounts = tables["users"].selectExpr("user_id", f"{IS_SUBSCRIBED} as subscribed")
-    return lookup(rows, accounts.join(tables["targets"].select("user_id", "target_kcal"), "user_id", "full"), "user_id")
+    return accounts.join(tables["targets"].select("user_id", "target_kcal"), "user_id", "full")
 
 
 def check_eligibility(tables: Tables, requests: DataFrame) -> DataFrame:
     """Check subscription, then target. An unknown user passes the first test and is judged on the second."""
-    return with_standing(requests, tables).withColumns(
+    return lookup(requests, standings(tables), "user_id").withColumns(
         {
             "has_target": F.expr("target_kcal is not null"),
             "reject_code": first_label(NOT_SUBSCRIBED="not subscribed", NO_TARGET="target_kcal is null"),
@@ -75,24 +77,26 @@ def check_calorie_cap(tables: Tables, requests: DataFrame) -> DataFrame:
 
 def check_allergens(tables: Tables, requests: DataFrame) -> DataFrame:
     """Check each request's dish against all allergies of its user."""
-    return with_clashes(requests, tables).withColumn("reject_code", first_label(ALLERGEN="clashes > 0"))
+    conflicts = allergen_conflicts(tables["allergies"], tables["menus"]).select("user_id", "menu_id", "clashes")
+    checked = lookup(requests, conflicts, ["user_id", "menu_id"]).fillna(0, ["clashes"])
+    return checked.withColumn("reject_code", first_label(ALLERGEN="clashes > 0"))
 
 
-def order_facts(tables: Tables, requests: DataFrame, busy: DataFrame) -> DataFrame:
+def order_facts(tables: Tables, requests: DataFrame) -> DataFrame:
     """Quote each request and add all that the tables say about its user and its date."""
-    facts = with_clashes(with_standing(quote_orders(tables, requests), tables), tables)
-    return with_free_count(with_scheduled_kcal(facts, tables, "delivery_date"), tables, busy)
+    facts = with_allergic(lookup(quote_orders(tables, requests), standings(tables), "user_id"), tables)
+    return with_free_count(with_scheduled_kcal(facts, tables, "delivery_date"), tables)
 
 
 def screen_orders(tables: Tables, requests: DataFrame) -> DataFrame:
     """The first rule that each request would break if it were the only one."""
     tables = near_orders(tables, requests)
-    facts = lookup(order_facts(tables, requests, busy_couriers(tables)), portion_limits(tables), "menu_id")
+    facts = lookup(order_facts(tables, requests), portion_limits(tables), "menu_id")
     broken = first_label(
         NO_TARGET="target_kcal is null",
         CALORIE_CAP=OVER_TARGET,
         NOT_SUBSCRIBED="not subscribed",
-        ALLERGEN="clashes > 0",
+        ALLERGEN="allergic",
         OUT_OF_STOCK=BEYOND_STOCK,
         MISSING_PARENT="subscribed is null",
         NO_COURIER="free_couriers = 0",
@@ -117,7 +121,7 @@ def substitute_dishes(tables: Tables, requests: DataFrame) -> DataFrame:
     dishes = tables["menus"].select("menu_id", "price", "kcal").join(portion_limits(tables), "menu_id", "left")
     offers = (
         join_at_most(hopeful, "kcal_per_portion", materialize(dishes, "dishes"), "kcal")
-        .where(f"not ({BEYOND_STOCK} or array_contains(blocked, menu_id))")
+        .where(f"not ({BEYOND_STOCK} or {IS_BLOCKED})")
         .groupBy("request_id")
         .agg(F.count("*").alias("candidates"), F.expr("min(struct(abs(price - asked_price), price, menu_id)) as best"))
     )

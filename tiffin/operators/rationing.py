@@ -15,29 +15,18 @@ from tiffin.model import Tables
 from tiffin.operators.orders import OVER_TARGET
 from tiffin.operators.stock import dish_needs
 from tiffin.plans.admission import refusals
-from tiffin.plans.joins import lookup, scalar
+from tiffin.plans.joins import lookup, scalar, union_all
 from tiffin.sources.scratch import materialize
 
 # In order of precedence: an order that breaks several rules is refused under the first.
 RULES = ("CALORIE_CAP", "NOT_SUBSCRIBED", "ALLERGEN", "OUT_OF_STOCK", "MISSING_PARENT", "NO_COURIER", "OUT_OF_RANGE")
 
-
-def _claim(rule: str, pool: str, period: str, demand: str, capacity: str, highest_capacity: str | None = None) -> str:
-    ceiling = f"greatest({highest_capacity or capacity}, 0)"
-    return (
-        f"struct({RULES.index(rule)} as rule, {pool} as pool, {period} as period, "
-        f"{demand} as demand, {capacity} as capacity, {ceiling} as ceiling)"
-    )
-
-
-def _calorie_claims(highest_target: str) -> str:
-    room, most_room = "target_kcal - scheduled_kcal", f"{highest_target} - scheduled_kcal"
-    return f"array({_claim('CALORIE_CAP', 'user_id', 'unix_date(delivery_date)', 'order_kcal', room, most_room)})"
-
-
-_INGREDIENT_CLAIM = _claim("OUT_OF_STOCK", "need.stock_id", "0", "try_multiply(need.amount, portions)", "need.balance")
-_STOCK_CLAIMS = f"coalesce(transform(scarce_needs, need -> {_INGREDIENT_CLAIM}), array())"
-_COURIER_CLAIMS = f"array({_claim('NO_COURIER', '0L', 'unix_date(delivery_date)', '1L', 'free_couriers')})"
+# How an order claims from the pools of each limited rule: SQL for the pool, period, demand and capacity.
+_CLAIMS = {
+    "CALORIE_CAP": ("user_id", "unix_date(delivery_date)", "order_kcal", "target_kcal - scheduled_kcal"),
+    "OUT_OF_STOCK": ("stock_id", "0", "amount * portions", "balance"),
+    "NO_COURIER": ("0L", "unix_date(delivery_date)", "1L", "free_couriers"),
+}
 
 
 def _first_rule(**conditions: str) -> Column:
@@ -70,9 +59,17 @@ def _with_scarce_needs(queue: DataFrame, tables: Tables) -> DataFrame:
     return lookup(queue, materialize(dishes, "dishes"), "menu_id").withColumn("refused_by", refused_by)
 
 
-def _settle(queue: DataFrame, *claims: str) -> DataFrame:
-    """Fill in the `reject_code` of the rows that have none yet, from `refused_by` and from their arrays of claims."""
-    failed = refusals(queue.where(ACCEPTED).selectExpr("position", "refused_by", f"inline(concat({', '.join(claims)}))"))
+def _claims(queue: DataFrame, rule: str) -> DataFrame:
+    orders = queue.where(ACCEPTED)
+    if rule == "OUT_OF_STOCK":
+        orders = orders.selectExpr("*", "inline(scarce_needs)")
+    claims = orders.selectExpr("position", "refused_by", str(RULES.index(rule)), *_CLAIMS[rule])
+    return claims.toDF("position", "refused_by", "rule", "pool", "period", "demand", "capacity")
+
+
+def _settle(queue: DataFrame, *rules: str, refilled_rule: int | None = None) -> DataFrame:
+    """Fill in the `reject_code` of the rows that have none yet, from `refused_by` and from the pools of `rules`."""
+    failed = refusals(union_all(_claims(queue, rule) for rule in rules), refilled_rule)
     reject_code = F.coalesce("reject_code", F.get(F.lit(list(RULES)), F.least("refused_by", "rule")))
     settled = queue.join(failed, "position", "left").withColumn("reject_code", reject_code)
     return settled.drop("refused_by", "rule", "scarce_needs", "most_portions", "over_alone")
@@ -84,33 +81,34 @@ def _with_over_alone(queue: DataFrame, tables: Tables) -> DataFrame:
 
 
 def admit_orders(
-    tables: Tables, queue: DataFrame, limit_couriers: bool = True, highest_target: str = "target_kcal"
+    tables: Tables, queue: DataFrame, limit_couriers: bool = True, couriers_return: bool = False
 ) -> DataFrame:
     """Give each row of sequenced `order_facts` its final `reject_code`.
 
-    `target_kcal` and `free_couriers` may change along the queue. The couriers may only grow in number, and
-    `highest_target` must name a column that is at least every target that the user has had so far.
+    A user's `target_kcal` may change along the queue, and with `couriers_return` a date's `free_couriers` may grow.
     """
     standing = _first_rule(
         CALORIE_CAP="over_alone",
         NOT_SUBSCRIBED="not subscribed",
-        ALLERGEN="clashes > 0",
+        ALLERGEN="allergic",
         MISSING_PARENT="subscribed is null",
         NO_COURIER="free_couriers = 0" if limit_couriers else "false",
     )
     queue = _with_over_alone(queue, tables).withColumns(
         {"reject_code": F.coalesce("reject_code", first_label(NO_TARGET="target_kcal is null")), "refused_by": standing}
     )
-    claims = [_calorie_claims(highest_target), _STOCK_CLAIMS, *([_COURIER_CLAIMS] if limit_couriers else [])]
-    return _settle(_with_scarce_needs(queue, tables), *claims)
+    rules = [rule for rule in _CLAIMS if limit_couriers or rule != "NO_COURIER"]
+    refilled_rule = RULES.index("NO_COURIER") if couriers_return else None
+    return _settle(_with_scarce_needs(queue, tables), *rules, refilled_rule=refilled_rule)
 
 
 def admit_on_stock(tables: Tables, queue: DataFrame, **later_rules: str) -> DataFrame:
     """Decide sequenced orders that compete for ingredients only. `later_rules` are conditions by reject code."""
-    return _settle(_with_scarce_needs(queue.withColumn("refused_by", _first_rule(**later_rules)), tables), _STOCK_CLAIMS)
+    queue = queue.withColumn("refused_by", _first_rule(**later_rules))
+    return _settle(_with_scarce_needs(queue, tables), "OUT_OF_STOCK")
 
 
 def admit_on_calories(tables: Tables, queue: DataFrame) -> DataFrame:
     """Decide sequenced orders that compete for their users' daily calories only."""
     queue = _with_over_alone(queue, tables).withColumn("refused_by", _first_rule(CALORIE_CAP="over_alone"))
-    return _settle(queue, _calorie_claims("target_kcal"))
+    return _settle(queue, "CALORIE_CAP")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.labels import first_label
 from tiffin.functions.stock import GRAMS_PER_KG, IS_WEIGHED, balance, fewest_portions, kilograms_to_borrow, most_portions
 from tiffin.model import Tables
+from tiffin.operators.derived import derived
 from tiffin.operators.logs import BY_TIME
 from tiffin.operators.trips import scheduled_orders
 from tiffin.plans.joins import lookup, scalar
@@ -20,6 +21,7 @@ from tiffin.plans.ordering import sequenced, totals_before
 HAS_PORTIONS = "portions >= 1"
 
 
+@derived
 def dish_needs(tables: Tables) -> DataFrame:
     """Per dish and stocked ingredient: the `amount` in one portion, and the ingredient's `unit` and `balance`."""
     amounts = tables["recipes"].groupBy("menu_id", "stock_id").agg(F.sum("amount").alias("amount"))

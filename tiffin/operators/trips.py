@@ -22,8 +22,8 @@ def within_dates(tables: Tables, rows: DataFrame, first: str, last: str | None =
 
 
 def scheduled_orders(tables: Tables) -> DataFrame:
-    """One row per schedule of a stored order: the order with its `delivery_date`."""
-    dated = tables["schedules"].where("order_id is not null").select("order_id", "delivery_date")
+    """One row per schedule of a stored order: the order with the `schedule_id` and `delivery_date`."""
+    dated = tables["schedules"].where("order_id is not null").select("schedule_id", "order_id", "delivery_date")
     return lookup(dated, tables["meal_orders"], "order_id", "inner")
 
 

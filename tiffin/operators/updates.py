@@ -1,19 +1,45 @@
-"""Merging partial updates into stored rows. Each column takes the value of the last valid edit that names it."""
+"""Changing stored rows, by a rule or by partial updates from the edit log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.labels import ACCEPTED, first_label
 from tiffin.model import PAYLOAD_FIELDS, Changes, Tables, key_of
-from tiffin.operators.edits import read_payloads
+from tiffin.operators.edits import IS_INVALID, read_payloads
+from tiffin.operators.integrity import constraint_violations
 from tiffin.operators.logs import unanswered
 from tiffin.operators.rows import as_rows_of
 from tiffin.plans.joins import lookup
 from tiffin.sources.scratch import materialize
 
 
+def update_rows(
+    tables: Tables, table: str, chosen: DataFrame, assignments: Mapping[str, Column]
+) -> tuple[DataFrame, Changes]:
+    """Apply `assignments` to the `chosen` rows of `table`, like SQL's `UPDATE`, under the declared constraints.
+
+    Returns the rows as assigned, each with the `column_name` and `reject_code` of any fault, and the changes that
+    store the sound ones. A value that does not fit its type is `OUT_OF_RANGE`.
+    """
+    key, types = key_of(table), dict(tables[table].dtypes)
+    if key in assignments:
+        raise ValueError(f"{key} is the key of {table}; change it with a rekey edit, which carries it to other tables")
+    typed = {name: value.try_cast(types[name]) for name, value in assignments.items()}
+    misfit = F.coalesce(*(F.when(assignments[name].isNotNull() & typed[name].isNull(), name) for name in typed))
+    assigned = materialize(chosen.withColumns({**typed, "misfit": misfit}), "assigned")
+    faults = constraint_violations(assigned, table, tables).withColumnRenamed("row_id", key)
+    reasons = {
+        "column_name": F.coalesce("misfit", "column_name"),
+        "reject_code": F.expr("if(misfit is null, reject_code, 'OUT_OF_RANGE')"),
+    }
+    outcomes = assigned.join(faults, key, "left").withColumns(reasons).drop("misfit")
+    return outcomes, Changes(upsert={table: as_rows_of(table, outcomes.where(ACCEPTED))})
+
+
 def outcomes_table(table: str) -> str:
     return f"{table}_update_outcomes"
 
@@ -22,7 +48,7 @@ def judge_updates(tables: Tables, log: DataFrame, table: str) -> DataFrame:
     """The distinct updates of `table` with their values. One bad value, or an unknown row, rejects the whole edit."""
     key = key_of(table)
     edits = lookup(read_payloads(log, table, "update"), tables[table].selectExpr(key, "true as is_stored"), key)
-    reject_code = first_label(INVALID_ROW="size(violations) > 0", NOT_FOUND="is_stored is null").alias("reject_code")
+    reject_code = first_label(INVALID_ROW=IS_INVALID, NOT_FOUND="is_stored is null").alias("reject_code")
     return edits.select("edit_id", "edited_at", key, "payload", "values", "named", "violations", reject_code)
 
 
@@ -38,7 +64,7 @@ def edit_summary(judged: DataFrame, table: str) -> DataFrame:
 
 
 def merge_updates(tables: Tables, judged: DataFrame, table: str, only_edited: bool = False) -> DataFrame:
-    """`table` after the accepted updates, with the columns of `edit_summary` added.
+    """`table` with each column set by the last valid edit that names it, and the columns of `edit_summary` added.
 
     The winners are maxima, so the order in which edits come makes no difference, and neither does applying them twice.
     """

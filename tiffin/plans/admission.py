@@ -6,7 +6,7 @@ running sum does not give the answer, and neither does a fold per pool: a refusa
 Each pass brackets what the earlier tickets have taken from a pool. A claim that fits under the upper bound is sure,
 and one that does not fit over the lower bound fails. Tickets decided that way leave the problem, which tightens the
 bounds for the rest; the idea is that of Blelloch, Fineman and Shun, "Greedy Sequential Maximal Independent Set and
-Matching are Parallel on Average" (2012). Both bounds level off at the pool's capacity, so one pass sees past all the
+Matching are Parallel on Average" (2012). The lower bound climbs up to the pool's capacity, so one pass sees past all the
 points at which pools run dry, and the open claims typically shrink four- to sevenfold with each. The last few are
 served one by one. The result is exactly that of serving every ticket in turn.
 
@@ -17,7 +17,6 @@ A claim has these columns:
     pool, period       together with `rule`, the pool claimed from
     demand             what it takes; a negative demand gives back
     capacity           the claim fits if all that was taken before, plus its demand, is at most this
-    ceiling            at least 0, and at least the capacity of this and all earlier claims on the pool
     refused_by         the rank of a rule known to refuse the ticket, or null. Such a ticket takes nothing, but its
                        claims of lower rank are still tested, since they may be the reason to report.
 """
@@ -33,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.plans.joins import lookup, union_all
-from tiffin.plans.ordering import capped_totals_before, totals_before
+from tiffin.plans.ordering import capped_total_before, totals_before
 from tiffin.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -45,17 +44,21 @@ SERIAL_CLAIMS = 200_000
 STALLED_SHARE = 0.75
 
 POOL = ["pool", "period", "rule"]
-CLAIM = ["position", *POOL, "demand", "capacity", "ceiling", "refused_by"]
+CLAIM = ["position", *POOL, "demand", "capacity", "refused_by"]
 
 _OPEN = "refused_by is null"
 
 
-def refusals(claims: DataFrame) -> DataFrame:
-    """The tickets with a claim that does not fit, as `(position, rule)` with the lowest such rule."""
+def refusals(claims: DataFrame, refilled_rule: int | None = None) -> DataFrame:
+    """The tickets with a claim that does not fit, as `(position, rule)` with the lowest such rule.
+
+    `refilled_rule` saves passes when one rule's pools gain capacity along the queue. They must never lose any, nor
+    start below zero.
+    """
     claims = claims.where(f"{_OPEN} or rule < refused_by").select(*CLAIM)
     failures, waiting = [], None
     while True:
-        claims, failed = _refuse_hopeless(_mark_sure(claims))
+        claims, failed = _refuse_hopeless(_mark_sure(claims, refilled_rule))
         failures.append(failed)
         before, waiting = waiting, claims.count()
         log.info("admission pass left %d claims open", waiting)
@@ -69,10 +72,14 @@ def refusals(claims: DataFrame) -> DataFrame:
     return union_all(failures).groupBy("position").agg(F.min("rule").alias("rule"))
 
 
-def _mark_sure(claims: DataFrame) -> DataFrame:
+def _mark_sure(claims: DataFrame, refilled_rule: int | None) -> DataFrame:
     """Mark the claims that fit even if every earlier open ticket takes all it can, and count each ticket's others."""
-    bounded = capped_totals_before(claims, POOL, most=(f"if({_OPEN}, greatest(demand, 0), 0)", "ceiling"))
-    marked = bounded.selectExpr(*CLAIM, "most + demand <= capacity as sure")
+    step = f"if({_OPEN}, greatest(demand, 0), 0)"
+    if refilled_rule is None:
+        bounded = totals_before(claims, POOL, most=step)
+    else:
+        bounded = capped_total_before(claims, POOL, "most", step, cap=f"if(rule = {refilled_rule}, capacity, null)")
+    marked = bounded.selectExpr(*CLAIM, "most + demand <= capacity as sure").where(f"{_OPEN} or not sure")
     return materialize(marked.selectExpr("*", "count_if(not sure) over (partition by position) as doubts"), "claims")
 
 
@@ -85,12 +92,14 @@ def _refuse_hopeless(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     granted = f"({_OPEN} and doubts = 0)"
     decisive = f"({_OPEN} and doubts = 1 and not sure and demand > 0)"
     certain = f"case when {granted} then demand when {_OPEN} then least(demand, 0) else 0 end"
-    bounded = capped_totals_before(
+    bounded = capped_total_before(
         marked,
         POOL,
-        taken=(f"if({granted}, demand, 0)", None),
-        least_certain=(certain, None),
-        least_pressed=(f"if({decisive}, demand, {certain})", f"if({decisive}, capacity - demand + 1, null)"),
+        "least_pressed",
+        step=f"if({decisive}, demand, {certain})",
+        cap=f"if({decisive}, capacity - demand + 1, null)",
+        least_certain=certain,
+        taken=f"if({granted}, demand, 0)",
     )
     judged = (
         bounded.where(f"not {granted}")
@@ -98,7 +107,6 @@ def _refuse_hopeless(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumns(
             {
                 "capacity": F.expr("capacity - taken"),
-                "ceiling": F.expr("ceiling - taken"),
                 "refused_by": F.expr("least(refused_by, min(if(fails, rule, null)) over (partition by position))"),
             }
         )
@@ -116,8 +124,7 @@ def _serve_head(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     failed = materialize(_serve_in_turn(head), "failures")
     granted = head.where(_OPEN).join(failed, "position", "left_anti")
     rest = lookup(claims.where(f"position > {last}"), granted.groupBy(*POOL).agg(F.sum("demand").alias("taken")), POOL)
-    net = {name: F.expr(f"{name} - coalesce(taken, 0)") for name in ("capacity", "ceiling")}
-    return rest.withColumns(net).select(*CLAIM), failed
+    return rest.withColumn("capacity", F.expr("capacity - coalesce(taken, 0)")).select(*CLAIM), failed
 
 
 def _serve_in_turn(claims: DataFrame) -> DataFrame:

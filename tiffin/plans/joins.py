@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.text import contains_pattern, fragments, required_fragment
 
+# Values of this many bits or more share one class, which bounds the copies that `join_at_most` makes of an option.
+_TOP_MAGNITUDE = 14
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
@@ -49,7 +52,7 @@ def scalar(rows: DataFrame, aggregate: str) -> Column:
 
 
 def _magnitude(value: str) -> str:
-    return f"if({value} > 0, length(bin({value})), 0)"
+    return f"if({value} > 0, least(length(bin({value})), {_TOP_MAGNITUDE}), 0)"
 
 
 def join_at_most(rows: DataFrame, limit: str, options: DataFrame, value: str) -> DataFrame:
@@ -58,7 +61,7 @@ def join_at_most(rows: DataFrame, limit: str, options: DataFrame, value: str) ->
     Each option is filed under its own bit length and all greater ones, and a row looks under that of its limit. The
     only pairs that are formed and then dropped are those within a factor of two of the limit.
     """
-    filed = options.selectExpr("*", f"explode(sequence({_magnitude(value)}, 63)) as _magnitude")
+    filed = options.selectExpr("*", f"explode(sequence({_magnitude(value)}, {_TOP_MAGNITUDE})) as _magnitude")
     probing = rows.selectExpr("*", f"{_magnitude(limit)} as _magnitude")
     return probing.join(filed, "_magnitude").where(f"{value} <= {limit}").drop("_magnitude")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.plans.joins import union_all
-from tiffin.plans.ordering import capped_totals_before
+from tiffin.plans.ordering import capped_total_before
 from tiffin.sources.scratch import materialize
 
 # One task handles at most this many offers, and as many takers.
@@ -53,6 +53,6 @@ def _halve(events: DataFrame, queue: str, half: int) -> DataFrame:
     """Move a taker `half` pages up if no offer waits in the lower half of its current span of pages."""
     step = f"case when rank = 0 then 1 when page & {half} = 0 then -1 else 0 end"
     spans = events.selectExpr("*", f"page div {2 * half} as span")
-    counted = capped_totals_before(spans, [queue, "span"], minus_waiting=(step, "0"))
+    counted = capped_total_before(spans, [queue, "span"], "minus_waiting", step, cap="0")
     page = f"if(rank = 0 and minus_waiting = 0, page + {half}, page) as page"
     return materialize(counted.selectExpr(queue, "position", "rank", page), "matching")

@@ -27,9 +27,8 @@ def sequenced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return materialize(in_order.withColumn("position", F.monotonically_increasing_id()), "sequenced")
 
 
-def block() -> str:
-    """SQL for the block that a row's `position` belongs to."""
-    return f"shiftright(position, {BLOCK_BITS})"
+def _block() -> str:
+    return f"shiftright(position, {BLOCK_BITS}) as _block"
 
 
 def _earlier(groups: Sequence[str], order: str) -> str:
@@ -39,7 +38,7 @@ def _earlier(groups: Sequence[str], order: str) -> str:
 
 def _scan(rows: DataFrame, by: Sequence[str], values: Mapping[str, str], aggregate: str, combine: str) -> DataFrame:
     blocks = [*by, "_block"]
-    rows = rows.selectExpr("*", f"{block()} as _block")
+    rows = rows.selectExpr("*", _block())
     summaries = rows.groupBy(*blocks).agg(*(F.expr(f"{aggregate}({sql}) as _{name}") for name, sql in values.items()))
     carried = summaries.selectExpr(
         *blocks, *(f"{aggregate}(_{name}) {_earlier(by, '_block')} as _{name}" for name in values)
@@ -67,34 +66,34 @@ def latest_before(rows: DataFrame, by: Sequence[str], **values: str) -> DataFram
     return _scan(rows, by, stamped, "max", "coalesce({local}, {carried}).value")
 
 
-def _sum_and_dip(rows: DataFrame, earlier: str, rules: Mapping[str, tuple[str, str | None]]) -> DataFrame:
+def _sum_and_dip(rows: DataFrame, earlier: str, steps: Mapping[str, str], name: str, cap: str) -> DataFrame:
     """Unroll `total = least(total + step, cap)` into `total = _sum + least(start, _dip)`.
 
-    `_sum` adds up the earlier steps, and `_dip` is the furthest that an earlier cap fell below that sum.
+    `_sum_<name>` adds up the earlier steps, and `_dip` is the furthest that an earlier cap fell below that sum.
     """
-    sums = (f"coalesce(sum({step}) {earlier}, 0) as _sum_{name}" for name, (step, _) in rules.items())
-    gaps = (
-        f"cast({cap or 'null'} as bigint) - _sum_{name} - ({step}) as _gap_{name}" for name, (step, cap) in rules.items()
-    )
-    dips = (f"min(_gap_{name}) {earlier} as _dip_{name}" for name in rules)
-    return rows.selectExpr("*", *sums).selectExpr("*", *gaps).selectExpr("*", *dips)
+    sums = (f"coalesce(sum({step}) {earlier}, 0) as _sum_{each}" for each, step in steps.items())
+    gap = f"{cap} - _sum_{name} - ({steps[name]}) as _gap"
+    return rows.selectExpr("*", *sums).selectExpr("*", gap).selectExpr("*", f"min(_gap) {earlier} as _dip")
 
 
-def capped_totals_before(rows: DataFrame, by: Sequence[str], **rules: tuple[str, str | None]) -> DataFrame:
-    """Add, under each name, a total that starts at 0 and follows `total = least(total + step, cap)` row by row.
+def capped_total_before(rows: DataFrame, by: Sequence[str], name: str, step: str, cap: str, **plain: str) -> DataFrame:
+    """Add column `name`: a total that starts at 0 and follows `total = least(total + step, cap)` row by row.
 
-    A rule is a pair of SQL expressions `(step, cap)`; a null cap does not bind. Each row gets the total before it.
-    A whole block acts on the total like a single row does, so the same rule carries it across blocks.
+    `step` and `cap` are SQL, and a null cap does not bind. Each row gets the total before it. A whole block acts on
+    the total like a single row does, so the same rule carries it across blocks. Any `plain` steps are summed along
+    the way, as by `totals_before`.
     """
-    blocks = [*by, "_block"]
-    local = _sum_and_dip(rows.selectExpr("*", f"{block()} as _block"), _earlier(blocks, "position"), rules)
+    blocks, steps = [*by, "_block"], {name: step, **plain}
+    local = _sum_and_dip(rows.selectExpr("*", _block()), _earlier(blocks, "position"), steps, name, cap)
+    block_steps = {each: f"_step_{each}" for each in steps}
     summaries = local.groupBy(*blocks).agg(
-        *(F.expr(f"sum({step}) as _step_{name}") for name, (step, _) in rules.items()),
-        *(F.expr(f"sum({step}) + min(_gap_{name}) as _cap_{name}") for name, (step, _) in rules.items()),
+        F.expr(f"sum({step}) + min(_gap) as _cap"), *(F.expr(f"sum({steps[each]}) as _step_{each}") for each in steps)
+    )
+    starts = _sum_and_dip(summaries, _earlier(by, "_block"), block_steps, name, "_cap").selectExpr(
+        *blocks, f"_sum_{name} + least(0, _dip) as _start", *(f"_sum_{each} as _start_{each}" for each in plain)
     )
-    block_rules = {name: (f"_step_{name}", f"_cap_{name}") for name in rules}
-    starts = _sum_and_dip(summaries, _earlier(by, "_block"), block_rules).selectExpr(
-        *blocks, *(f"_sum_{name} + least(0, _dip_{name}) as _start_{name}" for name in rules)
+    return local.join(starts, blocks).selectExpr(
+        *rows.columns,
+        f"_sum_{name} + least(_start, _dip) as {name}",
+        *(f"_sum_{each} + _start_{each} as {each}" for each in plain),
     )
-    totals = (f"_sum_{name} + least(_start_{name}, _dip_{name}) as {name}" for name in rules)
-    return local.join(starts, blocks).selectExpr(*rows.columns, *totals)

@@ -23,10 +23,11 @@ FORMAT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Spark writes only milliseconds unless told otherwise; its reader takes any precision.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def _substitute(name: str, pairs: Iterable[tuple[str, str]]) -> Column:
     text = F.col(name)
@@ -41,7 +42,7 @@ def _rewrite_text(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFram
 
 def write_dump(rows: DataFrame, folder: str) -> None:
     """Write `rows` as CSV files with headers into `folder`, which must be new."""
-    _rewrite_text(rows, ESCAPES).write.options(**FORMAT).csv(folder)
+    _rewrite_text(rows, ESCAPES).write.options(**FORMAT, timestampNTZFormat=TIME_FORMAT).csv(folder)
 
 
 def read_dump(spark: SparkSession, table: str, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -56,16 +58,25 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self.make_folder()
-        self._system.deleteOnExit(self._path)
-
     def move_to(self, target: Location) -> None:
         """Rename to `target`, which must not exist."""
         if target.exists():
             raise FileExistsError(str(target))
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
+
+
+class TemporaryFolder(Location):
+    """A folder made here under a new name, and removed when the application ends or on `discard`.
+
+    This is the only kind of path that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tiffin-{uuid4().hex}")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -79,6 +79,9 @@ class Release(Mapping[str, DataFrame]):
             self._frames[table] = self.files[table].read(self.spark)
         return self._frames[table]
 
+    def __contains__(self, table: object) -> bool:
+        return table in self.files
+
     def __iter__(self) -> Iterator[str]:
         return iter(self.files)
 
@@ -145,9 +148,8 @@ class Publisher:
 
     def commit(self, step: str, changes: Changes) -> Release:
         """Write `changes` and make them visible, all at once."""
-        touched = list(changes.replace | changes.append | changes.upsert)
-        written = concurrently(self.spark, lambda table: self._change(table, changes), touched)
-        files = self.tables.files | dict(zip(touched, written))
+        touched = changes.replace | changes.append | changes.upsert
+        files = self.tables.files | concurrently(self.spark, lambda table: self._change(table, changes), touched)
         saved = {"step": step, "origin": self._origin, "tables": {name: asdict(entry) for name, entry in files.items()}}
         draft = self._releases / f"{uuid4().hex}.draft"
         draft.write_text(json.dumps(saved, indent=1))

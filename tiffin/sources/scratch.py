@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.sources.files import Location
+from tiffin.sources.files import TemporaryFolder
 
-_run_folders: dict[tuple[str, str], str] = {}
+_run_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 _lock = threading.Lock()
 
 
@@ -25,16 +29,30 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path inside this application's own scratch folder, which goes away when the application ends."""
+def _run_folder(spark: SparkSession) -> TemporaryFolder:
     shared = shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     with _lock:
         if run not in _run_folders:
-            folder = Location(spark, f"{shared}/tiffin-{uuid4().hex}")
-            folder.make_temporary_folder()
-            _run_folders[run] = str(folder)
-    return f"{_run_folders[run]}/{label}-{uuid4().hex[:12]}"
+            _run_folders[run] = TemporaryFolder(spark, shared)
+        return _run_folders[run]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path that lasts until the end of the enclosing `scratch_scope`, or else of the application."""
+    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard, on leaving, the intermediate tables made inside. Keeps a long-lived application from piling them up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:

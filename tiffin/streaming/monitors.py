@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tiffin.functions.clock import hour_start
 from tiffin.model import Changes, Tables
-from tiffin.operators.allergens import allergen_conflicts
+from tiffin.operators.allergens import blocked_dishes, with_allergic
 from tiffin.operators.conversions import update_conversions
+from tiffin.operators.derived import with_precomputed
 from tiffin.operators.stock import HAS_PORTIONS, dish_needs, draw_down
 from tiffin.sources.releases import Publisher
 from tiffin.sources.scratch import materialize
@@ -45,20 +47,20 @@ def track_order_demand(requests: DataFrame, publisher: Publisher) -> DataStreamW
 
     A copy may come at any time, so the state store remembers every request id; give a long-lived stream RocksDB.
     """
-    tables, hour = publisher.opening, ["hour_start", "menu_id"]
-    conflicts = allergen_conflicts(tables["allergies"], tables["menus"]).select("user_id", "menu_id", "clashes")
-    demand = (
+    tables, hour = with_precomputed(publisher.opening, blocked_dishes), ["hour_start", "menu_id"]
+    orders = (
         requests.where(f"kind = 'order' and {HAS_PORTIONS}")
-        .select("request_id", "requested_at", "user_id", "menu_id", "portions")
+        .select("request_id", hour_start("requested_at").alias("hour_start"), "user_id", "menu_id", "portions")
         .dropDuplicates(["request_id"])
         .join(tables["menus"].select("menu_id"), "menu_id")
-        .join(materialize(conflicts, "conflicts"), ["user_id", "menu_id"], "left")
-        .withColumn("hour_start", F.expr("to_timestamp_ntz(to_date(requested_at)) + make_dt_interval(0, hour(requested_at))"))
+    )
+    demand = (
+        with_allergic(orders, tables)
         .groupBy(*hour)
         .agg(
             F.count("*").alias("request_count"),
             F.sum("portions").alias("portions"),
-            F.count("clashes").alias("allergen_requests"),
+            F.count_if("allergic").alias("allergen_requests"),
         )
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tiffin.model import Changes, Tables, key_of, schema_of
 from tiffin.sources.files import Location
 from tiffin.sources.releases import Publisher, Release
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize, scratch_scope
 
 StreamJob = Callable[[DataFrame, Publisher], DataStreamWriter]
 
@@ -33,14 +33,17 @@ def publish_each_batch(
     A restart goes on from the latest release. After a crash Spark may hand over the last batch once more, so `apply`
     must find nothing new in rows that it has seen.
     """
-    publisher.resume(origin=name)
+    progress = publisher.folder / f"_progress/{name}"
+    if publisher.resume(origin=name) is None and (progress / "commits").names():
+        raise RuntimeError(f"another job has published to {publisher.folder} since the stream {name!r} last did")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Reading the batch back in the publisher's session restores adaptive execution, which streams turn off.
-        rows = materialize(batch, "batch", publisher.spark)
-        publisher.commit(f"{name}, batch {batch_id}", apply(publisher.tables, rows))
+        with scratch_scope(publisher.spark):
+            # Reading the batch back in the publisher's session restores adaptive execution, which streams turn off.
+            rows = materialize(batch, "batch", publisher.spark)
+            publisher.commit(f"{name}, batch {batch_id}", apply(publisher.tables, rows))
 
-    return stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{publisher.folder}/_progress/{name}")
+    return stream.writeStream.foreachBatch(publish).option("checkpointLocation", str(progress))
 
 
 def _cut_into_batches(log: DataFrame, key: str, batches: int, target: Location) -> None:
@@ -60,7 +63,7 @@ def replay(job: StreamJob, table: str, publisher: Publisher, batches: int = REPL
 
     Each part is complete in the inbox before the stream looks. A replay that was stopped goes on where it was.
     """
-    waiting, inbox = publisher.folder / f"_replay/{job.__name__}/waiting", publisher.folder / f"_replay/{job.__name__}/inbox"
+    waiting, inbox = (publisher.folder / f"_replay/{job.__name__}/{name}" for name in ("waiting", "inbox"))
     if not waiting.exists():
         _cut_into_batches(publisher.opening[table], key_of(table), batches, waiting)
     inbox.make_folder()
