@@ -33,15 +33,17 @@ def payload_entries(payload: str) -> Column:
     """A one-element array of `(payload_keys, payload_texts)`, last entry first, to be expanded with `inline`.
 
     Spark's parser passes numbers through a double and ignores whatever follows the first value. So numbers are
-    quoted beforehand, which keeps their digits, and the payload is parsed as the first item of a list that is only
-    complete if the payload is.
+    quoted beforehand, which keeps their digits, and the payload is parsed as the middle one of three list items. The
+    other two hold its hash, which only a complete payload leaves in place.
     """
+    seal = F.xxhash64(payload).cast("string")
     quoted = F.regexp_replace(payload, _NEXT_NUMBER_VALUE, '$1"$2"')
-    wrapped = F.concat(F.lit('{"items":['), quoted, F.lit(",{}]}"))
+    wrapped = F.concat(F.lit('{"items":[{"seal":"'), seal, F.lit('"},'), quoted, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     parsed = F.from_json(wrapped, "items array<map<string,string>>, damage string", _STRICT_JSON)
 
     def entries(document: Column) -> Column:
-        body = F.when(document["damage"].isNull() & (F.size(document["items"]) == 2), F.get(document["items"], 0))
+        before, body, after = (F.get(document["items"], index) for index in range(3))
+        body = F.when(document["damage"].isNull() & (before["seal"] == seal) & (after["seal"] == seal), body)
         keys, texts = F.reverse(F.map_keys(body)), F.reverse(F.map_values(body))
         return F.struct(keys.alias("payload_keys"), texts.alias("payload_texts"))
 

@@ -67,6 +67,7 @@ def refusals(claims: DataFrame, refilled_rule: int | None = None) -> DataFrame:
         if before is not None and waiting > before * STALLED_SHARE:
             claims, failed = _serve_head(claims)
             failures.append(failed)
+            waiting -= SERIAL_CLAIMS
     if waiting:
         failures.append(_serve_in_turn(claims))
     return union_all(failures).groupBy("position").agg(F.min("rule").alias("rule"))
