@@ -15,12 +15,20 @@ from itertools import pairwise
 START = dt.datetime(2024, 1, 15)
 BIG = 2**40
 
-NAMES = ["Ana Putri", " ana\tPUTRI ", "Budi", "budi", "", " ", 'Çelik "C", jr', "line\r\nbreak", "\\N", "100%0A", "名前😀", "n" * 101]
-ALLERGIES = ["Egg", "egg", "nut", "no FISH please", "r_ce", "so%ce", "a\\b", "crème", "crème", "eggs", "ric", "(", "sôy", "z" * 101]
+NAMES = ["Ana Putri", " ana\tPUTRI ", "Budi", "budi", "", " "]
+NAMES += ['Çelik "C", jr', "line\r\nbreak", "\\N", "100%0A", "名前😀", "n" * 101]
+ALLERGIES = ["Egg", "egg", "nut", "no FISH please", "r_ce", "so%ce", "a\\b"]
+ALLERGIES += ["crème", "crème", "eggs", "ric", "(", "sôy", "z" * 101]
 INGREDIENTS = ["egg, rice", "EGGPLANT", "soy\nsauce", "peanut", "a\\b (c)", "crème", "tofu", "r😀ce", "", "kale"]
-STATUSES = ["sedang diantar"] * 5 + ["SEDANG DIANTAR", "selesai / diterima", "Selesai / Diterima", " sedang diantar", "", "unreachable"]
+STATUSES = ["sedang diantar"] * 5 + ["SEDANG DIANTAR", "selesai / diterima", "Selesai / Diterima"]
+STATUSES += [" sedang diantar", "", "unreachable"]
 SLOTS = ["pagi", "siang", "malam"] * 5 + ["PAGI", "sore", " pagi"]
-SECONDS = [6 * 3600, 6 * 3600 + 0.9, 6 * 3600 + 1, 10 * 3600, 10 * 3600 + 60, 10 * 3600 + 1800, 10 * 3600 + 1800.5, 15 * 3600]
+SECONDS = [6 * 3600, 6 * 3600 + 0.9, 6 * 3600 + 1]
+SECONDS += [10 * 3600, 10 * 3600 + 60, 10 * 3600 + 1800, 10 * 3600 + 1800.5, 15 * 3600]
+ROLES = ["admin", "admin", "nutritionist", "nutritionist", "Courier", "cook"] + ["courier"] * 32
+SUBSCRIPTIONS = ["berlangganan"] * 8 + ["BERLANGGANAN", "Melihat-lihat", "paused"]
+AMOUNTS = [-20, 0, 1, 5, 10, 25, 60]
+REQUEST_KINDS = ["order"] * 8 + ["confirm"] * 6 + ["fulfilment", "target", "recommend", "receipt", "recap", "Order"]
 
 # For each payload key: values that are acceptable, then values that are not.
 PAYLOAD_VALUES = {
@@ -89,9 +97,11 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         rows = rows + dice.sample(rows, len(rows) // 10)
         return dice.sample(rows, len(rows))
 
-    roles = ["admin", "admin", "nutritionist", "nutritionist", "Courier", "cook"] + ["courier"] * 32
+    edited_tables = [*PAYLOAD_VALUES, *["users", "meal_orders"] * 3, "staff", "schedules", "other"]
     tables = {
-        "staff": [{"staff_id": i, "staff_role": role, "staff_name": pick([None, *NAMES])} for i, role in enumerate(roles)],
+        "staff": [
+            {"staff_id": i, "staff_role": role, "staff_name": pick([None, *NAMES])} for i, role in enumerate(ROLES)
+        ],
         "users": [
             {
                 "user_id": user_id,
@@ -101,12 +111,13 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
                 "weight_kg": Decimal(pick(["70.00", "58.35", "91.05", "765.00"])),
                 "height_cm": Decimal(pick(["170.00", "1.65", "181.20"])),
                 "sex": pick(["l", "p", "p", "L", "x"]),
-                "status": "berlangganan" if user_id == 2 else pick(["berlangganan"] * 8 + ["BERLANGGANAN", "Melihat-lihat", "paused"]),
+                "status": "berlangganan" if user_id == 2 else pick(SUBSCRIPTIONS),
             }
             for user_id in user_ids
         ],
         "targets": [
-            {"user_id": user_id, "nutritionist_id": pick([2, 2, 3, 0, 77]), "target_kcal": 9000 if user_id == 2 else pick([-50, 900, 1400, 2100, 3000])}
+            {"user_id": user_id, "nutritionist_id": pick([2, 2, 3, 0, 77])}
+            | {"target_kcal": 9000 if user_id == 2 else pick([-50, 900, 1400, 2100, 3000])}
             | dict.fromkeys(("protein_g", "fat_g", "carb_g"), Decimal("1.50"))
             for user_id in sorted({1, 2, *dice.sample(user_ids, 34)})
         ],
@@ -135,7 +146,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             for stock_id, unit in zip(stock_ids, ["kg"] * 5 + ["pcs", "pcs", "KG"])
         ],
         "recipes": [
-            {"recipe_id": i, "menu_id": dish(), "stock_id": pick([*stock_ids, 50]), "amount": pick([-20, 0, 1, 5, 10, 25, 60])}
+            {"recipe_id": i, "menu_id": dish(), "stock_id": pick([*stock_ids, 50]), "amount": pick(AMOUNTS)}
             for i in range(28)
         ],
         "meal_orders": [
@@ -153,7 +164,8 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     }
     for earlier, order in pairwise(tables["meal_orders"][:60]):
         resubmitted_at = earlier["ordered_at"] + dt.timedelta(seconds=pick([0, 1, 30, 59.5, 60, 60, 60.5, 61, -20]))
-        order |= {"user_id": 2, "menu_id": 2, "slot": pick(["pagi", "Pagi"]), "portions": 1, "ordered_at": resubmitted_at}
+        order |= {"user_id": 2, "menu_id": 2, "slot": pick(["pagi", "Pagi"]), "portions": 1}
+        order["ordered_at"] = resubmitted_at
     tables["schedules"] = [
         {
             "schedule_id": i,
@@ -166,7 +178,12 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         for i, order in enumerate(dice.choices(tables["meal_orders"], k=400))
     ]
     tables["deliveries"] = [
-        {"delivery_id": i, "schedule_id": dice.randrange(410), "courier_id": dice.randrange(4, 40), "status": pick(STATUSES)}
+        {
+            "delivery_id": i,
+            "schedule_id": dice.randrange(410),
+            "courier_id": dice.randrange(4, 40),
+            "status": pick(STATUSES),
+        }
         for i in range(480)
     ]
     tables["requests"] = with_copies(
@@ -174,7 +191,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             {
                 "request_id": BIG + i,
                 "requested_at": moment(0, 2),
-                "kind": pick(["order"] * 8 + ["confirm"] * 6 + ["fulfilment", "target", "recommend", "receipt", "recap", "Order"]),
+                "kind": pick(REQUEST_KINDS),
                 "user_id": sometimes_null(user()),
                 "menu_id": sometimes_null(dish()),
                 "slot": sometimes_null(pick(SLOTS)),
@@ -191,7 +208,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             {
                 "edit_id": i,
                 "edited_at": moment(0, 2),
-                "table_name": (table := pick([*PAYLOAD_VALUES, *["users", "meal_orders"] * 3, "staff", "schedules", "other"])),
+                "table_name": (table := pick(edited_tables)),
                 "kind": (kind := pick(["insert"] * 5 + ["update"] * 3 + ["delete", "rekey"])),
                 "user_id": pick([user()] * 6 + [None, BIG + dice.randrange(4)]),
                 "menu_id": pick([dish()] * 6 + [None, dice.randrange(20, 24)]),

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 from itertools import count
+from operator import itemgetter
 
 from tests.support import query, read_tables
 from tiffin.jobs.specs import sql_spec
@@ -168,7 +169,7 @@ class Service:
     def import_orders(self) -> list[tuple]:
         invalid = {row[0] for row in query(self.folder, sql_spec("check_columns")).fetchall()}
         edits = [row for row in _by_key(self.rows["edits"]).values() if row["table_name"] == "meal_orders"]
-        edits = sorted((row for row in edits if row["kind"] == "insert"), key=lambda row: (row["edited_at"], row["edit_id"]))
+        edits = sorted((row for row in edits if row["kind"] == "insert"), key=itemgetter("edited_at", "edit_id"))
         outcomes = [("INVALID_ROW",) if edit["edit_id"] in invalid else self._import(edit) for edit in edits]
         return [(edit["edit_id"], *outcome, *[None] * (6 - len(outcome))) for edit, outcome in zip(edits, outcomes)]
 

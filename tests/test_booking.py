@@ -117,7 +117,8 @@ def test_run_business_flow(run):
     def summary(user_id):
         booked = [price for price in asked[user_id] if price is not None]
         orders = (len(booked), len(asked[user_id]) - len(booked), sum(booked))
-        return user_id, model.targets.get(user_id), *orders, len(billed[user_id]), sum(billed[user_id]), on_target[user_id]
+        receipt = (len(billed[user_id]), sum(billed[user_id]))
+        return user_id, model.targets.get(user_id), *orders, *receipt, on_target[user_id]
 
     assert_rows(run.result, map(summary, model.users))
 

@@ -149,7 +149,7 @@ def test_hidden_allergen_tags_are_found_again(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def avoiders(spark, tmp_path_factory):
-    """Made-up customers. Those allergic to "soy" or "kedelai" stay away from the soy dishes and from untagged dish 20."""
+    """Made-up customers. Those allergic to "soy" or "kedelai" avoid the soy dishes and untagged dish 20."""
     dice = random.Random(2)
     wordings = ["soy"] * 40 + ["kedelai"] * 40 + ["Fish"] * 20 + ["milk"] * 6 + ["pollen"] * 30 + ["fish (mild)"] * 5
     wordings += [" SOY", "soyy", "reacts to fjsh", "soy and fish", "Crème", "crème", "Tuna", "tuna", "tuna ", "?"]

@@ -86,7 +86,7 @@ def test_the_business_flow_resumes_after_its_last_published_stage(spark, input_d
     assert load_tables(spark, output_dir).step == "orders"
     summary = rows_of(run_business_flow(spark, input_dir, output_dir))
     assert summary == [(1, 1699, 2, 1, 70000, 1, 35000, 0), (2, 1229, 0, 0, 0, 0, 0, 0)]
-    assert len(list(Path(output_dir, releases.RELEASE_FOLDER).glob("*.json"))) == 3
+    assert len(list(Path(output_dir, releases.RELEASE_FOLDER).glob("*.json"))) == 4
 
 
 def test_a_changed_input_is_not_resumed(spark, input_dir, output_dir):

@@ -81,7 +81,8 @@ def test_a_live_stream_frees_a_courier_that_it_booked_itself_and_ignores_a_late_
     calls = requests(order(), order(), order(), confirmation, order())
     for name, arrivals in (("first", calls[:3]), ("second", [calls[2], *calls[3:]])):
         write_table(inbox / f"{name}.parquet", "requests", arrivals)
-        main(["follow", "orders_and_confirmations", f"--input={input_dir}", f"--inbox={inbox}", f"--output={output_dir}"])
+        folders = [f"--input={input_dir}", f"--inbox={inbox}", f"--output={output_dir}"]
+        main(["follow", "orders_and_confirmations", *folders])
     outcomes = rows_of(load_tables(spark, output_dir)["order_outcomes"], "request_id", "courier_id", "reject_code")
     assert outcomes == [(1, 1, None), (2, 2, None), (3, None, "NO_COURIER"), (5, 2, None)]
 

@@ -1,4 +1,4 @@
-"""Reject codes and statuses."""
+"""Reject codes, and the SQL conditions that many operators share."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ IS_BROWSING = f"lower(status) = '{BROWSING}'"
 IS_IN_TRANSIT = f"lower(status) = '{IN_TRANSIT}'"
 IS_DELIVERED = f"lower(status) = '{DELIVERED}'"
 
+HAS_PORTIONS = "portions >= 1"
 ACCEPTED = "reject_code is null"
 
 

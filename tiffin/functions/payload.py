@@ -38,7 +38,8 @@ def payload_entries(payload: str) -> Column:
     """
     seal = F.xxhash64(payload).cast("string")
     quoted = F.regexp_replace(payload, _NEXT_NUMBER_VALUE, '$1"$2"')
-    wrapped = F.concat(F.lit('{"items":[{"seal":"'), seal, F.lit('"},'), quoted, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    sealed = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), sealed, F.lit(","), quoted, F.lit(","), sealed, F.lit("]}"))
     parsed = F.from_json(wrapped, "items array<map<string,string>>, damage string", _STRICT_JSON)
 
     def entries(document: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model import Changes
-from tiffin.operators import menus, stock, updates
+from tiffin.operators import baskets, stock, updates
 from tiffin.operators.logs import requests_of
 from tiffin.operators.rows import as_rows_of
 from tiffin.sources.releases import Publisher, load_tables
@@ -53,4 +53,4 @@ def kitchen_production_plan(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def dish_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dishes that customers combine in one day, with their lift, as candidates for day menus."""
-    return menus.dish_pairs(load_tables(spark, input_dir))
+    return baskets.dish_pairs(load_tables(spark, input_dir))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tiffin.functions.labels import ACCEPTED, first_label
 from tiffin.functions.nutrition import MACROS
-from tiffin.model import Tables, columns_of
+from tiffin.model import columns_of
 from tiffin.operators import day_plans, intake, menus, targets
-from tiffin.operators.logs import requests_of
+from tiffin.operators.logs import recommendation_days, requests_of
 from tiffin.sources.releases import Publisher, load_tables
 
 
@@ -44,19 +43,14 @@ def daily_fulfilment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Answer each fulfilment request: has the day no intake, a deficit or a surplus, or is it on target?"""
     tables = load_tables(spark, input_dir)
     answers = intake.daily_fulfilment(tables, requests_of(tables["requests"], "fulfilment"))
-    amounts = ["target_kcal", "scheduled_kcal", "gap_kcal"]
-    return answers.select("request_id", "user_id", "for_date", "user_name", *amounts, "status", "analysis", "reject_code")
-
-
-def _recommendation_days(tables: Tables) -> DataFrame:
-    requests = requests_of(tables["requests"], "recommend")
-    return requests.select("request_id", "user_id", F.to_date("requested_at").alias("for_date"))
+    findings = ["target_kcal", "scheduled_kcal", "gap_kcal", "status", "analysis"]
+    return answers.select("request_id", "user_id", "for_date", "user_name", *findings, "reject_code")
 
 
 def remaining_calories(spark: SparkSession, input_dir: str) -> DataFrame:
     """The calories that the user of each recommendation request has left on the day of asking."""
     tables = load_tables(spark, input_dir)
-    return intake.remaining_calories(tables, _recommendation_days(tables)).select(
+    return intake.remaining_calories(tables, recommendation_days(tables["requests"])).select(
         "request_id", "user_id", "for_date", "target_kcal", "scheduled_kcal", "remaining_kcal", "reject_code"
     )
 
@@ -65,7 +59,7 @@ def safe_menus(spark: SparkSession, input_dir: str) -> DataFrame:
     """Answer each recommendation request with all allergen-free dishes that fit the calories left that day."""
     tables = load_tables(spark, input_dir)
     day = ["user_id", "for_date", "user_name", "target_kcal", "scheduled_kcal", "remaining_kcal"]
-    suitable = menus.safe_menus(tables, _recommendation_days(tables))
+    suitable = menus.safe_menus(tables, recommendation_days(tables["requests"]))
     return suitable.select("request_id", "menu_id", *day, "menu_name", "kcal", "price")
 
 

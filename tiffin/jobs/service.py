@@ -8,14 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.model import Changes, Tables
-from tiffin.operators import booking, customers, deliveries, targets
-from tiffin.operators.logs import requests_of
+from tiffin.operators import booking, customers, deliveries, finance, intake, targets
+from tiffin.operators.derived import with_precomputed
+from tiffin.operators.logs import recommendation_days, requests_of
 from tiffin.plans.joins import union_all
 from tiffin.sources.releases import Publisher
 
+ACCOUNT_SUMMARY = "account_summary"
+
+OUTCOME_TABLES = {
+    "order": booking.ORDER_OUTCOMES,
+    "confirm": deliveries.CONFIRM_OUTCOMES,
+    "target": targets.TARGET_OUTCOMES,
+}
+
+
+def _reports(tables: Tables) -> Changes:
+    """The answers to the requests that change nothing, and the summary per user."""
+    tables, log = with_precomputed(tables, intake.daily_calories, finance.delivered_lines), tables["requests"]
+    return Changes(
+        replace={
+            "receipt_outcomes": finance.receipt_status(tables, requests_of(log, "receipt")),
+            "fulfilment_outcomes": intake.daily_fulfilment(tables, requests_of(log, "fulfilment")),
+            "recommendation_outcomes": intake.remaining_calories(tables, recommendation_days(log)),
+            "recap_outcomes": finance.menu_recap_status(tables, requests_of(log, "recap")),
+            ACCOUNT_SUMMARY: customers.account_summary(tables, tables[booking.ORDER_OUTCOMES]),
+        }
+    )
+
 
 def run_business_flow(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all targets, then all orders, then all confirmations, and sum up where each user stands afterwards.
+    """Apply all targets, then all orders, then all confirmations; answer the other requests; sum up each user.
 
     Each stage is one release. Run again on the same input and output, the job skips the stages that are published.
     """
@@ -31,12 +54,13 @@ def run_business_flow(spark: SparkSession, input_dir: str, output_dir: str | Non
         "targets": lambda tables: targets.upsert_targets(tables, requests_of(log, "target")),
         "orders": lambda tables: booking.place_orders(tables, requests_of(log, "order")),
         "confirmations": confirm_stored_schedules,
+        "reports": _reports,
     }
-    names = list(stages)
-    last_done = publisher.resume(origin=opening.fingerprint())
-    for name in names[names.index(last_done) + 1 :] if last_done else names:
-        publisher.commit(name, stages[name](publisher.tables))
-    return customers.account_summary(publisher.tables, publisher.tables[booking.ORDER_OUTCOMES])
+    last_published = publisher.resume(origin=opening.fingerprint())
+    done = list(stages).index(last_published) + 1 if last_published else 0
+    for name, stage in list(stages.items())[done:]:
+        publisher.commit(name, stage(publisher.tables))
+    return publisher.tables[ACCOUNT_SUMMARY]
 
 
 def process_request_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,8 +69,7 @@ def process_request_log(spark: SparkSession, input_dir: str, output_dir: str | N
     A new target or a courier who reports back counts for the very next order. All tables go out in one release.
     """
     publisher = Publisher(spark, input_dir, output_dir)
-    outcomes = {"order": booking.ORDER_OUTCOMES, "confirm": deliveries.CONFIRM_OUTCOMES, "target": targets.TARGET_OUTCOMES}
-    requests = [requests_of(publisher.tables["requests"], kind) for kind in outcomes]
+    requests = [requests_of(publisher.tables["requests"], kind) for kind in ("order", "confirm", "target")]
     tables = publisher.commit("requests", booking.process_in_turn(publisher.tables, *requests))
-    decisions = union_all(tables[name].withColumn("kind", F.lit(kind)) for kind, name in outcomes.items())
+    decisions = union_all(tables[name].withColumn("kind", F.lit(kind)) for kind, name in OUTCOME_TABLES.items())
     return decisions.select("request_id", "kind", "reject_code", "delivery_date", "courier_id", "target_kcal")

@@ -1,6 +1,7 @@
 WITH waiting AS (
     SELECT order_id, ordered_at, ordered_at::DATE + (strftime(ordered_at, '%H:%M:%S') > CASE lower(slot)
-               WHEN 'pagi' THEN '06:00:00' WHEN 'siang' THEN '10:00:00' WHEN 'malam' THEN '15:00:00' END)::INT AS delivery_date,
+               WHEN 'pagi' THEN '06:00:00' WHEN 'siang' THEN '10:00:00' WHEN 'malam' THEN '15:00:00'
+           END)::INT AS delivery_date,
            row_number() OVER (PARTITION BY delivery_date ORDER BY ordered_at, order_id) AS k
     FROM meal_orders ANTI JOIN schedules USING (order_id)
 ), free AS (

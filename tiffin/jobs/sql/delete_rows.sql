@@ -6,7 +6,8 @@ WITH deletes AS (
     WHERE kind = 'delete' AND table_name IN ('users', 'menus', 'stock', 'recipes', 'staff', 'meal_orders', 'schedules')
 ), judged AS (
     SELECT *, CASE WHEN stored IS NULL THEN 'NOT_FOUND' WHEN restricting > 0 THEN 'RESTRICTED'
-                   WHEN turn > min(turn) OVER (PARTITION BY table_name, row_id) THEN 'ALREADY_DELETED' END AS reject_code
+                   WHEN turn > min(turn) OVER (PARTITION BY table_name, row_id)
+                       THEN 'ALREADY_DELETED' END AS reject_code
     FROM deletes
     LEFT JOIN (SELECT *, true AS stored FROM $stored_keys) USING (table_name, row_id)
     LEFT JOIN (

@@ -1,4 +1,5 @@
-WITH audience AS (SELECT user_id, target_kcal FROM users JOIN targets USING (user_id) WHERE lower(status) = 'berlangganan')
+WITH audience AS (SELECT user_id, target_kcal FROM users JOIN targets USING (user_id)
+    WHERE lower(status) = 'berlangganan')
 SELECT m.menu_id, count(c.user_id) AS allergic_users,
        count(*) FILTER (c.user_id IS NULL AND target_kcal < kcal) AS over_target_users,
        count(*) FILTER (c.user_id IS NULL AND target_kcal >= kcal) AS reachable_users

@@ -1,7 +1,8 @@
 -- Every foreign key value of every stored row.
 SELECT 'targets' AS child, 'user_id' AS column_name, user_id AS child_id, 'users' AS parent, user_id AS parent_id,
        'cascade' AS action, NULL AS role FROM targets
-UNION ALL SELECT 'targets', 'nutritionist_id', user_id, 'staff', nutritionist_id, 'restrict', 'nutritionist' FROM targets
+UNION ALL SELECT 'targets', 'nutritionist_id', user_id, 'staff', nutritionist_id, 'restrict', 'nutritionist'
+FROM targets
 UNION ALL SELECT 'allergies', 'user_id', allergy_id, 'users', user_id, 'cascade', NULL FROM allergies
 UNION ALL SELECT 'stock', 'admin_id', stock_id, 'staff', admin_id, 'restrict', 'admin' FROM stock
 UNION ALL SELECT 'recipes', 'menu_id', recipe_id, 'menus', menu_id, 'cascade', NULL FROM recipes

@@ -4,7 +4,8 @@ WITH worked_out AS (
            15 * kcal AS carb,
            CASE WHEN kcal IS NULL THEN 'INCOMPLETE_PROFILE' WHEN abs(carb) > 99999 THEN 'OUT_OF_RANGE'
                 WHEN nutritionist_id IS NULL THEN 'NULL_VALUE'
-                WHEN nutritionist_id NOT IN (SELECT staff_id FROM staff WHERE staff_role = 'nutritionist') THEN 'MISSING_PARENT'
+                WHEN nutritionist_id NOT IN (SELECT staff_id FROM staff WHERE staff_role = 'nutritionist')
+                    THEN 'MISSING_PARENT'
            END AS reject_code
     FROM (SELECT DISTINCT * FROM requests WHERE kind = 'target') LEFT JOIN $energy_needs USING (user_id)
 )

@@ -8,7 +8,8 @@ WITH taken AS (
     SELECT menu_id, day AS valid_from, lead(day) OVER (PARTITION BY menu_id ORDER BY day) AS valid_to, unit_price
     FROM (FROM days QUALIFY unit_price IS DISTINCT FROM lag(unit_price) OVER (PARTITION BY menu_id ORDER BY day))
 )
-SELECT menu_id, valid_from, valid_to, unit_price, count(*) AS order_count, count(*) FILTER (paid <> unit_price) AS off_price_orders
+SELECT menu_id, valid_from, valid_to, unit_price, count(*) AS order_count,
+       count(*) FILTER (paid <> unit_price) AS off_price_orders
 FROM periods JOIN taken USING (menu_id)
 WHERE day >= valid_from AND (valid_to IS NULL OR day < valid_to)
 GROUP BY ALL

@@ -3,7 +3,8 @@ WITH linked AS (
            (SELECT count(*) FROM deliveries d WHERE d.schedule_id = s.schedule_id) AS trips
     FROM meal_orders o JOIN schedules s USING (order_id)
 )
-SELECT order_id, 'NO_SCHEDULE' AS issue, 0::BIGINT AS schedules_affected FROM meal_orders ANTI JOIN linked USING (order_id)
+SELECT order_id, 'NO_SCHEDULE' AS issue, 0::BIGINT AS schedules_affected
+FROM meal_orders ANTI JOIN linked USING (order_id)
 UNION ALL SELECT order_id, 'SEVERAL_SCHEDULES', count(*) FROM linked GROUP BY ALL HAVING count(*) > 1
 UNION ALL SELECT order_id, 'USER_MISMATCH', count(*) FROM linked WHERE other_user GROUP BY ALL
 UNION ALL SELECT order_id, 'MENU_MISMATCH', count(*) FROM linked WHERE other_dish GROUP BY ALL

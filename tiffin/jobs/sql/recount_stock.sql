@@ -4,5 +4,6 @@ WITH counted AS (
            coalesce(new['loose_grams']::BIGINT, loose_grams) AS loose_grams
     FROM stock LEFT JOIN $latest_values ON table_name = 'stock' AND row_id = stock_id
 )
-SELECT stock_id, ingredient, unit, quantity - borrowed_kg AS quantity, loose_grams + 1000 * borrowed_kg AS loose_grams, borrowed_kg
+SELECT stock_id, ingredient, unit, quantity - borrowed_kg AS quantity, loose_grams + 1000 * borrowed_kg AS loose_grams,
+       borrowed_kg
 FROM (SELECT *, if(unit = 'kg' AND loose_grams < 0, ceil(-loose_grams / 1000), 0)::BIGINT AS borrowed_kg FROM counted)

@@ -4,7 +4,8 @@ WITH rekeys AS (
     FROM $distinct_edits WHERE kind = 'rekey' AND table_name IN ('users', 'menus')
 ), judged AS (
     SELECT edit_id, table_name, old_key, new_key, CASE
-        WHEN NOT EXISTS (FROM $stored_keys k WHERE k.table_name = a.table_name AND k.row_id = a.old_key) THEN 'NOT_FOUND'
+        WHEN NOT EXISTS (FROM $stored_keys k WHERE k.table_name = a.table_name AND k.row_id = a.old_key)
+            THEN 'NOT_FOUND'
         WHEN new_key IS NULL THEN 'NULL_VALUE'
         WHEN EXISTS (FROM $stored_keys k WHERE k.table_name = a.table_name AND k.row_id = a.new_key) OR EXISTS (
             FROM rekeys b

@@ -5,7 +5,8 @@ WITH statuses AS (
     FROM $valid_edits JOIN $payload_entries USING (edit_id) SEMI JOIN users USING (user_id)
     WHERE table_name = 'users' AND kind = 'update' AND name = 'status'
 ), periods AS (
-    SELECT user_id, row_number() OVER in_turn AS period_no, status, valid_from, lead(valid_from) OVER in_turn AS valid_to
+    SELECT user_id, row_number() OVER in_turn AS period_no, status, valid_from,
+           lead(valid_from) OVER in_turn AS valid_to
     FROM (FROM statuses QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY user_id ORDER BY turn))
     WINDOW in_turn AS (PARTITION BY user_id ORDER BY turn)
 )

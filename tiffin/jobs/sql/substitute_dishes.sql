@@ -1,5 +1,6 @@
 WITH refused AS (
-    SELECT request_id, s.reject_code, user_id, menu_id, portions, price, s.delivery_date, target_kcal - scheduled_kcal AS kcal_left
+    SELECT request_id, s.reject_code, user_id, menu_id, portions, price, s.delivery_date,
+           target_kcal - scheduled_kcal AS kcal_left
     FROM $screen_orders s JOIN $order_requests USING (request_id) JOIN $check_calorie_cap USING (request_id)
     JOIN menus USING (menu_id)
     WHERE s.reject_code IN ('CALORIE_CAP', 'ALLERGEN', 'OUT_OF_STOCK')

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.jobs.ordering import ORDER_DECISION
+from tiffin.jobs.service import OUTCOME_TABLES
 from tiffin.operators import booking, budgets, conversions, deliveries, targets, updates
 from tiffin.plans.joins import union_all
 from tiffin.sources.releases import Publisher
@@ -31,16 +32,15 @@ def stream_confirmations(spark: SparkSession, input_dir: str, output_dir: str |
 def stream_orders_with_confirmations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take orders and confirmations in one stream, so that a courier who reports back is free for the next order."""
     tables = replay(intake.take_orders_and_confirmations, "requests", Publisher(spark, input_dir, output_dir))
-    outcomes = {"order": booking.ORDER_OUTCOMES, "confirm": deliveries.CONFIRM_OUTCOMES}
-    decisions = union_all(tables[name].withColumn("kind", F.lit(kind)) for kind, name in outcomes.items())
+    decisions = union_all(tables[OUTCOME_TABLES[kind]].withColumn("kind", F.lit(kind)) for kind in ("order", "confirm"))
     return decisions.select("request_id", "kind", *ORDER_DECISION[1:], "schedule_id", "rows_updated")
 
 
 def stream_targets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the targets current as requests arrive. Returns the table with the request behind each row."""
     tables = replay(intake.take_targets, "requests", Publisher(spark, input_dir, output_dir))
-    sources = targets.latest_targets(tables[targets.TARGET_OUTCOMES]).selectExpr("user_id", "request_id as last_request_id")
-    return tables["targets"].join(sources, "user_id", "left")
+    sources = targets.latest_targets(tables[targets.TARGET_OUTCOMES])
+    return tables["targets"].join(sources.selectExpr("user_id", "request_id as last_request_id"), "user_id", "left")
 
 
 def stream_user_updates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.labels import HAS_PORTIONS
 from tiffin.functions.text import plain_words, word_spans
 from tiffin.model import Tables
 from tiffin.operators.allergens import worded
-from tiffin.operators.stock import HAS_PORTIONS
 from tiffin.plans.joins import join_containing, lookup, scalar, union_all
 from tiffin.sources.scratch import materialize
 
@@ -48,18 +48,28 @@ def dishes_tried(tables: Tables) -> DataFrame:
     return materialize(tables["meal_orders"].where(HAS_PORTIONS).select("user_id", "menu_id").distinct(), "tried")
 
 
+def _allergic_users(allergies: DataFrame, categories: DataFrame) -> DataFrame:
+    held = worded(allergies)
+    wordings = held.select("allergy_text").distinct()
+    named = join_containing(wordings, "allergy_text", "allergy_text", categories, "category")
+    return lookup(held, named, "allergy_text", "inner").select("user_id", "category").distinct()
+
+
 def _with_avoidance(pairs: DataFrame, tables: Tables, categories: DataFrame) -> DataFrame:
     """Add to `(menu_id, category)` pairs the dish's `allergic_customers`, and the number expected by chance."""
-    held = worded(tables["allergies"])
-    named = join_containing(held.select("allergy_text").distinct(), "allergy_text", "allergy_text", categories, "category")
-    allergic = lookup(held, named, "allergy_text", "inner").select("user_id", "category").distinct()
     tried = dishes_tried(tables)
-    observed = tried.join(allergic, "user_id").groupBy("menu_id", "category").agg(F.count("*").alias("allergic_customers"))
+    observed = (
+        lookup(tried, _allergic_users(tables["allergies"], categories), "user_id", "inner")
+        .groupBy("menu_id", "category")
+        .agg(F.count("*").alias("allergic_customers"))
+    )
     group_sizes = observed.groupBy("category").agg(F.sum("allergic_customers").alias("group_tries"))
     dish_sizes = tried.groupBy("menu_id").agg(F.count("*").alias("customers"))
     expected = F.try_divide(F.expr("double(customers) * group_tries"), scalar(tried, "count(*)"))
     return (
-        lookup(pairs.join(observed, ["menu_id", "category"], "left").join(dish_sizes, "menu_id", "left"), group_sizes, "category")
+        lookup(pairs, group_sizes, "category")
+        .join(dish_sizes, "menu_id", "left")
+        .join(observed, ["menu_id", "category"], "left")
         .select(*pairs.columns, "allergic_customers", expected.alias("expected_customers"))
         .fillna(0, ["allergic_customers", "expected_customers"])
     )
@@ -68,33 +78,36 @@ def _with_avoidance(pairs: DataFrame, tables: Tables, categories: DataFrame) ->
 def suggest_tags(tables: Tables, min_confidence: float = 0.5) -> DataFrame:
     """The likely categories of every dish without one, each with its evidence and a `confidence` from 0 to 1.
 
-    How often allergic customers order a dish in spite of its tag is learned from the dishes that are tagged. A
-    Poisson likelihood ratio then weighs that rate against ordinary interest.
+    The tagged dishes show the `slip`: how often allergic customers order a dish in spite of its tag. A Poisson
+    likelihood ratio then weighs that rate against ordinary interest. It is left out where the order rules already
+    keep those customers away, as "eggplant" does with an egg allergy, since they had no choice.
     """
     tags, terms = materialize(dish_tags(tables["menus"]), "tags"), materialize(dish_terms(tables["menus"]), "terms")
     categories = tags.select("category").distinct()
     named = categories.selectExpr("category as term", "category", f"{NAMED_CHANCE}D as chance")
     candidates = (
-        lookup(terms.join(tags, "menu_id", "left_anti"), union_all([term_tag_chances(terms, tags), named]), "term", "inner")
+        lookup(terms.join(tags, "menu_id", "left_anti"), term_tag_chances(terms, tags).union(named), "term", "inner")
         .groupBy("menu_id", "category")
         .agg(F.expr("max(struct(chance, term)) as clue"))
     )
     pairs = materialize(_with_avoidance(union_all([candidates, tags]), tables, categories), "evidence")
-    slip = scalar(pairs.where("clue is null"), "least(1D, (sum(allergic_customers) + 1) / (sum(expected_customers) + 1))")
-    log_odds = "ln(clue.chance / (1 - clue.chance)) + allergic_customers * ln(slip) + expected_customers * (1 - slip)"
+    slip = "least(1D, (sum(allergic_customers) + 1) / (sum(expected_customers) + 1))"
+    had_no_choice = "allergen_category <=> '' or contains(lower(ingredients), category)"
+    avoidance = f"if({had_no_choice}, 0, allergic_customers * ln(slip) + expected_customers * (1 - slip))"
     return (
         pairs.where("clue is not null")
-        .withColumn("slip", slip)
-        .join(tables["menus"].select("menu_id", "menu_name"), "menu_id")
+        .withColumn("slip", scalar(pairs.where("clue is null"), slip))
+        .join(tables["menus"], "menu_id")
+        .withColumn("log_odds", F.expr(f"ln(clue.chance / (1 - clue.chance)) + {avoidance}"))
         .selectExpr(
             "menu_id",
             "menu_name",
             "category as suggested_category",
-            f"round(1 / (1 + exp(-({log_odds}))), 6) as confidence",
+            "round(1 / (1 + exp(-log_odds)), 6) as confidence",
             "clue.term as telling_ingredient",
             "clue.chance as ingredient_chance",
             "allergic_customers",
             "expected_customers",
         )
-        .where(f"confidence >= {min_confidence}")
+        .where(f"confidence > {min_confidence}")
     )

@@ -43,7 +43,6 @@ def forecast_demand(demand: DataFrame, cut_off: dt.date, horizon: int = 14) -> D
     return (
         lookup(coming, rhythm, "weekday")
         .join(demand, ["stock_id", "delivery_date"], "left")
-        .selectExpr(
-            "stock_id", "delivery_date", "greatest(rate * usual_volume, 0D) as forecast", "baseline", "nvl(demand, 0) as actual"
-        )
+        .withColumn("forecast", F.expr("greatest(rate * usual_volume, 0D)"))
+        .selectExpr("stock_id", "delivery_date", "forecast", "baseline", "coalesce(demand, 0) as actual")
     )

@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.labels import HAS_PORTIONS
 from tiffin.model import Tables
-from tiffin.operators.stock import HAS_PORTIONS
 from tiffin.operators.trips import trips
 from tiffin.plans.joins import lookup, scalar
 from tiffin.sources.scratch import materialize

@@ -52,13 +52,16 @@ def _mentioned_terms(wordings: DataFrame, known_terms: DataFrame) -> DataFrame:
     usage = materialize(spans.groupBy(F.col("span").alias("text")).agg(F.sum("users").alias("uses")), "usage")
     common = wordings.where(f"users >= {MIN_USERS} and words != '' and size(split(words, ' ')) <= 2")
     terms = (
-        union_all([common.selectExpr("words as term", "false as known"), known_terms.selectExpr("term", "true as known")])
+        common.selectExpr("words as term", "false as known")
+        .union(known_terms.selectExpr("term", "true as known"))
         .groupBy("term")
         .agg(F.bool_or("known").alias("known"))
         .join(usage.toDF("term", "term_uses"), "term", "left")
         .fillna(0, ["term_uses"])
     )
-    is_typo = f"edit_distance <= greatest(length(text), length(term)) div 3 and uses <= greatest(1, term_uses / {DOMINANCE})"
+    is_near = "edit_distance <= greatest(length(text), length(term)) div 3"
+    has_stray_letters = "edit_distance = length(text) - length(term) and left(text, 1) = left(term, 1)"
+    is_typo = f"({is_near} or {has_stray_letters}) and uses <= greatest(1, term_uses / {DOMINANCE})"
     readings = join_similar(usage, terms, MAX_TYPOS).join(usage, "text").where(f"edit_distance = 0 or ({is_typo})")
     readings = materialize(lookup(spans, readings.withColumnRenamed("text", "span"), "span", "inner"), "readings")
 
@@ -101,11 +104,13 @@ def learn_synonyms(tables: Tables) -> DataFrame:
     stands as an allergen of its own. `missed_dishes` counts the category's dishes that the literal match lets through.
     """
     held = worded(tables["allergies"]).select("user_id", "allergy_text", plain_words("allergy_text").alias("words"))
-    texts = materialize(held.groupBy("allergy_text", "words").agg(F.count_distinct("user_id").alias("user_count")), "texts")
+    texts = held.groupBy("allergy_text", "words").agg(F.count_distinct("user_id").alias("user_count"))
+    texts = materialize(texts, "texts")
     tags = materialize(dish_tags(tables["menus"]), "tags")
     categories = tags.groupBy("category").agg(F.count("*").alias("dishes"))
     own_names, glossary = categories.selectExpr("category as term", "category"), _glossary(categories)
-    mentions = _mentioned_terms(texts.groupBy("words").agg(F.sum("user_count").alias("users")), own_names.union(glossary))
+    wordings = texts.groupBy("words").agg(F.sum("user_count").alias("users"))
+    mentions = _mentioned_terms(wordings, own_names.union(glossary))
 
     holders = lookup(held, mentions, "words", "inner").select("user_id", "term").distinct()
     chances = term_tag_chances(dish_terms(tables["menus"]), tags).withColumnRenamed("chance", "strength")

@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.functions.labels import HAS_PORTIONS
 from tiffin.model import EVENING, MIDDAY, MORNING, Tables
 from tiffin.operators.allergens import BLOCKED_COUNT, IS_BLOCKED, with_blocked_dishes
-from tiffin.operators.stock import HAS_PORTIONS
 from tiffin.plans.joins import lookup, scalar
 from tiffin.plans.ordering import numbered, sequenced
 from tiffin.sources.scratch import materialize
@@ -31,8 +31,9 @@ def rank_safe_menus(tables: Tables, cut_off: dt.date, picks: int = 5) -> DataFra
     earlier = tables["meal_orders"].where(HAS_PORTIONS).where(f"ordered_at < timestamp_ntz'{cut_off}'")
     earlier = lookup(earlier, tables["menus"], "menu_id", "left_semi")
     own = materialize(earlier.groupBy("user_id", "menu_id").agg(F.count("*").alias("orders")), "tastes")
-    sales = tables["menus"].select("menu_id").join(own.groupBy("menu_id").agg(F.sum("orders").alias("sold")), "menu_id", "left")
-    chart = numbered(sequenced(sales.fillna(0, ["sold"]), [F.desc("sold"), "menu_id"]), [], "place")
+    sold = own.groupBy("menu_id").agg(F.sum("orders").alias("sold"))
+    sales = tables["menus"].select("menu_id").join(sold, "menu_id", "left").fillna(0, ["sold"])
+    chart = numbered(sequenced(sales, [F.desc("sold"), "menu_id"]), [], "place")
     chart = materialize(chart.withColumn("popularity", F.try_divide("sold", scalar(own, "sum(orders)"))), "chart")
 
     customers = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tiffin.model import Tables
 from tiffin.operators.derived import derived
 from tiffin.operators.trips import trips
-from tiffin.plans.joins import join_containing, join_similar, lookup, spread, union_all
+from tiffin.plans.joins import join_containing, join_similar, lookup, spread
 
 MAX_TYPOS = 2
 
@@ -109,7 +109,8 @@ def exposure_audit(tables: Tables) -> DataFrame:
         .agg(F.bool_or("delivered").alias("delivered"), F.bool_or("in_transit").alias("in_transit"))
     )
     exposure = "case when delivered then 'DELIVERED' when in_transit then 'IN_TRANSIT' else 'NONE' end as exposure"
-    return unsafe.join(progress, "order_id", "left").selectExpr("order_id", "user_id", "menu_id", "allergy_id", exposure)
+    traced = unsafe.join(progress, "order_id", "left")
+    return traced.selectExpr("order_id", "user_id", "menu_id", "allergy_id", exposure)
 
 
 def retag_impact(tables: Tables, new_menus: DataFrame) -> DataFrame:

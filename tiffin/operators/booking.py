@@ -128,7 +128,8 @@ def lost_sales(tables: Tables, requests: DataFrame) -> DataFrame:
     """Per day and outcome of admission: requests, users, the price quoted to them, and their share of the day."""
     return (
         _rehearse(tables, requests, limit_couriers=True)
-        .groupBy(F.expr("to_date(requested_at) as request_date"), F.expr("coalesce(reject_code, 'ACCEPTED') as outcome"))
+        .withColumn("outcome", F.expr("coalesce(reject_code, 'ACCEPTED')"))
+        .groupBy(F.to_date("requested_at").alias("request_date"), "outcome")
         .agg(
             F.count("*").alias("request_count"),
             F.count_distinct("user_id").alias("user_count"),

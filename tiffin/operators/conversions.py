@@ -46,6 +46,7 @@ def update_conversions(tables: Tables, requests: DataFrame) -> Changes:
     fresh = relevant = unanswered(events, tables, CONVERSION_EVENTS)
     if CONVERSION_EVENTS in tables:
         reach = "stack(5, 'recommend', -1, 'recommend', 0, 'order', -1, 'order', 0, 'order', 1) as (kind, shift)"
-        touched = requests.select("user_id", period, F.expr(reach)).selectExpr("user_id", "kind", "period + shift as period")
-        relevant = fresh.unionByName(lookup(tables[CONVERSION_EVENTS], touched.distinct(), touched.columns, "left_semi"))
+        touched = requests.select("user_id", period, F.expr(reach))
+        touched = touched.selectExpr("user_id", "kind", "period + shift as period").distinct()
+        relevant = fresh.unionByName(lookup(tables[CONVERSION_EVENTS], touched, touched.columns, "left_semi"))
     return Changes(upsert={CONVERSIONS: match_conversions(relevant)}, append={CONVERSION_EVENTS: fresh})

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.clock import week_start
-from tiffin.functions.labels import ACCEPTED, IS_SUBSCRIBED
+from tiffin.functions.labels import ACCEPTED, HAS_PORTIONS, IS_SUBSCRIBED
 from tiffin.functions.text import normalised
 from tiffin.model import Tables
 from tiffin.operators.finance import receipts
 from tiffin.operators.intake import classified_days
-from tiffin.operators.stock import HAS_PORTIONS
 from tiffin.operators.updates import judge_updates
 from tiffin.plans.components import smallest_connected
 from tiffin.plans.joins import lookup, scalar, union_all
@@ -28,13 +27,12 @@ def linked_accounts(users: DataFrame) -> DataFrame:
     identity = ["name", "age", "sex"]
     people = users.withColumns({"name": normalised("user_name"), "address": normalised("address")})
     people = lookup(people, people.groupBy("address").agg(F.min("user_id").alias("home")), "address")
-    people = people.selectExpr("user_id", *identity, "coalesce(home, user_id) as home", f"{IS_SUBSCRIBED} as subscribed")
-    people = materialize(people, "people")
+    people = materialize(people.selectExpr("user_id", *identity, "status", "coalesce(home, user_id) as home"), "people")
     links = lookup(people, people.groupBy(*identity).agg(F.min("home").alias("first_home")), identity, "inner")
     roots = smallest_connected(links.selectExpr("home as a", "first_home as b")).withColumnRenamed("node", "home")
     grouped = lookup(people, roots, "home").withColumn("group_id", F.coalesce("root", "home"))
     sizes = grouped.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), F.count_if("subscribed").alias("subscribers")
+        F.count("*").alias("group_size"), F.expr(f"count_if({IS_SUBSCRIBED}) as subscribers")
     )
     return lookup(grouped.select("user_id", "group_id"), sizes, "group_id")
 
@@ -48,7 +46,9 @@ def subscription_history(tables: Tables, edits: DataFrame, orders: DataFrame) ->
     status_edits = judge_updates(tables, edits, "users").where(f"{ACCEPTED} and array_contains(named, 'status')")
     timeline = union_all(
         [
-            status_edits.selectExpr("user_id", "edited_at as moment", "false as is_order", "edit_id as id", "values.status"),
+            status_edits.selectExpr(
+                "user_id", "edited_at as moment", "false as is_order", "edit_id as id", "values.status"
+            ),
             tables["users"].selectExpr("user_id", "false as is_order", "lower(status) as status"),
             orders.where("user_id is not null").selectExpr(
                 "user_id", "requested_at as moment", "true as is_order", "request_id as id"
@@ -122,7 +122,7 @@ def account_summary(tables: Tables, order_outcomes: DataFrame) -> DataFrame:
     bills = receipts(tables).groupBy("user_id")
     bills = bills.agg(F.count("*").alias("receipt_lines"), F.sum("total_price").alias("receipt_total"))
     days = classified_days(tables).groupBy("user_id").agg(F.expr("count_if(status = 'ON_TARGET') as on_target_days"))
-    summary = tables["users"].select("user_id").join(tables["targets"].select("user_id", "target_kcal"), "user_id", "left")
+    summary = tables["users"].join(tables["targets"], "user_id", "left").select("user_id", "target_kcal")
     for figures in (orders, bills, days):
         summary = summary.join(figures, "user_id", "left").fillna(0, figures.columns[1:])
     return summary

@@ -66,7 +66,8 @@ class _Catalogue:
             if ending_three[best] < _UNAFFORDABLE // 2:
                 third, double = divmod(self.by_total[best], len(self.doubles))
                 second = ending_two[:third, double].argmin()
-                first = ending_one[:second, np.searchsorted(self.singles, self.doubles[double] - self.kcal[second])].argmin()
+                single = np.searchsorted(self.singles, self.doubles[double] - self.kcal[second])
+                first = ending_one[:second, single].argmin()
                 yield target, ending_three[best], self.totals[best], self.ids[[first, second, third]]
 
 

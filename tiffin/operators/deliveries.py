@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.clock import delivery_date
 from tiffin.functions.labels import ACCEPTED, IS_DELIVERED, first_label
-from tiffin.model import DELIVERED, IN_TRANSIT, Changes, Tables
+from tiffin.model import DELIVERED, IN_TRANSIT, Changes, Tables, key_of
 from tiffin.operators.couriers import SHIFT, assign_couriers, busy_couriers, couriers, shortlist
 from tiffin.operators.derived import with_precomputed
 from tiffin.operators.logs import BY_TIME, unanswered
@@ -42,9 +42,8 @@ def create_deliveries(tables: Tables) -> Changes:
     queue = sequenced(dated.drop("slot", "portions", "total_price"), ["ordered_at", "order_id"])
     due = queue.where("delivery_date is not null")
     assigned = materialize(assign_couriers(due, shortlist(with_precomputed(tables, busy_couriers), due)), "assigned")
-    booked = numbered(assigned.where(ACCEPTED), [], "number").withColumns(
-        {"schedule_id": next_key(tables, "schedules", "number"), "delivery_id": next_key(tables, "deliveries", "number")}
-    )
+    keys = {key_of(table): next_key(tables, table, "number") for table in ("schedules", "deliveries")}
+    booked = numbered(assigned.where(ACCEPTED), [], "number").withColumns(keys)
     undated = queue.where("delivery_date is null").withColumn("reject_code", F.lit("INVALID_SLOT"))
     outcomes = union_all([booked, assigned.where(f"not {ACCEPTED}"), undated]).drop("position", "number")
     outcomes = materialize(outcomes, "scheduled")

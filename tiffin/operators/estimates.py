@@ -34,7 +34,7 @@ def dish_customers(orders: DataFrame) -> DataFrame:
 
 
 def rolling_active_users(orders: DataFrame) -> DataFrame:
-    """Per date with orders: estimated distinct customers over the last 1, 7 and 28 dates, from merged daily sketches."""
+    """Per date with orders: distinct customers over the last 1, 7 and 28 dates, from merged daily sketches."""
     days = orders.groupBy(F.to_date("ordered_at").alias("day")).agg(
         F.count("*").alias("orders"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
     )

@@ -6,27 +6,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.clock import month_start, week_start
-from tiffin.functions.labels import IS_BROWSING, first_label
+from tiffin.functions.labels import HAS_PORTIONS, IS_BROWSING, first_label
 from tiffin.model import Tables
-from tiffin.operators.stock import HAS_PORTIONS
+from tiffin.operators.derived import derived
 from tiffin.operators.trips import trips
 from tiffin.plans.joins import lookup, scalar
 
 
-def _delivered_trips(tables: Tables, orders: DataFrame) -> DataFrame:
-    return lookup(trips(tables).where("delivered and order_id is not null"), orders, "order_id", "inner")
+@derived
+def delivered_lines(tables: Tables) -> DataFrame:
+    """One row per completed delivery of a stored order, with the order's user, dish and price."""
+    delivered = trips(tables).where("delivered and order_id is not null")
+    lines = lookup(delivered, tables["meal_orders"], "order_id", "inner")
+    return lines.select("delivery_id", "order_id", "user_id", "menu_id", "total_price")
 
 
 def receipt_status(tables: Tables, requests: DataFrame) -> DataFrame:
     """Add to receipt requests the user's `delivered_orders`, and a `reject_code` if no receipt can be issued."""
-    counts = _delivered_trips(tables, tables["meal_orders"]).groupBy("user_id").agg(F.count("*").alias("lines"))
+    counts = delivered_lines(tables).groupBy("user_id").agg(F.count("*").alias("lines"))
     accounts = tables["users"].selectExpr("user_id", f"{IS_BROWSING} as browsing").join(counts, "user_id", "left")
     reject_code = first_label(
         USER_NOT_FOUND="browsing is null", NOT_SUBSCRIBED="browsing", NO_DELIVERED_ORDERS="lines is null"
     )
-    return lookup(requests, accounts, "user_id").withColumns(
-        {"delivered_orders": F.expr("if(not browsing, coalesce(lines, 0), null)"), "reject_code": reject_code}
-    )
+    delivered = F.expr("if(not browsing, coalesce(lines, 0), null) as delivered_orders")
+    return lookup(requests, accounts, "user_id").select(*requests.columns, delivered, reject_code.alias("reject_code"))
 
 
 def receipts(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
@@ -34,7 +37,7 @@ def receipts(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
     customers = tables["users"].where(f"not {IS_BROWSING}").select("user_id", "user_name")
     if requests is not None:
         customers = customers.join(requests.select("user_id").distinct(), "user_id", "left_semi")
-    lines = _delivered_trips(tables, lookup(tables["meal_orders"], customers, "user_id", "inner"))
+    lines = lookup(delivered_lines(tables), customers, "user_id", "inner")
     return lookup(lines, tables["menus"], "menu_id", "inner").select(
         "delivery_id", "user_id", "order_id", "user_name", "menu_name", "total_price"
     )

@@ -123,13 +123,14 @@ def _checked_imports(tables: Tables, log: DataFrame) -> DataFrame:
         NO_TARGET="target_kcal is null",
         ALLERGEN="allergic",
     )
+    unknown_courier = "courier_id is not null and is_courier is null"
     is_sent = "delivery_date is not null and courier_id is not null"
     return edits.withColumns(
         {
             "reject_code": reject_code,
             "total_price": F.expr("coalesce(total_price, try_multiply(price, portions))"),
             "delivery_status": F.expr(f"if({is_sent}, coalesce(delivery_status, '{IN_TRANSIT}'), null)"),
-            "is_orphan": F.expr("subscribed is null or price is null or (courier_id is not null and is_courier is null)"),
+            "is_orphan": F.expr(f"subscribed is null or price is null or ({unknown_courier})"),
         }
     ).drop("subscribed", "target_kcal", "allergic", "price", "is_courier")
 
@@ -143,7 +144,11 @@ def import_orders(tables: Tables, log: DataFrame) -> Changes:
     queue = sequenced(_checked_imports(tables, unanswered(log, tables, IMPORT_OUTCOMES)), BY_EDIT_TIME)
     decided = admit_on_stock(tables, queue, MISSING_PARENT="is_orphan", OUT_OF_RANGE="total_price is null")
     decided = materialize(decided.drop("is_orphan"), "decided")
-    adds_to = {"meal_orders": "true", "schedules": "delivery_date is not null", "deliveries": "delivery_status is not null"}
+    adds_to = {
+        "meal_orders": "true",
+        "schedules": "delivery_date is not null",
+        "deliveries": "delivery_status is not null",
+    }
     counted = totals_before(decided.where(ACCEPTED), [], **{table: f"int({adds})" for table, adds in adds_to.items()})
     booked = counted.withColumns(
         {key_of(table): next_key(tables, table, f"if({adds}, {table} + 1, null)") for table, adds in adds_to.items()}

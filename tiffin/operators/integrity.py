@@ -51,7 +51,8 @@ def column_violations(rows: DataFrame, table: str) -> DataFrame:
     entries = ", ".join(f"'{name}', '{code}', {condition}" for name, code, condition in findings)
     return (
         rows.where(" or ".join(condition for _, _, condition in findings))
-        .selectExpr(f"{key_of(table)} as row_id", f"stack({len(findings)}, {entries}) as (column_name, reject_code, broken)")
+        .selectExpr(key_of(table), f"stack({len(findings)}, {entries})")
+        .toDF("row_id", "column_name", "reject_code", "broken")
         .where("broken")
         .drop("broken")
     )
@@ -91,18 +92,25 @@ def quarantine(tables: Tables) -> Changes:
 
 def quarantine_summary(tables: Tables) -> DataFrame:
     """For tables that went through `quarantine`: the rows of each by fate, and the sum of the kept keys."""
-    removed = tables[QUARANTINE].selectExpr(
-        "table_name", "bigint(reject_code != 'MISSING_PARENT') as invalid", "bigint(reject_code = 'MISSING_PARENT') as orphaned"
-    )
-    kept = (
+    kept = union_all(
         tables[table].selectExpr(
-            f"'{table}' as table_name", "count(*) as kept", f"sum(cast({key_of(table)} as decimal(38,0))) as key_sum"
+            f"'{table}' as table_name",
+            "count(*) as rows_kept",
+            f"coalesce(sum(cast({key_of(table)} as decimal(38,0))), 0) as key_sum",
         )
         for table in STORED_TABLES
     )
-    counts = (F.expr(f"coalesce(sum({fate}), 0) as rows_{fate}") for fate in ("invalid", "orphaned", "kept"))
-    totals = union_all([removed, *kept]).groupBy("table_name").agg(*counts, F.expr("coalesce(sum(key_sum), 0) as key_sum"))
-    return totals.selectExpr("table_name", "rows_invalid + rows_orphaned + rows_kept as rows_read", "* except (table_name)")
+    removed = (
+        tables[QUARANTINE]
+        .groupBy("table_name")
+        .agg(
+            F.expr("count_if(reject_code != 'MISSING_PARENT') as rows_invalid"),
+            F.expr("count_if(reject_code = 'MISSING_PARENT') as rows_orphaned"),
+        )
+    )
+    fates = ["rows_invalid", "rows_orphaned", "rows_kept"]
+    counts = kept.join(removed, "table_name", "left").fillna(0, fates)
+    return counts.selectExpr("table_name", f"{' + '.join(fates)} as rows_read", *fates, "key_sum")
 
 
 def reconcile_orders(tables: Tables) -> DataFrame:
@@ -133,7 +141,7 @@ def reconcile_orders(tables: Tables) -> DataFrame:
 
 
 def user_digest(tables: Tables) -> DataFrame:
-    """Every user with figures that a lossy copy of the tables would change: they rest on times, nulls and empty text."""
+    """Every user with figures that a lossy copy would change, since they rest on times, nulls and empty text."""
     orders = tables["meal_orders"].groupBy("user_id")
     figures = [
         orders.agg(F.count("*").alias("order_count"), F.max("ordered_at").alias("last_ordered_at")),

@@ -27,10 +27,15 @@ def requests_of(log: DataFrame, kind: str) -> DataFrame:
     return log.where(f"kind = '{kind}'").select("request_id", "requested_at", *REQUEST_ARGUMENTS[kind]).distinct()
 
 
+def recommendation_days(log: DataFrame) -> DataFrame:
+    """The distinct recommendation requests, each with the `for_date` that it is about: the day of asking."""
+    return requests_of(log, "recommend").selectExpr("request_id", "user_id", "to_date(requested_at) as for_date")
+
+
 def unanswered(rows: DataFrame, tables: Tables, outcomes: str) -> DataFrame:
     """The log rows, identified by their first column, that have no entry yet in the table `outcomes`.
 
-    Outcomes are published together with their effects. So this one test covers late copies, repeated stream batches
+    Outcomes are published together with their effects. So this one test covers both a copy that arrives late
     and a job that is run again on its own output.
     """
     if outcomes not in tables:

@@ -1,9 +1,7 @@
-"""Which dishes suit which customers, and which dishes go together."""
+"""Which dishes suit which customers."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +9,8 @@ from tiffin.functions.labels import ACCEPTED, IS_SUBSCRIBED
 from tiffin.model import Tables
 from tiffin.operators.allergens import IS_BLOCKED, allergen_conflicts, with_blocked_dishes
 from tiffin.operators.intake import remaining_calories
-from tiffin.operators.stock import HAS_PORTIONS
-from tiffin.operators.trips import scheduled_orders
 from tiffin.plans.joins import join_at_most, lookup, scalar, spread, union_all
 from tiffin.plans.ordering import sequenced, totals_before
-from tiffin.sources.scratch import materialize
-
-# The number of baskets that a task puts into one matrix.
-BASKETS_PER_MATRIX = 4096
 
 
 def subscribers_with_target(tables: Tables) -> DataFrame:
@@ -59,45 +51,3 @@ def dish_reach(tables: Tables) -> DataFrame:
         .selectExpr("menu_id", "allergic_users", "users_below - allergic_below as over_target_users")
         .withColumn("reachable_users", scalar(ladder, "sum(users)") - F.expr("allergic_users + over_target_users"))
     )
-
-
-def dish_pairs(tables: Tables, min_baskets: int = 3) -> DataFrame:
-    """Pairs of dishes that share at least `min_baskets` baskets, a basket being one user's dishes on one date.
-
-    No basket is expanded into its pairs. Each task multiplies a baskets-by-dishes matrix with its own transpose and
-    passes on the counts; the diagonal holds the baskets per dish.
-    """
-    baskets = (
-        scheduled_orders(tables)
-        .where(HAS_PORTIONS)
-        .groupBy("user_id", "delivery_date")
-        .agg(F.collect_set("menu_id").alias("dishes"))
-    )
-    rows_per_matrix = BASKETS_PER_MATRIX
-
-    def count_together(batches):
-        for batch in batches:
-            for start in range(0, len(batch), rows_per_matrix):
-                chunk = batch["dishes"].iloc[start : start + rows_per_matrix].tolist()
-                ids, columns = np.unique(np.concatenate(chunk), return_inverse=True)
-                held = np.zeros((len(chunk), len(ids)), np.float32)
-                held[np.repeat(np.arange(len(chunk)), [len(basket) for basket in chunk]), columns] = 1
-                together = np.triu(held.T @ held).astype(np.int64)
-                a, b = together.nonzero()
-                counts = pd.DataFrame({"menu_id_a": ids[a], "menu_id_b": ids[b], "baskets": together[a, b], "seen": 0})
-                counts.loc[0, "seen"] = len(chunk)
-                yield counts
-
-    counts = (
-        baskets.select("dishes")
-        .mapInPandas(count_together, "menu_id_a bigint, menu_id_b bigint, baskets bigint, seen bigint")
-        .groupBy("menu_id_a", "menu_id_b")
-        .agg(F.sum("baskets").alias("baskets"), F.sum("seen").alias("seen"))
-    )
-    counts = materialize(counts, "pairs")
-    pairs = counts.where(f"menu_id_a < menu_id_b and baskets >= {min_baskets}").drop("seen")
-    for side in "ab":
-        alone = counts.where("menu_id_a = menu_id_b").selectExpr(f"menu_id_{side}", f"baskets as baskets_{side}")
-        pairs = lookup(pairs, alone, f"menu_id_{side}")
-    together = F.expr("double(baskets)") * scalar(counts, "sum(seen)")
-    return pairs.withColumn("lift", together / F.expr("double(baskets_a) * baskets_b"))

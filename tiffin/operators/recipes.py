@@ -29,7 +29,8 @@ def merge_recipe_edits(tables: Tables, log: DataFrame) -> tuple[DataFrame, Chang
         .select(*columns_of("recipes"), first_label(KEPT="new_amount is null", UPDATED="true").alias("outcome"))
     )
     merged = surviving.unionByName(inserts["recipes"].withColumn("outcome", F.lit("INSERTED")))
-    return merged, Changes(
-        replace={"recipes": merged.drop("outcome"), outcomes_table("recipes"): updates, RECIPE_DELETE_OUTCOMES: deletes},
+    outcomes = Changes(
+        replace={outcomes_table("recipes"): updates, RECIPE_DELETE_OUTCOMES: deletes},
         append={INSERT_OUTCOMES: inserts[INSERT_OUTCOMES]},
     )
+    return merged, outcomes | Changes(replace={"recipes": merged.drop("outcome")})

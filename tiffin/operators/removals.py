@@ -121,9 +121,8 @@ def judge_rekeys(tables: Tables, log: DataFrame) -> DataFrame:
         NULL_VALUE="new_key is null",
         DUPLICATE_KEY="is_in_use or repeats_old or repeats_new",
     )
-    return judged.withColumn("reject_code", reject_code).selectExpr(
-        "edit_id", *_ROW, "new_key", "reject_code", f"if({ACCEPTED}, restricting + cascading + nulling, 0) as rows_changed"
-    )
+    changed = f"if({ACCEPTED}, restricting + cascading + nulling, 0) as rows_changed"
+    return judged.withColumn("reject_code", reject_code).selectExpr("edit_id", *_ROW, "new_key", "reject_code", changed)
 
 
 def rekey_rows(tables: Tables, log: DataFrame) -> Changes:

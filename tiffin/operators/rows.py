@@ -11,13 +11,9 @@ from tiffin.plans.joins import scalar
 
 def as_rows_of(table: str, rows: DataFrame) -> DataFrame:
     """The declared columns of `table`, in order and typed. Nullable ones that `rows` lacks are null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"cast({'null' if field.nullable and field.name not in present else field.name} as {field.type}) {field.name}"
-            for field in fields_of(table)
-        )
-    )
+    fields = fields_of(table)
+    absent = {field.name: F.lit(None) for field in fields if field.nullable and field.name not in rows.columns}
+    return rows.withColumns(absent).selectExpr(*(f"cast({field.name} as {field.type})" for field in fields))
 
 
 def next_key(tables: Tables, table: str, number: str) -> Column:

@@ -6,11 +6,18 @@ therefore no hotter than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.labels import first_label
-from tiffin.functions.stock import GRAMS_PER_KG, IS_WEIGHED, balance, fewest_portions, kilograms_to_borrow, most_portions
+from tiffin.functions.labels import HAS_PORTIONS, first_label
+from tiffin.functions.stock import (
+    GRAMS_PER_KG,
+    IS_WEIGHED,
+    balance,
+    fewest_portions,
+    kilograms_to_borrow,
+    most_portions,
+)
 from tiffin.model import Tables
 from tiffin.operators.derived import derived
 from tiffin.operators.logs import BY_TIME
@@ -18,8 +25,6 @@ from tiffin.operators.trips import scheduled_orders
 from tiffin.plans.joins import lookup, scalar
 from tiffin.plans.ordering import sequenced, totals_before
 
-HAS_PORTIONS = "portions >= 1"
-
 
 @derived
 def dish_needs(tables: Tables) -> DataFrame:

@@ -6,9 +6,9 @@ running sum does not give the answer, and neither does a fold per pool: a refusa
 Each pass brackets what the earlier tickets have taken from a pool. A claim that fits under the upper bound is sure,
 and one that does not fit over the lower bound fails. Tickets decided that way leave the problem, which tightens the
 bounds for the rest; the idea is that of Blelloch, Fineman and Shun, "Greedy Sequential Maximal Independent Set and
-Matching are Parallel on Average" (2012). The lower bound climbs up to the pool's capacity, so one pass sees past all the
-points at which pools run dry, and the open claims typically shrink four- to sevenfold with each. The last few are
-served one by one. The result is exactly that of serving every ticket in turn.
+Matching are Parallel on Average" (2012). The lower bound climbs up to the pool's capacity, so one pass sees past all
+the points at which pools run dry, and the doubtful claims typically shrink several times over with each. The last
+few are served one by one. The result is exactly that of serving every ticket in turn.
 
 A claim has these columns:
 
@@ -24,6 +24,7 @@ A claim has these columns:
 from __future__ import annotations
 
 import logging
+import math
 from collections import Counter
 from itertools import groupby
 
@@ -37,16 +38,18 @@ from tiffin.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The most leftover claims that one task serves in turn. Passes go on until no more than this are open.
+# The most leftover claims that one task serves in turn. Passes go on until no more than this are in doubt.
 SERIAL_CLAIMS = 200_000
 
-# A pass that leaves more than this share of the open claims has met a long chain of dependent tickets.
+# A pass that leaves more than this share of the doubtful claims has met a long chain of dependent tickets.
 STALLED_SHARE = 0.75
 
 POOL = ["pool", "period", "rule"]
 CLAIM = ["position", *POOL, "demand", "capacity", "refused_by"]
 
 _OPEN = "refused_by is null"
+_GRANTED = f"({_OPEN} and doubts = 0)"
+_TAKEN = f"if({_GRANTED}, demand, 0)"
 
 
 def refusals(claims: DataFrame, refilled_rule: int | None = None) -> DataFrame:
@@ -56,20 +59,24 @@ def refusals(claims: DataFrame, refilled_rule: int | None = None) -> DataFrame:
     start below zero.
     """
     claims = claims.where(f"{_OPEN} or rule < refused_by").select(*CLAIM)
-    failures, waiting = [], None
+    failures, waiting = [], math.inf
     while True:
-        claims, failed = _refuse_hopeless(_mark_sure(claims, refilled_rule))
+        marked = _mark_sure(claims, refilled_rule)
+        doubtful = marked.where(f"not {_GRANTED}").count()
+        log.info("admission pass finds %d claims in doubt", doubtful)
+        if doubtful <= SERIAL_CLAIMS:
+            claims = _without_granted(marked)
+            break
+        claims, failed = _refuse_hopeless(marked)
         failures.append(failed)
         before, waiting = waiting, claims.count()
-        log.info("admission pass left %d claims open", waiting)
         if waiting <= SERIAL_CLAIMS:
             break
-        if before is not None and waiting > before * STALLED_SHARE:
+        if waiting > before * STALLED_SHARE:
             claims, failed = _serve_head(claims)
             failures.append(failed)
             waiting -= SERIAL_CLAIMS
-    if waiting:
-        failures.append(_serve_in_turn(claims))
+    failures.append(_serve_in_turn(claims))
     return union_all(failures).groupBy("position").agg(F.min("rule").alias("rule"))
 
 
@@ -84,15 +91,20 @@ def _mark_sure(claims: DataFrame, refilled_rule: int | None) -> DataFrame:
     return materialize(marked.selectExpr("*", "count_if(not sure) over (partition by position) as doubts"), "claims")
 
 
+def _without_granted(marked: DataFrame) -> DataFrame:
+    """The marked claims of the tickets still in doubt, net of what is now granted."""
+    doubtful = totals_before(marked, POOL, taken=_TAKEN).where(f"not {_GRANTED}")
+    return doubtful.withColumn("capacity", F.expr("capacity - taken"))
+
+
 def _refuse_hopeless(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split marked claims into those still open, net of what is now granted, and those that cannot fit.
 
     A claim that is its ticket's only doubt either takes its demand or finds the pool too full for it. Either way it
     raises the lower bound.
     """
-    granted = f"({_OPEN} and doubts = 0)"
     decisive = f"({_OPEN} and doubts = 1 and not sure and demand > 0)"
-    certain = f"case when {granted} then demand when {_OPEN} then least(demand, 0) else 0 end"
+    certain = f"case when {_GRANTED} then demand when {_OPEN} then least(demand, 0) else 0 end"
     bounded = capped_total_before(
         marked,
         POOL,
@@ -100,10 +112,10 @@ def _refuse_hopeless(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
         step=f"if({decisive}, demand, {certain})",
         cap=f"if({decisive}, capacity - demand + 1, null)",
         least_certain=certain,
-        taken=f"if({granted}, demand, 0)",
+        taken=_TAKEN,
     )
     judged = (
-        bounded.where(f"not {granted}")
+        bounded.where(f"not {_GRANTED}")
         .selectExpr("*", "greatest(least_certain, least_pressed) + demand > capacity as fails")
         .withColumns(
             {
@@ -121,10 +133,10 @@ def _serve_head(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Serve the first `SERIAL_CLAIMS` claims in turn. Returns the rest, net of what was granted, and the failures."""
     ranked = totals_before(claims.select("position"), [], ahead="1")
     last = ranked.where(f"ahead < {SERIAL_CLAIMS}").agg(F.max("position")).first()[0]
-    head = claims.where(f"position <= {last}")
+    head, rest = claims.where(F.col("position") <= last), claims.where(F.col("position") > last)
     failed = materialize(_serve_in_turn(head), "failures")
     granted = head.where(_OPEN).join(failed, "position", "left_anti")
-    rest = lookup(claims.where(f"position > {last}"), granted.groupBy(*POOL).agg(F.sum("demand").alias("taken")), POOL)
+    rest = lookup(rest, granted.groupBy(*POOL).agg(F.sum("demand").alias("taken")), POOL)
     return rest.withColumn("capacity", F.expr("capacity - coalesce(taken, 0)")).select(*CLAIM), failed
 
 

@@ -82,14 +82,23 @@ def join_containing(texts: DataFrame, key: str, text: str, patterns: DataFrame,
 def join_similar(texts: DataFrame, terms: DataFrame, max_edits: int) -> DataFrame:
     """Pair distinct `text`s with the distinct `term`s within `max_edits`, adding the Levenshtein `edit_distance`.
 
-    Of a term cut into one more piece than there are edits, some piece survives whole. So a text is compared only with
-    the terms of which it contains a piece.
+    Of a term cut into one more piece than there are edits, some piece survives whole and moves by at most the number
+    of edits (Li et al., "Pass-Join", 2011). So a text meets only terms of nearly its length with such a piece.
     """
-    start, end = f"length(term) * part div {max_edits + 1}", f"length(term) * (part + 1) div {max_edits + 1}"
-    parts = terms.selectExpr("*", f"explode(sequence(0, {max_edits})) as part")
-    pieces = parts.selectExpr(*terms.columns, f"substr(term, {start} + 1, {end} - {start}) as piece")
+    start = f"term_length * part div {max_edits + 1}"
+    width = f"term_length * (part + 1) div {max_edits + 1} - {start}"
+    parts, slack = f"explode(sequence(0, {max_edits})) as part", f"explode(sequence(-{max_edits}, {max_edits}))"
+    pieces = terms.selectExpr("*", "length(term) as term_length", parts)
+    probes = (
+        texts.selectExpr("text", f"{slack} as growth")
+        .selectExpr("text", "length(text) + growth as term_length", parts)
+        .selectExpr("*", f"{slack} as shift")
+        .where(f"{start} + shift >= 0")
+        .selectExpr("*", f"substr(text, {start} + shift + 1, {width}) as piece")
+    )
     return (
-        join_containing(texts.select("text"), "text", "text", pieces, "piece")
+        probes.hint("merge")
+        .join(pieces.selectExpr("*", f"substr(term, {start} + 1, {width}) as piece"), ["piece", "term_length", "part"])
         .selectExpr("text", *terms.columns, f"bigint(levenshtein(text, term, {max_edits})) as edit_distance")
         .where("edit_distance >= 0")
         .distinct()

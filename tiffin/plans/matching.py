@@ -11,7 +11,6 @@ import heapq
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiffin.plans.joins import union_all
 from tiffin.plans.ordering import capped_total_before

@@ -77,7 +77,8 @@ def take_orders_and_confirmations(requests: DataFrame, publisher: Publisher) ->
     view = _booking_view(publisher.opening)
 
     def apply(tables: Tables, batch: DataFrame) -> Changes:
-        return process_in_turn(view(tables), requests_of(batch, "order"), requests_of(batch, "confirm"), order=BY_ARRIVAL)
+        orders, confirmations = requests_of(batch, "order"), requests_of(batch, "confirm")
+        return process_in_turn(view(tables), orders, confirmations, order=BY_ARRIVAL)
 
     return publish_each_batch(requests.where("kind in ('order', 'confirm')"), publisher, "service", apply)
 

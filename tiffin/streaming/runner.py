@@ -30,8 +30,8 @@ def publish_each_batch(
 ) -> DataStreamWriter:
     """A writer that publishes, as one release per batch, the changes that `apply` derives from it.
 
-    A restart goes on from the latest release. After a crash Spark may hand over the last batch once more, so `apply`
-    must find nothing new in rows that it has seen.
+    A restart goes on from the latest release. After a crash Spark may hand over the last batch once more; the release
+    names its batch, so that one is read to bring Spark's state up to date, but not applied again.
     """
     progress = publisher.folder / f"_progress/{name}"
     if publisher.resume(origin=name) is None and (progress / "commits").names():
@@ -41,7 +41,9 @@ def publish_each_batch(
         with scratch_scope(publisher.spark):
             # Reading the batch back in the publisher's session restores adaptive execution, which streams turn off.
             rows = materialize(batch, "batch", publisher.spark)
-            publisher.commit(f"{name}, batch {batch_id}", apply(publisher.tables, rows))
+            step = f"{name}, batch {batch_id}"
+            if publisher.tables is publisher.opening or publisher.tables.step != step:
+                publisher.commit(step, apply(publisher.tables, rows))
 
     return stream.writeStream.foreachBatch(publish).option("checkpointLocation", str(progress))
 
