@@ -1,14 +1,13 @@
 """Reading the JSON payload of an edit and checking its values against declared fields.
 
-`payload_entries` splits a payload into `payload_keys` and `payload_texts`. The other functions build SQL over those
-two arrays, which are null when the payload is not one complete JSON object.
+`with_payload_entries` takes a payload apart. The other functions build SQL over the columns that it adds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.model import TIME_OF_ENTRY, Field
@@ -29,26 +28,30 @@ _NEXT_NUMBER_VALUE = rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+[-\d]))*+:\s*+)({_J
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
-def payload_entries(payload: str) -> Column:
-    """A one-element array of `(payload_keys, payload_texts)`, last entry first, to be expanded with `inline`.
+def with_payload_entries(edits: DataFrame, fields: Iterable[Field] = ()) -> DataFrame:
+    """Add `payload_keys`, null unless the payload is one complete JSON object, and the last text of each field.
 
     Spark's parser passes numbers through a double and ignores whatever follows the first value. So numbers are
     quoted beforehand, which keeps their digits, and the payload is parsed as the middle one of three list items. The
     other two hold its hash, which only a complete payload leaves in place.
     """
-    seal = F.xxhash64(payload).cast("string")
-    quoted = F.regexp_replace(payload, _NEXT_NUMBER_VALUE, '$1"$2"')
-    sealed = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    sealed = F.expr("""concat('{"seal":"', seal, '"}')""")
+    quoted = F.regexp_replace("payload", _NEXT_NUMBER_VALUE, '$1"$2"')
     wrapped = F.concat(F.lit('{"items":['), sealed, F.lit(","), quoted, F.lit(","), sealed, F.lit("]}"))
     parsed = F.from_json(wrapped, "items array<map<string,string>>, damage string", _STRICT_JSON)
-
-    def entries(document: Column) -> Column:
-        before, body, after = (F.get(document["items"], index) for index in range(3))
-        body = F.when(document["damage"].isNull() & (before["seal"] == seal) & (after["seal"] == seal), body)
-        keys, texts = F.reverse(F.map_keys(body)), F.reverse(F.map_values(body))
-        return F.struct(keys.alias("payload_keys"), texts.alias("payload_texts"))
-
-    return F.transform(F.array(parsed), entries)
+    body = "if(damage is null and get(items, 0).seal = seal and get(items, 2).seal = seal, get(items, 1), null)"
+    last_first = f"struct(reverse(map_keys({body})) as payload_keys, reverse(map_values({body})) as payload_texts)"
+    texts = (
+        f"get(payload_texts, int(array_position(payload_keys, '{field.name}')) - 1) as {_text(field)}"
+        for field in fields
+    )
+    # Expanding one-element arrays keeps the optimizer from copying the parse into every expression that uses it.
+    return (
+        edits.withColumn("seal", F.xxhash64("payload").cast("string"))
+        .select("*", F.inline(F.array(parsed)))
+        .selectExpr("*", f"inline(array({last_first}))")
+        .selectExpr(*edits.columns, "payload_keys", *texts)
+    )
 
 
 def is_named(field: Field) -> str:
@@ -56,7 +59,7 @@ def is_named(field: Field) -> str:
 
 
 def _text(field: Field) -> str:
-    return f"get(payload_texts, cast(array_position(payload_keys, '{field.name}') as int) - 1)"
+    return f"text_of_{field.name}"
 
 
 def default_text(field: Field) -> str:

@@ -12,6 +12,7 @@ from tiffin.operators import booking, couriers, deliveries, orders
 from tiffin.operators.derived import with_precomputed
 from tiffin.operators.logs import BY_TIME, requests_of
 from tiffin.plans.ordering import sequenced
+from tiffin.session import side_by_side
 from tiffin.sources.releases import Publisher, load_tables
 
 MANIFESTS = "courier_manifests"
@@ -28,8 +29,11 @@ def assign_couriers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Match valid order requests to the free couriers of their dates, earliest request to lowest id."""
     tables = load_tables(spark, input_dir)
     requests = requests_of(tables["requests"], "order")
-    queue = sequenced(orders.quote_orders(tables, requests).where(ACCEPTED).select(*BY_TIME, "delivery_date"), BY_TIME)
-    nearby = with_precomputed(orders.near_orders(tables, queue), couriers.busy_couriers)
+    quoted = orders.quote_orders(tables, requests).where(ACCEPTED).select(*BY_TIME, "delivery_date")
+    queue, nearby = side_by_side(
+        lambda: sequenced(quoted, BY_TIME),
+        lambda: with_precomputed(orders.near_orders(tables, requests), couriers.busy_couriers, couriers.roster),
+    )
     assigned = couriers.assign_couriers(queue, couriers.shortlist(nearby, queue))
     return assigned.select("request_id", "delivery_date", "courier_id", "reject_code")
 

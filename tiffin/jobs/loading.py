@@ -45,7 +45,7 @@ def dump_and_reload(spark: SparkSession, input_dir: str, output_dir: str | None
             raise RuntimeError(f"the dump of {table} has {found} rows instead of {expected}")
         return reloaded
 
-    reloaded = concurrently(spark, through_csv, STORED_TABLES)
+    reloaded = concurrently(through_csv, STORED_TABLES)
     return integrity.user_digest(publisher.commit("reload", Changes(replace=reloaded)))
 
 

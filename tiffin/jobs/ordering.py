@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model import Tables
-from tiffin.operators import booking, inserts, orders, stock
+from tiffin.operators import booking, imports, orders, stock
 from tiffin.operators.logs import requests_of
 from tiffin.sources.releases import Publisher, load_tables
 
@@ -73,8 +73,8 @@ def import_orders(spark: SparkSession, input_dir: str, output_dir: str | None =
     Publishes the orders, any schedules and deliveries that came with them, the stock left, and `import_outcomes`.
     """
     publisher = Publisher(spark, input_dir, output_dir)
-    tables = publisher.commit("imports", inserts.import_orders(publisher.tables, publisher.tables["edits"]))
-    return tables[inserts.IMPORT_OUTCOMES].select(
+    tables = publisher.commit("imports", imports.import_orders(publisher.tables, publisher.tables["edits"]))
+    return tables[imports.IMPORT_OUTCOMES].select(
         "edit_id", "reject_code", "order_id", "ordered_at", "total_price", "delivery_date", "delivery_status"
     )
 

@@ -14,7 +14,7 @@ from tiffin.functions.text import plain_words, word_spans
 from tiffin.model import Tables
 from tiffin.operators.allergens import worded
 from tiffin.plans.joins import join_containing, lookup, scalar, union_all
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize, materialize_all
 
 # A word's tags are diluted by this many imaginary dishes without the tag, so that one coincidence proves little.
 PRIOR_DISHES = 2
@@ -45,7 +45,7 @@ def term_tag_chances(terms: DataFrame, tags: DataFrame) -> DataFrame:
 
 def dishes_tried(tables: Tables) -> DataFrame:
     """The distinct `(user_id, menu_id)` of all orders. Counting each once keeps one big account from swaying it all."""
-    return materialize(tables["meal_orders"].where(HAS_PORTIONS).select("user_id", "menu_id").distinct(), "tried")
+    return tables["meal_orders"].where(HAS_PORTIONS).select("user_id", "menu_id").distinct()
 
 
 def _allergic_users(allergies: DataFrame, categories: DataFrame) -> DataFrame:
@@ -55,11 +55,10 @@ def _allergic_users(allergies: DataFrame, categories: DataFrame) -> DataFrame:
     return lookup(held, named, "allergy_text", "inner").select("user_id", "category").distinct()
 
 
-def _with_avoidance(pairs: DataFrame, tables: Tables, categories: DataFrame) -> DataFrame:
+def _with_avoidance(pairs: DataFrame, tried: DataFrame, allergic: DataFrame) -> DataFrame:
     """Add to `(menu_id, category)` pairs the dish's `allergic_customers`, and the number expected by chance."""
-    tried = dishes_tried(tables)
     observed = (
-        lookup(tried, _allergic_users(tables["allergies"], categories), "user_id", "inner")
+        lookup(tried, allergic, "user_id", "inner")
         .groupBy("menu_id", "category")
         .agg(F.count("*").alias("allergic_customers"))
     )
@@ -82,7 +81,8 @@ def suggest_tags(tables: Tables, min_confidence: float = 0.5) -> DataFrame:
     likelihood ratio then weighs that rate against ordinary interest. It is left out where the order rules already
     keep those customers away, as "eggplant" does with an egg allergy, since they had no choice.
     """
-    tags, terms = materialize(dish_tags(tables["menus"]), "tags"), materialize(dish_terms(tables["menus"]), "terms")
+    menus = tables["menus"]
+    tags, terms, tried = materialize_all(tags=dish_tags(menus), terms=dish_terms(menus), tried=dishes_tried(tables))
     categories = tags.select("category").distinct()
     named = categories.selectExpr("category as term", "category", f"{NAMED_CHANCE}D as chance")
     candidates = (
@@ -90,14 +90,15 @@ def suggest_tags(tables: Tables, min_confidence: float = 0.5) -> DataFrame:
         .groupBy("menu_id", "category")
         .agg(F.expr("max(struct(chance, term)) as clue"))
     )
-    pairs = materialize(_with_avoidance(union_all([candidates, tags]), tables, categories), "evidence")
+    allergic = _allergic_users(tables["allergies"], categories)
+    pairs = materialize(_with_avoidance(union_all([candidates, tags]), tried, allergic), "evidence")
     slip = "least(1D, (sum(allergic_customers) + 1) / (sum(expected_customers) + 1))"
     had_no_choice = "allergen_category <=> '' or contains(lower(ingredients), category)"
     avoidance = f"if({had_no_choice}, 0, allergic_customers * ln(slip) + expected_customers * (1 - slip))"
     return (
         pairs.where("clue is not null")
         .withColumn("slip", scalar(pairs.where("clue is null"), slip))
-        .join(tables["menus"], "menu_id")
+        .join(menus, "menu_id")
         .withColumn("log_odds", F.expr(f"ln(clue.chance / (1 - clue.chance)) + {avoidance}"))
         .selectExpr(
             "menu_id",

@@ -14,7 +14,7 @@ from tiffin.learning.allergen_tags import dish_tags, dish_terms, dishes_tried, t
 from tiffin.model import Tables
 from tiffin.operators.allergens import MAX_TYPOS, clashing_dishes, worded
 from tiffin.plans.joins import join_similar, lookup, scalar, union_all
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize, materialize_all
 
 # Everyday names for common food allergens. These share no letters with their category, and a kitchen rarely writes
 # them, so the tables alone could reveal them only after very many orders.
@@ -76,10 +76,11 @@ def _mentioned_terms(wordings: DataFrame, known_terms: DataFrame) -> DataFrame:
     return materialize(best.select("words", "term").distinct(), "mentions")
 
 
-def _avoided_categories(tables: Tables, holders: DataFrame, tags: DataFrame) -> DataFrame:
-    """`(term, category, strength)` where the users in `holders` of a term clearly avoid the category's dishes."""
-    tries = lookup(dishes_tried(tables), tags, "menu_id", "inner").groupBy("user_id", "category").count()
-    tries = materialize(tries, "tries")
+def _avoided_categories(holders: DataFrame, tries: DataFrame) -> DataFrame:
+    """`(term, category, strength)` where the `holders` of a term clearly avoid the category's dishes.
+
+    `tries` counts the different dishes that each user has ordered, per category.
+    """
     overall = tries.groupBy("category").agg(F.sum("count").alias("count"))
     by_category = "map_from_entries(collect_list(struct(category, count)))"
     return (
@@ -105,8 +106,9 @@ def learn_synonyms(tables: Tables) -> DataFrame:
     """
     held = worded(tables["allergies"]).select("user_id", "allergy_text", plain_words("allergy_text").alias("words"))
     texts = held.groupBy("allergy_text", "words").agg(F.count_distinct("user_id").alias("user_count"))
-    texts = materialize(texts, "texts")
-    tags = materialize(dish_tags(tables["menus"]), "tags")
+    tags = dish_tags(tables["menus"])
+    tries = lookup(dishes_tried(tables), tags, "menu_id", "inner").groupBy("user_id", "category").count()
+    texts, tags, tries = materialize_all(texts=texts, tags=tags, tries=tries)
     categories = tags.groupBy("category").agg(F.count("*").alias("dishes"))
     own_names, glossary = categories.selectExpr("category as term", "category"), _glossary(categories)
     wordings = texts.groupBy("words").agg(F.sum("user_count").alias("users"))
@@ -118,7 +120,7 @@ def learn_synonyms(tables: Tables) -> DataFrame:
         "CATEGORY": own_names,
         "GLOSSARY": glossary,
         "INGREDIENT": chances.where(f"strength >= {MIN_TAG_CHANCE}"),
-        "AVOIDANCE": _avoided_categories(tables, holders, tags),
+        "AVOIDANCE": _avoided_categories(holders, tries),
     }
     meanings = (
         union_all(

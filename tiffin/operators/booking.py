@@ -48,7 +48,6 @@ def _prepared_for(tables: Tables, requests: DataFrame) -> Tables:
 def _admit_and_book(tables: Tables, nearby: Tables, queue: DataFrame, returns: DataFrame | None = None) -> Changes:
     """Decide a queue of order facts, then give the accepted orders their couriers and keys, and record everything."""
     decided, candidates = side_by_side(
-        queue.sparkSession,
         lambda: materialize(admit_orders(nearby, queue, couriers_return=returns is not None), "decided"),
         lambda: couriers.shortlist(nearby, queue.where(ACCEPTED)),
     )
@@ -88,6 +87,16 @@ def _with_target_in_force(facts: DataFrame, target_outcomes: DataFrame, order: S
     return lookup(facts, renewals, "user_id").withColumn("target_kcal", in_force).drop("renewed_at", "renewed_kcal")
 
 
+def _interleave(facts: DataFrame, returns: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Give orders and returning couriers positions in one sequence, and add earlier returns to `free_couriers`."""
+    is_return = "(courier_id is not null)"
+    events = sequenced(union_all([facts, returns]), [*order, "courier_id"])
+    dated = totals_before(events.where("delivery_date is not null"), ["delivery_date"], returned=f"int({is_return})")
+    dated = dated.withColumn("free_couriers", F.expr("free_couriers + returned")).drop("returned")
+    queue = dated.unionByName(events.where("delivery_date is null")).where(f"not {is_return}").drop("courier_id")
+    return materialize(queue, "queue"), events.where(is_return).select(*couriers.SHIFT, "position")
+
+
 def process_in_turn(
     tables: Tables,
     orders: DataFrame,
@@ -100,23 +109,16 @@ def process_in_turn(
     Targets and confirmations do not depend on orders, so they are decided first. Each order is then judged with the
     target in force, and the couriers who have come back, at its own turn.
     """
-    changes = confirm_deliveries(tables, confirmations, order)
-    nearby = _prepared_for(tables, orders)
+    confirmed, renewed, nearby = side_by_side(
+        lambda: confirm_deliveries(tables, confirmations, order),
+        lambda: Changes() if targets is None else upsert_targets(tables, targets),
+        lambda: _prepared_for(tables, orders),
+    )
     facts = order_facts(nearby, unanswered(orders, tables, ORDER_OUTCOMES))
     if targets is not None:
-        changes |= upsert_targets(tables, targets)
-        facts = _with_target_in_force(facts, changes.append[TARGET_OUTCOMES], order)
-
-    returns = courier_returns(nearby, changes.append[CONFIRM_OUTCOMES], order)
-    events = sequenced(union_all([facts, returns]), [*order, "courier_id"])
-    dated = totals_before(
-        events.where("delivery_date is not null"), ["delivery_date"], returned="int(courier_id is not null)"
-    ).withColumn("free_couriers", F.expr("free_couriers + returned"))
-    queue = union_all([dated, events.where("delivery_date is null")]).where("courier_id is null")
-    queue = materialize(queue.drop("courier_id", "returned"), "queue")
-
-    returned = events.where("courier_id is not null").select(*couriers.SHIFT, "position")
-    return changes | _admit_and_book(tables, nearby, queue, returned)
+        facts = _with_target_in_force(facts, renewed.append[TARGET_OUTCOMES], order)
+    queue, returns = _interleave(facts, courier_returns(nearby, confirmed.append[CONFIRM_OUTCOMES], order), order)
+    return confirmed | renewed | _admit_and_book(tables, nearby, queue, returns)
 
 
 def _rehearse(tables: Tables, requests: DataFrame, limit_couriers: bool) -> DataFrame:

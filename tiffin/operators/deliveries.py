@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tiffin.functions.clock import delivery_date
 from tiffin.functions.labels import ACCEPTED, IS_DELIVERED, first_label
 from tiffin.model import DELIVERED, IN_TRANSIT, Changes, Tables, key_of
-from tiffin.operators.couriers import SHIFT, assign_couriers, busy_couriers, couriers, shortlist
+from tiffin.operators.couriers import SHIFT, assign_couriers, busy_couriers, couriers, roster, shortlist
 from tiffin.operators.derived import with_precomputed
 from tiffin.operators.logs import BY_TIME, unanswered
 from tiffin.operators.rows import as_rows_of, next_key
 from tiffin.operators.trips import trips
 from tiffin.plans.joins import lookup, union_all
 from tiffin.plans.ordering import numbered, sequenced
+from tiffin.session import side_by_side
 from tiffin.sources.scratch import materialize
 
 CONFIRM_OUTCOMES = "confirmation_outcomes"
@@ -39,9 +40,12 @@ def create_deliveries(tables: Tables) -> Changes:
     scheduled = tables["schedules"].select("order_id").distinct()
     waiting = tables["meal_orders"].join(scheduled, "order_id", "left_anti")
     dated = waiting.withColumn("delivery_date", delivery_date("slot", "ordered_at"))
-    queue = sequenced(dated.drop("slot", "portions", "total_price"), ["ordered_at", "order_id"])
+    queue, fleet = side_by_side(
+        lambda: sequenced(dated.drop("slot", "portions", "total_price"), ["ordered_at", "order_id"]),
+        lambda: with_precomputed(tables, busy_couriers, roster),
+    )
     due = queue.where("delivery_date is not null")
-    assigned = materialize(assign_couriers(due, shortlist(with_precomputed(tables, busy_couriers), due)), "assigned")
+    assigned = materialize(assign_couriers(due, shortlist(fleet, due)), "assigned")
     keys = {key_of(table): next_key(tables, table, "number") for table in ("schedules", "deliveries")}
     booked = numbered(assigned.where(ACCEPTED), [], "number").withColumns(keys)
     undated = queue.where("delivery_date is null").withColumn("reject_code", F.lit("INVALID_SLOT"))

@@ -6,7 +6,7 @@ from collections import ChainMap
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tiffin.model import Tables
 from tiffin.session import concurrently
@@ -28,7 +28,7 @@ def derived(derive: Derivation) -> Derivation:
 def precompute(tables: Tables, *derivations: Derivation) -> dict[str, DataFrame]:
     """Materialize, side by side, those derived tables that `tables` does not hold yet."""
     missing = {derive.__name__: derive for derive in derivations if derive.__name__ not in tables}
-    return concurrently(SparkSession.active(), lambda name: materialize(missing[name](tables), name), missing)
+    return concurrently(lambda name: materialize(missing[name](tables), name), missing)
 
 
 def with_precomputed(tables: Tables, *derivations: Derivation) -> Tables:

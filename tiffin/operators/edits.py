@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.payload import default_text, is_named, payload_entries, typed_value, violations
-from tiffin.model import PAYLOAD_FIELDS
+from tiffin.functions.payload import default_text, is_named, typed_value, violations, with_payload_entries
+from tiffin.model import PAYLOAD_FIELDS, Field
+from tiffin.plans.joins import spread, union_all
 
 IS_INVALID = "violations != ''"
 
@@ -22,12 +23,9 @@ def edits_of(log: DataFrame, tables: Iterable[str], *kinds: str) -> DataFrame:
     return _chosen(log, tables, *kinds).distinct()
 
 
-def _opened(edits: DataFrame) -> DataFrame:
-    return edits.select("*", F.inline(payload_entries("payload")))
-
-
-def _by_table(expressions: dict[str, str]) -> str:
-    return "case table_name " + " ".join(f"when '{table}' then {sql}" for table, sql in expressions.items()) + " end"
+def _opened(edits: DataFrame, fields: Iterable[Field] = ()) -> DataFrame:
+    """Parsing costs far more than reading, so the edits are spread evenly first. Copies are dropped afterwards."""
+    return with_payload_entries(spread(edits), fields)
 
 
 def read_payloads(log: DataFrame, table: str, kind: str) -> DataFrame:
@@ -38,22 +36,20 @@ def read_payloads(log: DataFrame, table: str, kind: str) -> DataFrame:
     """
     fields = PAYLOAD_FIELDS[table]
     values = ", ".join(f"{typed_value(field, fill_default=kind == 'insert')} as {field.name}" for field in fields)
-    edits = _opened(_chosen(log, [table], kind)).selectExpr(
-        "* except (payload_keys, payload_texts)",
-        f"struct({values}) as values",
-        "payload_keys as named",
-        f"{violations(fields)} as violations",
-    )
-    return edits.distinct()
+    added = [f"struct({values}) as values", "payload_keys as named", f"{violations(fields)} as violations"]
+    return _opened(_chosen(log, [table], kind), fields).selectExpr(*log.columns, *added).distinct()
 
 
 def check_columns(log: DataFrame) -> DataFrame:
     """One row per insert or update and column that breaks a not-null, enum, length or range rule."""
-    found = _by_table({table: violations(fields) for table, fields in PAYLOAD_FIELDS.items()})
+    checked = union_all(
+        _opened(_chosen(log, [table], "insert", "update"), fields).selectExpr(
+            "edit_id", "table_name", f"{violations(fields)} as violations"
+        )
+        for table, fields in PAYLOAD_FIELDS.items()
+    )
     return (
-        _opened(_chosen(log, PAYLOAD_FIELDS, "insert", "update"))
-        .selectExpr("edit_id", "table_name", f"{found} as violations")
-        .selectExpr("edit_id", "table_name", "explode(str_to_map(violations)) as (column_name, reject_code)")
+        checked.selectExpr("*", "explode(str_to_map(violations)) as (column_name, reject_code)")
         .where("reject_code is not null")
         .select("edit_id", "column_name", "table_name", "reject_code")
         .distinct()
@@ -62,18 +58,14 @@ def check_columns(log: DataFrame) -> DataFrame:
 
 def apply_defaults(log: DataFrame) -> DataFrame:
     """One row per default that an insert gets because it omits the key. An explicit null is not an omission."""
-    filled = {}
-    for table, fields in PAYLOAD_FIELDS.items():
-        entries = [
-            f"'{field.name}', if(not {is_named(field)}, {default_text(field)}, null)"
-            for field in fields
-            if field.default is not None
-        ]
-        if entries:
-            filled[table] = f"map({', '.join(entries)})"
+    defaults = [(table, field) for table, fields in PAYLOAD_FIELDS.items() for field in fields if field.default]
+    entries = ", ".join(
+        f"'{field.name}', if(table_name = '{table}' and not {is_named(field)}, {default_text(field)}, null)"
+        for table, field in defaults
+    )
     return (
-        _opened(_chosen(log, filled, "insert"))
-        .selectExpr("edit_id", "table_name", f"explode({_by_table(filled)}) as (column_name, default_value)")
+        _opened(_chosen(log, dict(defaults), "insert"))
+        .selectExpr("edit_id", "table_name", f"stack({len(defaults)}, {entries}) as (column_name, default_value)")
         .where("default_value is not null")
         .select("edit_id", "column_name", "table_name", "default_value")
         .distinct()

@@ -85,7 +85,7 @@ def quarantine(tables: Tables) -> Changes:
     levels = TopologicalSorter({table: [link.parent for link in foreign_keys_of(table)] for table in STORED_TABLES})
     levels.prepare()
     while ready := levels.get_ready():
-        concurrently(tables["users"].sparkSession, sift, ready)
+        concurrently(sift, ready)
         levels.done(*ready)
     return Changes(replace={**kept, QUARANTINE: union_all(removed)})
 

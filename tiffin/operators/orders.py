@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from tiffin.functions.clock import delivery_date
 from tiffin.functions.labels import ACCEPTED, IS_SUBSCRIBED, blank_if_rejected, first_label
 from tiffin.model import Tables
-from tiffin.operators.allergens import IS_BLOCKED, allergen_conflicts, with_allergic, with_blocked_dishes
+from tiffin.operators.allergens import (
+    IS_BLOCKED,
+    allergen_conflicts,
+    blocked_dishes,
+    with_allergic,
+    with_blocked_dishes,
+)
 from tiffin.operators.couriers import with_free_count
-from tiffin.operators.derived import derived
+from tiffin.operators.derived import derived, with_precomputed
 from tiffin.operators.intake import with_scheduled_kcal
-from tiffin.operators.stock import portion_limits
+from tiffin.operators.stock import dish_needs, portion_limits
 from tiffin.operators.trips import within_dates
 from tiffin.plans.joins import join_at_most, lookup, spread
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize_all
 
 OVER_TARGET = "order_kcal > target_kcal - scheduled_kcal"
 BEYOND_STOCK = "(portions < fewest_portions or portions > most_portions) is true"
@@ -109,6 +115,7 @@ def substitute_dishes(tables: Tables, requests: DataFrame) -> DataFrame:
 
     Candidates are reduced in the task that finds them, so they are never shuffled.
     """
+    tables = with_precomputed(tables, blocked_dishes, dish_needs, standings)
     refused = screen_orders(tables, requests).where("reject_code in ('CALORIE_CAP', 'ALLERGEN', 'OUT_OF_STOCK')")
     left = "(target_kcal - scheduled_kcal)"
     refused = refused.selectExpr(
@@ -116,11 +123,11 @@ def substitute_dishes(tables: Tables, requests: DataFrame) -> DataFrame:
         f"({left} - pmod({left}, portions)) div portions as kcal_per_portion",
         "subscribed and free_couriers > 0 as can_be_served",
     )
-    refused = materialize(refused, "refused")
-    hopeful = spread(with_blocked_dishes(refused.where("can_be_served"), tables), "request_id")
     dishes = tables["menus"].select("menu_id", "price", "kcal").join(portion_limits(tables), "menu_id", "left")
+    refused, dishes = materialize_all(refused=refused, dishes=dishes)
+    hopeful = spread(with_blocked_dishes(refused.where("can_be_served"), tables), "request_id")
     offers = (
-        join_at_most(hopeful, "kcal_per_portion", materialize(dishes, "dishes"), "kcal")
+        join_at_most(hopeful, "kcal_per_portion", dishes, "kcal")
         .where(f"not ({BEYOND_STOCK} or {IS_BLOCKED})")
         .groupBy("request_id")
         .agg(F.count("*").alias("candidates"), F.expr("min(struct(abs(price - asked_price), price, menu_id)) as best"))

@@ -15,7 +15,7 @@ from tiffin.model import Tables
 from tiffin.operators.orders import OVER_TARGET
 from tiffin.operators.stock import dish_needs
 from tiffin.plans.admission import refusals
-from tiffin.plans.joins import lookup, scalar, union_all
+from tiffin.plans.joins import lookup, union_all
 from tiffin.sources.scratch import materialize
 
 # In order of precedence: an order that breaks several rules is refused under the first.
@@ -35,17 +35,18 @@ def _first_rule(**conditions: str) -> Column:
     return F.expr(f"case {' '.join(branches)} end")
 
 
+def _facing(queue: DataFrame, rule: str) -> DataFrame:
+    """The orders for which `rule` may still be the one that decides."""
+    return queue.where(f"{ACCEPTED} and (refused_by is null or refused_by > {RULES.index(rule)})")
+
+
 def _with_scarce_needs(queue: DataFrame, tables: Tables) -> DataFrame:
     """Add the ingredients of each order's dish that the whole queue could exhaust; the others need no claims.
 
     Orders that no possible balance could cover are refused at once, so that their size does not blur the bounds.
     """
-    out_of_stock = RULES.index("OUT_OF_STOCK")
-    wanted = (
-        queue.where(f"{ACCEPTED} and (refused_by is null or refused_by > {out_of_stock})")
-        .groupBy("menu_id")
-        .agg(F.expr("sum(cast(portions as decimal(19))) as portions"))
-    )
+    all_portions = F.expr("sum(cast(portions as decimal(19))) as portions")
+    wanted = _facing(queue, "OUT_OF_STOCK").groupBy("menu_id").agg(all_portions)
     needs = lookup(dish_needs(tables), wanted, "menu_id", "inner").selectExpr(
         "*",
         "sum(greatest(amount, 0) * portions) over (partition by stock_id) > balance as scarce",
@@ -60,7 +61,7 @@ def _with_scarce_needs(queue: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _claims(queue: DataFrame, rule: str) -> DataFrame:
-    orders = queue.where(ACCEPTED)
+    orders = _facing(queue, rule)
     if rule == "OUT_OF_STOCK":
         orders = orders.selectExpr("*", "inline(scarce_needs)")
     claims = orders.selectExpr("position", "refused_by", str(RULES.index(rule)), *_CLAIMS[rule])
@@ -72,12 +73,12 @@ def _settle(queue: DataFrame, *rules: str, refilled_rule: int | None = None) ->
     failed = refusals(union_all(_claims(queue, rule) for rule in rules), refilled_rule)
     reject_code = F.coalesce("reject_code", F.get(F.lit(list(RULES)), F.least("refused_by", "rule")))
     settled = queue.join(failed, "position", "left").withColumn("reject_code", reject_code)
-    return settled.drop("refused_by", "rule", "scarce_needs", "most_portions", "over_alone")
+    return settled.drop("refused_by", "rule", "scarce_needs", "most_portions")
 
 
-def _with_over_alone(queue: DataFrame, tables: Tables) -> DataFrame:
-    """Flag orders that break the cap whatever came before, which holds unless a dish has negative calories."""
-    return queue.withColumn("over_alone", F.expr(OVER_TARGET) & scalar(tables["menus"], "min(kcal) >= 0"))
+def _over_cap_alone(tables: Tables) -> str:
+    """SQL for orders that break the cap whatever came before. A dish of negative calories could make room for any."""
+    return OVER_TARGET if tables["menus"].where("kcal < 0").isEmpty() else "false"
 
 
 def admit_orders(
@@ -87,16 +88,15 @@ def admit_orders(
 
     A user's `target_kcal` may change along the queue, and with `couriers_return` a date's `free_couriers` may grow.
     """
-    standing = _first_rule(
-        CALORIE_CAP="over_alone",
+    refused_by = _first_rule(
+        CALORIE_CAP=_over_cap_alone(tables),
         NOT_SUBSCRIBED="not subscribed",
         ALLERGEN="allergic",
         MISSING_PARENT="subscribed is null",
         NO_COURIER="free_couriers = 0" if limit_couriers else "false",
     )
-    queue = _with_over_alone(queue, tables).withColumns(
-        {"reject_code": F.coalesce("reject_code", first_label(NO_TARGET="target_kcal is null")), "refused_by": standing}
-    )
+    reject_code = F.coalesce("reject_code", first_label(NO_TARGET="target_kcal is null"))
+    queue = queue.withColumns({"reject_code": reject_code, "refused_by": refused_by})
     rules = [rule for rule in _CLAIMS if limit_couriers or rule != "NO_COURIER"]
     refilled_rule = RULES.index("NO_COURIER") if couriers_return else None
     return _settle(_with_scarce_needs(queue, tables), *rules, refilled_rule=refilled_rule)
@@ -110,5 +110,5 @@ def admit_on_stock(tables: Tables, queue: DataFrame, **later_rules: str) -> Data
 
 def admit_on_calories(tables: Tables, queue: DataFrame) -> DataFrame:
     """Decide sequenced orders that compete for their users' daily calories only."""
-    queue = _with_over_alone(queue, tables).withColumn("refused_by", _first_rule(CALORIE_CAP="over_alone"))
+    queue = queue.withColumn("refused_by", _first_rule(CALORIE_CAP=_over_cap_alone(tables)))
     return _settle(queue, "CALORIE_CAP")

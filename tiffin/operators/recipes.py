@@ -10,6 +10,7 @@ from tiffin.model import Changes, Tables, columns_of
 from tiffin.operators.inserts import INSERT_OUTCOMES, append_rows
 from tiffin.operators.removals import accepted_keys, judge_deletes
 from tiffin.operators.updates import judge_updates, merge_updates, outcomes_table
+from tiffin.session import side_by_side
 from tiffin.sources.scratch import materialize
 
 RECIPE_DELETE_OUTCOMES = "recipes_delete_outcomes"
@@ -20,9 +21,11 @@ def merge_recipe_edits(tables: Tables, log: DataFrame) -> tuple[DataFrame, Chang
 
     Updates and deletes reach only rows that were stored at the start, and a delete wins over any update.
     """
-    inserts = append_rows(tables, log, ["recipes"]).append
-    updates = materialize(judge_updates(tables, log, "recipes"), "updates")
-    deletes = materialize(judge_deletes(tables, log, ["recipes"]), "deletes")
+    inserts, updates, deletes = side_by_side(
+        lambda: append_rows(tables, log, ["recipes"]).append,
+        lambda: materialize(judge_updates(tables, log, "recipes"), "updates"),
+        lambda: materialize(judge_deletes(tables, log, ["recipes"]), "deletes"),
+    )
     surviving = (
         merge_updates(tables, updates, "recipes")
         .join(accepted_keys(deletes, "recipes", "recipe_id"), "recipe_id", "left_anti")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -33,17 +33,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
     """Call independent `actions` from a few threads, so that their Spark jobs share the cluster.
 
-    The jobs keep the caller's job group and tags, and so can be cancelled with it.
+    The jobs keep the caller's job group and scheduler pool, and so can be cancelled with it.
     """
+    inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in started]
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+def concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """The result of `action` for every item, worked out `side_by_side`."""
     calls = {item: partial(action, item) for item in items}
-    return dict(zip(calls, side_by_side(spark, *calls.values())))
+    return dict(zip(calls, side_by_side(*calls.values())))

@@ -149,7 +149,7 @@ class Publisher:
     def commit(self, step: str, changes: Changes) -> Release:
         """Write `changes` and make them visible, all at once."""
         touched = changes.replace | changes.append | changes.upsert
-        files = self.tables.files | concurrently(self.spark, lambda table: self._change(table, changes), touched)
+        files = self.tables.files | concurrently(lambda table: self._change(table, changes), touched)
         saved = {"step": step, "origin": self._origin, "tables": {name: asdict(entry) for name, entry in files.items()}}
         draft = self._releases / f"{uuid4().hex}.draft"
         draft.write_text(json.dumps(saved, indent=1))

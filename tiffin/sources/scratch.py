@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.session import concurrently
 from tiffin.sources.files import TemporaryFolder
 
 _run_folders: dict[tuple[str, str], TemporaryFolder] = {}
@@ -65,3 +66,8 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(**labelled: DataFrame) -> list[DataFrame]:
+    """`materialize` several frames side by side."""
+    return list(concurrently(lambda label: materialize(labelled[label], label), labelled).values())
