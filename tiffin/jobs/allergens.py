@@ -25,7 +25,7 @@ def allergen_exposure_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 def allergen_retag_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Deliveries under way that the kitchen's pending changes to tags and ingredients make unsafe."""
     tables = load_tables(spark, input_dir)
-    edits = updates.judge_updates(tables, tables["edits"], "menus")
+    edits = updates.decide_updates(tables, tables["edits"], "menus")
     edited = updates.merge_updates(tables, edits, "menus", only_edited=True)
     return allergens.retag_impact(tables, materialize(as_rows_of("menus", edited), "menus"))
 

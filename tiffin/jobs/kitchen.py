@@ -28,7 +28,7 @@ def deduct_stock(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def recount_stock(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the stock counts from the edit log, then borrow kilograms wherever loose grams are negative."""
     publisher = Publisher(spark, input_dir, output_dir)
-    counts = materialize(updates.judge_updates(publisher.tables, publisher.tables["edits"], "stock"), "counts")
+    counts = materialize(updates.decide_updates(publisher.tables, publisher.tables["edits"], "stock"), "counts")
     closing = materialize(stock.normalize_stock(updates.merge_updates(publisher.tables, counts, "stock")), "stock")
     changes = Changes(replace={"stock": as_rows_of("stock", closing), updates.outcomes_table("stock"): counts})
     publisher.commit("recount", changes)

@@ -4,7 +4,7 @@ WITH deletes AS (
         WHEN 'staff' THEN staff_id WHEN 'meal_orders' THEN order_id WHEN 'schedules' THEN schedule_id END AS row_id
     FROM $distinct_edits
     WHERE kind = 'delete' AND table_name IN ('users', 'menus', 'stock', 'recipes', 'staff', 'meal_orders', 'schedules')
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN stored IS NULL THEN 'NOT_FOUND' WHEN restricting > 0 THEN 'RESTRICTED'
                    WHEN turn > min(turn) OVER (PARTITION BY table_name, row_id)
                        THEN 'ALREADY_DELETED' END AS reject_code
@@ -18,4 +18,4 @@ WITH deletes AS (
 )
 SELECT edit_id, table_name, row_id, reject_code, if(reject_code IS NULL, coalesce(cascading, 0), 0) AS rows_cascaded,
        if(reject_code IS NULL, coalesce(nulling, 0), 0) AS rows_nulled
-FROM judged
+FROM checked

@@ -13,7 +13,7 @@ WITH alone AS (
                         AND staff_id IN (SELECT staff_id FROM staff WHERE staff_role = 'courier')
                     ELSE true END IS NOT TRUE THEN 'MISSING_PARENT' END AS fault
     FROM $distinct_edits WHERE kind = 'insert'
-), judged AS (
+), checked AS (
     SELECT *, coalesce(fault, CASE
         WHEN EXISTS (FROM $stored_keys k WHERE k.table_name = a.table_name AND k.row_id = a.own_key)
           OR EXISTS (FROM alone b
@@ -22,9 +22,9 @@ WITH alone AS (
     FROM alone a
 ), largest AS (
     SELECT table_name, max(row_id) AS largest
-    FROM (FROM $stored_keys UNION ALL SELECT table_name, own_key FROM judged WHERE reject_code IS NULL) GROUP BY ALL
+    FROM (FROM $stored_keys UNION ALL SELECT table_name, own_key FROM checked WHERE reject_code IS NULL) GROUP BY ALL
 )
 SELECT edit_id, table_name, reject_code, CASE WHEN reject_code IS NULL THEN coalesce(own_key, coalesce(largest, 0)
        + count(*) FILTER (reject_code IS NULL AND own_key IS NULL)
            OVER (PARTITION BY table_name ORDER BY turn)) END AS row_id
-FROM judged LEFT JOIN largest USING (table_name)
+FROM checked LEFT JOIN largest USING (table_name)

@@ -26,7 +26,7 @@ WITH sound_staff AS (
            AND (order_id IS NULL OR order_id IN (SELECT order_id FROM sound_orders WHERE valid AND linked))
            AND (courier_id IS NULL OR courier_id IN (FROM courier_ids)) AS linked
     FROM schedules
-), judged(table_name, row_id, valid, linked) AS (
+), checked(table_name, row_id, valid, linked) AS (
     SELECT 'staff', staff_id, kept, true FROM sound_staff
     UNION ALL SELECT 'users', user_id, kept, true FROM sound_users
     UNION ALL SELECT 'menus', menu_id, kept, true FROM sound_menus
@@ -49,5 +49,5 @@ SELECT table_name, count(row_id) AS rows_read, count(*) FILTER (NOT valid) AS ro
 FROM unnest(['staff', 'users', 'targets', 'allergies', 'menus', 'stock', 'recipes', 'meal_orders', 'schedules',
     'deliveries'])
     names(table_name)
-LEFT JOIN judged USING (table_name)
+LEFT JOIN checked USING (table_name)
 GROUP BY ALL

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE lower(slot) WHEN 'pagi' THEN '06:00:00' WHEN 'siang' THEN '10:00:00'
                                WHEN 'malam' THEN '15:00:00' END AS cut_off,
            CASE WHEN coalesce(portions, 0) < 1 THEN 'INVALID_PORTIONS' WHEN cut_off IS NULL THEN 'INVALID_SLOT'
@@ -10,4 +10,4 @@ SELECT request_id,
            NULL) AS delivery_date,
        if(reject_code IS NULL, price * portions, NULL) AS total_price,
        if(reject_code IS NULL, kcal * portions, NULL) AS order_kcal, reject_code
-FROM judged
+FROM checked

@@ -2,7 +2,7 @@ WITH rekeys AS (
     SELECT edit_id, turn, table_name, if(table_name = 'users', user_id, menu_id) AS old_key,
            if(table_name = 'users', new_user_id, new_menu_id) AS new_key
     FROM $distinct_edits WHERE kind = 'rekey' AND table_name IN ('users', 'menus')
-), judged AS (
+), checked AS (
     SELECT edit_id, table_name, old_key, new_key, CASE
         WHEN NOT EXISTS (FROM $stored_keys k WHERE k.table_name = a.table_name AND k.row_id = a.old_key)
             THEN 'NOT_FOUND'
@@ -16,4 +16,4 @@ WITH rekeys AS (
 SELECT *, (
     SELECT count(*) FROM $foreign_key_values WHERE parent = table_name AND parent_id = old_key AND reject_code IS NULL
 ) AS rows_changed
-FROM judged
+FROM checked

@@ -106,7 +106,7 @@ def process_in_turn(
 ) -> Changes:
     """Apply orders, confirmations and target requests as one sequence, each seeing what the earlier ones did.
 
-    Targets and confirmations do not depend on orders, so they are decided first. Each order is then judged with the
+    Targets and confirmations do not depend on orders, so they are decided first. Each order is then checked with the
     target in force, and the couriers who have come back, at its own turn.
     """
     confirmed, renewed, nearby = side_by_side(

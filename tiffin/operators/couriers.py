@@ -12,7 +12,7 @@ from tiffin.functions.clock import month_start
 from tiffin.functions.labels import first_label
 from tiffin.model import COURIER, Tables
 from tiffin.operators.derived import derived
-from tiffin.operators.trips import trips
+from tiffin.operators.trips import open_trips, trips
 from tiffin.plans.joins import lookup, scalar, spread, union_all
 from tiffin.plans.matching import take_lowest
 from tiffin.plans.ordering import numbered, sequenced
@@ -37,7 +37,7 @@ def roster(tables: Tables) -> DataFrame:
 @derived
 def busy_couriers(tables: Tables) -> DataFrame:
     """The `(delivery_date, courier_id)` on which a courier on the staff has a delivery in transit."""
-    return trips(tables).where("in_transit").select(*SHIFT).distinct().join(couriers(tables), "courier_id")
+    return open_trips(tables).select(*SHIFT).distinct().join(couriers(tables), "courier_id")
 
 
 def _on_every_date(tables: Tables, dated: DataFrame, date: str) -> DataFrame:
@@ -48,7 +48,7 @@ def _on_every_date(tables: Tables, dated: DataFrame, date: str) -> DataFrame:
 
 def free_couriers(tables: Tables, dated: DataFrame) -> DataFrame:
     """The couriers who are free on each `delivery_date` that occurs in `dated`."""
-    busy = trips(tables).where("in_transit").select(*SHIFT).distinct()
+    busy = open_trips(tables).select(*SHIFT).distinct()
     return _on_every_date(tables, dated, "delivery_date").join(busy, SHIFT, "left_anti")
 
 
@@ -103,8 +103,7 @@ def assign_returning_couriers(orders: DataFrame, candidates: DataFrame, returns:
 def double_bookings(tables: Tables) -> DataFrame:
     """Couriers who hold more than one delivery in transit on a date."""
     return (
-        trips(tables)
-        .where("in_transit")
+        open_trips(tables)
         .groupBy("courier_id", "delivery_date")
         .agg(
             F.count("*").alias("open_deliveries"),

@@ -11,7 +11,7 @@ from tiffin.functions.text import normalised
 from tiffin.model import Tables
 from tiffin.operators.finance import receipts
 from tiffin.operators.intake import classified_days
-from tiffin.operators.updates import judge_updates
+from tiffin.operators.updates import decide_updates
 from tiffin.plans.components import smallest_connected
 from tiffin.plans.joins import lookup, scalar, union_all
 from tiffin.plans.ordering import latest_before, sequenced, totals_before
@@ -43,7 +43,7 @@ def subscription_history(tables: Tables, edits: DataFrame, orders: DataFrame) ->
     Stored statuses, status edits and requests form one timeline, in which an edit precedes a request of the same
     moment. A request belongs to the period whose number is the count of changes before it.
     """
-    status_edits = judge_updates(tables, edits, "users").where(f"{ACCEPTED} and array_contains(named, 'status')")
+    status_edits = decide_updates(tables, edits, "users").where(f"{ACCEPTED} and array_contains(named, 'status')")
     timeline = union_all(
         [
             status_edits.selectExpr(

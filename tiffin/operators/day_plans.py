@@ -35,7 +35,12 @@ _UNAFFORDABLE = np.iinfo(np.int64).max // 4
 
 
 class _Catalogue:
-    """The dishes in a fixed order, and where each one takes every calorie total of one or two dishes."""
+    """The dishes in id order, with the calorie totals that they can form.
+
+    `singles` and `doubles` are the distinct totals of one and two dishes. `single_of` and `double_of` index into them,
+    by dish and by dish and single total. `totals` lists every dish plus double total in ascending order, and
+    `by_total` tells which combination each entry is.
+    """
 
     def __init__(self, dishes: pd.DataFrame):
         dishes = dishes.sort_values("menu_id")
@@ -47,7 +52,11 @@ class _Catalogue:
         self.totals = triples[self.by_total]
 
     def cheapest_plans(self, blocked: dict[int, int], targets: np.ndarray):
-        """Yield `(target, price, kcal, menu_ids)` for each of `targets` that can be met without `blocked` dishes."""
+        """Yield `(target, price, kcal, menu_ids)` for each of `targets` that can be met without `blocked` dishes.
+
+        `ending_one[i, t]` and `ending_two[i, t]` are the lowest prices of one and two dishes that end with dish `i`
+        and reach total `t`. `ending_three` adds the third dish, in the order of `totals`, so that a target is a slice.
+        """
         unsafe = [blocked.get(menu_id >> 6, 0) >> (menu_id & 63) & 1 for menu_id in self.ids.tolist()]
         price = np.where(unsafe, _UNAFFORDABLE, self.price)[:, None]
         dish = np.arange(len(price))[:, None]

@@ -15,7 +15,7 @@ from tiffin.operators.couriers import SHIFT, assign_couriers, busy_couriers, cou
 from tiffin.operators.derived import with_precomputed
 from tiffin.operators.logs import BY_TIME, unanswered
 from tiffin.operators.rows import as_rows_of, next_key
-from tiffin.operators.trips import trips
+from tiffin.operators.trips import open_trips, trips
 from tiffin.plans.joins import lookup, union_all
 from tiffin.plans.ordering import numbered, sequenced
 from tiffin.session import side_by_side
@@ -54,7 +54,7 @@ def create_deliveries(tables: Tables) -> Changes:
     return dispatch(outcomes.where(ACCEPTED)) | Changes(replace={SCHEDULING_OUTCOMES: outcomes})
 
 
-def judge_confirmations(tables: Tables, requests: DataFrame, order: Sequence[str] = BY_TIME) -> DataFrame:
+def decide_confirmations(tables: Tables, requests: DataFrame, order: Sequence[str] = BY_TIME) -> DataFrame:
     """Add `reject_code` and `rows_updated` to confirmations. Per schedule, the first that is not early succeeds.
 
     A schedule's status is the greatest of its deliveries' statuses. The winner is found by aggregation, so a flood of
@@ -80,14 +80,14 @@ def judge_confirmations(tables: Tables, requests: DataFrame, order: Sequence[str
         FUTURE_DELIVERY="delivery_date > to_date(requested_at)",
         ALREADY_CONFIRMED="request_id is distinct from winner",
     )
-    judged = lookup(requests, winners, "schedule_id").withColumn("reject_code", reject_code)
-    return judged.selectExpr(*requests.columns, "reject_code", f"if({ACCEPTED}, trips, 0) as rows_updated")
+    checked = lookup(requests, winners, "schedule_id").withColumn("reject_code", reject_code)
+    return checked.selectExpr(*requests.columns, "reject_code", f"if({ACCEPTED}, trips, 0) as rows_updated")
 
 
 def confirm_deliveries(tables: Tables, requests: DataFrame, order: Sequence[str] = BY_TIME) -> Changes:
     """Answer new confirmations and mark all deliveries of each confirmed schedule as delivered."""
     pending = unanswered(requests, tables, CONFIRM_OUTCOMES)
-    outcomes = materialize(judge_confirmations(tables, pending, order), "confirmations")
+    outcomes = materialize(decide_confirmations(tables, pending, order), "confirmations")
     arrived = lookup(tables["deliveries"], outcomes.where(ACCEPTED), "schedule_id", "left_semi")
     return Changes(
         upsert={"deliveries": arrived.withColumn("status", F.lit(DELIVERED))}, append={CONFIRM_OUTCOMES: outcomes}
@@ -98,7 +98,7 @@ def courier_returns(tables: Tables, outcomes: DataFrame, order: Sequence[str]) -
     """Per date and busy courier: the confirmation among `outcomes`, if any, that closes their last open delivery."""
     closings = outcomes.where(ACCEPTED).select("schedule_id", F.struct(*order).alias("closing"))
     return (
-        lookup(trips(tables).where("in_transit"), closings, "schedule_id")
+        lookup(open_trips(tables), closings, "schedule_id")
         .groupBy(*SHIFT)
         .agg(F.max("closing").alias("last"), F.expr("bool_and(closing is not null) as all_closed"))
         .where("all_closed")

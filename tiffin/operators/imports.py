@@ -34,7 +34,7 @@ _ADDS_TO = {
 
 
 def _checked_imports(tables: Tables, log: DataFrame) -> DataFrame:
-    """Imported orders with their values filled in, judged on all that comes before the stock."""
+    """Imported orders with their values filled in, checked for all that comes before the stock."""
     edits = read_payloads(log, "meal_orders", "insert")
     edits = edits.selectExpr(*_EDIT, "user_id", "menu_id", "staff_id as courier_id", "values.*")
     edits = with_allergic(lookup(edits, standings(tables), "user_id"), tables)

@@ -60,7 +60,7 @@ def key_collisions(tables: Tables, log: DataFrame) -> DataFrame:
 
 
 def _checked_inserts(tables: Tables, log: DataFrame, table: str) -> DataFrame:
-    """The inserts of `table`, each judged alone. The new row, less its key, is in a struct named after the table."""
+    """The inserts of `table`, each checked alone. The new row, less its key, is in a struct named after the table."""
     edits = read_payloads(log, table, "insert")
     edits = edits.withColumn("row_id", F.col(key_of(table)) if table in SELF_KEYED else F.lit(None).cast("bigint"))
     conditions = {"INVALID_ROW": IS_INVALID}

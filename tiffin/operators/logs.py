@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tiffin.model import Tables
+from tiffin.plans.joins import lookup
 
 REQUEST_ARGUMENTS = {
     "order": ("user_id", "menu_id", "slot", "portions"),
@@ -36,8 +37,10 @@ def unanswered(rows: DataFrame, tables: Tables, outcomes: str) -> DataFrame:
     """The log rows, identified by their first column, that have no entry yet in the table `outcomes`.
 
     Outcomes are published together with their effects. So this one test covers both a copy that arrives late
-    and a job that is run again on its own output.
+    and a job that is run again on its own output. A small batch has the outcomes scanned, but not shuffled.
     """
     if outcomes not in tables:
         return rows
-    return rows.join(tables[outcomes], rows.columns[0], "left_anti")
+    key = rows.columns[0]
+    seen = tables[outcomes].select(key).join(rows.select(key).distinct(), key, "left_semi")
+    return lookup(rows, seen, key, "left_anti")

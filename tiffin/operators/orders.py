@@ -1,4 +1,4 @@
-"""Judging order requests each on its own, against the tables as they stand. Nothing is consumed here."""
+"""Checking order requests each on its own, against the tables as they stand. Nothing is consumed here."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ def standings(tables: Tables) -> DataFrame:
 
 
 def check_eligibility(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Check subscription, then target. An unknown user passes the first test and is judged on the second."""
+    """Check subscription, then target. An unknown user passes the first test and is decided by the second."""
     return lookup(requests, standings(tables), "user_id").withColumns(
         {
             "has_target": F.expr("target_kcal is not null"),

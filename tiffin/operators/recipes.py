@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tiffin.functions.labels import first_label
 from tiffin.model import Changes, Tables, columns_of
 from tiffin.operators.inserts import INSERT_OUTCOMES, append_rows
-from tiffin.operators.removals import accepted_keys, judge_deletes
-from tiffin.operators.updates import judge_updates, merge_updates, outcomes_table
+from tiffin.operators.removals import accepted_keys, decide_deletes
+from tiffin.operators.updates import decide_updates, merge_updates, outcomes_table
 from tiffin.session import side_by_side
 from tiffin.sources.scratch import materialize
 
@@ -23,8 +23,8 @@ def merge_recipe_edits(tables: Tables, log: DataFrame) -> tuple[DataFrame, Chang
     """
     inserts, updates, deletes = side_by_side(
         lambda: append_rows(tables, log, ["recipes"]).append,
-        lambda: materialize(judge_updates(tables, log, "recipes"), "updates"),
-        lambda: materialize(judge_deletes(tables, log, ["recipes"]), "deletes"),
+        lambda: materialize(decide_updates(tables, log, "recipes"), "updates"),
+        lambda: materialize(decide_deletes(tables, log, ["recipes"]), "deletes"),
     )
     surviving = (
         merge_updates(tables, updates, "recipes")

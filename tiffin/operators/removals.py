@@ -1,6 +1,6 @@
 """Deleting rows and changing keys, with the actions that the foreign keys declare.
 
-Every edit is judged against the tables as they stand, so the edits of one batch neither enable nor follow one another.
+Every edit is checked against the tables as they stand, so the edits of one batch neither enable nor follow one another.
 """
 
 from __future__ import annotations
@@ -67,15 +67,15 @@ def _with_is_repeat(edits: DataFrame, everything: DataFrame, key: Sequence[str],
     return lookup(edits, firsts, key).withColumn(name, F.expr("edit_id != first.edit_id")).drop("first")
 
 
-def judge_deletes(tables: Tables, log: DataFrame, names: Sequence[str] = DELETABLE) -> DataFrame:
+def decide_deletes(tables: Tables, log: DataFrame, names: Sequence[str] = DELETABLE) -> DataFrame:
     """The outcome of each delete from the tables `names`, and the rows that it would cascade to or unlink."""
     named = log.selectExpr("edit_id", "edited_at", "table_name", "kind", f"{_id_column(names)} as row_id")
     edits = edits_of(named, names, "delete")
     reject_code = first_label(
         NOT_FOUND="is_stored is not true", RESTRICTED="restricting > 0", ALREADY_DELETED="is_repeat"
     )
-    judged = _with_is_repeat(lookup(edits, _mentions(tables, names, edits), _ROW), edits, _ROW, "is_repeat")
-    return judged.withColumn("reject_code", reject_code).selectExpr(
+    checked = _with_is_repeat(lookup(edits, _mentions(tables, names, edits), _ROW), edits, _ROW, "is_repeat")
+    return checked.withColumn("reject_code", reject_code).selectExpr(
         "edit_id",
         *_ROW,
         "reject_code",
@@ -91,7 +91,7 @@ def accepted_keys(outcomes: DataFrame, table: str, name: str, *others: str) -> D
 
 def delete_rows(tables: Tables, log: DataFrame) -> Changes:
     """Apply all deletes. One level is enough, because no table that a delete cascades to has children."""
-    outcomes = materialize(judge_deletes(tables, log), "deletes")
+    outcomes = materialize(decide_deletes(tables, log), "deletes")
     remaining = {}
     for table in STORED_TABLES:
         rows = tables[table]
@@ -105,7 +105,7 @@ def delete_rows(tables: Tables, log: DataFrame) -> Changes:
     return Changes(replace={**remaining, DELETE_OUTCOMES: outcomes})
 
 
-def judge_rekeys(tables: Tables, log: DataFrame) -> DataFrame:
+def decide_rekeys(tables: Tables, log: DataFrame) -> DataFrame:
     """The outcome of each change of `row_id` to `new_key`, and the number of rows that would follow it."""
     keys = [f"{_id_column(REKEYABLE)} as row_id", f"{_id_column(REKEYABLE, 'new_')} as new_key"]
     edits = edits_of(log.selectExpr("edit_id", "edited_at", "table_name", "kind", *keys), REKEYABLE, "rekey")
@@ -114,20 +114,21 @@ def judge_rekeys(tables: Tables, log: DataFrame) -> DataFrame:
         tables[name].selectExpr(f"'{name}' as table_name", f"{key_of(name)} as new_key", "true as is_in_use")
         for name in REKEYABLE
     )
-    judged = lookup(lookup(edits, _mentions(tables, REKEYABLE, edits), _ROW), in_use, target)
-    judged = _with_is_repeat(_with_is_repeat(judged, edits, _ROW, "repeats_old"), edits, target, "repeats_new")
+    checked = lookup(lookup(edits, _mentions(tables, REKEYABLE, edits), _ROW), in_use, target)
+    checked = _with_is_repeat(_with_is_repeat(checked, edits, _ROW, "repeats_old"), edits, target, "repeats_new")
     reject_code = first_label(
         NOT_FOUND="is_stored is not true",
         NULL_VALUE="new_key is null",
         DUPLICATE_KEY="is_in_use or repeats_old or repeats_new",
     )
     changed = f"if({ACCEPTED}, restricting + cascading + nulling, 0) as rows_changed"
-    return judged.withColumn("reject_code", reject_code).selectExpr("edit_id", *_ROW, "new_key", "reject_code", changed)
+    decided = checked.withColumn("reject_code", reject_code)
+    return decided.selectExpr("edit_id", *_ROW, "new_key", "reject_code", changed)
 
 
 def rekey_rows(tables: Tables, log: DataFrame) -> Changes:
     """Apply all changes of key, to the rows themselves and to every row that points at them."""
-    outcomes = materialize(judge_rekeys(tables, log), "rekeys")
+    outcomes = materialize(decide_rekeys(tables, log), "rekeys")
     rekeyed = {}
     for table in STORED_TABLES:
         for column, parent, _ in _key_columns(table, REKEYABLE):

@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.labels import IS_DELIVERED, IS_IN_TRANSIT
 from tiffin.model import Tables
+from tiffin.operators.derived import derived
 from tiffin.plans.joins import lookup, scalar
 
+# The schedules, and what may have been precomputed from them for all dates.
+_DATED = ("schedules", "daily_calories", "open_trips")
+
 
 def within_dates(tables: Tables, rows: DataFrame, first: str, last: str | None = None) -> Tables:
-    """`tables` with only the schedules from the least `first` to the greatest `last` date of `rows`.
+    """`tables` for the delivery dates from the least `first` to the greatest `last` date of `rows` only.
 
     Requests concern a few days and the tables hold the whole history, so this spares most of every join.
     """
     wanted = F.col("delivery_date").between(scalar(rows, f"min({first})"), scalar(rows, f"max({last or first})"))
-    return ChainMap({"schedules": tables["schedules"].where(wanted)}, tables)
+    return ChainMap({name: tables[name].where(wanted) for name in _DATED if name in tables}, tables)
 
 
 def scheduled_orders(tables: Tables) -> DataFrame:
@@ -36,3 +40,9 @@ def trips(tables: Tables) -> DataFrame:
         "schedule_id", "order_id", "delivery_date", "user_id as scheduled_user_id", "menu_id as scheduled_menu_id"
     )
     return lookup(deliveries, schedules, "schedule_id", "inner")
+
+
+@derived
+def open_trips(tables: Tables) -> DataFrame:
+    """The deliveries in transit, each with its schedule, courier and date."""
+    return trips(tables).where("in_transit").select("delivery_id", "schedule_id", "courier_id", "delivery_date")

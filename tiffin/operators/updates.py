@@ -44,7 +44,7 @@ def outcomes_table(table: str) -> str:
     return f"{table}_update_outcomes"
 
 
-def judge_updates(tables: Tables, log: DataFrame, table: str) -> DataFrame:
+def decide_updates(tables: Tables, log: DataFrame, table: str) -> DataFrame:
     """The distinct updates of `table` with their values. One bad value, or an unknown row, rejects the whole edit."""
     key = key_of(table)
     edits = lookup(read_payloads(log, table, "update"), tables[table].selectExpr(key, "true as is_stored"), key)
@@ -52,7 +52,7 @@ def judge_updates(tables: Tables, log: DataFrame, table: str) -> DataFrame:
     return edits.select("edit_id", "edited_at", key, "payload", "values", "named", "violations", reject_code)
 
 
-def edit_summary(judged: DataFrame, table: str) -> DataFrame:
+def edit_summary(decided: DataFrame, table: str) -> DataFrame:
     """Per edited row: `edits_applied`, `last_edited_at`, and as `new_<column>` the last edit that names each column."""
     winners = (
         f"max(struct(edited_at, edit_id, values.{field.name} as value))"
@@ -60,15 +60,15 @@ def edit_summary(judged: DataFrame, table: str) -> DataFrame:
         for field in PAYLOAD_FIELDS[table]
     )
     totals = ("count(*) as edits_applied", "max(edited_at) as last_edited_at", *winners)
-    return judged.where(ACCEPTED).groupBy(key_of(table)).agg(*map(F.expr, totals))
+    return decided.where(ACCEPTED).groupBy(key_of(table)).agg(*map(F.expr, totals))
 
 
-def merge_updates(tables: Tables, judged: DataFrame, table: str, only_edited: bool = False) -> DataFrame:
+def merge_updates(tables: Tables, decided: DataFrame, table: str, only_edited: bool = False) -> DataFrame:
     """`table` with each column set by the last valid edit that names it, and the columns of `edit_summary` added.
 
     The winners are maxima, so the order in which edits come makes no difference, and neither does applying them twice.
     """
-    merged = tables[table].join(edit_summary(judged, table), key_of(table), "inner" if only_edited else "left")
+    merged = tables[table].join(edit_summary(decided, table), key_of(table), "inner" if only_edited else "left")
     names = [field.name for field in PAYLOAD_FIELDS[table]]
     return merged.withColumns({name: F.expr(f"if(new_{name} is null, {name}, new_{name}.value)") for name in names})
 
@@ -76,12 +76,12 @@ def merge_updates(tables: Tables, judged: DataFrame, table: str, only_edited: bo
 def apply_updates(tables: Tables, log: DataFrame, table: str) -> Changes:
     """Answer the new updates of `table`. A late edit sets only the columns that no newer edit has named."""
     key, outcomes = key_of(table), outcomes_table(table)
-    judged = history = materialize(judge_updates(tables, unanswered(log, tables, outcomes), table), "updates")
+    decided = history = materialize(decide_updates(tables, unanswered(log, tables, outcomes), table), "updates")
     if outcomes in tables:
-        edited = judged.where(ACCEPTED).select(key).distinct()
-        history = judged.unionByName(lookup(tables[outcomes], edited, key, "left_semi"))
+        edited = decided.where(ACCEPTED).select(key).distinct()
+        history = decided.unionByName(lookup(tables[outcomes], edited, key, "left_semi"))
     changed = as_rows_of(table, merge_updates(tables, history, table, only_edited=True))
-    return Changes(upsert={table: changed}, append={outcomes: judged})
+    return Changes(upsert={table: changed}, append={outcomes: decided})
 
 
 def with_edit_history(tables: Tables, table: str) -> DataFrame:

@@ -114,7 +114,7 @@ def _refuse_hopeless(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
         least_certain=certain,
         taken=_TAKEN,
     )
-    judged = (
+    checked = (
         bounded.where(f"not {_GRANTED}")
         .selectExpr("*", "greatest(least_certain, least_pressed) + demand > capacity as fails")
         .withColumns(
@@ -125,8 +125,8 @@ def _refuse_hopeless(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         .where(f"fails or {_OPEN} or (rule < refused_by and not sure)")
     )
-    judged = materialize(judged.select(*CLAIM, "fails"), "claims")
-    return judged.where("not fails").select(*CLAIM), judged.where("fails").select("position", "rule")
+    checked = materialize(checked.select(*CLAIM, "fails"), "claims")
+    return checked.where("not fails").select(*CLAIM), checked.where("fails").select("position", "rule")
 
 
 def _serve_head(claims: DataFrame) -> tuple[DataFrame, DataFrame]:

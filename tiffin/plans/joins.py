@@ -38,7 +38,7 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition, by `keys` or else evenly, ahead of a step whose work is far larger than its input."""
+    """Use every shuffle partition, by `keys` or else evenly, ahead of a step that does much work per row."""
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 

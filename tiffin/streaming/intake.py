@@ -8,54 +8,30 @@ Every function returns a writer, for the caller to give a trigger and start.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tiffin.model import Changes, Tables, key_of
-from tiffin.operators.allergens import blocked_dishes
+from tiffin.model import Changes, Tables
 from tiffin.operators.booking import place_orders, process_in_turn
 from tiffin.operators.budgets import spend_budgets
-from tiffin.operators.couriers import roster
 from tiffin.operators.deliveries import confirm_deliveries
 from tiffin.operators.derived import precompute
+from tiffin.operators.intake import daily_calories
 from tiffin.operators.logs import BY_ARRIVAL, requests_of
-from tiffin.operators.orders import standings
 from tiffin.operators.targets import upsert_targets
 from tiffin.operators.updates import apply_updates
 from tiffin.sources.releases import Publisher
+from tiffin.streaming.history import BookingHistory
 from tiffin.streaming.runner import publish_each_batch
 
 
-def _booking_view(opening: Tables) -> Callable[[Tables], Tables]:
-    """How each batch of an order stream sees the tables.
-
-    What orders cannot change is derived once for all batches. And the orphans of `opening` stay orphans: one may point
-    at an id that the stream gives out later, and if it then counted as that row's child, decisions would depend on
-    where the batches were cut.
-    """
-    unchanging = precompute(opening, blocked_dishes, standings, roster)
-    last_order, last_schedule, last_delivery = (
-        opening[table].agg(F.max(key_of(table))).first()[0] or 0 for table in ("meal_orders", "schedules", "deliveries")
-    )
-
-    def view(tables: Tables) -> Tables:
-        order_id = F.expr(f"if(schedule_id <= {last_schedule} and order_id > {last_order}, null, order_id)")
-        schedules = tables["schedules"].withColumn("order_id", order_id)
-        deliveries = tables["deliveries"].where(f"delivery_id > {last_delivery} or schedule_id <= {last_schedule}")
-        return ChainMap({"schedules": schedules, "deliveries": deliveries}, unchanging, tables)
-
-    return view
-
-
 def take_orders(requests: DataFrame, publisher: Publisher) -> DataStreamWriter:
     """Admit and book orders by arrival. `requests` must come in ascending `request_id`, copies aside."""
-    view = _booking_view(publisher.opening)
+    history = BookingHistory(publisher.opening)
 
     def apply(tables: Tables, batch: DataFrame) -> Changes:
-        return place_orders(view(tables), requests_of(batch, "order"), BY_ARRIVAL)
+        return place_orders(history.view(tables), requests_of(batch, "order"), BY_ARRIVAL)
 
     return publish_each_batch(requests.where("kind = 'order'"), publisher, "orders", apply)
 
@@ -74,11 +50,11 @@ def take_orders_and_confirmations(requests: DataFrame, publisher: Publisher) ->
 
     A schedule that the stream books can be confirmed from the next batch on, which is when its id has been published.
     """
-    view = _booking_view(publisher.opening)
+    history = BookingHistory(publisher.opening)
 
     def apply(tables: Tables, batch: DataFrame) -> Changes:
         orders, confirmations = requests_of(batch, "order"), requests_of(batch, "confirm")
-        return process_in_turn(view(tables), orders, confirmations, order=BY_ARRIVAL)
+        return process_in_turn(history.view(tables), orders, confirmations, order=BY_ARRIVAL)
 
     return publish_each_batch(requests.where("kind in ('order', 'confirm')"), publisher, "service", apply)
 
@@ -103,8 +79,9 @@ def take_user_updates(edits: DataFrame, publisher: Publisher) -> DataStreamWrite
 
 def track_calorie_budgets(requests: DataFrame, publisher: Publisher) -> DataStreamWriter:
     """Grant orders by arrival for as long as they fit their user's day, and publish the budgets that changed."""
+    scheduled = precompute(publisher.opening, daily_calories)
 
     def apply(tables: Tables, batch: DataFrame) -> Changes:
-        return spend_budgets(tables, requests_of(batch, "order"))
+        return spend_budgets(ChainMap(scheduled, tables), requests_of(batch, "order"))
 
     return publish_each_batch(requests.where("kind = 'order'"), publisher, "calorie_budgets", apply)
