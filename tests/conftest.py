@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # One test takes shuffle output away up to ten times.
+        "spark.stage.maxConsecutiveAttempts": "20",
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

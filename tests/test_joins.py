@@ -21,11 +21,12 @@ def column(spark, values, schema):
     return spark.createDataFrame([(value,) for value in values], schema)
 
 
-def test_substring_join_with_wildcards_and_special_characters(spark):
+@pytest.mark.parametrize("key", [None, "id"])
+def test_substring_join_with_wildcards_and_special_characters(spark, key):
     alphabet = "aaabbb%_\\\n.([é😀$"
     texts, patterns = random_texts(1, alphabet, 12, 150), random_texts(2, alphabet, 5, 300)
     numbered = spark.createDataFrame(enumerate(texts), "id long, text string")
-    found = join_containing(numbered, "id", "text", column(spark, patterns, "pattern string"), "pattern")
+    found = join_containing(numbered, "text", column(spark, patterns, "pattern string"), "pattern", key)
     expected = [(text, pattern) for text in texts for pattern in patterns if holds(text, pattern)]
     assert_rows(found.select("text", "pattern"), expected)
 
@@ -33,7 +34,7 @@ def test_substring_join_with_wildcards_and_special_characters(spark):
 def test_a_match_at_the_end_of_a_long_text_is_found_and_wildcards_do_not_stall(spark):
     texts = spark.createDataFrame([(1, "a" * 300_000 + "prawn")], "id long, text string")
     patterns = column(spark, ["prawn", "a%" * 30 + "pr_wn", "a%" * 30 + "crab"], "pattern string")
-    assert join_containing(texts, "id", "text", patterns, "pattern").count() == 2
+    assert join_containing(texts, "text", patterns, "pattern", key="id").count() == 2
 
 
 def test_fuzzy_join(spark):

@@ -51,7 +51,7 @@ def dishes_tried(tables: Tables) -> DataFrame:
 def _allergic_users(allergies: DataFrame, categories: DataFrame) -> DataFrame:
     held = worded(allergies)
     wordings = held.select("allergy_text").distinct()
-    named = join_containing(wordings, "allergy_text", "allergy_text", categories, "category")
+    named = join_containing(wordings, "allergy_text", categories, "category")
     return lookup(held, named, "allergy_text", "inner").select("user_id", "category").distinct()
 
 

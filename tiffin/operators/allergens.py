@@ -35,8 +35,8 @@ def _matches(allergies: DataFrame, menus: DataFrame) -> DataFrame:
     wordings = worded(allergies).select("allergy_text").distinct()
     categories = menus.selectExpr("menu_id", "lower(allergen_category) as category").where("category is not null")
     contents = menus.selectExpr("menu_id", "lower(ingredients) as contents")
-    named = join_containing(wordings, "allergy_text", "allergy_text", categories, "category")
-    listed = join_containing(contents, "menu_id", "contents", wordings, "allergy_text")
+    named = join_containing(wordings, "allergy_text", categories, "category")
+    listed = join_containing(contents, "contents", wordings, "allergy_text", key="menu_id")
     return named.selectExpr(*_MATCH, "true as by_category").union(listed.selectExpr(*_MATCH, "false"))
 
 
@@ -89,6 +89,12 @@ def with_allergic(rows: DataFrame, tables: Tables) -> DataFrame:
     return found.selectExpr("* except (dish_word, dish_bits)", f"bit_get(dish_bits, {_DISH_BIT}) <=> 1 as allergic")
 
 
+def expand_bitmaps(bitmaps: DataFrame, dishes: DataFrame) -> DataFrame:
+    """Pair rows that have a `dish_word` and `dish_bits` with the `dishes` whose bit is set."""
+    paired = lookup(bitmaps, dishes.withColumn("dish_word", F.expr(_DISH_WORD)), "dish_word", "inner")
+    return paired.where(f"bit_get(dish_bits, {_DISH_BIT}) = 1")
+
+
 def with_blocked_dishes(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the whole bitmap of each row's user as `blocked`, a map from word to bits, for use with `IS_BLOCKED`.
 

@@ -19,7 +19,8 @@ from tiffin.functions.nutrition import TOLERANCE_KCAL
 from tiffin.model import Tables
 from tiffin.operators.allergens import with_blocked_dishes
 from tiffin.operators.menus import subscribers_with_target
-from tiffin.plans.joins import lookup, shuffle_partitions, spread
+from tiffin.plans.joins import lookup, spread
+from tiffin.session import full_width
 from tiffin.sources.scratch import materialize
 
 # The search travels with its tasks, so executors need not have the package installed.
@@ -99,7 +100,7 @@ def plan_safe_day(tables: Tables) -> DataFrame:
     """For every subscriber with a target: the cheapest plan at most `TOLERANCE_KCAL` below it, or nulls."""
     users = with_blocked_dishes(subscribers_with_target(tables), tables)
     users = materialize(users.withColumn("diet", F.to_json("blocked")).drop("blocked"), "diets")
-    shards = shuffle_partitions(users) * SHARDS_PER_PARTITION
+    shards = full_width(users.sparkSession) * SHARDS_PER_PARTITION
     diets = (
         users.groupBy("diet", F.expr(f"target_kcal div {TARGET_SPAN} as span"))
         .agg(F.collect_set("target_kcal").alias("targets"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.labels import ACCEPTED, IS_SUBSCRIBED
 from tiffin.model import Tables
-from tiffin.operators.allergens import IS_BLOCKED, allergen_conflicts, with_blocked_dishes
+from tiffin.operators.allergens import IS_BLOCKED, blocked_dishes, expand_bitmaps, with_blocked_dishes
 from tiffin.operators.intake import remaining_calories
 from tiffin.plans.joins import join_at_most, lookup, scalar, spread, union_all
 from tiffin.plans.ordering import sequenced, totals_before
@@ -32,18 +32,19 @@ def dish_reach(tables: Tables) -> DataFrame:
     """Split the subscribers with a target, for every dish, into allergic, over their target, and reachable.
 
     Dishes and distinct targets are merged in one calorie order, where a running total gives the users below each dish.
-    Only allergic users are ever paired with dishes.
+    Allergic users are counted per bitmap and target before the bitmaps are expanded, so no user meets a dish.
     """
-    audience = subscribers_with_target(tables)
-    dishes = tables["menus"].select("menu_id", "kcal")
+    audience, dishes = subscribers_with_target(tables), tables["menus"].select("menu_id", "kcal")
+    # All targets that cover the richest dish behave alike.
+    audience = audience.withColumn("target_kcal", F.least("target_kcal", scalar(dishes, "max(kcal)")))
     levels = audience.groupBy(F.col("target_kcal").alias("kcal")).agg(F.count("*").alias("users"))
     ladder = sequenced(union_all([dishes.withColumn("users", F.lit(0)), levels]), ["kcal", "users", "menu_id"])
     below = totals_before(ladder, [], users_below="users").where("menu_id is not null")
-    conflicts = allergen_conflicts(tables["allergies"], tables["menus"]).join(audience, "user_id")
+    bitmaps = blocked_dishes(tables).join(audience, "user_id").groupBy("dish_word", "dish_bits", "target_kcal").count()
     allergic = (
-        lookup(conflicts, dishes, "menu_id", "inner")
+        expand_bitmaps(bitmaps, dishes)
         .groupBy("menu_id")
-        .agg(F.count("*").alias("allergic_users"), F.expr("count_if(target_kcal < kcal) as allergic_below"))
+        .agg(F.sum("count").alias("allergic_users"), F.expr("sum(if(target_kcal < kcal, count, 0)) as allergic_below"))
     )
     return (
         below.join(allergic, "menu_id", "left")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.text import contains_pattern, fragments, required_fragment
+from tiffin.session import full_width
 
 # Values of this many bits or more share one class, which bounds the copies that `join_at_most` makes of an option.
 _TOP_MAGNITUDE = 14
@@ -38,12 +39,8 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition, by `keys` or else evenly, ahead of a step that does much work per row."""
-    return rows.repartition(shuffle_partitions(rows), *keys)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Deal rows out to all cores, by `keys` or else evenly, ahead of a step that does much work per row."""
+    return rows.repartition(full_width(rows.sparkSession), *keys)
 
 
 def scalar(rows: DataFrame, aggregate: str) -> Column:
@@ -66,17 +63,30 @@ def join_at_most(rows: DataFrame, limit: str, options: DataFrame, value: str) ->
     return probing.join(filed, "_magnitude").where(f"{value} <= {limit}").drop("_magnitude")
 
 
-def join_containing(texts: DataFrame, key: str, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
-    """Pair the rows of `texts`, unique by `key`, with the rows of `patterns` whose `pattern` occurs in their `text`.
+def _join_probes(probes: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join rows that were exploded into many probes, of which few find a partner.
+
+    Spark underestimates such a side, so it must never be broadcast. The semi-join can broadcast only the other side,
+    and when it does, the misses are dropped before the shuffle.
+    """
+    return probes.join(other, list(on), "left_semi").hint("merge").join(other, list(on))
+
+
+def join_containing(
+    texts: DataFrame, text: str, patterns: DataFrame, pattern: str, key: str | None = None
+) -> DataFrame:
+    """Pair the rows of `texts` with the rows of `patterns` whose `pattern` occurs in their `text`.
 
     A pattern meets only the texts that hold one of its literal fragments, and those candidates are verified in full.
-    The fragment index is far larger than Spark estimates, so it is always shuffled.
+    For long texts, name a unique `key`: it is indexed in their place, and the text is fetched for candidates only.
     """
-    index = texts.select(key, F.explode(fragments(text)).alias("_fragment")).hint("merge")
-    candidates = index.join(patterns.withColumn("_fragment", required_fragment(pattern)), "_fragment").drop("_fragment")
-    if texts.columns != [key]:
-        candidates = lookup(candidates, texts, key, "inner")
-    return candidates.where(contains_pattern(text, pattern))
+    index = texts.select(key or "*", F.explode(fragments(text)).alias("_fragment"))
+    patterns = patterns.withColumn("_fragment", required_fragment(pattern))
+    if key is None:
+        candidates = _join_probes(index, patterns, ["_fragment"])
+    else:
+        candidates = lookup(index.hint("merge").join(patterns, "_fragment"), texts, key, "inner")
+    return candidates.where(contains_pattern(text, pattern)).drop("_fragment")
 
 
 def join_similar(texts: DataFrame, terms: DataFrame, max_edits: int) -> DataFrame:
@@ -89,6 +99,7 @@ def join_similar(texts: DataFrame, terms: DataFrame, max_edits: int) -> DataFram
     width = f"term_length * (part + 1) div {max_edits + 1} - {start}"
     parts, slack = f"explode(sequence(0, {max_edits})) as part", f"explode(sequence(-{max_edits}, {max_edits}))"
     pieces = terms.selectExpr("*", "length(term) as term_length", parts)
+    pieces = pieces.selectExpr("*", f"substr(term, {start} + 1, {width}) as piece")
     probes = (
         texts.selectExpr("text", f"{slack} as growth")
         .selectExpr("text", "length(text) + growth as term_length", parts)
@@ -97,8 +108,7 @@ def join_similar(texts: DataFrame, terms: DataFrame, max_edits: int) -> DataFram
         .selectExpr("*", f"substr(text, {start} + shift + 1, {width}) as piece")
     )
     return (
-        probes.hint("merge")
-        .join(pieces.selectExpr("*", f"substr(term, {start} + 1, {width}) as piece"), ["piece", "term_length", "part"])
+        _join_probes(probes, pieces, ["piece", "term_length", "part"])
         .selectExpr("text", *terms.columns, f"bigint(levenshtein(text, term, {max_edits})) as edit_distance")
         .where("edit_distance >= 0")
         .distinct()

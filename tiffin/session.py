@@ -15,6 +15,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Results do not depend on any of these. Hot join keys are split by adaptive execution, so keep that on.
 SETTINGS = {
@@ -31,7 +32,20 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings. Without a `master`, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("tiffin").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, full_width(spark))
+    return spark
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def full_width(spark: SparkSession) -> int:
+    """The number of partitions that keeps every core busy. A cluster may grow, so there it is the configured one."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_one_machine(spark) else configured
 
 
 def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
