@@ -126,7 +126,19 @@ def test_segments_are_tight_and_settled(run):
             group by user_id having count(*) >= 5 order by user_id""",
     )
     assert rows_of(run.result.drop("segment")) == expected.fetchall()
-    found = run.result.toPandas()
+    assert_well_segmented(run.result)
+
+
+def test_segments_follow_the_many_customers_and_not_the_many_rare_habits(spark):
+    crowds = [(10, 5, 5)] * 2000 + [(12, 4, 4)] * 2000 + [(10, 8, 2)] * 2000
+    loners = [(morning, midday, 6 - morning - midday) for morning in range(7) for midday in range(7 - morning)]
+    habits = spark.createDataFrame(enumerate(map(list, crowds + loners)), "user_id long, times array<int>")
+    slots = "flatten(zip_with(array('pagi', 'siang', 'malam'), times, (slot, n) -> array_repeat(slot, n)))"
+    assert_well_segmented(tastes.segment_users(habits.selectExpr("user_id", f"explode({slots}) slot", "1 portions")))
+
+
+def assert_well_segmented(segments):
+    found = segments.toPandas()
     points = found[list(tastes.SLOT_SHARES)]
     if len(points.drop_duplicates()) >= 20:
         assert set(found.segment) == {0, 1, 2, 3}

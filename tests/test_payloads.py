@@ -49,6 +49,13 @@ def test_text_that_looks_like_json_is_left_alone(spark):
     assert_rows(read.select("values.address", "values.height_cm", "violations"), [(text, 2, "") for text in texts])
 
 
+def test_a_value_at_the_end_of_a_very_long_payload_is_read(spark):
+    padding = {f"key {number}": [number, "x"][number % 2] for number in range(20_000)}
+    payload = json.dumps(padding | {"ingredients": 'é"' * 100_000, "price": 7})
+    read = read_payloads(log_of(spark, "menus", "update", [payload]), "menus", "update")
+    assert_rows(read.selectExpr("length(values.ingredients)", "values.price", "violations"), [(200_000, 7, "")])
+
+
 def test_a_payload_is_readable_exactly_if_it_is_one_json_object(spark):
     def is_object(text):
         try:

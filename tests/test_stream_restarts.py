@@ -1,18 +1,20 @@
 """Streams lose and repeat nothing, wherever batches are cut and wherever they crash."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.canteen import at, canteen, order, requests
-from tests.support import query, rows_of, write_table, write_tables
+from tests.support import query, read_tables, rows_of, write_table, write_tables
 from tiffin.cli import main
 from tiffin.jobs.specs import sql_spec
-from tiffin.model import Changes
+from tiffin.model import LOGS, Changes
 from tiffin.sources.releases import Publisher, load_tables
 from tiffin.streaming import intake, monitors
-from tiffin.streaming.runner import replay
+from tiffin.streaming.runner import read_inbox, replay
 
 # For each stream's SQL statement: the stream, the log that it reads, and the table that it keeps.
 STREAMS = {
@@ -24,6 +26,7 @@ STREAMS = {
     "stream_order_demand": (monitors.track_order_demand, "requests", "order_demand"),
     "stream_recommendation_conversions": (monitors.track_conversions, "requests", "recommendation_conversions"),
 }
+NEED_ARRIVAL_ORDER = ("stream_calorie_budget", "stream_confirmations")
 
 
 class CrashingPublisher(Publisher):
@@ -57,11 +60,41 @@ def survivors(spark, hostile_dir, tmp_path_factory):
         return {name: pool.submit(crash_twice_then_finish, name) for name in STREAMS}
 
 
+@pytest.fixture(scope="module")
+def after_disorder(spark, hostile_dir, tmp_path_factory):
+    folder, logs = tmp_path_factory.mktemp("disorder"), read_tables(hostile_dir)
+
+    def follow(name):
+        stream, log, table = STREAMS[name]
+        rows = random.Random(4).sample(logs[log], len(logs[log]))
+        if name in NEED_ARRIVAL_ORDER:
+            rows.sort(key=itemgetter("request_id"))
+        publisher, inbox = Publisher(spark, hostile_dir, str(folder / name)), folder / f"{name}-inbox"
+        half = len(rows) // 2
+        late_copies = rows[:half:3] if log in LOGS else []
+        for number, arrivals in enumerate([rows[:half], late_copies + rows[half:], late_copies]):
+            write_table(inbox / f"{number}.parquet", log, arrivals)
+            stream(read_inbox(spark, log, str(inbox)), publisher).trigger(availableNow=True).start().awaitTermination()
+        return publisher.tables[table]
+
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(follow, name) for name in STREAMS}
+
+
+def assert_final_table(table, name, input_dir):
+    kept = table.drop("requested_at")
+    expected = query(input_dir, f"select {', '.join(kept.columns)} from ({sql_spec(name)}) order by all")
+    assert rows_of(kept) == expected.fetchall()
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_crashes_and_other_batch_cuts_change_nothing(survivors, hostile_dir, name):
-    kept = survivors[name].result().drop("requested_at")
-    expected = query(hostile_dir, f"select {', '.join(kept.columns)} from ({sql_spec(name)}) order by all")
-    assert rows_of(kept) == expected.fetchall()
+    assert_final_table(survivors[name].result(), name, hostile_dir)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_arrivals_and_copies_in_later_batches_change_nothing(after_disorder, hostile_dir, name):
+    assert_final_table(after_disorder[name].result(), name, hostile_dir)
 
 
 def test_an_order_batch_that_is_handed_over_twice_is_booked_once(spark, tmp_path):

@@ -115,9 +115,17 @@ def test_an_import_skips_the_cap_but_not_the_other_rules(job):
 
 
 def test_kilograms_are_borrowed_but_never_carried_up(job):
-    stock = rows("stock", *((i, 4, "rice", "kg", 5, grams) for i, grams in enumerate([-1, -1000, -1001, 1500])))
-    found = job("recount_stock", stock=stock)
-    assert answers(found, "quantity", "loose_grams") == [(4, 999), (4, 0), (3, 999), (5, 1500)]
+    loose = [-1, -1000, -1001, 1500, -(2**63)]
+    stock = rows("stock", *((i, 4, "rice", "kg", 5, grams) for i, grams in enumerate(loose)))
+    found = answers(job("recount_stock", stock=stock), "quantity", "loose_grams")
+    assert found == [(4, 999), (4, 0), (3, 999), (5, 1500), divmod(5000 - 2**63, 1000)]
+
+
+def test_a_sign_up_that_takes_the_last_key_does_not_fail_the_others(job):
+    person = json.dumps({"user_name": "x", "age": 30, "address": "", "weight_kg": 60, "height_cm": 170, "sex": "P"})
+    sign_up = {"table_name": "users", "kind": "insert", "payload": person}
+    found = job("register_users", edits=edits(*(sign_up | {"user_id": key} for key in (2**63 - 1, None, 7, 7))))
+    assert answers(found, "reject_code") == [None, "OUT_OF_RANGE", None, "DUPLICATE_KEY"]
 
 
 def test_a_delivery_is_confirmed_once_and_not_before_its_date(job):

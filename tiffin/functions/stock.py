@@ -18,7 +18,7 @@ def balance() -> Column:
 
 def kilograms_to_borrow() -> Column:
     """The fewest whole kilograms that bring negative loose grams back to zero or more."""
-    return F.expr(f"if({IS_WEIGHED} and loose_grams < 0, ({GRAMS_PER_KG - 1} - loose_grams) div {GRAMS_PER_KG}, 0)")
+    return F.expr(f"if({IS_WEIGHED} and loose_grams < 0, 1 - (loose_grams + 1) div {GRAMS_PER_KG}, 0)")
 
 
 def most_portions(available: str = "balance") -> Column:

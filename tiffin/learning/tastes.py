@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,12 +14,17 @@ from tiffin.model import EVENING, MIDDAY, MORNING, Tables
 from tiffin.operators.allergens import BLOCKED_COUNT, IS_BLOCKED, with_blocked_dishes
 from tiffin.plans.joins import lookup, scalar
 from tiffin.plans.ordering import numbered, sequenced
+from tiffin.session import concurrently
 from tiffin.sources.scratch import materialize
 
 # A customer's own history is weighed against this many imaginary orders that follow general popularity.
 PRIOR_ORDERS = 20
 
 SLOT_SHARES = {"morning_share": MORNING, "midday_share": MIDDAY, "evening_share": EVENING}
+SEEDS = (1, 2, 3)
+
+# The most rows that splitting common points adds to the input of k-means.
+SEEDING_ROWS = 20_000
 
 
 def rank_safe_menus(tables: Tables, cut_off: dt.date, picks: int = 5) -> DataFrame:
@@ -58,11 +63,19 @@ def rank_safe_menus(tables: Tables, cut_off: dt.date, picks: int = 5) -> DataFra
     )
 
 
-def segment_users(orders: DataFrame, segments: int = 4, min_orders: int = 5, seed: int = 1) -> DataFrame:
-    """Cluster customers with k-means by the shares of their orders in the three meal slots.
+def _weighted_points(customers: DataFrame, total: int) -> DataFrame:
+    """The distinct shares of `total` customers, weighted by how many have them.
 
-    Many customers have the same shares, so the model is fitted on the distinct points, weighted by their customers.
+    K-means picks its first centres without regard to weights, and would let rare habits capture them. So a common
+    point is split into copies, in proportion to its weight.
     """
+    copies = f"int(least(count, ceil(count / {total} * {SEEDING_ROWS}))) as copies"
+    points = customers.groupBy(*SLOT_SHARES).count().selectExpr("*", copies).sortWithinPartitions(*SLOT_SHARES)
+    return points.selectExpr(*SLOT_SHARES, "explode(array_repeat(count / copies, copies)) as weight")
+
+
+def segment_users(orders: DataFrame, segments: int = 4, min_orders: int = 5) -> DataFrame:
+    """Cluster customers by the shares of their orders in the three meal slots, keeping the best of a few k-means."""
     shares = (F.expr(f"count_if(slot = '{slot}') / count(*) as {name}") for name, slot in SLOT_SHARES.items())
     customers = (
         orders.where(HAS_PORTIONS)
@@ -73,9 +86,15 @@ def segment_users(orders: DataFrame, segments: int = 4, min_orders: int = 5, see
         .where(f"orders >= {min_orders}")
     )
     customers = materialize(customers.drop("orders"), "shares")
-    if customers.isEmpty():
+    total = customers.count()
+    if not total:
         return customers.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*SLOT_SHARES))
-    points = customers.groupBy(*SLOT_SHARES).count().sortWithinPartitions(*SLOT_SHARES).withColumn("features", features)
-    model = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-6).fit(points)
-    return model.transform(customers.withColumn("features", features)).drop("features")
+    points = materialize(_weighted_points(customers, total), "points").withColumn("features", features)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-6).fit(points)
+
+    best = min(concurrently(fit, SEEDS).values(), key=lambda model: model.summary.trainingCost)
+    segmented = best.transform(customers.withColumn("features", features))
+    return segmented.selectExpr(*customers.columns, "prediction as segment")

@@ -33,7 +33,7 @@ def _with_new_keys(queue: DataFrame, taken: Sequence[DataFrame]) -> DataFrame:
     """Set `row_id` on sequenced rows, densely per `table_name`, after the largest `row_id` that is `taken`."""
     largest = union_all(taken).groupBy("table_name").agg(F.max("row_id").alias("largest"))
     keyed = lookup(numbered(queue, ["table_name"], "number"), largest, "table_name")
-    return keyed.withColumn("row_id", F.expr("coalesce(largest, 0) + number")).drop("largest", "number")
+    return keyed.withColumn("row_id", F.expr("try_add(coalesce(largest, 0), number)")).drop("largest", "number")
 
 
 def assign_ids(tables: Tables, log: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -85,11 +85,12 @@ def append_rows(tables: Tables, log: DataFrame, names: Sequence[str]) -> Changes
     keyed = queue.where(f"{ACCEPTED} and row_id is not null")
     taken = [keyed.select(*own_key), *(_stored_keys(tables, name) for name in names)]
     contested = lookup(keyed, keyed.groupBy(*own_key).agg(F.min("position").alias("first")), own_key)
+    counted_on = _with_new_keys(queue.where(f"{ACCEPTED} and row_id is null"), taken)
     outcomes = union_all(
         [
             queue.where(f"not {ACCEPTED}"),
             contested.withColumn("reject_code", first_label(DUPLICATE_KEY="position > first")),
-            _with_new_keys(queue.where(f"{ACCEPTED} and row_id is null"), taken),
+            counted_on.withColumn("reject_code", first_label(OUT_OF_RANGE="row_id is null")),
         ]
     )
     outcomes = materialize(outcomes.selectExpr(*_EDIT, f"if({ACCEPTED}, row_id, null) as row_id", *names), "inserts")

@@ -9,7 +9,7 @@ from tiffin.functions.labels import ACCEPTED, IS_SUBSCRIBED
 from tiffin.model import Tables
 from tiffin.operators.allergens import IS_BLOCKED, blocked_dishes, expand_bitmaps, with_blocked_dishes
 from tiffin.operators.intake import remaining_calories
-from tiffin.plans.joins import join_at_most, lookup, scalar, spread, union_all
+from tiffin.plans.joins import join_at_most, scalar, spread, union_all
 from tiffin.plans.ordering import sequenced, totals_before
 
 

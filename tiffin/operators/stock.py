@@ -77,7 +77,7 @@ def normalize_stock(stock: DataFrame) -> DataFrame:
     return stock.withColumn("borrowed_kg", kilograms_to_borrow()).withColumns(
         {
             "quantity": F.expr("quantity - borrowed_kg"),
-            "loose_grams": F.expr(f"loose_grams + borrowed_kg * {GRAMS_PER_KG}"),
+            "loose_grams": F.expr(f"if(borrowed_kg > 0, pmod(loose_grams, {GRAMS_PER_KG}), loose_grams)"),
         }
     )
 
