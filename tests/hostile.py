@@ -18,7 +18,7 @@ BIG = 2**40
 NAMES = ["Ana Putri", " ana\tPUTRI ", "Budi", "budi", "", " "]
 NAMES += ['Çelik "C", jr', "line\r\nbreak", "\\N", "100%0A", "名前😀", "n" * 101]
 ALLERGIES = ["Egg", "egg", "nut", "no FISH please", "r_ce", "so%ce", "a\\b"]
-ALLERGIES += ["crème", "crème", "eggs", "ric", "(", "sôy", "z" * 101]
+ALLERGIES += ["crème", "cre\u0300me", "eggs", "ric", "(", "sôy", "z" * 101]
 INGREDIENTS = ["egg, rice", "EGGPLANT", "soy\nsauce", "peanut", "a\\b (c)", "crème", "tofu", "r😀ce", "", "kale"]
 STATUSES = ["sedang diantar"] * 5 + ["SEDANG DIANTAR", "selesai / diterima", "Selesai / Diterima"]
 STATUSES += [" sedang diantar", "", "unreachable"]

@@ -40,7 +40,7 @@ def plain_words(text: str) -> Column:
     """The words of `text` in lower case, without Latin accents or punctuation, separated by single spaces."""
     accented = [letter for letter in map(chr, range(0xE0, 0x180)) if letter.islower() and decomposition(letter)]
     bare = "".join(normalize("NFKD", letter)[0] for letter in accented)
-    unaccented = F.regexp_replace(F.translate(F.lower(text), "".join(accented), bare), r"[̀-ͯ]", "")
+    unaccented = F.regexp_replace(F.translate(F.lower(text), "".join(accented), bare), r"[\u0300-\u036f]", "")
     return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}_]+", " "))
 
 

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model import LOGS, STORED_TABLES, Changes, Tables, schema_of
-from tiffin.operators import integrity
+from tiffin.operators import integrity, quarantine
 from tiffin.plans.joins import union_all
 from tiffin.session import concurrently
 from tiffin.sources import indonesian
@@ -26,7 +26,7 @@ def load_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None =
     The rows left out, and all that depend on them, go to the table `quarantine` with their reason.
     """
     publisher = Publisher(spark, input_dir, output_dir)
-    return integrity.quarantine_summary(publisher.commit("snapshot", integrity.quarantine(publisher.tables)))
+    return quarantine.summary(publisher.commit("snapshot", quarantine.sift(publisher.tables)))
 
 
 def dump_and_reload(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

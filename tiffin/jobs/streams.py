@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffin.jobs.ordering import ORDER_DECISION
 from tiffin.jobs.service import OUTCOME_TABLES
-from tiffin.operators import booking, budgets, conversions, deliveries, targets, updates
+from tiffin.operators import booking, budgets, conversions, deliveries, hourly_demand, targets, updates
 from tiffin.plans.joins import union_all
 from tiffin.sources.releases import Publisher
 from tiffin.streaming import intake, monitors
@@ -63,7 +63,7 @@ def stream_stock_levels(spark: SparkSession, input_dir: str, output_dir: str | N
 def stream_order_demand(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show the kitchen live hourly demand per dish, and how much of it allergies block."""
     tables = replay(monitors.track_order_demand, "requests", Publisher(spark, input_dir, output_dir))
-    return tables[monitors.ORDER_DEMAND]
+    return tables[hourly_demand.ORDER_DEMAND]
 
 
 def stream_recommendation_conversions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

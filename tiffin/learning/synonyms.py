@@ -16,8 +16,8 @@ from tiffin.operators.allergens import MAX_TYPOS, clashing_dishes, worded
 from tiffin.plans.joins import join_similar, lookup, scalar, union_all
 from tiffin.sources.scratch import materialize, materialize_all
 
-# Everyday names for common food allergens. These share no letters with their category, and a kitchen rarely writes
-# them, so the tables alone could reveal them only after very many orders.
+# Everyday names for common food allergens. A catalogue need not mention them at all, so the tables alone might
+# reveal them only after very many orders.
 GLOSSARY = {
     "dairy": ("milk", "lactose", "casein", "whey"),
     "gluten": ("wheat", "coeliac", "celiac"),
@@ -46,7 +46,8 @@ def _glossary(categories: DataFrame) -> DataFrame:
 def _mentioned_terms(wordings: DataFrame, known_terms: DataFrame) -> DataFrame:
     """The `(words, term)` for every term that a wording mentions; `wordings` has `(words, users)`.
 
-    A span counts as a typo only if it is much rarer than the term. That keeps "mild" from being read as "milk".
+    A span counts as a typo only if it is much rarer than the term. That keeps "mild" from being read as "milk". Each
+    word then goes to its best reading, and a two-word one wins, so "tree nut" does not also mention "nut".
     """
     spans = wordings.select("words", "users", F.inline(word_spans("words")))
     usage = materialize(spans.groupBy(F.col("span").alias("text")).agg(F.sum("users").alias("uses")), "usage")
@@ -133,7 +134,7 @@ def learn_synonyms(tables: Tables) -> DataFrame:
     blocked = lookup(clashing_dishes(tables["allergies"], tables["menus"]), tags, "menu_id", "inner")
     blocked = blocked.groupBy("allergy_text", F.col("category").alias("allergen")).agg(F.count("*").alias("blocked"))
     grouped = (
-        lookup(texts.join(mentions, "words", "left"), meanings, "term")
+        lookup(lookup(texts, mentions, "words"), meanings, "term")
         .groupBy("allergy_text", F.expr("coalesce(meaning.category, term, words) as allergen"), "user_count")
         .agg(F.expr("max(struct(meaning.trust, term, meaning.evidence)) as reading"))
         .join(blocked, ["allergy_text", "allergen"], "left")

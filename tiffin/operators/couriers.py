@@ -118,7 +118,8 @@ def double_bookings(tables: Tables) -> DataFrame:
 def workload(tables: Tables) -> DataFrame:
     """Every courier's trips in every month with a schedule, and their rank by trips.
 
-    Ranks come from the number of couriers per trip count, so a month's couriers are never sorted in one task.
+    Ranks come from the number of couriers per trip count, so a month's couriers are never sorted in one task. Days
+    of the month are gathered as bits, which counts the distinct ones without a second shuffle.
     """
     counts = ["trips", "active_days", "delivered", "in_transit"]
     worked = (

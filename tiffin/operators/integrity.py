@@ -1,19 +1,13 @@
-"""Audits of the stored tables, and the quarantine of rows that break a declared constraint."""
+"""Audits of the stored tables against their declared constraints and against one another."""
 
 from __future__ import annotations
 
-from graphlib import TopologicalSorter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.payload import broken_rules
-from tiffin.model import FOREIGN_KEYS, STORED_TABLES, Changes, ForeignKey, Tables, fields_of, foreign_keys_of, key_of
+from tiffin.model import FOREIGN_KEYS, STORED_TABLES, ForeignKey, Tables, fields_of, foreign_keys_of, key_of
 from tiffin.plans.joins import lookup, union_all
-from tiffin.session import concurrently
-from tiffin.sources.scratch import materialize
-
-QUARANTINE = "quarantine"
 
 
 def parent_keys(tables: Tables, link: ForeignKey) -> DataFrame:
@@ -68,51 +62,6 @@ def constraint_violations(rows: DataFrame, table: str, parents: Tables) -> DataF
     return union_all(findings).groupBy("row_id").agg(first).select("row_id", "first.column_name", "first.reject_code")
 
 
-def quarantine(tables: Tables) -> Changes:
-    """Replace the stored tables by their sound rows, and list the others with the reason and the row as JSON.
-
-    Tables are sifted parents first, so a quarantined row takes its descendants with it.
-    """
-    kept, removed = {}, []
-
-    def sift(table: str) -> None:
-        key, rows = key_of(table), tables[table]
-        faults = materialize(constraint_violations(rows, table, kept).withColumnRenamed("row_id", key), "faults")
-        kept[table] = rows.join(faults, key, "left_anti")
-        described = rows.select(key, F.to_json(F.struct("*")).alias("row")).join(faults, key)
-        removed.append(described.selectExpr(f"'{table}' as table_name", f"{key} as row_id", f"* except ({key})"))
-
-    levels = TopologicalSorter({table: [link.parent for link in foreign_keys_of(table)] for table in STORED_TABLES})
-    levels.prepare()
-    while ready := levels.get_ready():
-        concurrently(sift, ready)
-        levels.done(*ready)
-    return Changes(replace={**kept, QUARANTINE: union_all(removed)})
-
-
-def quarantine_summary(tables: Tables) -> DataFrame:
-    """For tables that went through `quarantine`: the rows of each by fate, and the sum of the kept keys."""
-    kept = union_all(
-        tables[table].selectExpr(
-            f"'{table}' as table_name",
-            "count(*) as rows_kept",
-            f"coalesce(sum(cast({key_of(table)} as decimal(38,0))), 0) as key_sum",
-        )
-        for table in STORED_TABLES
-    )
-    removed = (
-        tables[QUARANTINE]
-        .groupBy("table_name")
-        .agg(
-            F.expr("count_if(reject_code != 'MISSING_PARENT') as rows_invalid"),
-            F.expr("count_if(reject_code = 'MISSING_PARENT') as rows_orphaned"),
-        )
-    )
-    fates = ["rows_invalid", "rows_orphaned", "rows_kept"]
-    counts = kept.join(removed, "table_name", "left").fillna(0, fates)
-    return counts.selectExpr("table_name", f"{' + '.join(fates)} as rows_read", *fates, "key_sum")
-
-
 def reconcile_orders(tables: Tables) -> DataFrame:
     """One row per order and fault in its links to schedules and deliveries."""
     trip_counts = tables["deliveries"].groupBy("schedule_id").agg(F.count("*").alias("trips"))

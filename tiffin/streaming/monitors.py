@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tiffin.functions.clock import hour_start
 from tiffin.functions.labels import HAS_PORTIONS
 from tiffin.model import Changes, Tables
-from tiffin.operators.allergens import blocked_dishes, with_allergic
+from tiffin.operators.allergens import blocked_dishes
 from tiffin.operators.conversions import update_conversions
-from tiffin.operators.derived import with_precomputed
+from tiffin.operators.derived import precompute
+from tiffin.operators.hourly_demand import add_demand
+from tiffin.operators.logs import requests_of
 from tiffin.operators.stock import dish_needs, draw_down
-from tiffin.plans.joins import lookup
 from tiffin.sources.releases import Publisher
 from tiffin.sources.scratch import materialize
 from tiffin.streaming.runner import publish_each_batch
 
 STOCK_LEVELS = "stock_levels"
-ORDER_DEMAND = "order_demand"
 
 
 def track_stock_levels(orders: DataFrame, publisher: Publisher) -> DataStreamWriter:
@@ -45,27 +46,13 @@ def track_stock_levels(orders: DataFrame, publisher: Publisher) -> DataStreamWri
 
 
 def track_order_demand(requests: DataFrame, publisher: Publisher) -> DataStreamWriter:
-    """Publish the requests and portions per clock hour and dish, and how many of the requests an allergy blocks.
-
-    A copy may come at any time, so the state store remembers every request id; give a long-lived stream RocksDB.
-    Allergies are looked up per batch and not by a stream-static join, which could not split a hot user.
-    """
-    opening, hour = with_precomputed(publisher.opening, blocked_dishes), ["hour_start", "menu_id"]
-    orders = (
-        requests.where(f"kind = 'order' and {HAS_PORTIONS}")
-        .select("request_id", hour_start("requested_at").alias("hour_start"), "user_id", "menu_id", "portions")
-        .dropDuplicates(["request_id"])
-    )
+    """Publish the requests and portions per clock hour and dish, and how many of the requests an allergy blocks."""
+    bitmaps = precompute(publisher.opening, blocked_dishes)
 
     def apply(tables: Tables, batch: DataFrame) -> Changes:
-        counted = with_allergic(lookup(batch, opening["menus"], "menu_id", "left_semi"), opening)
-        parts = counted.selectExpr(*hour, "1L as request_count", "portions", "bigint(allergic) as allergen_requests")
-        if ORDER_DEMAND in tables:
-            parts = parts.unionByName(tables[ORDER_DEMAND].join(batch.select(*hour).distinct(), hour))
-        totals = parts.groupBy(*hour).agg(*(F.sum(name).alias(name) for name in parts.columns if name not in hour))
-        return Changes(upsert={ORDER_DEMAND: totals}, keys={ORDER_DEMAND: hour})
+        return add_demand(ChainMap(bitmaps, tables), requests_of(batch, "order"))
 
-    return publish_each_batch(orders, publisher, ORDER_DEMAND, apply)
+    return publish_each_batch(requests.where("kind = 'order'"), publisher, "order_demand", apply)
 
 
 def track_conversions(requests: DataFrame, publisher: Publisher) -> DataStreamWriter:
