@@ -1,5 +1,6 @@
 """Releases appear whole or not at all, and running a job again applies nothing twice."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.canteen import canteen, order, requests
 from tests.support import rows_of, write_tables
 from tiffin.cli import main
+from tiffin.jobs.catalog import JOBS
 from tiffin.jobs.kitchen import deduct_stock
 from tiffin.jobs.loading import compact_tables
 from tiffin.jobs.ordering import place_orders
@@ -79,6 +81,23 @@ def test_orders_are_not_booked_again_from_their_own_output(spark, input_dir, out
     assert all("/compact/" in folder for table in compacted for folder in table.folders)
 
 
+@pytest.mark.parametrize("name", ["recount_stock", "maintain_recipes", "delete_rows", "rekey_rows", "register_users"])
+def test_edits_are_not_applied_again_from_their_own_output(spark, hostile_dir, tmp_path, name):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    JOBS[name](spark, hostile_dir, first)
+    JOBS[name](spark, first, second)
+    once, twice = load_tables(spark, first), load_tables(spark, second)
+    for table in (table for table in twice if twice.files[table] != once.files[table]):
+        assert Counter(map(str, twice[table].collect())) == Counter(map(str, once[table].collect()))
+
+
+def test_a_dump_can_be_restored_on_its_own(spark, input_dir, output_dir, tmp_path):
+    JOBS["dump_and_reload"](spark, input_dir, output_dir)
+    (dump,) = Path(output_dir, "_dumps").iterdir()
+    JOBS["restore_dump"](spark, str(dump), str(tmp_path / "restored"))
+    assert stored(spark, str(tmp_path / "restored")) == stored(spark, input_dir)
+
+
 def test_the_business_flow_resumes_after_its_last_published_stage(spark, input_dir, output_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(deliveries, "confirm_deliveries", lambda *_: 1 / 0)

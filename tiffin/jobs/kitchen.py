@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model import Changes
 from tiffin.operators import baskets, stock, updates
-from tiffin.operators.logs import requests_of
+from tiffin.operators.logs import requests_of, unanswered
 from tiffin.operators.rows import as_rows_of
 from tiffin.sources.releases import Publisher, load_tables
 from tiffin.sources.scratch import materialize
@@ -18,7 +18,10 @@ def ingredient_demand(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def deduct_stock(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Draw the input's stock down by all of its orders and publish what is left. Returns the use and the balances."""
+    """Draw the input's stock down by all of its orders and publish what is left. Returns the use and the balances.
+
+    This is for an opening balance that no order has touched yet. Placing and importing orders draw their own stock.
+    """
     publisher = Publisher(spark, input_dir, output_dir)
     closing = materialize(stock.deduct_stock(publisher.tables, publisher.tables["meal_orders"]), "stock")
     publisher.commit("deduction", Changes(replace={"stock": as_rows_of("stock", closing)}))
@@ -28,10 +31,11 @@ def deduct_stock(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def recount_stock(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the stock counts from the edit log, then borrow kilograms wherever loose grams are negative."""
     publisher = Publisher(spark, input_dir, output_dir)
-    counts = materialize(updates.decide_updates(publisher.tables, publisher.tables["edits"], "stock"), "counts")
-    closing = materialize(stock.normalize_stock(updates.merge_updates(publisher.tables, counts, "stock")), "stock")
-    changes = Changes(replace={"stock": as_rows_of("stock", closing), updates.outcomes_table("stock"): counts})
-    publisher.commit("recount", changes)
+    tables, outcomes = publisher.tables, updates.outcomes_table("stock")
+    pending = unanswered(tables["edits"], tables, outcomes)
+    counts = materialize(updates.decide_updates(tables, pending, "stock"), "counts")
+    closing = materialize(stock.normalize_stock(updates.merge_updates(tables, counts, "stock")), "stock")
+    publisher.commit("recount", Changes(replace={"stock": as_rows_of("stock", closing)}, append={outcomes: counts}))
     return closing.select("stock_id", "ingredient", "unit", "quantity", "loose_grams", "borrowed_kg")
 
 

@@ -20,6 +20,14 @@ def _row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
     return union_all(tables[name].selectExpr(f"'{name}' as table_name", "count(*) as row_count") for name in names)
 
 
+def _publish_afresh(publisher: Publisher, stored: dict[str, DataFrame]) -> DataFrame:
+    """Publish tables that come from outside, with empty logs, unless they repeat a key."""
+    if repeated := integrity.duplicate_keys(stored).first():
+        raise ValueError(f"{repeated.table_name} holds the key {repeated.key_value} more than once")
+    logs = {name: publisher.spark.createDataFrame([], schema_of(name)) for name in LOGS}
+    return _row_counts(publisher.commit("import", Changes(replace=stored | logs)), stored)
+
+
 def load_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the stored tables without the rows that break a constraint. Returns the row counts of each table.
 
@@ -49,6 +57,12 @@ def dump_and_reload(spark: SparkSession, input_dir: str, output_dir: str | None
     return integrity.user_digest(publisher.commit("reload", Changes(replace=reloaded)))
 
 
+def restore_dump(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the tables of a CSV dump, such as `dump_and_reload` leaves, with empty logs. Returns the rows of each."""
+    dumped = {table: read_dump(spark, table, f"{input_dir}/{table}") for table in STORED_TABLES}
+    return _publish_afresh(Publisher(spark, input_dir, output_dir), dumped)
+
+
 def compact_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite every table whole, so that the output needs no earlier folder. Returns the rows of each."""
     publisher = Publisher(spark, input_dir, output_dir)
@@ -65,10 +79,5 @@ def export_indonesian(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 def import_indonesian(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish Parquet tables in the Indonesian layout as stored tables, with empty logs. Returns the rows of each."""
-    publisher = Publisher(spark, input_dir, output_dir)
     given = {name: spark.read.parquet(f"{input_dir}/{name}.parquet") for name in indonesian.TABLE_NAMES}
-    imported = indonesian.from_indonesian(given)
-    if repeated := integrity.duplicate_keys(imported).first():
-        raise ValueError(f"{repeated.table_name} holds the key {repeated.key_value} more than once")
-    logs = {name: spark.createDataFrame([], schema_of(name)) for name in LOGS}
-    return _row_counts(publisher.commit("import", Changes(replace=imported | logs)), imported)
+    return _publish_afresh(Publisher(spark, input_dir, output_dir), indonesian.from_indonesian(given))

@@ -119,7 +119,11 @@ def substitute_dishes(tables: Tables, requests: DataFrame) -> DataFrame:
     refused = screen_orders(tables, requests).where("reject_code in ('CALORIE_CAP', 'ALLERGEN', 'OUT_OF_STOCK')")
     left = "(target_kcal - scheduled_kcal)"
     refused = refused.selectExpr(
-        *("request_id", "reject_code", "user_id", "portions", "price as asked_price"),
+        "request_id",
+        "reject_code",
+        "user_id",
+        "portions",
+        "price as asked_price",
         f"({left} - pmod({left}, portions)) div portions as kcal_per_portion",
         "subscribed and free_couriers > 0 as can_be_served",
     )

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tiffin.functions.labels import first_label
 from tiffin.model import Changes, Tables, columns_of
 from tiffin.operators.inserts import INSERT_OUTCOMES, append_rows
-from tiffin.operators.removals import accepted_keys, decide_deletes
+from tiffin.operators.logs import unanswered
+from tiffin.operators.removals import DELETE_OUTCOMES, accepted_keys, decide_deletes
 from tiffin.operators.updates import decide_updates, merge_updates, outcomes_table
 from tiffin.session import side_by_side
 from tiffin.sources.scratch import materialize
 
-RECIPE_DELETE_OUTCOMES = "recipes_delete_outcomes"
+UPDATE_OUTCOMES = outcomes_table("recipes")
 
 
 def merge_recipe_edits(tables: Tables, log: DataFrame) -> tuple[DataFrame, Changes]:
@@ -23,8 +24,8 @@ def merge_recipe_edits(tables: Tables, log: DataFrame) -> tuple[DataFrame, Chang
     """
     inserts, updates, deletes = side_by_side(
         lambda: append_rows(tables, log, ["recipes"]).append,
-        lambda: materialize(decide_updates(tables, log, "recipes"), "updates"),
-        lambda: materialize(decide_deletes(tables, log, ["recipes"]), "deletes"),
+        lambda: materialize(decide_updates(tables, unanswered(log, tables, UPDATE_OUTCOMES), "recipes"), "updates"),
+        lambda: materialize(decide_deletes(tables, unanswered(log, tables, DELETE_OUTCOMES), ["recipes"]), "deletes"),
     )
     surviving = (
         merge_updates(tables, updates, "recipes")
@@ -32,8 +33,5 @@ def merge_recipe_edits(tables: Tables, log: DataFrame) -> tuple[DataFrame, Chang
         .select(*columns_of("recipes"), first_label(KEPT="new_amount is null", UPDATED="true").alias("outcome"))
     )
     merged = surviving.unionByName(inserts["recipes"].withColumn("outcome", F.lit("INSERTED")))
-    outcomes = Changes(
-        replace={outcomes_table("recipes"): updates, RECIPE_DELETE_OUTCOMES: deletes},
-        append={INSERT_OUTCOMES: inserts[INSERT_OUTCOMES]},
-    )
-    return merged, outcomes | Changes(replace={"recipes": merged.drop("outcome")})
+    outcomes = {INSERT_OUTCOMES: inserts[INSERT_OUTCOMES], UPDATE_OUTCOMES: updates, DELETE_OUTCOMES: deletes}
+    return merged, Changes(replace={"recipes": merged.drop("outcome")}, append=outcomes)

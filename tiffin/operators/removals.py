@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.labels import ACCEPTED, first_label
 from tiffin.model import CASCADE, FOREIGN_KEYS, RESTRICT, SET_NULL, STORED_TABLES, Changes, Tables, key_of
 from tiffin.operators.edits import edits_of
-from tiffin.operators.logs import BY_EDIT_TIME
+from tiffin.operators.logs import BY_EDIT_TIME, unanswered
 from tiffin.plans.joins import lookup, union_all
 from tiffin.sources.scratch import materialize
 
@@ -90,8 +90,8 @@ def accepted_keys(outcomes: DataFrame, table: str, name: str, *others: str) -> D
 
 
 def delete_rows(tables: Tables, log: DataFrame) -> Changes:
-    """Apply all deletes. One level is enough, because no table that a delete cascades to has children."""
-    outcomes = materialize(decide_deletes(tables, log), "deletes")
+    """Apply the new deletes. One level is enough, because no table that a delete cascades to has children."""
+    outcomes = materialize(decide_deletes(tables, unanswered(log, tables, DELETE_OUTCOMES)), "deletes")
     remaining = {}
     for table in STORED_TABLES:
         rows = tables[table]
@@ -102,7 +102,7 @@ def delete_rows(tables: Tables, log: DataFrame) -> Changes:
                 rows = lookup(rows, accepted_keys(outcomes, parent, column, "true as is_gone"), column)
                 rows = rows.withColumn(column, F.expr(f"if(is_gone, null, {column})")).drop("is_gone")
         remaining[table] = rows
-    return Changes(replace={**remaining, DELETE_OUTCOMES: outcomes})
+    return Changes(replace=remaining, append={DELETE_OUTCOMES: outcomes})
 
 
 def decide_rekeys(tables: Tables, log: DataFrame) -> DataFrame:
@@ -127,11 +127,11 @@ def decide_rekeys(tables: Tables, log: DataFrame) -> DataFrame:
 
 
 def rekey_rows(tables: Tables, log: DataFrame) -> Changes:
-    """Apply all changes of key, to the rows themselves and to every row that points at them."""
-    outcomes = materialize(decide_rekeys(tables, log), "rekeys")
+    """Apply the new changes of key, to the rows themselves and to every row that points at them."""
+    outcomes = materialize(decide_rekeys(tables, unanswered(log, tables, REKEY_OUTCOMES)), "rekeys")
     rekeyed = {}
     for table in STORED_TABLES:
         for column, parent, _ in _key_columns(table, REKEYABLE):
             rows = lookup(rekeyed.get(table, tables[table]), accepted_keys(outcomes, parent, column, "new_key"), column)
             rekeyed[table] = rows.withColumn(column, F.coalesce("new_key", column)).drop("new_key")
-    return Changes(replace={**rekeyed, REKEY_OUTCOMES: outcomes})
+    return Changes(replace=rekeyed, append={REKEY_OUTCOMES: outcomes})
