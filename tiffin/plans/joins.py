@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key is hot, and equi-join forms of inequality, substring and fuzzy matching.
 
-Nothing here forces a broadcast. Spark broadcasts a side when its files or its shuffle output measure below the
-session's threshold, and shuffles it otherwise.
+Spark broadcasts a side when its files or its shuffle output measure below the session's threshold, and shuffles it
+otherwise. Only `broadcast_if_small` asks for a broadcast, and only after measuring.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from tiffin.session import full_width
 # Values of this many bits or more share one class, which bounds the copies that `join_at_most` makes of an option.
 _TOP_MAGNITUDE = 14
 
+BROADCAST_BYTES = 32 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
@@ -38,6 +40,15 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
     return rows.selectExpr(*computed, "*").join(right, copies, how).drop(*copies)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark `rows` for a broadcast if, written out as text, they fit `BROADCAST_BYTES`, and for a shuffle otherwise.
+
+    Measuring runs their plan, so pass a stored table or something cheaply derived from one.
+    """
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return rows.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores, by `keys` or else evenly, ahead of a step that does much work per row."""
     return rows.repartition(full_width(rows.sparkSession), *keys)
