@@ -10,6 +10,7 @@ the model and normalises text.
 from __future__ import annotations
 
 import math
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -75,7 +76,9 @@ class PieceModel:
         self._alphabet = frozenset(piece for piece in ids if len(piece) == 1)
         self._byte_ids = [at for at in range(len(file)) if file.is_byte(at)]
         self._surfaces = pa.array(map(self._surface, range(len(file))), pa.large_binary())
-        self._added_prefix = " " if file.normalize("a").startswith(SPACE_MARK) else ""
+        # Decoding drops all leading spaces if the model trims them, and else the one that it may have added.
+        marks = "*" if file.normalize(" a") == file.normalize("a") else f"{{,{file.normalize('a').count(SPACE_MARK)}}}"
+        self._lead = re.compile(SPACE_MARK + marks)
 
         self._automaton = ahocorasick.Automaton()
         for piece, at in ids.items():
@@ -107,7 +110,7 @@ class PieceModel:
         ends, data = offsets_and_bytes(self._surfaces.take(ids))
         bounds = ends[offsets_of(lists.value_lengths().fill_null(0).to_numpy())].tolist()
         texts = (str(data[start:end].data, "utf-8", "replace") for start, end in pairwise(bounds))
-        return pa.array([text.removeprefix(self._added_prefix) for text in texts], pa.string())
+        return pa.array([self._lead.sub("", text, 1).replace(SPACE_MARK, " ") for text in texts], pa.string())
 
     def _surface(self, at: int) -> bytes:
         piece = self._file.id_to_piece(at)
@@ -115,7 +118,7 @@ class PieceModel:
             return bytes([int(piece[1:-1], 16)])
         if self._file.is_control(at) or self._file.is_unknown(at):
             return self._file.decode([at]).encode()
-        return piece.replace(SPACE_MARK, " ").encode()
+        return piece.encode()
 
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
         return self._parts.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
