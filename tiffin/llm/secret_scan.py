@@ -29,7 +29,7 @@ _CANDIDATE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----(?:[^-]*+-----END [A-Z ]{0,24}-----|[\w+/=\r\n]*+)",
         r"(?<=:)[^\s:@/]{4,256}+(?=@\w)",
-        r"""(?<=[=:] ?["']?)(?![/\[])[^\s"'`,;&()<>{}=:]{6,}(?<!\.)={0,2}""",
+        r"""(?<=[=:] ?["']?)(?![/\[]|Bearer )[^\s"'`,;&()<>{}=:]{6,}(?<!\.)={0,2}""",
         rf"(?:(?={_ISSUERS})|(?=[A-Za-z_+/-]*+\d))[\w+/-]{{16,}}+(?:\.[\w-]{{16,}}+){{0,2}}={{0,2}}",
     ]
 )
@@ -80,6 +80,7 @@ def _features(finding: Column) -> dict[str, Column]:
         "sample_path": path.rlike(_SAMPLE_PATH),
         "settings_path": path.rlike(_SETTINGS_PATH),
         "named_secret": before.rlike(_NAMES_A_SECRET) | before.rlike(r"://[^\s/]+:$") & after.startswith("@"),
+        "in_sentence": before.endswith(": ") & after.rlike(r"^[.,]? \pL"),
         "named_id": before.rlike(_NAMES_AN_ID),
         "near_samples": F.concat(before, F.lit(" "), after).rlike(_TALKS_OF_SAMPLES),
     }
@@ -127,7 +128,8 @@ def _cut(text: Column) -> Column:
 
 def _candidates(cut: Column, path: Column) -> Column:
     def described(value: Column, at: Column) -> Column:
-        before, after = F.right(cut.gaps[at], F.lit(CONTEXT_CHARS)), F.left(cut.gaps[at + 1], F.lit(CONTEXT_CHARS))
+        before = F.right(F.concat_ws("", F.get(cut["values"], at - 1), cut.gaps[at]), F.lit(CONTEXT_CHARS))
+        after = F.left(F.concat_ws("", cut.gaps[at + 1], F.get(cut["values"], at + 1)), F.lit(CONTEXT_CHARS))
         return F.struct(value.alias("value"), before.alias("before"), after.alias("after"), path.alias("path"))
 
     return F.transform(cut["values"], described)
