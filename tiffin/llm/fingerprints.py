@@ -34,11 +34,13 @@ def sketch(text: Column, scale: int = SCALE, width: int = SHINGLE_WORDS) -> Colu
     words = F.regexp_extract_all(or_empty(text), F.lit(r"\S+"), 0)
 
     def shingles(hashes: Column) -> Column:
-        starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (width - 1), F.lit(1)))
-        return F.transform(starts, lambda word, at: F.xxhash64(word, *(F.get(hashes, at + k) for k in range(1, width))))
+        def shingle(word: Column, at: Column) -> Column:
+            return F.shiftrightunsigned(F.xxhash64(word, *(F.get(hashes, at + ahead) for ahead in range(1, width))), 1)
+
+        return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - (width - 1), F.lit(1))), shingle)
 
     hashes = let(F.transform(words, lambda word: F.xxhash64(F.lower(word))), shingles)
-    return F.sort_array(F.array_distinct(coarsen(F.transform(hashes, lambda h: F.shiftrightunsigned(h, 1)), scale)))
+    return F.sort_array(F.array_distinct(coarsen(hashes, scale)))
 
 
 def coarsen(sketch: Column, scale: int) -> Column:
