@@ -2,27 +2,61 @@
 
 Large-star and small-star steps alternate until every component is a star around its smallest node. The number of
 steps grows with the logarithm of the longest chain. A node's neighbours are only ever reduced to their minimum, so a
-node with very many of them is no burden on any task.
+node with very many of them is no burden on any task. Before each step, every batch of links is contracted on its own,
+which settles at once the components that lie within one.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.plans.joins import lookup
 from tiffin.sources.scratch import materialize
 
+# A task contracts about this many links at a time.
+LINKS_PER_BATCH = 1 << 19
+
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
-    """For undirected `(a, b)` edges: `(node, root)` for every node that is connected to a smaller one."""
-    links = edges.where("a != b").selectExpr("greatest(a, b) as high", "least(a, b) as low").distinct()
-    links = materialize(links, "links")
+    """For undirected `(a, b)` edges between integers: `(node, root)` for every node connected to a smaller one."""
+    links = edges.where("a != b").selectExpr("bigint(greatest(a, b)) as high", "bigint(least(a, b)) as low").distinct()
+    links = materialize(_contracted(links), "links")
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = materialize(_contracted(_small_star(_large_star(links))), "links")
     return links.selectExpr("high as node", "low as root")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Replace each batch of links by stars around the smallest nodes that it connects."""
+    batch_size = LINKS_PER_BATCH
+
+    def stars(batches):
+        ends = np.concatenate([batch[end].to_numpy() for end in ("high", "low") for batch in batches])
+        nodes, places = np.unique(ends, return_inverse=True)
+        places, roots = places.reshape(2, -1), np.arange(len(nodes))
+        while ((joined := roots[places])[0] != joined[1]).any():
+            np.minimum.at(roots, joined.max(axis=0), joined.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        leaves = nodes[roots] != nodes
+        return pa.record_batch({"high": nodes[leaves], "low": nodes[roots[leaves]]})
+
+    def contract(batches):
+        pending = []
+        for batch in batches:
+            pending.append(batch)
+            if sum(map(len, pending)) >= batch_size:
+                yield stars(pending)
+                pending = []
+        if pending:
+            yield stars(pending)
+
+    return links.mapInArrow(contract, "high bigint, low bigint")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at its smallest neighbour."""
     lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
