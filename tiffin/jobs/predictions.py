@@ -22,6 +22,12 @@ def forecast_ingredient_demand(spark: SparkSession, input_dir: str, as_of: dt.da
     return demand.forecast_demand(stock.ingredient_demand(load_tables(spark, input_dir)), as_of)
 
 
+def plan_purchases(spark: SparkSession, input_dir: str, as_of: dt.date = DEFAULT_CUT_OFF) -> DataFrame:
+    """The whole kilograms or pieces to buy of each ingredient on each date, so that stock covers the forecast."""
+    forecasts = forecast_ingredient_demand(spark, input_dir, as_of)
+    return demand.plan_purchases(forecasts, load_tables(spark, input_dir)["stock"])
+
+
 def rank_safe_menus(spark: SparkSession, input_dir: str, as_of: dt.date = DEFAULT_CUT_OFF) -> DataFrame:
     """The five allergen-free dishes that each customer is likeliest to order."""
     return tastes.rank_safe_menus(load_tables(spark, input_dir), as_of)

@@ -7,37 +7,41 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.stock import GRAMS_PER_KG, IS_WEIGHED, balance
 from tiffin.plans.joins import lookup, scalar
 from tiffin.sources.scratch import materialize
 
-TRAINING_DAYS = 56
 BASELINE_DAYS = 28
 
+# The weight of the latest date. Weights are whole numbers, so sums are exact, and never fall below 1.
+_FULL_WEIGHT = 1024
 
-def forecast_demand(demand: DataFrame, cut_off: dt.date, horizon: int = 14) -> DataFrame:
+
+def forecast_demand(demand: DataFrame, cut_off: dt.date, horizon: int = 14, half_life: int = 56) -> DataFrame:
     """Forecast `horizon` dates from `cut_off` on, next to a flat `baseline` and the `actual` demand, if any is known.
 
     The weekly rhythm is pooled over all ingredients, where it is far less noisy than in any one of them, and taken as
     a median, so that a holiday does not drag it down. An ingredient's rate lies midway between its mean day, which
-    keeps rare ingredients above zero, and its median day, which damps bulk orders.
+    keeps rare ingredients above zero, and its median day, which damps bulk orders. Every earlier date counts, by half
+    as much for each `half_life` days of its age.
     """
     demand = materialize(demand.withColumn("age", F.datediff(F.lit(cut_off), "delivery_date")), "demand")
     past = demand.where("age > 0")
-    volumes = past.where(f"age <= {TRAINING_DAYS}").groupBy("age").agg(F.sum("meals").alias("volume"))
-    rhythm = volumes.groupBy(F.expr("pmod(-age, 7) as weekday")).agg(F.median("volume").alias("usual_volume"))
-
-    ingredients = (
-        lookup(past, volumes, "age")
-        .groupBy("stock_id")
-        .agg(
-            F.expr(f"sum(if(age <= {BASELINE_DAYS}, demand, 0)) / {BASELINE_DAYS} as baseline"),
-            F.expr(f"sum(if(age <= {TRAINING_DAYS}, demand, 0)) as total"),
-            F.expr("collect_list(demand / volume) as rates"),
-        )
-        .withColumn("period", scalar(volumes, "struct(int(count(*)) as days, sum(volume) as volume)"))
-        .withColumn("rates", F.expr("sort_array(concat(rates, array_repeat(0D, period.days - size(rates))))"))
-        .withColumn("rate", F.expr("(total / period.volume + get(rates, int(period.days / 2))) / 2"))
+    weight = F.expr(f"greatest(bigint({_FULL_WEIGHT} * pow(0.5, age / {half_life})), 1)")
+    volumes = past.groupBy("age").agg(F.sum("meals").alias("volume")).withColumn("weight", weight)
+    usual_volume = F.expr("percentile(volume, 0.5, weight) as usual_volume")
+    rhythm = volumes.groupBy(F.expr("pmod(-age, 7) as weekday")).agg(usual_volume)
+
+    days = lookup(past, volumes, "age")
+    totals = days.groupBy("stock_id").agg(
+        F.expr(f"sum(if(age <= {BASELINE_DAYS}, demand, 0)) / {BASELINE_DAYS} as baseline"),
+        (F.expr("sum(demand * weight)") / scalar(volumes, "sum(volume * weight)")).alias("mean_rate"),
+        (scalar(volumes, "sum(weight)") - F.sum("weight")).alias("unused_weight"),
     )
+    rates = days.selectExpr("stock_id", "demand / volume as rate", "weight")
+    rates = rates.union(totals.selectExpr("stock_id", "0D", "unused_weight"))
+    medians = rates.groupBy("stock_id").agg(F.expr("percentile(rate, 0.5, weight) as median_rate"))
+    ingredients = totals.join(medians, "stock_id").withColumn("rate", F.expr("(mean_rate + median_rate) / 2"))
     coming = ingredients.selectExpr("stock_id", "baseline", "rate", f"explode(sequence(0, {horizon - 1})) as ahead")
     coming = coming.withColumns({"delivery_date": F.date_add(F.lit(cut_off), "ahead"), "weekday": F.expr("ahead % 7")})
     return (
@@ -46,3 +50,27 @@ def forecast_demand(demand: DataFrame, cut_off: dt.date, horizon: int = 14) -> D
         .withColumn("forecast", F.expr("greatest(rate * usual_volume, 0D)"))
         .selectExpr("stock_id", "delivery_date", "forecast", "baseline", "coalesce(demand, 0) as actual")
     )
+
+
+def plan_purchases(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
+    """Per ingredient and date, the fewest whole kilograms or pieces `to_buy` for the forecast to be covered.
+
+    Forecasts are never negative, so all that must be bought by a date is the shortfall by then, rounded up, and what
+    is left of that carries over.
+    """
+    by_date = "over (partition by stock_id order by delivery_date)"
+    pack = F.expr(f"if({IS_WEIGHED}, {GRAMS_PER_KG}, 1) as pack")
+    return (
+        forecasts.join(stock.select("stock_id", "unit", balance().alias("opening_balance"), pack), "stock_id")
+        .withColumn("shortfall", F.expr(f"sum(forecast) {by_date} - opening_balance"))
+        .withColumn("bought", F.expr("greatest(ceil(shortfall / pack), 0)"))
+        .selectExpr(
+            "stock_id",
+            "delivery_date",
+            "unit",
+            "opening_balance",
+            "forecast",
+            f"bought - lag(bought, 1, 0) {by_date} as to_buy",
+            "bought * pack - shortfall as closing_balance",
+        )
+    )

@@ -58,14 +58,16 @@ def _fit_logistic(features: np.ndarray, events: np.ndarray, trials: np.ndarray)
     return weights
 
 
-def predict_lapse(orders: DataFrame, cut_off: dt.date) -> DataFrame:
+def predict_lapse(orders: DataFrame, cut_off: dt.date, training_lags: tuple[int, ...] = TRAINING_LAGS) -> DataFrame:
     """For the customers active before `cut_off`: the chance that they lapse, and whether they did.
 
     Both inputs of the model are day counts up to 28, so Spark reduces any number of customers to at most 784 cells of
     exact counts. Fitting on those takes one pass and gives the same weights on every run.
     """
+    if min(training_lags) < LAPSE_DAYS:
+        raise ValueError(f"a training lag below {LAPSE_DAYS} days would look past the cut-off")
     cells = (
-        _activity(orders, cut_off, TRAINING_LAGS)
+        _activity(orders, cut_off, training_lags)
         .groupBy("days_since_order", "active_days")
         .agg(F.count_if("lapsed").alias("events"), F.count("*").alias("trials"))
         .selectExpr(*LAPSE_FEATURES, "events", "trials")
