@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -46,6 +47,25 @@ def test_the_forecast_beats_the_flat_baseline(run):
         assert (found.forecast - found.actual).abs().sum() <= 0.9 * (found.baseline - found.actual).abs().sum()
 
 
+def test_an_ingredient_last_used_long_ago_is_still_forecast(spark):
+    days = [(CUT_OFF - dt.timedelta(age), 1 + (age > 600), 100, 1) for age in range(1, 700)]
+    history = spark.createDataFrame(days, "delivery_date date, stock_id long, demand long, meals long")
+    least = dict(rows_of(demand.forecast_demand(history, CUT_OFF).groupBy("stock_id").min("forecast")))
+    assert 0 < least[2] < 1 and 99 < least[1] < 100
+
+
+@pytest.mark.job("plan_purchases")
+def test_purchases_are_the_least_that_cover_the_forecast(run):
+    stock = {row["stock_id"]: row for row in read_tables(run.input_dir)["stock"]}
+    balances = {}
+    for stock_id, _, unit, opening, forecast, to_buy, closing in rows_of(run.result):
+        pack, held = 1000 if unit == "kg" else 1, stock[stock_id]
+        assert (unit, opening) == (held["unit"], held["quantity"] * pack + held["loose_grams"] * (unit == "kg"))
+        balances[stock_id] = balances.get(stock_id, opening) + to_buy * pack - forecast
+        assert closing == pytest.approx(balances[stock_id], abs=1e-3)
+        assert closing >= -1e-3 and (to_buy == 0 or (to_buy > 0 and closing < pack))
+
+
 @pytest.mark.job("rank_safe_menus")
 def test_personal_picks_are_safe_and_beat_the_most_popular(run):
     tables = read_tables(run.input_dir)
@@ -156,7 +176,10 @@ def test_hidden_allergen_tags_are_found_again(spark, sample_dir):
     suggested = rows_of(allergen_tags.suggest_tags(tables | {"menus": blanked}), "menu_id", "suggested_category")
     suggested = {pair for pair in suggested if pair[0] in dict(hidden)}
     assert len(suggested & hidden) >= 0.8 * len(hidden)
-    assert len(suggested) <= 2 * len(hidden)
+    # The kitchen tags a dish's main allergen only, so one that the ingredients name as a word is right too.
+    words = {key: re.findall(r"\w+", text.lower()) for key, text in rows_of(tables["menus"], "menu_id", "ingredients")}
+    right = {(dish, category) for dish, category in suggested if (dish, category) in hidden or category in words[dish]}
+    assert len(right) >= 0.95 * len(suggested)
 
 
 @pytest.fixture(scope="module")
@@ -201,6 +224,21 @@ def test_wordings_are_grouped_by_what_they_mean(avoiders):
     assert {("soy", "kedelai", "AVOIDANCE", 4), ("fish", "tuna", "INGREDIENT", 0)} <= set(found)
 
 
+def test_a_family_name_covers_each_category_and_blocked_dishes_prove_nothing(spark, tmp_path):
+    dishes = [("peanut", "peanut")] * 3 + [("tree nut", "cashew")] * 2 + [("tree nut", "walnut")]
+    dishes += [("soy", "edamame")] * 3 + [("dairy", "paneer")] * 3
+    wordings = ["nut"] * 40 + ["dama"] * 40 + ["milk"] * 5 + ["pollen"] * 80
+    tried = [(user, dish) for user, text in enumerate(wordings) for dish in range(12) if text not in dishes[dish][1]]
+    tables = {
+        "menus": rows("menus", *((menu_id, "dish", 1, 1, *dish) for menu_id, dish in enumerate(dishes))),
+        "allergies": rows("allergies", *((user_id, user_id, text) for user_id, text in enumerate(wordings))),
+        "meal_orders": rows("meal_orders", *((n, *pair, "pagi", 1, at("05:00"), 1) for n, pair in enumerate(tried))),
+    }
+    found = synonyms.learn_synonyms(load_tables(spark, write_tables(tmp_path, tables)), glossary={})
+    tied = rows_of(found.where("evidence != 'NONE'"), "allergy_text", "allergen", "missed_dishes")
+    assert tied == [("nut", "peanut", 0), ("nut", "tree nut", 2)]
+
+
 @pytest.mark.job("learn_allergy_synonyms")
 def test_every_wording_is_in_a_group(run):
     wordings = query(run.input_dir, "select distinct lower(allergy) from allergies").fetchall()

@@ -19,6 +19,12 @@ from tiffin.sources.scratch import materialize, materialize_all
 # A word's tags are diluted by this many imaginary dishes without the tag, so that one coincidence proves little.
 PRIOR_DISHES = 2
 
+# A word is no clue to a tag unless this many dishes have both.
+MIN_SUPPORT = 3
+
+# Allergic customers avoid a dish only if they fall short of the expected number by this many standard deviations.
+MIN_SHORTFALL = 2.5
+
 # The chance that a dish deserves a tag which its ingredients name outright.
 NAMED_CHANCE = 0.9
 
@@ -40,7 +46,8 @@ def term_tag_chances(terms: DataFrame, tags: DataFrame) -> DataFrame:
     """`(term, category, chance)`: how likely a tagged dish with that ingredient term is to carry the category."""
     uses = terms.join(tags, "menu_id", "left_semi").groupBy("term").agg(F.count("*").alias("dishes"))
     tagged = terms.join(tags, "menu_id").groupBy("term", "category").agg(F.count("*").alias("tagged"))
-    return tagged.join(uses, "term").selectExpr("term", "category", f"tagged / (dishes + {PRIOR_DISHES}) as chance")
+    supported = tagged.where(f"tagged >= {MIN_SUPPORT}").join(uses, "term")
+    return supported.selectExpr("term", "category", f"tagged / (dishes + {PRIOR_DISHES}) as chance")
 
 
 def dishes_tried(tables: Tables) -> DataFrame:
@@ -94,7 +101,9 @@ def suggest_tags(tables: Tables, min_confidence: float = 0.5) -> DataFrame:
     pairs = materialize(_with_avoidance(union_all([candidates, tags]), tried, allergic), "evidence")
     slip = "least(1D, (sum(allergic_customers) + 1) / (sum(expected_customers) + 1))"
     had_no_choice = "allergen_category <=> '' or contains(lower(ingredients), category)"
-    avoidance = f"if({had_no_choice}, 0, allergic_customers * ln(slip) + expected_customers * (1 - slip))"
+    is_avoided = f"expected_customers - allergic_customers >= {MIN_SHORTFALL} * sqrt(expected_customers)"
+    ratio = "allergic_customers * ln(slip) + expected_customers * (1 - slip)"
+    avoidance = f"case when {had_no_choice} then 0 when {is_avoided} then {ratio} else least({ratio}, 0) end"
     return (
         pairs.where("clue is not null")
         .withColumn("slip", scalar(pairs.where("clue is null"), slip))

@@ -1,18 +1,21 @@
 """Grouping free-text allergy wordings by the allergen that they mean.
 
 First each wording is reduced to the terms it mentions, seeing through case, accents, typos and surrounding words.
-Then each term is tied to one of the catalogue's allergen categories if any evidence allows it.
+Then each term is tied to those of the catalogue's allergen categories that its most trusted evidence points to.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.text import plain_words, word_spans
 from tiffin.learning.allergen_tags import dish_tags, dish_terms, dishes_tried, term_tag_chances
 from tiffin.model import Tables
-from tiffin.operators.allergens import MAX_TYPOS, clashing_dishes, worded
+from tiffin.operators.allergens import MAX_TYPOS, allergen_conflicts, clashing_dishes, worded
 from tiffin.plans.joins import join_similar, lookup, scalar, union_all
 from tiffin.sources.scratch import materialize, materialize_all
 
@@ -37,12 +40,20 @@ MIN_TAG_CHANCE = 0.5
 MAX_TRIED_SHARE = 0.4
 MIN_EXPECTED_TRIES = 30
 
+MIN_FAMILY_LETTERS = 3
+
 
-def _glossary(categories: DataFrame) -> DataFrame:
-    names = F.create_map(*(F.lit(item) for category, terms in GLOSSARY.items() for item in (category, list(terms))))
+def _listed_names(categories: DataFrame, glossary: Mapping[str, Sequence[str]]) -> DataFrame:
+    names = F.from_json(F.lit(json.dumps(dict(glossary))), "map<string, array<string>>")
     return categories.select(F.explode(names[F.col("category")]).alias("term"), "category")
 
 
+def _family_names(categories: DataFrame) -> DataFrame:
+    """`(term, category)` for the endings of a category's name: "nut" stands for "peanut" and "tree nut" alike."""
+    endings = rf"regexp_extract_all(category, r'(?<=.)(?=(\S.{{{MIN_FAMILY_LETTERS - 1},}}))')"
+    return categories.selectExpr(f"explode({endings}) as term", "category")
+
+
 def _mentioned_terms(wordings: DataFrame, known_terms: DataFrame) -> DataFrame:
     """The `(words, term)` for every term that a wording mentions; `wordings` has `(words, users)`.
 
@@ -77,66 +88,76 @@ def _mentioned_terms(wordings: DataFrame, known_terms: DataFrame) -> DataFrame:
     return materialize(best.select("words", "term").distinct(), "mentions")
 
 
-def _avoided_categories(holders: DataFrame, tries: DataFrame) -> DataFrame:
-    """`(term, category, strength)` where the `holders` of a term clearly avoid the category's dishes.
+def _avoided_categories(tables: Tables, holders: DataFrame, tags: DataFrame) -> DataFrame:
+    """`(term, category)` where the `holders` of a term clearly avoid the category's dishes of their own accord.
 
-    `tries` counts the different dishes that each user has ordered, per category.
+    Dishes that the literal match blocks for a user are no choice of theirs, so they count neither among the dishes
+    that the user tried nor among those expected from everyone's tastes.
     """
-    overall = tries.groupBy("category").agg(F.sum("count").alias("count"))
-    by_category = "map_from_entries(collect_list(struct(category, count)))"
+    pair = ["user_id", "menu_id"]
+    tried, blocked = materialize_all(
+        tried=lookup(dishes_tried(tables), tags, "menu_id", "inner"),
+        blocked=allergen_conflicts(tables["allergies"], tables["menus"]).select(*pair),
+    )
+    popular = tried.groupBy("menu_id", "category").agg(F.count("*").alias("appeal"))
+    overall = popular.groupBy("category").agg(F.sum("appeal").alias("appeal"))
+    on_offer = holders.select("user_id").distinct().withColumn("offer", scalar(overall, "collect_list(struct(*))"))
+    choices = union_all(
+        [
+            on_offer.selectExpr("user_id", "inline(offer)"),
+            lookup(blocked, popular, "menu_id", "inner").selectExpr("user_id", "category", "-appeal as appeal"),
+            tried.join(blocked, pair, "left_anti").selectExpr("user_id", "category", "1 as tries"),
+        ]
+    )
+    expected = "sum(tries) over (partition by user_id) * try_divide(appeal, sum(appeal) over (partition by user_id))"
     return (
-        holders.join(tries, "user_id")
+        choices.groupBy("user_id", "category")
+        .agg(F.sum("appeal").alias("appeal"), F.count("tries").alias("tries"))
+        .withColumn("expected", F.expr(expected))
+        .join(holders, "user_id")
         .groupBy("term", "category")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("term")
-        .agg(F.sum("count").alias("term_tries"), F.expr(f"{by_category} as observed"))
-        .withColumn("everyone", scalar(overall, f"struct(sum(count) as tries, {by_category} as by_category)"))
-        .selectExpr("*", "explode(everyone.by_category) as (category, category_tries)")
-        .withColumn("expected", F.expr("term_tries * (category_tries / everyone.tries)"))
-        .withColumn("strength", F.expr("1 - coalesce(observed[category], 0) / expected"))
-        .where(f"expected >= {MIN_EXPECTED_TRIES} and strength >= {1 - MAX_TRIED_SHARE}")
-        .select("term", "category", "strength")
+        .agg(F.sum("tries").alias("tries"), F.sum("expected").alias("expected"))
+        .where(f"expected >= {MIN_EXPECTED_TRIES} and tries <= {MAX_TRIED_SHARE} * expected")
     )
 
 
-def learn_synonyms(tables: Tables) -> DataFrame:
+def learn_synonyms(tables: Tables, glossary: Mapping[str, Sequence[str]] = GLOSSARY) -> DataFrame:
     """One row per `allergy_text` and `allergen` that it means. Rows with the same allergen form a group.
 
     `term` is what the wording was read as, and `evidence` is what ties the term to a category; without any, the term
     stands as an allergen of its own. `missed_dishes` counts the category's dishes that the literal match lets through.
+    `glossary` lists known names by category; with an empty one, only the tables speak.
     """
     held = worded(tables["allergies"]).select("user_id", "allergy_text", plain_words("allergy_text").alias("words"))
     texts = held.groupBy("allergy_text", "words").agg(F.count_distinct("user_id").alias("user_count"))
-    tags = dish_tags(tables["menus"])
-    tries = lookup(dishes_tried(tables), tags, "menu_id", "inner").groupBy("user_id", "category").count()
-    texts, tags, tries = materialize_all(texts=texts, tags=tags, tries=tries)
+    texts, tags = materialize_all(texts=texts, tags=dish_tags(tables["menus"]))
     categories = tags.groupBy("category").agg(F.count("*").alias("dishes"))
-    own_names, glossary = categories.selectExpr("category as term", "category"), _glossary(categories)
+    own_names, listed = categories.selectExpr("category as term", "category"), _listed_names(categories, glossary)
     wordings = texts.groupBy("words").agg(F.sum("user_count").alias("users"))
-    mentions = _mentioned_terms(wordings, own_names.union(glossary))
+    mentions = _mentioned_terms(wordings, own_names.union(listed))
 
     holders = lookup(held, mentions, "words", "inner").select("user_id", "term").distinct()
-    chances = term_tag_chances(dish_terms(tables["menus"]), tags).withColumnRenamed("chance", "strength")
     by_trust = {
         "CATEGORY": own_names,
-        "GLOSSARY": glossary,
-        "INGREDIENT": chances.where(f"strength >= {MIN_TAG_CHANCE}"),
-        "AVOIDANCE": _avoided_categories(holders, tries),
+        "GLOSSARY": listed,
+        "FAMILY": _family_names(categories),
+        "INGREDIENT": term_tag_chances(dish_terms(tables["menus"]), tags).where(f"chance >= {MIN_TAG_CHANCE}"),
+        "AVOIDANCE": _avoided_categories(tables, holders, tags),
     }
     meanings = (
         union_all(
-            found.selectExpr("*", f"{-rank} as trust", f"'{evidence}' as evidence")
+            found.selectExpr("term", "category", f"{-rank} as trust", f"'{evidence}' as evidence")
             for rank, (evidence, found) in enumerate(by_trust.items())
         )
-        .groupBy("term")
-        .agg(F.expr("max(struct(trust, strength, category, evidence)) as meaning"))
+        .selectExpr("*", "max(trust) over (partition by term) as best_trust")
+        .where("trust = best_trust")
     )
     blocked = lookup(clashing_dishes(tables["allergies"], tables["menus"]), tags, "menu_id", "inner")
     blocked = blocked.groupBy("allergy_text", F.col("category").alias("allergen")).agg(F.count("*").alias("blocked"))
     grouped = (
         lookup(lookup(texts, mentions, "words"), meanings, "term")
-        .groupBy("allergy_text", F.expr("coalesce(meaning.category, term, words) as allergen"), "user_count")
-        .agg(F.expr("max(struct(meaning.trust, term, meaning.evidence)) as reading"))
+        .groupBy("allergy_text", F.expr("coalesce(category, term, words) as allergen"), "user_count")
+        .agg(F.expr("max(struct(trust, term, evidence)) as reading"))
         .join(blocked, ["allergy_text", "allergen"], "left")
     )
     return lookup(grouped, categories.withColumnRenamed("category", "allergen"), "allergen").selectExpr(
