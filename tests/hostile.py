@@ -224,4 +224,8 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             for i in range(1400)
         ]
     )
+    # Some confirmations name schedules that only the log itself books.
+    for request in tables["requests"]:
+        if request["request_id"] % 16 == 0:
+            request["schedule_id"] = 400 + request["request_id"] // 16 % 30
     return tables

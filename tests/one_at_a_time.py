@@ -41,8 +41,8 @@ def _grouped(rows: list[dict], column: str) -> dict:
 
 
 class Service:
-    def __init__(self, folder: str, unlimited_couriers: bool = False):
-        self.folder, self.unlimited_couriers = folder, unlimited_couriers
+    def __init__(self, folder: str, unlimited_couriers: bool = False, confirms_new: bool = False):
+        self.folder, self.unlimited_couriers, self.confirms_new = folder, unlimited_couriers, confirms_new
         self.rows = rows = read_tables(folder)
         self.users, self.menus, self.orders, self.schedules = (
             _by_key(rows[table]) for table in ("users", "menus", "meal_orders", "schedules")
@@ -59,6 +59,11 @@ class Service:
         }
         self.last_order_id = max(self.orders, default=0)
         self.new_schedule_ids, self.new_schedules = count(max(self.schedules, default=0) + 1), {}
+        if confirms_new:
+            for schedule in self.schedules.values():
+                schedule["order_id"] = schedule["order_id"] if schedule["order_id"] in self.orders else None
+        self.new_delivery_ids = count(max(_by_key(rows["deliveries"]), default=0) + 1)
+        self.shown = {"receipt": {}, "recap": {}}
         self.eaten, self.open_trips = self.daily_calories(), Counter()
         for schedule_id, schedule in self.schedules.items():
             for trip in self.trips[schedule_id]:
@@ -160,12 +165,83 @@ class Service:
         self.open_trips[courier_id, day] += not self.unlimited_couriers
         booking = {"order_id": self._accept(menu_id, portions), "courier_id": courier_id}
         booking |= {"delivery_date": day, "total_price": quote["quoted_price"]}
-        self.orders[booking["order_id"]] = self.new_schedules[next(self.new_schedule_ids)] = request | booking
+        booking["schedule_id"] = next(self.new_schedule_ids)
+        self.orders[booking["order_id"]] = self.new_schedules[booking["schedule_id"]] = request | booking
+        if self.confirms_new:
+            self.schedules[booking["schedule_id"]] = request | booking
+            trip = {"delivery_id": next(self.new_delivery_ids), "courier_id": courier_id, "status": IN_TRANSIT}
+            self.trips[booking["schedule_id"]] = [trip]
         return quote | booking
 
     def free_couriers(self, day: dt.date):
         return (courier_id for courier_id in self.couriers if not self.open_trips[courier_id, day])
 
+    def _lines(self, request: dict, prices: dict[int, int]) -> dict:
+        self.shown[request["kind"]] = dict.fromkeys(prices, request["request_id"]) | self.shown[request["kind"]]
+        return {"line_count": len(prices), "amount": sum(prices.values())}
+
+    def receipt(self, request: dict) -> dict:
+        user = self.users.get(request["user_id"])
+        if not user or user["status"].lower() == "melihat-lihat":
+            return {"reject_code": "NOT_SUBSCRIBED" if user else "USER_NOT_FOUND"}
+        own = {order_id: order for order_id, order in self.orders.items() if order["user_id"] == request["user_id"]}
+        delivered = {
+            trip["delivery_id"]: own[schedule["order_id"]]
+            for schedule_id, schedule in self.schedules.items()
+            if schedule["order_id"] in own
+            for trip in self.trips[schedule_id]
+            if trip["status"].lower() == DELIVERED
+        }
+        prices = {key: order["total_price"] for key, order in delivered.items() if order["menu_id"] in self.menus}
+        return self._lines(request, prices) if delivered else {"reject_code": "NO_DELIVERED_ORDERS"}
+
+    def recap(self, request: dict) -> dict:
+        dish, prices = self.menus.get(request["menu_id"]), [dish["price"] for dish in self.menus.values()]
+        sales = {key: order["total_price"] for key, order in self.orders.items() if order["menu_id"] == request["menu_id"]}
+        is_dear = dish and dish["price"] * len(prices) > sum(prices)
+        return self._lines(request, sales if is_dear else {}) if sales else {"reject_code": "NO_ORDERS"}
+
+    def fulfilment(self, request: dict) -> dict:
+        if (user_id := request["user_id"]) not in self.targets:
+            return {"reject_code": "NO_TARGET"}
+        return {"line_count": 1, "amount": self.targets[user_id] - self.eaten[user_id, request["for_date"]]}
+
+    def recommend(self, request: dict) -> dict:
+        left = self.fulfilment(request | {"for_date": request["requested_at"].date()})
+        if "reject_code" in left:
+            return left
+        allergies = [row["allergy"] for row in self.allergies[request["user_id"]]]
+        fitting = [dish for dish in self.menus.values() if dish["kcal"] <= left["amount"]]
+        safe = [dish["menu_id"] for dish in fitting if not any(clashes(allergy, dish) for allergy in allergies)]
+        dishes = safe if request["user_id"] in self.users else []
+        return left | {"line_count": len(dishes), "dishes": dishes}
+
+    def orders_among_edits(self) -> list[dict]:
+        """Serve the order requests, with updates of users and dishes and new allergies applied at their own times."""
+        invalid = {row[0] for row in query(self.folder, sql_spec("check_columns")).fetchall()}
+        edits = [(row["edited_at"], 0, key, row) for key, row in _by_key(self.rows["edits"]).items() if key not in invalid]
+        orders = [(row["requested_at"], 1, key, row) for key, row in _by_key(self.rows["requests"]).items()]
+        outcomes = []
+        for _, is_request, _, row in sorted(edits + orders):
+            if not is_request:
+                self._edit(row)
+            elif row["kind"] == "order":
+                outcomes.append(defaultdict(lambda: None, row | self.order(row)))
+        return outcomes
+
+    def _edit(self, edit: dict) -> None:
+        change = edit["table_name"], edit["kind"]
+        user, dish = self.users.get(edit["user_id"]), self.menus.get(edit["menu_id"])
+        if change == ("users", "update") and user:
+            user["status"] = json.loads(edit["payload"]).get("status", user["status"])
+        elif change == ("allergies", "insert") and user:
+            self.allergies[edit["user_id"]].append({"allergy": str(json.loads(edit["payload"])["allergy"])})
+        elif change == ("menus", "update") and dish:
+            given = json.loads(edit["payload"])
+            dish |= {name: int(given[name]) for name in given.keys() & {"price", "kcal"}}
+            dish |= {name: given[name] for name in given.keys() & {"allergen_category", "ingredients"}}
+            self.eaten = self.daily_calories()
+
     def import_orders(self) -> list[tuple]:
         invalid = {row[0] for row in query(self.folder, sql_spec("check_columns")).fetchall()}
         edits = [row for row in _by_key(self.rows["edits"]).values() if row["table_name"] == "meal_orders"]

@@ -75,6 +75,33 @@ def test_a_chain_in_which_every_ticket_depends_on_the_one_before_still_advances(
     assert passes_needed(claims) <= 6
 
 
+def test_independent_chains_are_walked_side_by_side(spark, capsys):
+    steps = [(step * 8 + chain, chain * 100 + step) for step in range(40) for chain in range(8)]
+    claims = [Claim(position, 0, pool + ahead, 1, 1) for position, pool in steps for ahead in (0, 1)]
+    ample = [Claim(position, 1, 0, 1, 10_000) for position, _ in steps]
+    found = refusals(spark.createDataFrame(claims + ample, SCHEMA))
+    assert_rows(found, serve_in_turn(claims))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(group" in plan and "SinglePartition" not in plan
+
+
+def test_offers_that_are_given_back_are_taken_again(spark):
+    dice, waiting, held, expected, give_backs = random.Random(4), list(range(1, 15)), [], [], []
+    for position in range(70):
+        if waiting and (not held or dice.random() < 0.62):
+            held.append((position, heapq.heappop(waiting)))
+            expected.append(held[-1])
+        else:
+            taker, rank = held.pop(dice.randrange(len(held)))
+            give_backs.append((1, position, taker))
+            heapq.heappush(waiting, rank)
+    takers = spark.createDataFrame([(1, position) for position, _ in expected], "lane long, position long")
+    offers = spark.range(1, 15).selectExpr("1L as lane", "-id as position", "id as rank")
+    give_backs = spark.createDataFrame(give_backs, "lane long, position long, taker long")
+    assert_rows(take_lowest(takers, offers, "lane", 14, give_backs), expected)
+
+
 def test_takers_get_the_lowest_open_offer(spark):
     dice = random.Random(3)
     arrivals = {lane: dice.sample(range(1, 61), 50) for lane in (1, 2)}

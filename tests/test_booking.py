@@ -7,6 +7,7 @@ import pytest
 from tests.one_at_a_time import Service
 from tests.support import assert_rows, rows_of
 from tiffin.functions.stock import balance
+from tiffin.operators.integrity import duplicate_keys
 
 
 def assert_decisions(frame, outcomes):
@@ -23,8 +24,9 @@ def new_rows(tables, model, table):
 
 
 def assert_booked(tables, model, outcomes):
-    """Each accepted order has one order row, one schedule and one open delivery, and its ingredients are gone."""
+    """Each accepted order has one order row, one schedule and one delivery, and its ingredients are gone."""
     accepted = [outcome for outcome in outcomes if outcome["order_id"] is not None]
+    assert duplicate_keys(tables).isEmpty()
     for table in ("meal_orders", "schedules", "deliveries"):
         assert tables[table].count() == len(model.rows[table]) + len(accepted)
     booked = (
@@ -33,8 +35,12 @@ def assert_booked(tables, model, outcomes):
         .join(new_rows(tables, model, "deliveries"), "schedule_id")
     )
     copied = ["order_id", "user_id", "menu_id", "portions", "total_price", "delivery_date", "courier_id"]
+
+    def status(order):
+        return model.trips[order["schedule_id"]][0]["status"] if model.confirms_new else "sedang diantar"
+
     expected = [
-        (*map(order.get, copied), order["slot"].lower(), order["requested_at"].replace(microsecond=0), "sedang diantar")
+        (*map(order.get, copied), order["slot"].lower(), order["requested_at"].replace(microsecond=0), status(order))
         for order in accepted
     ]
     assert_rows(booked.select(*copied, "slot", "ordered_at", "status"), expected)
@@ -75,7 +81,7 @@ def test_stream_orders(run):
 
 @pytest.mark.job("stream_orders_with_confirmations")
 def test_stream_orders_with_confirmations(run):
-    model = Service(run.input_dir)
+    model = Service(run.input_dir, confirms_new=True)
     outcomes = model.run("order", "confirm", by_arrival=True)
     assert_decisions(run.result.drop("schedule_id"), outcomes)
     tables = run.published
@@ -83,6 +89,39 @@ def test_stream_orders_with_confirmations(run):
     assert_confirmed(tables, model)
 
 
+@pytest.mark.job("admit_orders_with_edits")
+def test_admit_orders_with_edits(run):
+    model = Service(run.input_dir, confirms_new=True)
+    outcomes = model.orders_among_edits()
+    assert_decisions(run.result, outcomes)
+    tables = run.published
+    assert_booked(tables, model, outcomes)
+    assert_rows(tables["menus"].select("menu_id", "kcal"), [(key, dish["kcal"]) for key, dish in model.menus.items()])
+    assert tables["allergies"].count() == sum(map(len, model.allergies.values()))
+
+
+@pytest.mark.job("answer_requests")
+def test_answer_requests(run):
+    model = Service(run.input_dir, confirms_new=True)
+    outcomes = model.run("target", "order", "confirm", "receipt", "recap", "recommend", "fulfilment")
+
+    def figures(outcome):
+        amount = {"target": "target_kcal", "order": "total_price", "confirm": "rows_updated"}.get(outcome["kind"], "amount")
+        booking = (outcome["schedule_id"] if outcome["kind"] == "order" else None, outcome["courier_id"])
+        return [None] * 4 if outcome["reject_code"] else (outcome["line_count"], outcome[amount], *booking)
+
+    assert_rows(run.result, [(each["request_id"], each["kind"], each["reject_code"], *figures(each)) for each in outcomes])
+    tables = run.published
+    assert_booked(tables, model, outcomes)
+    assert_confirmed(tables, model)
+    assert_rows(tables["receipt_lines"].select("delivery_id", "request_id"), model.shown["receipt"].items())
+    assert_rows(tables["recap_lines"].select("order_id", "request_id"), model.shown["recap"].items())
+    dishes = [(outcome["request_id"], dish) for outcome in outcomes for dish in outcome["dishes"] or ()]
+    assert_rows(tables["recommended_dishes"].select("request_id", "menu_id"), dishes)
+    gaps = [(outcome["request_id"], outcome["amount"]) for outcome in outcomes if outcome["kind"] == "fulfilment"]
+    assert_rows(tables["fulfilment_answers"].select("request_id", "gap_kcal"), gaps)
+
+
 @pytest.mark.job("import_orders")
 def test_import_orders(run):
     model = Service(run.input_dir)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.one_at_a_time import holds
 from tests.support import assert_rows, session_settings
+from tiffin.jobs.ordering import screen_orders
 from tiffin.plans.components import smallest_connected
-from tiffin.plans.joins import join_at_most, join_containing, join_similar, lookup
+from tiffin.plans.joins import join_at_most, join_containing, join_similar, lookup, near_keys
 
 
 def random_texts(seed, alphabet, longest, count):
@@ -72,6 +73,27 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_screening_shuffles_the_requests_three_times(spark, sample_dir):
+    def shuffles_above_requests(node):
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        below = [count for count in map(shuffles_above_requests, children) if count is not None]
+        if below:
+            return max(below) + (node.nodeName() == "Exchange")
+        return 0 if "request_id" in node.output().toString() else None
+
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "16k"}
+    with session_settings(spark, settings | {"spark.sql.shuffle.partitions": "2"}):
+        assert shuffles_above_requests(screen_orders(spark, sample_dir)._jdf.queryExecution().executedPlan()) <= 3
+
+
+def test_a_few_ranges_cover_the_keys_of_a_batch_and_little_else(spark):
+    keys = [-(2**63), -5, 17, 400_000, *range(900_000, 901_000), 2**63 - 1]
+    batch = column(spark, [None, *keys], "id long")
+    assert batch.where(near_keys(batch, "id")).count() == len(keys)
+    assert spark.range(1_000_000).where(near_keys(batch, "id")).count() == 1002
+    assert near_keys(batch.limit(0), "id") == "false"
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(5).sample(range(1000, 1300), 300)

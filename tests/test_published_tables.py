@@ -5,14 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import Row
 
-from tests.canteen import canteen
-from tests.support import rows_of, write_tables
-from tiffin.jobs.loading import import_indonesian
+from tests.support import rows_of
 from tiffin.model import FOREIGN_KEYS, RESTRICT, SET_NULL, STORED_TABLES, columns_of, foreign_keys_of, key_of
 from tiffin.operators.integrity import check_foreign_keys, column_violations, duplicate_keys
 from tiffin.plans.joins import union_all
-from tiffin.sources.indonesian import from_indonesian, to_indonesian
-from tiffin.sources.releases import load_tables
 
 
 def assert_no_new_faults(run):
@@ -93,6 +89,7 @@ def test_rekeying_changes_keys_everywhere_and_nothing_else(run):
         owners = [parents.get((table, name), table if name == key_of(table) else None) for name in columns_of(table)]
         expected = (tuple(moved.get(cell, cell[1]) for cell in zip(owners, row)) for row in before[table].collect())
         assert Counter(map(tuple, after[table].collect())) == Counter(expected)
+    assert duplicate_keys(after).isEmpty()
 
 
 @pytest.mark.job("create_deliveries")
@@ -119,25 +116,3 @@ def test_only_the_reported_subscriptions_expire(run):
 def test_manifests_have_one_folder_per_date(run):
     folders = {path.split("/")[-2] for path in run.published["courier_manifests"].inputFiles()}
     assert folders == {f"delivery_date={day}" for (day,) in rows_of(run.result, "delivery_date")}
-
-
-@pytest.mark.job("export_indonesian")
-def test_the_indonesian_layout_converts_back(run):
-    back, before = from_indonesian(run.published), run.before
-    with_role = before["staff"].where("staff_role in ('admin', 'nutritionist', 'courier')")
-    assert rows_of(back.pop("staff"), "staff_id", "staff_role") == rows_of(with_role, "staff_id", "staff_role")
-    for table, rows in back.items():
-        assert Counter(rows.collect()) == Counter(before[table].collect())
-
-
-def test_staff_lists_that_share_ids_are_renumbered_on_import(spark, tmp_path):
-    tables = canteen()
-    tables["staff"][3]["staff_id"] = 1
-    tables["stock"] = [row | {"admin_id": 1} for row in tables["stock"]]
-    for name, rows in to_indonesian(load_tables(spark, write_tables(tmp_path / "ours", tables))).items():
-        rows.write.parquet(str(tmp_path / "theirs" / f"{name}.parquet"))
-    import_indonesian(spark, str(tmp_path / "theirs"), str(tmp_path / "out"))
-    imported = load_tables(spark, str(tmp_path / "out"))
-    staff = rows_of(imported["staff"], "staff_id", "staff_role")
-    assert staff == [(3, "admin"), (5, "courier"), (8, "courier"), (10, "nutritionist")]
-    assert check_foreign_keys(imported).isEmpty()

@@ -56,7 +56,7 @@ def test_the_input_cannot_be_the_output(spark, input_dir):
 
 
 def test_layers_are_folded_without_changing_the_table(spark, input_dir, output_dir, monkeypatch):
-    monkeypatch.setattr(releases, "MAX_LAYERS", 2)
+    monkeypatch.setattr(releases, "LAYERS_PER_TIER", 2)
     publisher = Publisher(spark, input_dir, output_dir)
     for step in range(5):
         rows = spark.range(step, step + 2).withColumn("step", F.lit(step))
@@ -66,6 +66,33 @@ def test_layers_are_folded_without_changing_the_table(spark, input_dir, output_d
     assert tables["history"].count() == 10
 
 
+def test_folding_rewrites_each_row_only_a_few_times():
+    files, sizes = releases.TableFiles("id bigint", ["id"]), {}
+    for step in map(str, range(1000)):
+        stay, folded, files.tiers[step] = files.due_for_folding(files.appended)
+        files.appended[:], sizes[step] = [*stay, step], 1 + sum(map(sizes.get, folded))
+        assert len(files.appended) <= 15
+    assert sum(sizes.values()) <= 5 * 1000 == 5 * sum(map(sizes.get, files.appended))
+
+
+def test_compacting_folds_upserted_layers(spark, input_dir, output_dir, tmp_path):
+    publisher = Publisher(spark, input_dir, output_dir)
+    for _ in range(2):
+        older = publisher.tables["users"].where("user_id = 1").withColumn("age", F.col("age") + 3)
+        publisher.commit("birthdays", Changes(upsert={"users": older}))
+    compact_tables(spark, output_dir, str(tmp_path / "compact"))
+    compacted = load_tables(spark, str(tmp_path / "compact"))
+    assert rows_of(compacted["users"], "user_id", "age") == [(1, 31), (2, 22)]
+    assert len(compacted.files["users"].folders) == 1
+
+
+def test_a_job_leaves_no_intermediate_tables_once_it_has_published(spark, input_dir, output_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    place_orders(spark, input_dir, output_dir)
+    assert set(shared.glob("*/*")) == before
+
+
 def test_a_rerun_deducts_nothing_twice(spark, input_dir, output_dir):
     for _ in range(2):
         deduct_stock(spark, input_dir, output_dir)

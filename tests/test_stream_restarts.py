@@ -7,11 +7,12 @@ from operator import itemgetter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.canteen import at, canteen, order, requests
+from tests.canteen import at, canteen, order, requests, rows
 from tests.support import query, read_tables, rows_of, write_table, write_tables
 from tiffin.cli import main
 from tiffin.jobs.specs import sql_spec
-from tiffin.model import LOGS, Changes
+from tiffin.model import DELIVERED, IN_TRANSIT, LOGS, Changes
+from tiffin.session import concurrently
 from tiffin.sources.releases import Publisher, load_tables
 from tiffin.streaming import intake, monitors
 from tiffin.streaming.runner import read_inbox, replay
@@ -66,13 +67,13 @@ def after_disorder(spark, hostile_dir, tmp_path_factory):
 
     def follow(name):
         stream, log, table = STREAMS[name]
-        rows = random.Random(4).sample(logs[log], len(logs[log]))
+        mixed = random.Random(4).sample(logs[log], len(logs[log]))
         if name in NEED_ARRIVAL_ORDER:
-            rows.sort(key=itemgetter("request_id"))
+            mixed.sort(key=itemgetter("request_id"))
         publisher, inbox = Publisher(spark, hostile_dir, str(folder / name)), folder / f"{name}-inbox"
-        half = len(rows) // 2
-        late_copies = rows[:half:3] if log in LOGS else []
-        for number, arrivals in enumerate([rows[:half], late_copies + rows[half:], late_copies]):
+        half = len(mixed) // 2
+        late_copies = mixed[:half:3] if log in LOGS else []
+        for number, arrivals in enumerate([mixed[:half], late_copies + mixed[half:], late_copies]):
             write_table(inbox / f"{number}.parquet", log, arrivals)
             stream(read_inbox(spark, log, str(inbox)), publisher).trigger(availableNow=True).start().awaitTermination()
         return publisher.tables[table]
@@ -82,7 +83,7 @@ def after_disorder(spark, hostile_dir, tmp_path_factory):
 
 
 def assert_final_table(table, name, input_dir):
-    kept = table.drop("requested_at")
+    kept = table.drop("requested_at", "due_date")
     expected = query(input_dir, f"select {', '.join(kept.columns)} from ({sql_spec(name)}) order by all")
     assert rows_of(kept) == expected.fetchall()
 
@@ -120,6 +121,38 @@ def test_a_live_stream_frees_a_courier_that_it_booked_itself_and_ignores_a_late_
     assert outcomes == [(1, 1, None), (2, 2, None), (3, None, "NO_COURIER"), (5, 2, None)]
 
 
+def test_a_booking_can_be_confirmed_wherever_the_batches_are_cut(spark, tmp_path):
+    confirmation = {"kind": "confirm", "schedule_id": 2, "requested_at": at("12:00")}
+    calls = requests(confirmation, order(), order(), confirmation, order(), confirmation)
+    input_dir = write_tables(tmp_path / "in", canteen(requests=calls))
+
+    def served(batches):
+        return replay(intake.take_orders_and_confirmations, "requests", Publisher(spark, input_dir), batches)
+
+    for tables in concurrently(served, (1, 2, 4)).values():
+        assert rows_of(tables["order_outcomes"], "request_id", "courier_id") == [(2, 1), (3, 2), (5, 1)]
+        answers = rows_of(tables["confirmation_outcomes"], "request_id", "reject_code")
+        assert answers == [(1, "SCHEDULE_NOT_FOUND"), (4, None), (6, "ALREADY_CONFIRMED")]
+        statuses = rows_of(tables["deliveries"], "schedule_id", "status")
+        assert statuses == [(1, DELIVERED), (2, DELIVERED), (3, IN_TRANSIT), (4, IN_TRANSIT)]
+
+
+@pytest.mark.parametrize("stream", [intake.take_orders, intake.take_orders_and_confirmations])
+def test_the_key_of_an_orphaned_delivery_is_not_given_out_again(spark, tmp_path, stream):
+    deliveries = rows("deliveries", (1, 1, 2, DELIVERED), (2, 999, 2, DELIVERED))
+    input_dir = write_tables(tmp_path, canteen(deliveries=deliveries, requests=requests(order())))
+    tables = replay(stream, "requests", Publisher(spark, input_dir), 1)
+    assert rows_of(tables["deliveries"], "delivery_id", "schedule_id") == [(1, 1), (2, 999), (3, 2)]
+
+
+def test_a_replay_takes_in_what_the_log_has_gained(spark, tmp_path):
+    calls = requests(*({"kind": "target", "user_id": user_id, "nutritionist_id": 3} for user_id in (1, 2)))
+    for known in (1, 2):
+        input_dir = write_tables(tmp_path / "in", canteen(requests=calls[:known], targets=[]))
+        tables = replay(intake.take_targets, "requests", Publisher(spark, input_dir, str(tmp_path / "out")))
+        assert rows_of(tables["targets"], "user_id", "target_kcal") == [(1, 1699), (2, 1229)][:known]
+
+
 def test_a_stream_refuses_to_resume_over_the_release_of_another_job(spark, tmp_path):
     folders = (spark, write_tables(tmp_path / "in", canteen()), str(tmp_path / "out"))
     replay(intake.take_targets, "requests", Publisher(*folders))

@@ -1,5 +1,6 @@
 """The business rules at their boundaries, with outcomes worked out by hand."""
 
+import datetime as dt
 import json
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from tests.canteen import TODAY, TOMORROW, YESTERDAY, at, canteen, order, reques
 from tests.support import rows_of, write_tables
 from tiffin.jobs.catalog import JOBS
 from tiffin.model import IN_TRANSIT
+from tiffin.operators.removals import delete_rows, rekey_rows
 from tiffin.operators.updates import update_rows
 from tiffin.sources.releases import load_tables
 
@@ -104,6 +106,52 @@ def test_a_refused_order_takes_no_calories_stock_or_courier(job, spark, tmp_path
     assert answers(load_tables(spark, str(tmp_path))["stock"], "quantity", "loose_grams") == [(149, 0), (995, 0)]
 
 
+@pytest.mark.parametrize("name", ["screen_orders", "place_orders"])
+def test_the_business_rules_outrank_a_total_beyond_64_bits(job, name):
+    menus = canteen()["menus"] + rows("menus", (5, "water", 9, 0, None, ""))
+    found = job(name, menus=menus, requests=requests(order(2**50), order(2**62), order(2**62, 5), order()))
+    assert answers(found, "reject_code") == ["CALORIE_CAP", "CALORIE_CAP", "OUT_OF_RANGE", None]
+
+
+def test_an_edit_governs_orders_from_its_own_instant_on(job):
+    def edit(clock, table, kind, **values):
+        ids = {"user_id": 1, "menu_id": 1}
+        return ids | {"edited_at": at(clock), "table_name": table, "kind": kind, "payload": json.dumps(values)}
+
+    changes = edits(
+        edit("02:00", "menus", "update", kcal=1300, price=1),
+        edit("03:00", "menus", "update", kcal=100),
+        edit("04:00", "allergies", "insert", allergy="Almond"),
+        edit("06:00", "users", "update", status="melihat-lihat"),
+    )
+    asked = [("01:59:59", 1), ("02:00", 4), ("04:00", 4), ("05:00", 1), ("06:00", 1)]
+    calls = requests(*(order(menu_id=menu_id, requested_at=at(clock)) for clock, menu_id in asked))
+    found = job("admit_orders_with_edits", requests=calls, edits=changes)
+    assert answers(found, "reject_code") == [None, "CALORIE_CAP", "ALLERGEN", None, "NOT_SUBSCRIBED"]
+    assert answers(found, "total_price") == [35000, None, None, 1, None]
+
+
+def test_subscriptions_expire_by_the_orders_user_whatever_else_is_wrong_with_the_account(job):
+    def last_order(user_id, days_ago):
+        return user_id, user_id, 1, "pagi", 1, at("05:00", TODAY - dt.timedelta(days_ago)), 1
+
+    found = job(
+        "expire_subscriptions",
+        users=[user(user_id, "l", "70", "170", 30) | {"address": "a" * 300} for user_id in range(1, 6)],
+        meal_orders=rows("meal_orders", last_order(1, 60), last_order(2, 29), last_order(3, 28), last_order(4, -400)),
+        schedules=rows("schedules", (1, 1, 2, 1, None, TOMORROW)),
+    )
+    assert rows_of(found, "user_id", "reject_code") == [(2, None), (5, None)]
+
+
+def test_a_log_with_more_key_columns_reaches_more_tables(spark, tmp_path):
+    changes = edits({"table_name": "staff", "kind": "rekey", "staff_id": 2}, {"table_name": "allergies", "kind": "delete"})
+    tables = load_tables(spark, write_tables(tmp_path, canteen(edits=changes)))
+    log = tables["edits"].selectExpr("*", "20L as new_staff_id", "1L as allergy_id")
+    assert rows_of(rekey_rows(tables, log).replace["deliveries"], "courier_id") == [(20,)]
+    assert delete_rows(tables, log).replace["allergies"].isEmpty()
+
+
 def test_an_import_skips_the_cap_but_not_the_other_rules(job):
     def imported(user_id, portions):
         payload = json.dumps({"slot": "siang", "portions": portions})

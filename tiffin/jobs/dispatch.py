@@ -41,7 +41,7 @@ def assign_couriers(spark: SparkSession, input_dir: str) -> DataFrame:
 def create_deliveries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a schedule and a delivery for every stored order that has no schedule. Returns the outcome of each."""
     publisher = Publisher(spark, input_dir, output_dir)
-    tables = publisher.commit("scheduling", deliveries.create_deliveries(publisher.tables))
+    tables = publisher.apply("scheduling", deliveries.create_deliveries)
     return tables[deliveries.SCHEDULING_OUTCOMES].select(
         "order_id", "delivery_date", "courier_id", "schedule_id", "delivery_id", "reject_code"
     )
@@ -50,8 +50,9 @@ def create_deliveries(spark: SparkSession, input_dir: str, output_dir: str | Non
 def confirm_deliveries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply couriers' confirmations in time order, refusing unknown, early and repeated ones. Returns each decision."""
     publisher = Publisher(spark, input_dir, output_dir)
-    changes = deliveries.confirm_deliveries(publisher.tables, requests_of(publisher.tables["requests"], "confirm"))
-    return publisher.commit("confirmations", changes)[deliveries.CONFIRM_OUTCOMES].drop("requested_at")
+    requests = requests_of(publisher.tables["requests"], "confirm")
+    tables = publisher.apply("confirmations", deliveries.confirm_deliveries, requests)
+    return tables[deliveries.CONFIRM_OUTCOMES].select(*deliveries.CONFIRM_DECISION)
 
 
 def courier_shortfall(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,24 +8,22 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model import LOGS, STORED_TABLES, Changes, Tables, schema_of
-from tiffin.operators import integrity, quarantine
+from tiffin.operators import integrity, migration, quarantine
 from tiffin.plans.joins import union_all
 from tiffin.session import concurrently
 from tiffin.sources import indonesian
 from tiffin.sources.csv_dump import read_dump, write_dump
-from tiffin.sources.releases import Publisher
+from tiffin.sources.files import Location
+from tiffin.sources.releases import Publisher, load_tables
+from tiffin.sources.scratch import scratch_path, scratch_scope
 
 
 def _row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
     return union_all(tables[name].selectExpr(f"'{name}' as table_name", "count(*) as row_count") for name in names)
 
 
-def _publish_afresh(publisher: Publisher, stored: dict[str, DataFrame]) -> DataFrame:
-    """Publish tables that come from outside, with empty logs, unless they repeat a key."""
-    if repeated := integrity.duplicate_keys(stored).first():
-        raise ValueError(f"{repeated.table_name} holds the key {repeated.key_value} more than once")
-    logs = {name: publisher.spark.createDataFrame([], schema_of(name)) for name in LOGS}
-    return _row_counts(publisher.commit("import", Changes(replace=stored | logs)), stored)
+def _empty_logs(spark: SparkSession) -> Changes:
+    return Changes(replace={name: spark.createDataFrame([], schema_of(name)) for name in LOGS})
 
 
 def load_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,7 +32,7 @@ def load_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None =
     The rows left out, and all that depend on them, go to the table `quarantine` with their reason.
     """
     publisher = Publisher(spark, input_dir, output_dir)
-    return quarantine.summary(publisher.commit("snapshot", quarantine.sift(publisher.tables)))
+    return quarantine.summary(publisher.apply("snapshot", quarantine.sift))
 
 
 def dump_and_reload(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +58,10 @@ def dump_and_reload(spark: SparkSession, input_dir: str, output_dir: str | None
 def restore_dump(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the tables of a CSV dump, such as `dump_and_reload` leaves, with empty logs. Returns the rows of each."""
     dumped = {table: read_dump(spark, table, f"{input_dir}/{table}") for table in STORED_TABLES}
-    return _publish_afresh(Publisher(spark, input_dir, output_dir), dumped)
+    if repeated := integrity.duplicate_keys(dumped).first():
+        raise ValueError(f"{repeated.table_name} holds the key {repeated.key_value} more than once")
+    restored = Publisher(spark, input_dir, output_dir).commit("import", Changes(replace=dumped) | _empty_logs(spark))
+    return _row_counts(restored, dumped)
 
 
 def compact_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,13 +72,25 @@ def compact_tables(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def export_indonesian(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the stored tables in the twelve-table Indonesian layout as well. Returns the rows of each."""
-    publisher = Publisher(spark, input_dir, output_dir)
-    exported = indonesian.to_indonesian(publisher.tables)
-    return _row_counts(publisher.commit("export", Changes(replace=exported)), exported)
+    """Write the stored tables as the twelve `<name>.parquet` of the Indonesian layout. Returns the rows of each.
+
+    Rows that a relational host would refuse, and all that depend on them, go to `quarantine.parquet` with their reason.
+    The output folder must not hold an earlier export.
+    """
+    folder = Location(spark, output_dir or scratch_path(spark, "trial"))
+    with scratch_scope(spark):
+        exported = migration.export_tables(load_tables(spark, input_dir))
+        indonesian.write_tables(exported, folder)
+    return _row_counts(concurrently(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"), exported), exported)
 
 
 def import_indonesian(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish Parquet tables in the Indonesian layout as stored tables, with empty logs. Returns the rows of each."""
-    given = {name: spark.read.parquet(f"{input_dir}/{name}.parquet") for name in indonesian.TABLE_NAMES}
-    return _publish_afresh(Publisher(spark, input_dir, output_dir), indonesian.from_indonesian(given))
+    """Publish a dump, or twelve tables, in the Indonesian layout as stored tables. Returns each row's outcome.
+
+    Staff whose id another role uses too are renumbered, and references follow. Rows that break a constraint go to the
+    table `quarantine`. The logs start empty.
+    """
+    publisher = Publisher(spark, input_dir, output_dir)
+    with scratch_scope(spark):
+        changes = migration.import_dump(indonesian.read_dump(spark, input_dir))
+        return publisher.commit("import", changes | _empty_logs(spark))[migration.DUMP_OUTCOMES]

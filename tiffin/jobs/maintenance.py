@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def assign_ids(spark: SparkSession, input_dir: str) -> DataFrame:
 def register_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate, number and append the sign-ups. Returns each one's outcome with the user that it became."""
     publisher = Publisher(spark, input_dir, output_dir)
-    tables = publisher.commit("sign-ups", inserts.append_rows(publisher.tables, publisher.tables["edits"], ["users"]))
+    tables = publisher.apply("sign-ups", inserts.append_rows, publisher.tables["edits"], ["users"])
     outcomes = tables[inserts.INSERT_OUTCOMES].where("table_name = 'users'").withColumnRenamed("row_id", "user_id")
     registered = outcomes.where(ACCEPTED).join(tables["users"], "user_id")
     everyone = registered.unionByName(outcomes.where(f"not {ACCEPTED}"), allowMissingColumns=True)
@@ -32,14 +34,14 @@ def append_rows(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """Insert new allergies, deliveries, dishes and ingredients under all constraints. Returns each edit's outcome."""
     publisher = Publisher(spark, input_dir, output_dir)
     names = ["allergies", "deliveries", "menus", "stock"]
-    tables = publisher.commit("inserts", inserts.append_rows(publisher.tables, publisher.tables["edits"], names))
+    tables = publisher.apply("inserts", inserts.append_rows, publisher.tables["edits"], names)
     outcomes = tables[inserts.INSERT_OUTCOMES]
     return outcomes.where(outcomes["table_name"].isin(names)).select("edit_id", "table_name", "reject_code", "row_id")
 
 
 def _update(spark: SparkSession, input_dir: str, output_dir: str | None, table: str) -> DataFrame:
     publisher = Publisher(spark, input_dir, output_dir)
-    tables = publisher.commit("updates", updates.apply_updates(publisher.tables, publisher.tables["edits"], table))
+    tables = publisher.apply("updates", updates.apply_updates, publisher.tables["edits"], table)
     return updates.with_edit_history(tables, table).drop("last_edited_at")
 
 
@@ -53,13 +55,18 @@ def update_menus(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return _update(spark, input_dir, output_dir, "menus")
 
 
-def expire_subscriptions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Send subscribers back to browsing after four weeks without an order, unless a meal is due. Returns who."""
+def expire_subscriptions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: dt.date = dt.date(2024, 1, 15)
+) -> DataFrame:
+    """Send subscribers back to browsing after four weeks without an order, unless a meal is due. Returns who.
+
+    The four weeks end the day before `as_of`. A subscriber who has never ordered expires too.
+    """
     publisher = Publisher(spark, input_dir, output_dir)
-    dormant = customers.dormant_subscribers(publisher.tables, days=28)
+    dormant = customers.dormant_subscribers(publisher.tables, as_of, days=28)
     outcomes, changes = updates.update_rows(publisher.tables, "users", dormant, {"status": F.lit(BROWSING)})
     publisher.commit("expiry", changes)
-    return outcomes.select("user_id", "last_ordered_at", "column_name", "reject_code")
+    return outcomes.select("user_id", "last_ordered_at", "reject_code")
 
 
 def maintain_recipes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,12 +80,11 @@ def maintain_recipes(spark: SparkSession, input_dir: str, output_dir: str | None
 def delete_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the deletes with their cascade, set-null and restrict actions. Returns each one's outcome and reach."""
     publisher = Publisher(spark, input_dir, output_dir)
-    changes = removals.delete_rows(publisher.tables, publisher.tables["edits"])
-    return publisher.commit("deletes", changes)[removals.DELETE_OUTCOMES]
+    return publisher.apply("deletes", removals.delete_rows, publisher.tables["edits"])[removals.DELETE_OUTCOMES]
 
 
 def rekey_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Change the keys of users and dishes, in every row that points at them too. Returns each edit's outcome."""
     publisher = Publisher(spark, input_dir, output_dir)
-    changes = removals.rekey_rows(publisher.tables, publisher.tables["edits"])
-    return publisher.commit("rekeys", changes)[removals.REKEY_OUTCOMES].withColumnRenamed("row_id", "old_key")
+    tables = publisher.apply("rekeys", removals.rekey_rows, publisher.tables["edits"])
+    return tables[removals.REKEY_OUTCOMES].withColumnRenamed("row_id", "old_key")

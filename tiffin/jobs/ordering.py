@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model import Tables
-from tiffin.operators import booking, imports, orders, stock
+from tiffin.operators import amendments, booking, imports, orders, stock
 from tiffin.operators.logs import requests_of
 from tiffin.sources.releases import Publisher, load_tables
 
@@ -63,8 +63,20 @@ def place_orders(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Publishes the accepted orders with their schedules and deliveries, the stock that is left, and `order_outcomes`.
     """
     publisher = Publisher(spark, input_dir, output_dir)
-    changes = booking.place_orders(publisher.tables, requests_of(publisher.tables["requests"], "order"))
-    return publisher.commit("orders", changes)[booking.ORDER_OUTCOMES].select(*ORDER_DECISION)
+    tables = publisher.apply("orders", booking.place_orders, requests_of(publisher.tables["requests"], "order"))
+    return tables[booking.ORDER_OUTCOMES].select(*ORDER_DECISION)
+
+
+def admit_orders_with_edits(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Place orders against the subscriptions, allergies and dishes in force at their time. Returns each decision.
+
+    A new allergy, a cancellation or a changed dish governs the very next order and no earlier one. The edits are
+    published together with the bookings, each with its outcome.
+    """
+    publisher = Publisher(spark, input_dir, output_dir)
+    requests, edits = requests_of(publisher.tables["requests"], "order"), publisher.tables["edits"]
+    tables = publisher.apply("orders and edits", amendments.admit_orders_with_edits, requests, edits)
+    return tables[booking.ORDER_OUTCOMES].select(*ORDER_DECISION)
 
 
 def import_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,7 +85,7 @@ def import_orders(spark: SparkSession, input_dir: str, output_dir: str | None =
     Publishes the orders, any schedules and deliveries that came with them, the stock left, and `import_outcomes`.
     """
     publisher = Publisher(spark, input_dir, output_dir)
-    tables = publisher.commit("imports", imports.import_orders(publisher.tables, publisher.tables["edits"]))
+    tables = publisher.apply("imports", imports.import_orders, publisher.tables["edits"])
     return tables[imports.IMPORT_OUTCOMES].select(
         "edit_id", "reject_code", "order_id", "ordered_at", "total_price", "delivery_date", "delivery_status"
     )

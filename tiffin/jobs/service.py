@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.model import Changes, Tables
-from tiffin.operators import booking, customers, deliveries, finance, intake, targets
+from tiffin.operators import answers, booking, customers, deliveries, finance, intake, menus, targets
 from tiffin.operators.derived import with_precomputed
 from tiffin.operators.logs import recommendation_days, requests_of
 from tiffin.plans.joins import union_all
@@ -32,6 +32,9 @@ def _reports(tables: Tables) -> Changes:
             "fulfilment_outcomes": intake.daily_fulfilment(tables, requests_of(log, "fulfilment")),
             "recommendation_outcomes": intake.remaining_calories(tables, recommendation_days(log)),
             "recap_outcomes": finance.menu_recap_status(tables, requests_of(log, "recap")),
+            "receipts": finance.receipts(tables, requests_of(log, "receipt")),
+            "recaps": finance.above_average_orders(tables, requests_of(log, "recap")),
+            "recommendations": menus.safe_menus(tables, recommendation_days(log)),
             ACCOUNT_SUMMARY: customers.account_summary(tables, tables[booking.ORDER_OUTCOMES]),
         }
     )
@@ -59,7 +62,7 @@ def run_business_flow(spark: SparkSession, input_dir: str, output_dir: str | Non
     last_published = publisher.resume(origin=opening.fingerprint())
     done = list(stages).index(last_published) + 1 if last_published else 0
     for name, stage in list(stages.items())[done:]:
-        publisher.commit(name, stage(publisher.tables))
+        publisher.apply(name, stage)
     return publisher.tables[ACCOUNT_SUMMARY]
 
 
@@ -70,6 +73,16 @@ def process_request_log(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     publisher = Publisher(spark, input_dir, output_dir)
     requests = [requests_of(publisher.tables["requests"], kind) for kind in ("order", "confirm", "target")]
-    tables = publisher.commit("requests", booking.process_in_turn(publisher.tables, *requests))
+    tables = publisher.apply("requests", booking.process_in_turn, *requests)
     decisions = union_all(tables[name].withColumn("kind", F.lit(kind)) for kind, name in OUTCOME_TABLES.items())
     return decisions.select("request_id", "kind", "reject_code", "delivery_date", "courier_id", "target_kcal")
+
+
+def answer_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Serve all seven kinds of request in time order, each on the tables as the earlier ones left them.
+
+    A new booking can be confirmed, and shows in later receipts, recaps, recommendations and fulfilment checks. Returns
+    each request's outcome; the changed tables and the lines of every answer go out in one release.
+    """
+    publisher = Publisher(spark, input_dir, output_dir)
+    return publisher.apply("answers", answers.answer_requests, publisher.tables["requests"])[answers.REQUEST_OUTCOMES]

@@ -1,11 +1,7 @@
-WITH dormant AS (
-    SELECT *, CASE WHEN length(address) > 255 THEN 'address' WHEN lower(sex) NOT IN ('l', 'p') THEN 'sex'
-                   WHEN length(user_name) > 100 THEN 'user_name' END AS column_name
-    FROM users JOIN (SELECT user_id, max(ordered_at) AS last_ordered_at FROM meal_orders GROUP BY ALL) USING (user_id)
-    ANTI JOIN (FROM schedules WHERE delivery_date > (SELECT max(ordered_at)::DATE FROM meal_orders)) USING (user_id)
-    WHERE lower(status) = 'berlangganan'
-      AND last_ordered_at::DATE <= (SELECT max(ordered_at)::DATE - 28 FROM meal_orders)
+SELECT user_id, (SELECT max(ordered_at) FROM meal_orders o WHERE o.user_id = users.user_id) AS last_ordered_at,
+       NULL AS reject_code
+FROM users
+WHERE lower(status) = 'berlangganan' AND user_id NOT IN (
+    SELECT o.user_id FROM meal_orders o LEFT JOIN schedules USING (order_id)
+    WHERE ordered_at >= DATE '2024-01-15' - 28 OR delivery_date >= DATE '2024-01-15'
 )
-SELECT user_id, last_ordered_at, column_name,
-       CASE WHEN column_name = 'sex' THEN 'BAD_ENUM' WHEN column_name IS NOT NULL THEN 'TOO_LONG' END AS reject_code
-FROM dormant

@@ -10,7 +10,8 @@ WITH rekeys AS (
         WHEN EXISTS (FROM $stored_keys k WHERE k.table_name = a.table_name AND k.row_id = a.new_key) OR EXISTS (
             FROM rekeys b
             WHERE b.table_name = a.table_name AND b.turn < a.turn AND (b.old_key = a.old_key OR b.new_key = a.new_key)
-        ) THEN 'DUPLICATE_KEY' END AS reject_code
+        ) OR (table_name = 'users' AND (SELECT count(*) FROM targets WHERE user_id IN (old_key, new_key)) = 2)
+            THEN 'DUPLICATE_KEY' END AS reject_code
     FROM rekeys a
 )
 SELECT *, (

@@ -26,7 +26,7 @@ def stream_orders(spark: SparkSession, input_dir: str, output_dir: str | None =
 def stream_confirmations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Confirm deliveries as the couriers' reports arrive."""
     tables = replay(intake.take_confirmations, "requests", Publisher(spark, input_dir, output_dir))
-    return tables[deliveries.CONFIRM_OUTCOMES].drop("requested_at")
+    return tables[deliveries.CONFIRM_OUTCOMES].select(*deliveries.CONFIRM_DECISION)
 
 
 def stream_orders_with_confirmations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

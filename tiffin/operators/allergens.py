@@ -95,13 +95,18 @@ def expand_bitmaps(bitmaps: DataFrame, dishes: DataFrame) -> DataFrame:
     return paired.where(f"bit_get(dish_bits, {_DISH_BIT}) = 1")
 
 
-def with_blocked_dishes(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add the whole bitmap of each row's user as `blocked`, a map from word to bits, for use with `IS_BLOCKED`.
+def blocked_by_user(tables: Tables) -> DataFrame:
+    """Each allergic user's whole bitmap as `blocked`, a map from word to bits, for use with `IS_BLOCKED`.
 
     The map is bounded by the catalogue, however many allergies the user has.
     """
     bitmap = F.expr("map_from_entries(sort_array(collect_list(struct(dish_word, dish_bits)))) as blocked")
-    found = lookup(rows, blocked_dishes(tables).groupBy("user_id").agg(bitmap), "user_id")
+    return blocked_dishes(tables).groupBy("user_id").agg(bitmap)
+
+
+def with_blocked_dishes(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add the `blocked` map of each row's user; it is empty for a user without allergies."""
+    found = lookup(rows, blocked_by_user(tables), "user_id")
     return found.withColumn("blocked", F.expr("coalesce(blocked, map())"))
 
 

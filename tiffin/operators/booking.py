@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +13,23 @@ from tiffin.functions.clock import whole_seconds
 from tiffin.functions.labels import ACCEPTED
 from tiffin.model import Changes, Tables, key_of
 from tiffin.operators import couriers
-from tiffin.operators.allergens import blocked_dishes
-from tiffin.operators.deliveries import CONFIRM_OUTCOMES, confirm_deliveries, courier_returns, dispatch
-from tiffin.operators.derived import with_precomputed
+from tiffin.operators.deliveries import (
+    CONFIRM_OUTCOMES,
+    confirm_deliveries,
+    courier_returns,
+    decide_new_confirmations,
+    dispatch,
+)
+from tiffin.operators.derived import Derivation, precompute, with_precomputed
 from tiffin.operators.intake import daily_calories
 from tiffin.operators.logs import BY_TIME, REQUEST_ARGUMENTS, unanswered
-from tiffin.operators.orders import near_orders, order_facts, standings
+from tiffin.operators.orders import near_orders, order_facts, profiles
 from tiffin.operators.rationing import admit_orders
-from tiffin.operators.rows import as_rows_of, next_key
+from tiffin.operators.rows import BOOKING_TABLES, as_rows_of, last_keys, next_key
 from tiffin.operators.stock import deduct_stock, dish_needs
 from tiffin.operators.targets import TARGET_OUTCOMES, upsert_targets
-from tiffin.plans.joins import lookup, union_all
-from tiffin.plans.ordering import numbered, sequenced, totals_before
+from tiffin.plans.joins import lookup, scalar, union_all
+from tiffin.plans.ordering import interleaved, numbered, sequenced, totals_as_of
 from tiffin.session import side_by_side
 from tiffin.sources.scratch import materialize
 
@@ -39,41 +46,58 @@ def record_orders(tables: Tables, orders: DataFrame) -> Changes:
     )
 
 
-def _prepared_for(tables: Tables, requests: DataFrame) -> Tables:
-    """The tables cut to the dates of `requests`, with everything that admission looks up worked out once."""
-    lookups = (blocked_dishes, daily_calories, couriers.busy_couriers, standings, dish_needs)
-    return with_precomputed(near_orders(tables, requests), *lookups)
+def prepared_for(tables: Tables, requests: DataFrame, *undated: Derivation) -> Tables:
+    """The tables cut to the dates of `requests`, with what admission looks up, and any `undated` lookups, stored."""
+    whole, nearby = side_by_side(
+        lambda: precompute(tables, dish_needs, last_keys, *undated),
+        lambda: with_precomputed(near_orders(tables, requests), couriers.busy_couriers, daily_calories),
+    )
+    return ChainMap(whole, nearby)
 
 
-def _admit_and_book(tables: Tables, nearby: Tables, queue: DataFrame, returns: DataFrame | None = None) -> Changes:
-    """Decide a queue of order facts, then give the accepted orders their couriers and keys, and record everything."""
-    decided, candidates = side_by_side(
-        lambda: materialize(admit_orders(nearby, queue, couriers_return=returns is not None), "decided"),
-        lambda: couriers.shortlist(nearby, queue.where(ACCEPTED)),
-    )
-    accepted = decided.where(ACCEPTED)
-    if returns is None:
-        assigned = couriers.assign_couriers(accepted, candidates)
-    else:
-        assigned = couriers.assign_returning_couriers(accepted, candidates, returns)
+def _admit(nearby: Tables, queue: DataFrame, returns: DataFrame | None) -> DataFrame:
+    """Decide a queue of order facts, with one more free courier on a date after each of its `returns`."""
+    if returns is not None:
+        queue = totals_as_of(queue, returns, ["delivery_date"], returned="1")
+        queue = queue.withColumn("free_couriers", F.expr("free_couriers + returned")).drop("returned")
+        queue = materialize(queue, "queue")
+    return materialize(admit_orders(nearby, queue, couriers_return=returns is not None), "decided")
 
-    keys = {key_of(table): next_key(tables, table, "number") for table in ("meal_orders", "schedules", "deliveries")}
-    booked = assigned.join(numbered(accepted.select("position"), [], "number"), "position").withColumns(keys)
-    booked = booked.select(*_REQUEST, *keys, *couriers.SHIFT, "total_price")
+
+def _new_keys(nearby: Tables, accepted: DataFrame) -> DataFrame:
+    """The order, schedule and delivery id at each `position` of the accepted orders."""
+    keys = (next_key(nearby, table, "number").alias(key_of(table)) for table in BOOKING_TABLES)
+    return numbered(accepted.select("position"), [], "number").select("position", *keys)
+
+
+def _book(nearby: Tables, decided: DataFrame, assigned: DataFrame, arrived: DataFrame | None = None) -> Changes:
+    """Give keys to the accepted orders, which have been `assigned` their couriers, and record every decision."""
+    booked = assigned.join(_new_keys(nearby, decided.where(ACCEPTED)), "position")
+    booked = booked.select(*_REQUEST, *map(key_of, BOOKING_TABLES), *couriers.SHIFT, "total_price")
     outcomes = materialize(union_all([booked, decided.where(f"not {ACCEPTED}").select(*_REQUEST)]), "booked")
     as_stored = {"slot": F.lower("slot"), "ordered_at": whole_seconds("requested_at")}
     orders = outcomes.where(ACCEPTED).withColumns(as_stored)
-    return record_orders(nearby, orders) | dispatch(orders) | Changes(append={ORDER_OUTCOMES: outcomes})
+    return record_orders(nearby, orders) | dispatch(orders, arrived) | Changes(append={ORDER_OUTCOMES: outcomes})
+
+
+def admit_and_book(nearby: Tables, queue: DataFrame, returns: DataFrame | None = None) -> Changes:
+    """Decide a queue of order facts on tables `prepared_for` it, and book the accepted orders."""
+    decided, candidates = side_by_side(
+        lambda: _admit(nearby, queue, returns), lambda: couriers.shortlist(nearby, queue.where(ACCEPTED))
+    )
+    if returns is None:
+        return _book(nearby, decided, couriers.assign_couriers(decided.where(ACCEPTED), candidates))
+    return _book(nearby, decided, couriers.assign_returning_couriers(decided.where(ACCEPTED), candidates, returns))
 
 
 def place_orders(tables: Tables, requests: DataFrame, order: Sequence[str] = BY_TIME) -> Changes:
     """Decide new order requests one after another by `order`, and book those accepted."""
-    nearby = _prepared_for(tables, requests)
-    queue = sequenced(order_facts(nearby, unanswered(requests, tables, ORDER_OUTCOMES)), order)
-    return _admit_and_book(tables, nearby, queue)
+    requests = unanswered(requests, tables, ORDER_OUTCOMES)
+    nearby = prepared_for(tables, requests, profiles)
+    return admit_and_book(nearby, sequenced(order_facts(nearby, requests), order))
 
 
-def _with_target_in_force(facts: DataFrame, target_outcomes: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_target_in_force(facts: DataFrame, target_outcomes: DataFrame, order: Sequence[str]) -> DataFrame:
     """Use the computed target for orders after their user's first accepted target request.
 
     Later requests compute the same calories, since the formula reads only the users table.
@@ -87,42 +111,72 @@ def _with_target_in_force(facts: DataFrame, target_outcomes: DataFrame, order: S
     return lookup(facts, renewals, "user_id").withColumn("target_kcal", in_force).drop("renewed_at", "renewed_kcal")
 
 
-def _interleave(facts: DataFrame, returns: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Give orders and returning couriers positions in one sequence, and add earlier returns to `free_couriers`."""
-    is_return = "(courier_id is not null)"
-    events = sequenced(union_all([facts, returns]), [*order, "courier_id"])
-    dated = totals_before(events.where("delivery_date is not null"), ["delivery_date"], returned=f"int({is_return})")
-    dated = dated.withColumn("free_couriers", F.expr("free_couriers + returned")).drop("returned")
-    queue = dated.unionByName(events.where("delivery_date is null")).where(f"not {is_return}").drop("courier_id")
-    return materialize(queue, "queue"), events.where(is_return).select(*couriers.SHIFT, "position")
-
-
 def process_in_turn(
     tables: Tables,
     orders: DataFrame,
     confirmations: DataFrame,
     targets: DataFrame | None = None,
     order: Sequence[str] = BY_TIME,
+    confirm_new_schedules: bool = False,
 ) -> Changes:
     """Apply orders, confirmations and target requests as one sequence, each seeing what the earlier ones did.
 
-    Targets and confirmations do not depend on orders, so they are decided first. Each order is then checked with the
-    target in force, and the couriers who have come back, at its own turn.
+    Targets and confirmations of stored schedules do not depend on orders, so they are decided first. Each order is
+    then checked with the target in force, and the couriers who have come back, at its own turn. With
+    `confirm_new_schedules`, a confirmation also reaches a schedule that an earlier order of the sequence booked.
     """
+    orders = unanswered(orders, tables, ORDER_OUTCOMES)
     confirmed, renewed, nearby = side_by_side(
         lambda: confirm_deliveries(tables, confirmations, order),
         lambda: Changes() if targets is None else upsert_targets(tables, targets),
-        lambda: _prepared_for(tables, orders),
+        lambda: prepared_for(tables, orders, profiles),
     )
-    facts = order_facts(nearby, unanswered(orders, tables, ORDER_OUTCOMES))
+    facts, outcomes = order_facts(nearby, orders), confirmed.append[CONFIRM_OUTCOMES]
     if targets is not None:
-        facts = _with_target_in_force(facts, renewed.append[TARGET_OUTCOMES], order)
-    queue, returns = _interleave(facts, courier_returns(nearby, confirmed.append[CONFIRM_OUTCOMES], order), order)
-    return confirmed | renewed | _admit_and_book(tables, nearby, queue, returns)
+        facts = with_target_in_force(facts, renewed.append[TARGET_OUTCOMES], order)
+    ahead = F.try_subtract("schedule_id", next_key(nearby, "schedules", "0"))
+    may_be_new = F.lit(confirm_new_schedules) & ahead.between(1, scalar(orders, "count(*)"))
+    calls = outcomes.where(may_be_new).select(*confirmations.columns)
+    queue, returns, calls = interleaved([*order, "courier_id"], facts, courier_returns(nearby, outcomes, order), calls)
+    if not confirm_new_schedules or calls.isEmpty():
+        return confirmed | renewed | admit_and_book(nearby, queue, returns)
+
+    booked, answered = _book_and_confirm(nearby, queue, returns, calls)
+    outcomes = outcomes.join(calls, "request_id", "left_anti").unionByName(answered.select(*outcomes.columns))
+    return replace(confirmed, append={CONFIRM_OUTCOMES: outcomes}) | renewed | booked
+
+
+def _book_and_confirm(
+    nearby: Tables, queue: DataFrame, returns: DataFrame, calls: DataFrame
+) -> tuple[Changes, DataFrame]:
+    """Book orders, and decide the confirmations among them that name schedule ids still to be given out.
+
+    Each side depends on the other. So the first call for every id is assumed to free a courier on its own day, as it
+    does in a real log, and the orders are decided on that. Only if the calls then turn out otherwise, on a date that is
+    short of couriers, are the orders decided again on what they did free. Every round is right up to its first wrong
+    assumption, so the rounds end, with the outcome of serving everyone in turn.
+    """
+    freed = ["delivery_date", "position"]
+    first_call = F.expr("min(struct(position, to_date(requested_at) as delivery_date)) as first")
+    assumed = calls.groupBy("schedule_id").agg(first_call).select("first.*").select(*freed)
+    short = queue.groupBy("delivery_date").agg(F.expr("count(*) > min(free_couriers) as short")).where("short")
+    while True:
+        decided = _admit(nearby, queue, union_all([returns, assumed]))
+        accepted = decided.where(ACCEPTED)
+        bookings = accepted.join(_new_keys(nearby, accepted), "position")
+        bookings = bookings.selectExpr("schedule_id", "delivery_date", "position as taker")
+        answered = materialize(decide_new_confirmations(calls, bookings), "confirmations")
+        arrived = answered.where(ACCEPTED)
+        mistaken = assumed.union(arrived.select(*freed)).groupBy(*freed).count().where("count = 1")
+        if mistaken.join(short, "delivery_date", "left_semi").isEmpty():
+            break
+        assumed = arrived.select(*freed)
+    assigned = couriers.assign_returning_couriers(accepted, couriers.shortlist(nearby, accepted), returns, arrived)
+    return _book(nearby, decided, assigned, arrived), answered
 
 
 def _rehearse(tables: Tables, requests: DataFrame, limit_couriers: bool) -> DataFrame:
-    nearby = _prepared_for(tables, requests)
+    nearby = prepared_for(tables, requests, profiles)
     return admit_orders(nearby, sequenced(order_facts(nearby, requests), BY_TIME), limit_couriers)
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tiffin.functions.labels import ACCEPTED
 from tiffin.model import Changes, Tables
 from tiffin.operators.intake import with_scheduled_kcal
-from tiffin.operators.logs import BY_ARRIVAL, unanswered
-from tiffin.operators.orders import near_orders, quote_orders
+from tiffin.operators.logs import unanswered
+from tiffin.operators.orders import deliverable_dates, quote_orders
 from tiffin.operators.rationing import admit_on_calories
+from tiffin.operators.trips import within_dates
 from tiffin.plans.joins import lookup
-from tiffin.plans.ordering import sequenced
 from tiffin.sources.scratch import materialize
 
 BUDGETS = "calorie_budgets"
@@ -22,17 +22,22 @@ _DAY = ["user_id", "delivery_date"]
 
 
 def spend_budgets(tables: Tables, requests: DataFrame) -> Changes:
-    """Grant new order requests by arrival while they fit. A budget starts from the calories already scheduled."""
+    """Grant new order requests by arrival while they fit. A budget starts from the calories already scheduled.
+
+    Budgets are independent of one another, so nothing is sorted as a whole: the request id is the place in the queue.
+    """
+    dates = deliverable_dates(requests)
     quoted = quote_orders(tables, unanswered(requests, tables, BUDGET_OUTCOMES)).where(ACCEPTED)
     asked = lookup(quoted, tables["targets"].select("user_id", "target_kcal"), "user_id", "inner")
-    asked = with_scheduled_kcal(asked, near_orders(tables, requests), "delivery_date")
+    asked = with_scheduled_kcal(asked, within_dates(tables, dates), "delivery_date")
     if BUDGETS in tables:
-        so_far = tables[BUDGETS].selectExpr(*_DAY, "granted_requests", "refused_requests", "scheduled_kcal as spent")
+        so_far = tables[BUDGETS].where(dates).withColumnRenamed("scheduled_kcal", "spent").drop("remaining_kcal")
         asked = lookup(asked, so_far, _DAY).withColumn("scheduled_kcal", F.coalesce("spent", "scheduled_kcal"))
     else:
         asked = asked.withColumns({"granted_requests": F.lit(0), "refused_requests": F.lit(0)})
 
-    decided = materialize(admit_on_calories(tables, sequenced(asked, BY_ARRIVAL)), "decided")
+    queue = materialize(asked.withColumn("position", F.col("request_id")), "queue")
+    decided = materialize(admit_on_calories(tables, queue), "decided")
     spent = f"max(scheduled_kcal) + sum(if({ACCEPTED}, order_kcal, 0))"
     budgets = decided.groupBy(*_DAY).agg(
         F.expr(f"coalesce(max(granted_requests), 0) + count_if({ACCEPTED}) as granted_requests"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.clock import epoch_minute, seconds_between
 from tiffin.model import Changes, Tables
 from tiffin.operators.logs import unanswered
-from tiffin.plans.joins import lookup
+from tiffin.plans.joins import lookup, near_keys
 from tiffin.plans.ordering import latest_before, sequenced
 
 CONVERSIONS = "recommendation_conversions"
@@ -48,5 +48,6 @@ def update_conversions(tables: Tables, requests: DataFrame) -> Changes:
         reach = "stack(5, 'recommend', -1, 'recommend', 0, 'order', -1, 'order', 0, 'order', 1) as (kind, shift)"
         touched = requests.select("user_id", period, F.expr(reach))
         touched = touched.selectExpr("user_id", "kind", "period + shift as period").distinct()
-        relevant = fresh.unionByName(lookup(tables[CONVERSION_EVENTS], touched, touched.columns, "left_semi"))
+        earlier = tables[CONVERSION_EVENTS].where(near_keys(touched, "period"))
+        relevant = fresh.unionByName(lookup(earlier, touched, touched.columns, "left_semi"))
     return Changes(upsert={CONVERSIONS: match_conversions(relevant)}, append={CONVERSION_EVENTS: fresh})

@@ -53,9 +53,12 @@ def free_couriers(tables: Tables, dated: DataFrame) -> DataFrame:
 
 
 def with_free_count(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add `free_couriers`, the number of couriers who are not busy on the row's `delivery_date`."""
+    """Add `free_couriers`, the number of couriers who are not busy on the row's `delivery_date`.
+
+    The counts are broadcast, since there is one per date and the calendar bounds those.
+    """
     busy = busy_couriers(tables).groupBy("delivery_date").agg(F.count("*").alias("busy"))
-    counted = lookup(rows, busy, "delivery_date")
+    counted = rows.join(F.broadcast(busy), "delivery_date", "left")
     return counted.withColumn("free_couriers", scalar(couriers(tables), "count(*)") - F.zeroifnull("busy")).drop("busy")
 
 
@@ -88,15 +91,18 @@ def assign_couriers(orders: DataFrame, candidates: DataFrame) -> DataFrame:
     return assigned.withColumn("reject_code", first_label(NO_COURIER="courier_id is null")).drop("turn")
 
 
-def assign_returning_couriers(orders: DataFrame, candidates: DataFrame, returns: DataFrame) -> DataFrame:
+def assign_returning_couriers(
+    orders: DataFrame, candidates: DataFrame, returns: DataFrame, own_returns: DataFrame | None = None
+) -> DataFrame:
     """Add to each of the sequenced `orders` the lowest `courier_id` of the `shortlist` that is free at its turn.
 
-    There must be one. `returns` tells at which `position` a busy courier becomes free for the rest of a date.
+    There must be one. `returns` tells at which `position` a busy courier becomes free for the rest of a date,
+    and `own_returns` the same of the courier whom the order at position `taker` got.
     """
     free_from_start = candidates.where("not busy").withColumn("position", F.expr("-rank"))
     offers = union_all([free_from_start, candidates.join(returns, SHIFT)])
     highest_rank = candidates.agg(F.max("rank")).first()[0] or 0
-    taken = take_lowest(orders, offers, "delivery_date", highest_rank)
+    taken = take_lowest(orders, offers, "delivery_date", highest_rank, own_returns)
     return orders.join(taken, "position").join(candidates, ["delivery_date", "rank"]).drop("rank", "busy")
 
 

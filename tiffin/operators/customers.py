@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tiffin.functions.text import normalised
 from tiffin.model import Tables
 from tiffin.operators.finance import receipts
 from tiffin.operators.intake import classified_days
+from tiffin.operators.trips import scheduled_orders
 from tiffin.operators.updates import decide_updates
 from tiffin.plans.components import smallest_connected
 from tiffin.plans.joins import lookup, scalar, union_all
@@ -72,15 +75,15 @@ def subscription_history(tables: Tables, edits: DataFrame, orders: DataFrame) ->
     )
 
 
-def dormant_subscribers(tables: Tables, days: int) -> DataFrame:
-    """Subscribers who have ordered before, but not in the `days` dates up to the latest order, and have no meal due."""
-    latest = scalar(tables["meal_orders"], "to_date(max(ordered_at))")
+def dormant_subscribers(tables: Tables, as_of: dt.date, days: int) -> DataFrame:
+    """Subscribers with no order from `days` dates before `as_of` on, if ever, and no meal due from `as_of` on."""
     last_orders = tables["meal_orders"].groupBy("user_id").agg(F.max("ordered_at").alias("last_ordered_at"))
-    expecting = tables["schedules"].where(F.col("delivery_date") > latest).select("user_id").distinct()
+    expecting = scheduled_orders(tables).where(F.col("delivery_date") >= as_of).select("user_id").distinct()
     return (
         tables["users"]
         .where(IS_SUBSCRIBED)
-        .join(last_orders.where(F.datediff(latest, "last_ordered_at") >= days), "user_id")
+        .join(last_orders, "user_id", "left")
+        .where(F.col("last_ordered_at").isNull() | (F.datediff(F.lit(as_of), "last_ordered_at") > days))
         .join(expecting, "user_id", "left_anti")
     )
 

@@ -14,7 +14,7 @@ from tiffin.model import DELIVERED, IN_TRANSIT, Changes, Tables, key_of
 from tiffin.operators.couriers import SHIFT, assign_couriers, busy_couriers, couriers, roster, shortlist
 from tiffin.operators.derived import with_precomputed
 from tiffin.operators.logs import BY_TIME, unanswered
-from tiffin.operators.rows import as_rows_of, next_key
+from tiffin.operators.rows import as_rows_of, last_keys, next_key
 from tiffin.operators.trips import open_trips, trips
 from tiffin.plans.joins import lookup, union_all
 from tiffin.plans.ordering import numbered, sequenced
@@ -24,13 +24,22 @@ from tiffin.sources.scratch import materialize
 CONFIRM_OUTCOMES = "confirmation_outcomes"
 SCHEDULING_OUTCOMES = "scheduling_outcomes"
 
+CONFIRM_DECISION = ["request_id", "schedule_id", "reject_code", "rows_updated"]
 
-def dispatch(assigned: DataFrame) -> Changes:
-    """One schedule and one delivery in transit for each row. The courier is recorded on the delivery only."""
+
+def dispatch(assigned: DataFrame, arrived: DataFrame | None = None) -> Changes:
+    """One schedule and one delivery for each row, in transit unless `arrived` lists its `schedule_id`.
+
+    The courier is recorded on the delivery only.
+    """
+    deliveries = assigned.withColumn("status", F.lit(IN_TRANSIT))
+    if arrived is not None:
+        delivered = arrived.select("schedule_id", F.lit(DELIVERED).alias("status"))
+        deliveries = assigned.join(delivered, "schedule_id", "left").fillna(IN_TRANSIT, ["status"])
     return Changes(
         append={
             "schedules": as_rows_of("schedules", assigned.drop("courier_id")),
-            "deliveries": as_rows_of("deliveries", assigned.withColumn("status", F.lit(IN_TRANSIT))),
+            "deliveries": as_rows_of("deliveries", deliveries),
         }
     )
 
@@ -42,11 +51,11 @@ def create_deliveries(tables: Tables) -> Changes:
     dated = waiting.withColumn("delivery_date", delivery_date("slot", "ordered_at"))
     queue, fleet = side_by_side(
         lambda: sequenced(dated.drop("slot", "portions", "total_price"), ["ordered_at", "order_id"]),
-        lambda: with_precomputed(tables, busy_couriers, roster),
+        lambda: with_precomputed(tables, busy_couriers, roster, last_keys),
     )
     due = queue.where("delivery_date is not null")
     assigned = materialize(assign_couriers(due, shortlist(fleet, due)), "assigned")
-    keys = {key_of(table): next_key(tables, table, "number") for table in ("schedules", "deliveries")}
+    keys = {key_of(table): next_key(fleet, table, "number") for table in ("schedules", "deliveries")}
     booked = numbered(assigned.where(ACCEPTED), [], "number").withColumns(keys)
     undated = queue.where("delivery_date is null").withColumn("reject_code", F.lit("INVALID_SLOT"))
     outcomes = union_all([booked, assigned.where(f"not {ACCEPTED}"), undated]).drop("position", "number")
@@ -55,10 +64,10 @@ def create_deliveries(tables: Tables) -> Changes:
 
 
 def decide_confirmations(tables: Tables, requests: DataFrame, order: Sequence[str] = BY_TIME) -> DataFrame:
-    """Add `reject_code` and `rows_updated` to confirmations. Per schedule, the first that is not early succeeds.
+    """Add `reject_code`, `rows_updated` and the schedule's `due_date` to confirmations.
 
-    A schedule's status is the greatest of its deliveries' statuses. The winner is found by aggregation, so a flood of
-    requests for one schedule is never sorted.
+    Per schedule, the first that is not early succeeds. A schedule's status is the greatest of its deliveries' statuses.
+    The winner is found by aggregation, so a flood of requests for one schedule is never sorted.
     """
     is_done = f"bool_or({IS_DELIVERED}) and not bool_or(lower(status) > '{DELIVERED}')"
     asked = requests.select("schedule_id").distinct()
@@ -75,13 +84,30 @@ def decide_confirmations(tables: Tables, requests: DataFrame, order: Sequence[st
         .groupBy(*states.columns)
         .agg(F.expr("min(if(request_date >= delivery_date and not done, first, null)).request_id as winner"))
     )
+    return _with_verdict(lookup(requests, winners, "schedule_id"), requests.columns)
+
+
+def decide_new_confirmations(requests: DataFrame, bookings: DataFrame) -> DataFrame:
+    """As `decide_confirmations`, for sequenced `requests` that name schedules booked in the same sequence.
+
+    `bookings` has `(schedule_id, delivery_date, taker)`, where `taker` is the position of the order.
+    """
+    found = lookup(requests, bookings, "schedule_id").withColumn("trips", F.expr("if(taker < position, 1L, null)"))
+    found = found.withColumn("delivery_date", F.expr("if(trips = 1, delivery_date, null)"))
+    in_time = found.where("delivery_date <= to_date(requested_at)")
+    winners = in_time.groupBy("schedule_id").agg(F.min_by("request_id", "position").alias("winner"))
+    return _with_verdict(lookup(found, winners, "schedule_id"), [*requests.columns, "taker"])
+
+
+def _with_verdict(requests: DataFrame, kept: Sequence[str]) -> DataFrame:
     reject_code = first_label(
         SCHEDULE_NOT_FOUND="trips is null",
         FUTURE_DELIVERY="delivery_date > to_date(requested_at)",
         ALREADY_CONFIRMED="request_id is distinct from winner",
     )
-    checked = lookup(requests, winners, "schedule_id").withColumn("reject_code", reject_code)
-    return checked.selectExpr(*requests.columns, "reject_code", f"if({ACCEPTED}, trips, 0) as rows_updated")
+    checked = requests.withColumn("reject_code", reject_code)
+    rows_updated = f"if({ACCEPTED}, trips, 0) as rows_updated"
+    return checked.selectExpr(*kept, "reject_code", rows_updated, "delivery_date as due_date")
 
 
 def confirm_deliveries(tables: Tables, requests: DataFrame, order: Sequence[str] = BY_TIME) -> Changes:

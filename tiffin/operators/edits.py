@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.payload import default_text, is_named, typed_value, violations, with_payload_entries
 from tiffin.model import PAYLOAD_FIELDS, Field
-from tiffin.plans.joins import spread, union_all
+from tiffin.plans.joins import spread
 
 IS_INVALID = "violations != ''"
 
+_CONTENT = ["edit_id", "edited_at", "table_name", "kind", "payload"]
+
 
 def _chosen(log: DataFrame, tables: Iterable[str], *kinds: str) -> DataFrame:
     return log.where(F.col("table_name").isin(*tables) & F.col("kind").isin(*kinds))
@@ -24,8 +26,8 @@ def edits_of(log: DataFrame, tables: Iterable[str], *kinds: str) -> DataFrame:
 
 
 def _opened(edits: DataFrame, fields: Iterable[Field] = ()) -> DataFrame:
-    """Parsing costs far more than reading, so the edits are spread evenly first. Copies are dropped afterwards."""
-    return with_payload_entries(spread(edits), fields)
+    """Parsing costs far more than reading, so the edits are spread first, by id, which also drops their copies."""
+    return with_payload_entries(spread(edits, "edit_id").distinct(), fields)
 
 
 def read_payloads(log: DataFrame, table: str, kind: str) -> DataFrame:
@@ -37,22 +39,18 @@ def read_payloads(log: DataFrame, table: str, kind: str) -> DataFrame:
     fields = PAYLOAD_FIELDS[table]
     values = ", ".join(f"{typed_value(field, fill_default=kind == 'insert')} as {field.name}" for field in fields)
     added = [f"struct({values}) as values", "payload_keys as named", f"{violations(fields)} as violations"]
-    return _opened(_chosen(log, [table], kind), fields).selectExpr(*log.columns, *added).distinct()
+    return _opened(_chosen(log, [table], kind), fields).selectExpr(*log.columns, *added)
 
 
 def check_columns(log: DataFrame) -> DataFrame:
     """One row per insert or update and column that breaks a not-null, enum, length or range rule."""
-    checked = union_all(
-        _opened(_chosen(log, [table], "insert", "update"), fields).selectExpr(
-            "edit_id", "table_name", f"{violations(fields)} as violations"
-        )
-        for table, fields in PAYLOAD_FIELDS.items()
-    )
+    by_table = " ".join(f"when '{table}' then {violations(fields)}" for table, fields in PAYLOAD_FIELDS.items())
+    by_name = {field.name: field for fields in PAYLOAD_FIELDS.values() for field in fields}
+    findings = f"explode_outer(str_to_map(case table_name {by_table} end)) as (column_name, reject_code)"
     return (
-        checked.selectExpr("*", "explode(str_to_map(violations)) as (column_name, reject_code)")
+        _opened(_chosen(log.select(*_CONTENT), PAYLOAD_FIELDS, "insert", "update"), by_name.values())
+        .selectExpr("edit_id", findings, "table_name")
         .where("reject_code is not null")
-        .select("edit_id", "column_name", "table_name", "reject_code")
-        .distinct()
     )
 
 
@@ -64,9 +62,8 @@ def apply_defaults(log: DataFrame) -> DataFrame:
         for table, field in defaults
     )
     return (
-        _opened(_chosen(log, dict(defaults), "insert"))
+        _opened(_chosen(log.select(*_CONTENT), dict(defaults), "insert"))
         .selectExpr("edit_id", "table_name", f"stack({len(defaults)}, {entries}) as (column_name, default_value)")
         .where("default_value is not null")
         .select("edit_id", "column_name", "table_name", "default_value")
-        .distinct()
     )

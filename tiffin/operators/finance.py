@@ -43,7 +43,7 @@ def receipts(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _priced_dishes(menus: DataFrame) -> DataFrame:
+def priced_dishes(menus: DataFrame) -> DataFrame:
     """Each dish with `above_average`. Comparing price times count with the total keeps the mean exact."""
     price = "cast(price as decimal(19))"
     above = F.expr(price) * scalar(menus, "count(*)") > scalar(menus, f"sum({price})")
@@ -53,7 +53,7 @@ def _priced_dishes(menus: DataFrame) -> DataFrame:
 def menu_recap_status(tables: Tables, requests: DataFrame) -> DataFrame:
     """Add to recap requests the dish's `order_count` and `above_average`. A dish nobody ordered is rejected."""
     counts = tables["meal_orders"].groupBy("menu_id").agg(F.count("*").alias("order_count"))
-    dishes = counts.join(_priced_dishes(tables["menus"]), "menu_id", "full")
+    dishes = counts.join(priced_dishes(tables["menus"]), "menu_id", "full")
     answered = lookup(requests, dishes, "menu_id").fillna(0, ["order_count"])
     return answered.withColumn("reject_code", first_label(NO_ORDERS="order_count = 0"))
 
@@ -61,7 +61,7 @@ def menu_recap_status(tables: Tables, requests: DataFrame) -> DataFrame:
 def above_average_orders(tables: Tables, requests: DataFrame) -> DataFrame:
     """The orders of those requested dishes whose current price is above the catalogue's mean."""
     requested = requests.select("menu_id").distinct()
-    dear = _priced_dishes(tables["menus"]).where("above_average").join(requested, "menu_id", "left_semi")
+    dear = priced_dishes(tables["menus"]).where("above_average").join(requested, "menu_id", "left_semi")
     orders = lookup(tables["meal_orders"], dear, "menu_id", "left_semi")
     return orders.select("order_id", "user_id", "menu_id", "total_price")
 
@@ -71,20 +71,29 @@ def _first_deliveries(tables: Tables) -> DataFrame:
 
 
 def revenue_rollup(tables: Tables) -> DataFrame:
-    """Booked and delivered revenue by month, slot and dish, with subtotals at each coarser grain."""
+    """Booked and delivered revenue by month, slot and dish, with subtotals at each coarser grain.
+
+    Orders are first summed per customer at the finest grain, so only those sums are expanded to the four grains.
+    """
     groups = ["month_start", "slot", "menu_id"]
+    measures = {
+        "order_count": "1L",
+        "portions": "portions",
+        "booked_revenue": "total_price",
+        "delivered_revenue": "if(delivered_on is null, 0, total_price)",
+    }
+    order_count, *amounts = (F.sum(name).alias(name) for name in measures)
     totals = (
         tables["meal_orders"]
         .join(_first_deliveries(tables), "order_id", "left")
-        .withColumns({"month_start": month_start("ordered_at"), "slot": F.lower("slot")})
+        .groupBy(month_start("ordered_at").alias("month_start"), F.lower("slot").alias("slot"), "menu_id", "user_id")
+        .agg(*(F.expr(f"sum({measure}) as {name}") for name, measure in measures.items()))
         .rollup(*groups)
         .agg(
             F.expr("array('DISH', 'SLOT', 'MONTH', 'TOTAL')[bit_count(grouping_id())] as grain"),
-            F.count("*").alias("order_count"),
+            order_count,
             F.count_distinct("user_id").alias("customers"),
-            F.sum("portions").alias("portions"),
-            F.sum("total_price").alias("booked_revenue"),
-            F.expr("sum(if(delivered_on is null, 0, total_price)) as delivered_revenue"),
+            *amounts,
         )
     )
     return totals.selectExpr("grain", "* except (grain)")

@@ -15,7 +15,7 @@ from tiffin.operators.edits import IS_INVALID, read_payloads
 from tiffin.operators.logs import BY_EDIT_TIME, unanswered
 from tiffin.operators.orders import standings
 from tiffin.operators.rationing import admit_on_stock
-from tiffin.operators.rows import as_rows_of, next_key
+from tiffin.operators.rows import as_rows_of, last_keys, next_key
 from tiffin.operators.stock import dish_needs
 from tiffin.plans.joins import lookup, union_all
 from tiffin.plans.ordering import sequenced, totals_before
@@ -64,7 +64,7 @@ def import_orders(tables: Tables, log: DataFrame) -> Changes:
 
     An order gets a schedule if it has a date, and a delivery if it has a courier too.
     """
-    tables = with_precomputed(tables, blocked_dishes, standings, dish_needs)
+    tables = with_precomputed(tables, blocked_dishes, standings, dish_needs, last_keys)
     queue = sequenced(_checked_imports(tables, unanswered(log, tables, IMPORT_OUTCOMES)), BY_EDIT_TIME)
     decided = admit_on_stock(tables, queue, MISSING_PARENT="is_orphan", OUT_OF_RANGE="total_price is null")
     decided = materialize(decided.drop("is_orphan"), "decided")

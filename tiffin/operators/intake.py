@@ -10,7 +10,7 @@ from tiffin.functions.labels import blank_if_rejected, first_label
 from tiffin.functions.nutrition import TOLERANCE_KCAL, energy_need, intake_status
 from tiffin.model import Tables
 from tiffin.operators.derived import derived
-from tiffin.operators.trips import scheduled_orders, within_dates
+from tiffin.operators.trips import on_dates, scheduled_orders, within_dates
 from tiffin.plans.joins import lookup
 from tiffin.plans.ordering import sequenced, totals_before
 
@@ -40,26 +40,36 @@ def with_scheduled_kcal(rows: DataFrame, tables: Tables, date: str) -> DataFrame
     return lookup(rows, days, ["user_id", date]).fillna(0, ["scheduled_kcal"])
 
 
-def remaining_calories(tables: Tables, days: DataFrame) -> DataFrame:
-    """Add to rows with a `user_id` and a `for_date` the user's name, target, and scheduled and remaining calories."""
+def day_facts(tables: Tables, days: DataFrame) -> DataFrame:
+    """Add to rows with a `user_id` and a `for_date` the user's name, target and scheduled calories."""
     names = tables["users"].select("user_id", "user_name")
-    people = tables["targets"].select("user_id", "target_kcal").join(names, "user_id", "left")
+    people = tables["targets"].select("user_id", "target_kcal").join(names, "user_id", "full")
+    nearby = within_dates(tables, on_dates(days, "for_date"))
+    return with_scheduled_kcal(lookup(days, people, "user_id"), nearby, "for_date")
+
+
+def with_remaining_kcal(facts: DataFrame) -> DataFrame:
     return (
-        with_scheduled_kcal(lookup(days, people, "user_id"), within_dates(tables, days, "for_date"), "for_date")
-        .withColumn("reject_code", first_label(NO_TARGET="target_kcal is null"))
-        .withColumns(blank_if_rejected("scheduled_kcal"))
+        facts.withColumn("reject_code", first_label(NO_TARGET="target_kcal is null"))
+        .withColumns(blank_if_rejected("user_name", "scheduled_kcal"))
         .withColumn("remaining_kcal", F.expr("target_kcal - scheduled_kcal"))
     )
 
 
+def with_analysis(remaining: DataFrame) -> DataFrame:
+    """Classify each day by its `remaining_kcal`, which becomes `gap_kcal`, and put the finding into words."""
+    gaps = remaining.withColumnRenamed("remaining_kcal", "gap_kcal")
+    return gaps.withColumn("status", intake_status()).withColumn("analysis", F.expr(ANALYSIS))
+
+
+def remaining_calories(tables: Tables, days: DataFrame) -> DataFrame:
+    """The `day_facts` with the calories that remain, or `NO_TARGET`."""
+    return with_remaining_kcal(day_facts(tables, days))
+
+
 def daily_fulfilment(tables: Tables, days: DataFrame) -> DataFrame:
-    """Classify the day of each row with a `user_id` and a `for_date`, and put the finding into words."""
-    return (
-        remaining_calories(tables, days)
-        .withColumnRenamed("remaining_kcal", "gap_kcal")
-        .withColumn("status", intake_status())
-        .withColumn("analysis", F.expr(ANALYSIS))
-    )
+    """Classify the day of each row with a `user_id` and a `for_date`."""
+    return with_analysis(remaining_calories(tables, days))
 
 
 def classified_days(tables: Tables) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.payload import broken_rules
-from tiffin.model import FOREIGN_KEYS, STORED_TABLES, ForeignKey, Tables, fields_of, foreign_keys_of, key_of
+from tiffin.model import FOREIGN_KEYS, STORED_TABLES, ForeignKey, Tables, columns_of, fields_of, foreign_keys_of, key_of
 from tiffin.plans.joins import lookup, union_all
 
 
@@ -18,8 +20,8 @@ def parent_keys(tables: Tables, link: ForeignKey) -> DataFrame:
     return parents.selectExpr(f"{key_of(link.parent)} as {link.column}")
 
 
-def _orphans(rows: DataFrame, parents: Tables, link: ForeignKey) -> DataFrame:
-    values = rows.selectExpr(f"{key_of(link.table)} as row_id", f"{link.column} as missing_value")
+def _orphans(rows: DataFrame, parents: Tables, link: ForeignKey, row_id: str | None = None) -> DataFrame:
+    values = rows.selectExpr(f"{row_id or key_of(link.table)} as row_id", f"{link.column} as missing_value")
     known = parent_keys(parents, link).toDF("missing_value")
     orphans = lookup(values.where("missing_value is not null"), known, "missing_value", "left_anti")
     return orphans.selectExpr(f"'{link.table}' as table_name", f"'{link.column}' as column_name", "*")
@@ -36,7 +38,7 @@ def duplicate_keys(tables: Tables) -> DataFrame:
     return union_all(keys).groupBy("table_name", "key_value").agg(F.count("*").alias("holders")).where("holders > 1")
 
 
-def column_violations(rows: DataFrame, table: str) -> DataFrame:
+def column_violations(rows: DataFrame, table: str, row_id: str | None = None) -> DataFrame:
     """`(row_id, column_name, reject_code)` for each value in `rows` that breaks a rule declared for `table`."""
     findings = []
     for field in fields_of(table):
@@ -45,18 +47,25 @@ def column_violations(rows: DataFrame, table: str) -> DataFrame:
     entries = ", ".join(f"'{name}', '{code}', {condition}" for name, code, condition in findings)
     return (
         rows.where(" or ".join(condition for _, _, condition in findings))
-        .selectExpr(key_of(table), f"stack({len(findings)}, {entries})")
+        .selectExpr(row_id or key_of(table), f"stack({len(findings)}, {entries})")
         .toDF("row_id", "column_name", "reject_code", "broken")
         .where("broken")
         .drop("broken")
     )
 
 
-def constraint_violations(rows: DataFrame, table: str, parents: Tables) -> DataFrame:
-    """One `(row_id, column_name, reject_code)` per row that breaks a constraint. A bad value outranks a lost parent."""
-    findings = [column_violations(rows, table)] + [
-        _orphans(rows, parents, link).selectExpr("row_id", "column_name", "'MISSING_PARENT' as reject_code")
+def constraint_violations(
+    rows: DataFrame, table: str, parents: Tables, only: Collection[str] | None = None, row_id: str | None = None
+) -> DataFrame:
+    """One `(row_id, column_name, reject_code)` per row that breaks a constraint, on any column or `only` on these.
+
+    A bad value outranks a lost parent. Rows go by their key, unless `row_id` names another column.
+    """
+    checked = list(only or columns_of(table))
+    findings = [column_violations(rows, table, row_id).where(F.col("column_name").isin(checked))] + [
+        _orphans(rows, parents, link, row_id).selectExpr("row_id", "column_name", "'MISSING_PARENT' as reject_code")
         for link in foreign_keys_of(table)
+        if link.column in checked
     ]
     first = F.expr("min(struct(reject_code = 'MISSING_PARENT', column_name, reject_code)) as first")
     return union_all(findings).groupBy("row_id").agg(first).select("row_id", "first.column_name", "first.reject_code")

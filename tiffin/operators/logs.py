@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tiffin.functions.labels import ACCEPTED
 from tiffin.model import Tables
-from tiffin.plans.joins import lookup
+from tiffin.plans.joins import lookup, near_keys
 
 REQUEST_ARGUMENTS = {
     "order": ("user_id", "menu_id", "slot", "portions"),
@@ -37,10 +39,23 @@ def unanswered(rows: DataFrame, tables: Tables, outcomes: str) -> DataFrame:
     """The log rows, identified by their first column, that have no entry yet in the table `outcomes`.
 
     Outcomes are published together with their effects. So this one test covers both a copy that arrives late
-    and a job that is run again on its own output. A small batch has the outcomes scanned, but not shuffled.
+    and a job that is run again on its own output. Only the outcomes with ids near those of `rows` are read.
     """
     if outcomes not in tables:
         return rows
     key = rows.columns[0]
-    seen = tables[outcomes].select(key).join(rows.select(key).distinct(), key, "left_semi")
-    return lookup(rows, seen, key, "left_anti")
+    return lookup(rows, tables[outcomes].where(near_keys(rows, key)).select(key), key, "left_anti")
+
+
+def with_log_date(outcomes: DataFrame, time: str) -> DataFrame:
+    """Add `logged_on`, the date of `time`. Parquet files can be skipped by a date, but not by a time without zone."""
+    return outcomes.withColumn("logged_on", F.to_date(time))
+
+
+def with_later_outcomes(fresh: DataFrame, tables: Tables, outcomes: str, key: str) -> DataFrame:
+    """`fresh` outcomes, and the published ones that could outrank them: those of the same `key` that are no older."""
+    if outcomes not in tables:
+        return fresh
+    accepted = fresh.where(ACCEPTED)
+    recent = tables[outcomes].where(F.col("logged_on") >= F.lit(accepted.agg(F.min("logged_on")).first()[0]))
+    return fresh.unionByName(lookup(recent, accepted.select(key).distinct(), key, "left_semi"))

@@ -21,8 +21,13 @@ def subscribers_with_target(tables: Tables) -> DataFrame:
 
 def safe_menus(tables: Tables, days: DataFrame) -> DataFrame:
     """Pair rows that have a `user_id` and a `for_date` with every safe dish of which one portion still fits the day."""
-    budgets = remaining_calories(tables, days).where(f"{ACCEPTED} and user_name is not null")
-    budgets = spread(with_blocked_dishes(budgets, tables), *days.columns)
+    return suitable_dishes(tables, remaining_calories(tables, days))
+
+
+def suitable_dishes(tables: Tables, budgets: DataFrame) -> DataFrame:
+    """Pair the `remaining_calories` of known users with the dishes that are safe for them and fit."""
+    known = budgets.where(f"{ACCEPTED} and user_name is not null")
+    budgets = spread(with_blocked_dishes(known, tables), *budgets.columns)
     dishes = tables["menus"].select("menu_id", "menu_name", "kcal", "price")
     fitting = join_at_most(budgets, "remaining_kcal", dishes, "kcal")
     return fitting.where(f"not {IS_BLOCKED}").drop("blocked", "reject_code")

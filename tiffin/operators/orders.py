@@ -8,28 +8,30 @@ from pyspark.sql import functions as F
 from tiffin.functions.clock import delivery_date
 from tiffin.functions.labels import ACCEPTED, IS_SUBSCRIBED, blank_if_rejected, first_label
 from tiffin.model import Tables
-from tiffin.operators.allergens import (
-    IS_BLOCKED,
-    allergen_conflicts,
-    blocked_dishes,
-    with_allergic,
-    with_blocked_dishes,
-)
+from tiffin.operators.allergens import IS_BLOCKED, allergen_conflicts, blocked_by_user
 from tiffin.operators.couriers import with_free_count
 from tiffin.operators.derived import derived, with_precomputed
 from tiffin.operators.intake import with_scheduled_kcal
-from tiffin.operators.stock import dish_needs, portion_limits
-from tiffin.operators.trips import within_dates
-from tiffin.plans.joins import join_at_most, lookup, spread
-from tiffin.sources.scratch import materialize_all
-
-OVER_TARGET = "order_kcal > target_kcal - scheduled_kcal"
+from tiffin.operators.stock import portion_limits
+from tiffin.operators.trips import on_dates, within_dates
+from tiffin.plans.joins import join_at_most, lookup, scalar, spread
+from tiffin.session import side_by_side
+from tiffin.sources.scratch import materialize
+
+# Calories beyond 64 bits are null, and over any target unless they are negative.
+OVER_TARGET = "coalesce(order_kcal > target_kcal - scheduled_kcal, kcal > 0)"
+BEYOND_64_BITS = "total_price is null or order_kcal is null"
 BEYOND_STOCK = "(portions < fewest_portions or portions > most_portions) is true"
 
 
+def deliverable_dates(requests: DataFrame) -> str:
+    """A SQL condition for the dates on which order `requests` can be delivered."""
+    return on_dates(requests, "to_date(requested_at)", "date_add(to_date(requested_at), 1)")
+
+
 def near_orders(tables: Tables, requests: DataFrame) -> Tables:
     """`tables` with only the schedules of the dates on which `requests` can be delivered."""
-    return within_dates(tables, requests, "to_date(requested_at)", "date_add(to_date(requested_at), 1)")
+    return within_dates(tables, deliverable_dates(requests))
 
 
 def delivery_dates(requests: DataFrame) -> DataFrame:
@@ -37,23 +39,30 @@ def delivery_dates(requests: DataFrame) -> DataFrame:
     return requests.withColumn("delivery_date", delivery_date("slot", "requested_at"))
 
 
-def price_orders(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Add the dish's `price`, and the `total_price` and `order_kcal` of all portions; null if beyond 64 bits."""
-    priced = lookup(requests, tables["menus"].select("menu_id", "price", "kcal"), "menu_id")
-    totals = {"total_price": F.try_multiply("price", "portions"), "order_kcal": F.try_multiply("kcal", "portions")}
-    return priced.withColumns(totals).drop("kcal")
+def with_dish(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Add the `price` and `kcal` of one portion of the dish; null for an unknown one."""
+    return lookup(requests, tables["menus"].select("menu_id", "price", "kcal"), "menu_id")
 
 
-def quote_orders(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Date and price each order request, or give it a `reject_code` if it makes no sense in itself."""
+def price_orders(requests: DataFrame, **more_rules: str) -> DataFrame:
+    """Date and total requests that have their dish's figures, or give them a `reject_code` if they make no sense.
+
+    `total_price` and `order_kcal` are null beyond 64 bits. `more_rules` are further conditions by reject code.
+    """
+    totals = {"total_price": F.try_multiply("price", "portions"), "order_kcal": F.try_multiply("kcal", "portions")}
     reject_code = first_label(
         INVALID_PORTIONS="portions is null or portions < 1",
         INVALID_SLOT="delivery_date is null",
         MENU_NOT_FOUND="price is null",
-        OUT_OF_RANGE="total_price is null or order_kcal is null",
+        **more_rules,
     )
-    quoted = price_orders(tables, delivery_dates(requests)).withColumn("reject_code", reject_code)
-    return quoted.withColumns(blank_if_rejected("delivery_date", "total_price", "order_kcal"))
+    priced = delivery_dates(requests).withColumns(totals).withColumn("reject_code", reject_code)
+    return priced.withColumns(blank_if_rejected("delivery_date", *totals))
+
+
+def quote_orders(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Date and price each order request. A total beyond 64 bits cannot be quoted, and is `OUT_OF_RANGE`."""
+    return price_orders(with_dish(tables, requests), OUT_OF_RANGE=BEYOND_64_BITS)
 
 
 @derived
@@ -63,6 +72,12 @@ def standings(tables: Tables) -> DataFrame:
     return accounts.join(tables["targets"].select("user_id", "target_kcal"), "user_id", "full")
 
 
+@derived
+def profiles(tables: Tables) -> DataFrame:
+    """All that an order needs to know of its user, in one row: the `standings` and the `blocked` dishes."""
+    return standings(tables).join(blocked_by_user(tables), "user_id", "left")
+
+
 def check_eligibility(tables: Tables, requests: DataFrame) -> DataFrame:
     """Check subscription, then target. An unknown user passes the first test and is decided by the second."""
     return lookup(requests, standings(tables), "user_id").withColumns(
@@ -89,15 +104,22 @@ def check_allergens(tables: Tables, requests: DataFrame) -> DataFrame:
 
 
 def order_facts(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Quote each request and add all that the tables say about its user and its date."""
-    facts = with_allergic(lookup(quote_orders(tables, requests), standings(tables), "user_id"), tables)
+    """Price each request and add all that the tables say about its user and its date.
+
+    The requests are shuffled twice at most: by user, and by user and date.
+    """
+    facts = lookup(price_orders(with_dish(tables, requests)), profiles(tables), "user_id")
+    facts = facts.withColumn("allergic", F.expr(IS_BLOCKED)).drop("blocked")
     return with_free_count(with_scheduled_kcal(facts, tables, "delivery_date"), tables)
 
 
 def screen_orders(tables: Tables, requests: DataFrame) -> DataFrame:
     """The first rule that each request would break if it were the only one."""
-    tables = near_orders(tables, requests)
-    facts = lookup(order_facts(tables, requests), portion_limits(tables), "menu_id")
+    # Once stored, the limits have a measured size, so Spark broadcasts them without first shuffling the requests.
+    limits, nearby = side_by_side(
+        lambda: portion_limits(with_precomputed(tables, portion_limits)), lambda: near_orders(tables, requests)
+    )
+    facts = lookup(order_facts(nearby, requests), limits, "menu_id")
     broken = first_label(
         NO_TARGET="target_kcal is null",
         CALORIE_CAP=OVER_TARGET,
@@ -106,6 +128,7 @@ def screen_orders(tables: Tables, requests: DataFrame) -> DataFrame:
         OUT_OF_STOCK=BEYOND_STOCK,
         MISSING_PARENT="subscribed is null",
         NO_COURIER="free_couriers = 0",
+        OUT_OF_RANGE=BEYOND_64_BITS,
     )
     return facts.withColumn("reject_code", F.coalesce("reject_code", broken))
 
@@ -113,33 +136,32 @@ def screen_orders(tables: Tables, requests: DataFrame) -> DataFrame:
 def substitute_dishes(tables: Tables, requests: DataFrame) -> DataFrame:
     """For requests refused over their dish: how many other dishes would pass, and the one nearest in price.
 
-    Candidates are reduced in the task that finds them, so they are never shuffled.
+    The catalogue is searched once for all requests with the same blocked dishes, portions, allowance and price.
     """
-    tables = with_precomputed(tables, blocked_dishes, dish_needs, standings)
+    tables = with_precomputed(tables, profiles, portion_limits)
+    dishes = tables["menus"].select("menu_id", "price", "kcal").join(portion_limits(tables), "menu_id", "left")
     refused = screen_orders(tables, requests).where("reject_code in ('CALORIE_CAP', 'ALLERGEN', 'OUT_OF_STOCK')")
     left = "(target_kcal - scheduled_kcal)"
-    refused = refused.selectExpr(
-        "request_id",
-        "reject_code",
-        "user_id",
-        "portions",
-        "price as asked_price",
-        f"({left} - pmod({left}, portions)) div portions as kcal_per_portion",
-        "subscribed and free_couriers > 0 as can_be_served",
+    # Every allowance that covers the richest dish finds the same.
+    allowance = F.least(F.expr(f"({left} - pmod({left}, portions)) div portions"), scalar(tables["menus"], "max(kcal)"))
+    blocked = F.expr("coalesce(map_entries(blocked), array()) as blocked")
+    search = F.struct(blocked, "portions", allowance.alias("allowance"), F.col("price").alias("asked_price"))
+    refused = lookup(refused, profiles(tables).select("user_id", "blocked"), "user_id").select(
+        "request_id", "reject_code", F.when(F.expr("subscribed and free_couriers > 0"), search).alias("search")
     )
-    dishes = tables["menus"].select("menu_id", "price", "kcal").join(portion_limits(tables), "menu_id", "left")
-    refused, dishes = materialize_all(refused=refused, dishes=dishes)
-    hopeful = spread(with_blocked_dishes(refused.where("can_be_served"), tables), "request_id")
+    refused = materialize(refused, "refused")
+    searches = spread(refused.select("search").dropna(), "search").distinct()
+    searches = searches.select("search", "search.*").withColumn("blocked", F.map_from_entries("blocked"))
     offers = (
-        join_at_most(hopeful, "kcal_per_portion", dishes, "kcal")
+        join_at_most(searches, "allowance", dishes, "kcal")
         .where(f"not ({BEYOND_STOCK} or {IS_BLOCKED})")
-        .groupBy("request_id")
+        .groupBy("search")
         .agg(F.count("*").alias("candidates"), F.expr("min(struct(abs(price - asked_price), price, menu_id)) as best"))
     )
-    return refused.join(offers, "request_id", "left").selectExpr(
+    return lookup(refused, offers, "search").selectExpr(
         "request_id",
         "reject_code",
         "coalesce(candidates, 0) as candidates",
         "best.menu_id as substitute_menu_id",
-        "(best.price - asked_price) * portions as price_change",
+        "(best.price - search.asked_price) * search.portions as price_change",
     )

@@ -25,23 +25,29 @@ def _generations() -> Iterator[tuple[str, ...]]:
         order.done(*ready)
 
 
-def _described(faulty: DataFrame, table: str) -> DataFrame:
+def described(faulty: DataFrame, table: str, *kept: str) -> DataFrame:
+    """Rows with a `column_name` and a `reject_code` as they are listed in quarantine, their values as JSON."""
     row = f"to_json(struct({', '.join(columns_of(table))})) as row"
     source = (f"'{table}' as table_name", f"{key_of(table)} as row_id")
-    return faulty.selectExpr(*source, "column_name", "reject_code", row)
+    return faulty.selectExpr(*kept, *source, "column_name", "reject_code", row)
 
 
-def sift(tables: Tables) -> Changes:
-    """Replace the stored tables by their sound rows, and list the others with the reason and the row as JSON."""
-    kept, removed = {}, []
+def sort_out(tables: Tables, row_id: str | None = None) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """By table, the sound rows and the others with their reason. Rows go by their key, or by the column `row_id`."""
+    kept, faulty = {}, {}
     for generation in _generations():
-        found = materialize_all(**{table: constraint_violations(tables[table], table, kept) for table in generation})
-        for table, faults in zip(generation, found):
-            key = key_of(table)
+        checks = {table: constraint_violations(tables[table], table, kept, row_id=row_id) for table in generation}
+        for table, faults in zip(generation, materialize_all(**checks)):
+            key = row_id or key_of(table)
             faults = faults.withColumnRenamed("row_id", key)
-            kept[table] = tables[table].join(faults, key, "left_anti")
-            removed.append(_described(tables[table].join(faults, key), table))
-    return Changes(replace={**kept, QUARANTINE: union_all(removed)})
+            kept[table], faulty[table] = tables[table].join(faults, key, "left_anti"), tables[table].join(faults, key)
+    return kept, faulty
+
+
+def sift(tables: Tables) -> Changes:
+    """Replace the stored tables by their sound rows, and list the others with the reason and the row as JSON."""
+    kept, faulty = sort_out(tables)
+    return Changes(replace={**kept, QUARANTINE: union_all(described(rows, table) for table, rows in faulty.items())})
 
 
 def summary(tables: Tables) -> DataFrame:

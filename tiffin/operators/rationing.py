@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 from tiffin.functions.labels import ACCEPTED, first_label
 from tiffin.functions.stock import most_portions
 from tiffin.model import Tables
-from tiffin.operators.orders import OVER_TARGET
+from tiffin.operators.orders import BEYOND_64_BITS, OVER_TARGET
 from tiffin.operators.stock import dish_needs
-from tiffin.plans.admission import refusals
+from tiffin.plans.admission import contested, refusals
 from tiffin.plans.joins import lookup, union_all
 from tiffin.sources.scratch import materialize
 
 # In order of precedence: an order that breaks several rules is refused under the first.
 RULES = ("CALORIE_CAP", "NOT_SUBSCRIBED", "ALLERGEN", "OUT_OF_STOCK", "MISSING_PARENT", "NO_COURIER", "OUT_OF_RANGE")
 
-# How an order claims from the pools of each limited rule: SQL for the pool, period, demand and capacity.
+# How an order claims from the pools of each limited rule: SQL for the pool, period, demand and capacity. A day has one
+# calorie pool for each `epoch` in which no dish changes its calories.
 _CLAIMS = {
-    "CALORIE_CAP": ("user_id", "unix_date(delivery_date)", "order_kcal", "target_kcal - scheduled_kcal"),
-    "OUT_OF_STOCK": ("stock_id", "0", "amount * portions", "balance"),
-    "NO_COURIER": ("0L", "unix_date(delivery_date)", "1L", "free_couriers"),
+    "CALORIE_CAP": ("user_id", "shiftleft(epoch, 32) + unix_date(delivery_date)", "order_kcal", "kcal_left"),
+    "OUT_OF_STOCK": ("stock_id", "0L", "amount * portions", "balance"),
+    "NO_COURIER": ("0L", "bigint(unix_date(delivery_date))", "1L", "free_couriers"),
 }
+_UNLIMITED = 2**62
 
 
 def _first_rule(**conditions: str) -> Column:
@@ -68,9 +70,24 @@ def _claims(queue: DataFrame, rule: str) -> DataFrame:
     return claims.toDF("position", "refused_by", "rule", "pool", "period", "demand", "capacity")
 
 
+def _calorie_claims(queue: DataFrame) -> DataFrame:
+    """Most days have room for all that is asked, and need no claims.
+
+    An order with `later_kcal` also takes that much from its day's later epochs, where it is not tested again.
+    """
+    own = queue.withColumn("kcal_left", F.expr("target_kcal - scheduled_kcal"))
+    if "later_kcal" in queue.columns:
+        carried = queue.selectExpr("* except (epoch, order_kcal)", "inline(later_kcal)", f"{_UNLIMITED} as kcal_left")
+        orders = own.unionByName(carried)
+    else:
+        orders = own.withColumn("epoch", F.expr("0L"))
+    return contested(_claims(orders.where("order_kcal is not null"), "CALORIE_CAP"))
+
+
 def _settle(queue: DataFrame, *rules: str, refilled_rule: int | None = None) -> DataFrame:
     """Fill in the `reject_code` of the rows that have none yet, from `refused_by` and from the pools of `rules`."""
-    failed = refusals(union_all(_claims(queue, rule) for rule in rules), refilled_rule)
+    claims = union_all(_calorie_claims(queue) if rule == "CALORIE_CAP" else _claims(queue, rule) for rule in rules)
+    failed = refusals(claims, refilled_rule, one_claim_each=rules == ("CALORIE_CAP",))
     reject_code = F.coalesce("reject_code", F.get(F.lit(list(RULES)), F.least("refused_by", "rule")))
     settled = queue.join(failed, "position", "left").withColumn("reject_code", reject_code)
     return settled.drop("refused_by", "rule", "scarce_needs", "most_portions")
@@ -78,7 +95,7 @@ def _settle(queue: DataFrame, *rules: str, refilled_rule: int | None = None) ->
 
 def _over_cap_alone(tables: Tables) -> str:
     """SQL for orders that break the cap whatever came before. A dish of negative calories could make room for any."""
-    return OVER_TARGET if tables["menus"].where("kcal < 0").isEmpty() else "false"
+    return OVER_TARGET if tables["menus"].where("kcal < 0").isEmpty() else "order_kcal is null and kcal > 0"
 
 
 def admit_orders(
@@ -87,6 +104,7 @@ def admit_orders(
     """Give each row of sequenced `order_facts` its final `reject_code`.
 
     A user's `target_kcal` may change along the queue, and with `couriers_return` a date's `free_couriers` may grow.
+    If dishes change their calories, rows bring their `epoch`, and as `later_kcal` what they count in later ones.
     """
     refused_by = _first_rule(
         CALORIE_CAP=_over_cap_alone(tables),
@@ -94,6 +112,7 @@ def admit_orders(
         ALLERGEN="allergic",
         MISSING_PARENT="subscribed is null",
         NO_COURIER="free_couriers = 0" if limit_couriers else "false",
+        OUT_OF_RANGE=BEYOND_64_BITS,
     )
     reject_code = F.coalesce("reject_code", first_label(NO_TARGET="target_kcal is null"))
     queue = queue.withColumns({"reject_code": reject_code, "refused_by": refused_by})

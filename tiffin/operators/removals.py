@@ -1,6 +1,7 @@
 """Deleting rows and changing keys, with the actions that the foreign keys declare.
 
 Every edit is checked against the tables as they stand, so the edits of one batch neither enable nor follow one another.
+An edit reaches any table whose key the log has a column for, and for a change of key also one named `new_<key>`.
 """
 
 from __future__ import annotations
@@ -20,13 +21,16 @@ from tiffin.sources.scratch import materialize
 DELETE_OUTCOMES = "delete_outcomes"
 REKEY_OUTCOMES = "rekey_outcomes"
 
-DELETABLE = ("users", "menus", "stock", "recipes", "staff", "meal_orders", "schedules")
-REKEYABLE = ("users", "menus")
-
 _ITSELF = "itself"
 _ROW = ["table_name", "row_id"]
 
 
+def _addressed(log: DataFrame, *prefixes: str) -> list[str]:
+    """The tables whose key is in `log` under all these prefixes. A target has no key of its own, but its user's."""
+    names = (name for name in STORED_TABLES if name != "targets")
+    return [name for name in names if all(prefix + key_of(name) in log.columns for prefix in prefixes)]
+
+
 def _key_columns(table: str, parents: Sequence[str]) -> list[tuple[str, str, str]]:
     """The `(column, parent, action)` of every column of `table` that holds a key of one of `parents`."""
     own = [(key_of(table), table, _ITSELF)] if table in parents else []
@@ -67,7 +71,7 @@ def _with_is_repeat(edits: DataFrame, everything: DataFrame, key: Sequence[str],
     return lookup(edits, firsts, key).withColumn(name, F.expr("edit_id != first.edit_id")).drop("first")
 
 
-def decide_deletes(tables: Tables, log: DataFrame, names: Sequence[str] = DELETABLE) -> DataFrame:
+def decide_deletes(tables: Tables, log: DataFrame, names: Sequence[str]) -> DataFrame:
     """The outcome of each delete from the tables `names`, and the rows that it would cascade to or unlink."""
     named = log.selectExpr("edit_id", "edited_at", "table_name", "kind", f"{_id_column(names)} as row_id")
     edits = edits_of(named, names, "delete")
@@ -91,11 +95,12 @@ def accepted_keys(outcomes: DataFrame, table: str, name: str, *others: str) -> D
 
 def delete_rows(tables: Tables, log: DataFrame) -> Changes:
     """Apply the new deletes. One level is enough, because no table that a delete cascades to has children."""
-    outcomes = materialize(decide_deletes(tables, unanswered(log, tables, DELETE_OUTCOMES)), "deletes")
+    names = _addressed(log, "")
+    outcomes = materialize(decide_deletes(tables, unanswered(log, tables, DELETE_OUTCOMES), names), "deletes")
     remaining = {}
     for table in STORED_TABLES:
         rows = tables[table]
-        for column, parent, action in _key_columns(table, DELETABLE):
+        for column, parent, action in _key_columns(table, names):
             if action in (_ITSELF, CASCADE):
                 rows = lookup(rows, accepted_keys(outcomes, parent, column), column, "left_anti")
             elif action == SET_NULL:
@@ -107,19 +112,24 @@ def delete_rows(tables: Tables, log: DataFrame) -> Changes:
 
 def decide_rekeys(tables: Tables, log: DataFrame) -> DataFrame:
     """The outcome of each change of `row_id` to `new_key`, and the number of rows that would follow it."""
-    keys = [f"{_id_column(REKEYABLE)} as row_id", f"{_id_column(REKEYABLE, 'new_')} as new_key"]
-    edits = edits_of(log.selectExpr("edit_id", "edited_at", "table_name", "kind", *keys), REKEYABLE, "rekey")
+    names = _addressed(log, "", "new_")
+    keys = [f"{_id_column(names)} as row_id", f"{_id_column(names, 'new_')} as new_key"]
+    edits = edits_of(log.selectExpr("edit_id", "edited_at", "table_name", "kind", *keys), names, "rekey")
     target = ["table_name", "new_key"]
     in_use = union_all(
         tables[name].selectExpr(f"'{name}' as table_name", f"{key_of(name)} as new_key", "true as is_in_use")
-        for name in REKEYABLE
+        for name in names
     )
-    checked = lookup(lookup(edits, _mentions(tables, REKEYABLE, edits), _ROW), in_use, target)
+    checked = lookup(lookup(edits, _mentions(tables, names, edits), _ROW), in_use, target)
     checked = _with_is_repeat(_with_is_repeat(checked, edits, _ROW, "repeats_old"), edits, target, "repeats_new")
+    # An orphaned target may hold the new key of a user, whose own target could then not follow them.
+    for key in ("row_id", "new_key"):
+        held = tables["targets"].selectExpr("'users' as table_name", f"user_id as {key}", f"true as {key}_has_target")
+        checked = lookup(checked, held, ["table_name", key])
     reject_code = first_label(
         NOT_FOUND="is_stored is not true",
         NULL_VALUE="new_key is null",
-        DUPLICATE_KEY="is_in_use or repeats_old or repeats_new",
+        DUPLICATE_KEY="is_in_use or repeats_old or repeats_new or (row_id_has_target and new_key_has_target)",
     )
     changed = f"if({ACCEPTED}, restricting + cascading + nulling, 0) as rows_changed"
     decided = checked.withColumn("reject_code", reject_code)
@@ -131,7 +141,7 @@ def rekey_rows(tables: Tables, log: DataFrame) -> Changes:
     outcomes = materialize(decide_rekeys(tables, unanswered(log, tables, REKEY_OUTCOMES)), "rekeys")
     rekeyed = {}
     for table in STORED_TABLES:
-        for column, parent, _ in _key_columns(table, REKEYABLE):
+        for column, parent, _ in _key_columns(table, _addressed(log, "", "new_")):
             rows = lookup(rekeyed.get(table, tables[table]), accepted_keys(outcomes, parent, column, "new_key"), column)
             rekeyed[table] = rows.withColumn(column, F.coalesce("new_key", column)).drop("new_key")
     return Changes(replace=rekeyed, append={REKEY_OUTCOMES: outcomes})

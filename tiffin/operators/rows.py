@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.model import Tables, fields_of, key_of
-from tiffin.plans.joins import scalar
+from tiffin.operators.derived import derived
+from tiffin.plans.joins import scalar, union_all
+
+BOOKING_TABLES = ("meal_orders", "schedules", "deliveries")
 
 
 def as_rows_of(table: str, rows: DataFrame) -> DataFrame:
@@ -16,6 +19,13 @@ def as_rows_of(table: str, rows: DataFrame) -> DataFrame:
     return rows.withColumns(absent).selectExpr(*(f"cast({field.name} as {field.type})" for field in fields))
 
 
+@derived
+def last_keys(tables: Tables) -> DataFrame:
+    """One row with the largest key of each of the `BOOKING_TABLES`, under the key's name; 0 for an empty table."""
+    keys = union_all(tables[table].select(key_of(table)) for table in BOOKING_TABLES)
+    return keys.selectExpr(*(f"coalesce(max({key}), 0) as {key}" for key in keys.columns))
+
+
 def next_key(tables: Tables, table: str, number: str) -> Column:
     """The key of the new row with this `number`, counting on from the largest stored key. Gaps are not reused."""
-    return scalar(tables[table], f"coalesce(max({key_of(table)}), 0)") + F.expr(number)
+    return scalar(last_keys(tables), "struct(*)")[key_of(table)] + F.expr(number)

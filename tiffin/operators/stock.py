@@ -33,6 +33,7 @@ def dish_needs(tables: Tables) -> DataFrame:
     return lookup(amounts, tables["stock"].select("stock_id", "unit", balance().alias("balance")), "stock_id", "inner")
 
 
+@derived
 def portion_limits(tables: Tables) -> DataFrame:
     """Per dish with a recipe: the `fewest_portions` and `most_portions` that the stock covers in one order."""
     limits = [F.max(fewest_portions()).alias("fewest_portions"), F.min(most_portions()).alias("most_portions")]

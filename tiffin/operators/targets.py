@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.labels import ACCEPTED, blank_if_rejected, first_label
 from tiffin.functions.nutrition import MACROS, energy_need, macro_grams
 from tiffin.model import NUTRITIONIST, Changes, Tables, columns_of
-from tiffin.operators.logs import BY_TIME, unanswered
+from tiffin.operators.logs import BY_TIME, unanswered, with_later_outcomes, with_log_date
 from tiffin.plans.joins import lookup
 from tiffin.sources.scratch import materialize
 
@@ -43,11 +43,9 @@ def latest_targets(outcomes: DataFrame) -> DataFrame:
 
 def upsert_targets(tables: Tables, requests: DataFrame) -> Changes:
     """Answer new target requests and store each user's latest target. An older request never replaces a newer one."""
-    outcomes = materialize(compute_targets(tables, unanswered(requests, tables, TARGET_OUTCOMES)), "targets")
-    history = outcomes
-    if TARGET_OUTCOMES in tables:
-        changed_users = outcomes.where(ACCEPTED).select("user_id").distinct()
-        history = outcomes.unionByName(lookup(tables[TARGET_OUTCOMES], changed_users, "user_id", "left_semi"))
+    computed = compute_targets(tables, unanswered(requests, tables, TARGET_OUTCOMES))
+    outcomes = materialize(with_log_date(computed, "requested_at"), "targets")
+    history = with_later_outcomes(outcomes, tables, TARGET_OUTCOMES, "user_id")
     return Changes(
         upsert={"targets": latest_targets(history).select(*columns_of("targets"))}, append={TARGET_OUTCOMES: outcomes}
     )

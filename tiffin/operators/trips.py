@@ -5,23 +5,28 @@ from __future__ import annotations
 from collections import ChainMap
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiffin.functions.labels import IS_DELIVERED, IS_IN_TRANSIT
 from tiffin.model import Tables
 from tiffin.operators.derived import derived
-from tiffin.plans.joins import lookup, scalar
+from tiffin.plans.joins import lookup
 
 # The schedules, and what may have been precomputed from them for all dates.
 _DATED = ("schedules", "daily_calories", "open_trips")
 
 
-def within_dates(tables: Tables, rows: DataFrame, first: str, last: str | None = None) -> Tables:
-    """`tables` for the delivery dates from the least `first` to the greatest `last` date of `rows` only.
+def on_dates(rows: DataFrame, *dates: str) -> str:
+    """A SQL condition that `delivery_date` is one of these `dates` of `rows`. The calendar bounds their number."""
+    days = rows.selectExpr(f"explode(array({', '.join(dates)})) as day").selectExpr("collect_set(unix_date(day))")
+    listed = ", ".join(f"date_from_unix_date({day})" for day in sorted(days.first()[0]))
+    return f"delivery_date in ({listed})" if listed else "false"
+
+
+def within_dates(tables: Tables, wanted: str) -> Tables:
+    """`tables` for the delivery dates that the condition `wanted` holds for.
 
     Requests concern a few days and the tables hold the whole history, so this spares most of every join.
     """
-    wanted = F.col("delivery_date").between(scalar(rows, f"min({first})"), scalar(rows, f"max({last or first})"))
     return ChainMap({name: tables[name].where(wanted) for name in _DATED if name in tables}, tables)
 
 

@@ -11,7 +11,7 @@ from tiffin.functions.labels import ACCEPTED, first_label
 from tiffin.model import PAYLOAD_FIELDS, Changes, Tables, key_of
 from tiffin.operators.edits import IS_INVALID, read_payloads
 from tiffin.operators.integrity import constraint_violations
-from tiffin.operators.logs import unanswered
+from tiffin.operators.logs import unanswered, with_later_outcomes, with_log_date
 from tiffin.operators.rows import as_rows_of
 from tiffin.plans.joins import lookup
 from tiffin.sources.scratch import materialize
@@ -23,7 +23,7 @@ def update_rows(
     """Apply `assignments` to the `chosen` rows of `table`, like SQL's `UPDATE`, under the declared constraints.
 
     Returns the rows as assigned, each with the `column_name` and `reject_code` of any fault, and the changes that
-    store the sound ones. A value that does not fit its type is `OUT_OF_RANGE`.
+    store the sound ones. A value that does not fit its type is `OUT_OF_RANGE`. Only assigned columns are checked.
     """
     key, types = key_of(table), dict(tables[table].dtypes)
     if key in assignments:
@@ -31,7 +31,7 @@ def update_rows(
     typed = {name: value.try_cast(types[name]) for name, value in assignments.items()}
     misfit = F.coalesce(*(F.when(assignments[name].isNotNull() & typed[name].isNull(), name) for name in typed))
     assigned = materialize(chosen.withColumns({**typed, "misfit": misfit}), "assigned")
-    faults = constraint_violations(assigned, table, tables).withColumnRenamed("row_id", key)
+    faults = constraint_violations(assigned, table, tables, only=assignments).withColumnRenamed("row_id", key)
     reasons = {
         "column_name": F.coalesce("misfit", "column_name"),
         "reject_code": F.expr("if(misfit is null, reject_code, 'OUT_OF_RANGE')"),
@@ -49,7 +49,8 @@ def decide_updates(tables: Tables, log: DataFrame, table: str) -> DataFrame:
     key = key_of(table)
     edits = lookup(read_payloads(log, table, "update"), tables[table].selectExpr(key, "true as is_stored"), key)
     reject_code = first_label(INVALID_ROW=IS_INVALID, NOT_FOUND="is_stored is null").alias("reject_code")
-    return edits.select("edit_id", "edited_at", key, "payload", "values", "named", "violations", reject_code)
+    decided = edits.select("edit_id", "edited_at", key, "payload", "values", "named", "violations", reject_code)
+    return with_log_date(decided, "edited_at")
 
 
 def edit_summary(decided: DataFrame, table: str) -> DataFrame:
@@ -76,10 +77,8 @@ def merge_updates(tables: Tables, decided: DataFrame, table: str, only_edited: b
 def apply_updates(tables: Tables, log: DataFrame, table: str) -> Changes:
     """Answer the new updates of `table`. A late edit sets only the columns that no newer edit has named."""
     key, outcomes = key_of(table), outcomes_table(table)
-    decided = history = materialize(decide_updates(tables, unanswered(log, tables, outcomes), table), "updates")
-    if outcomes in tables:
-        edited = decided.where(ACCEPTED).select(key).distinct()
-        history = decided.unionByName(lookup(tables[outcomes], edited, key, "left_semi"))
+    decided = materialize(decide_updates(tables, unanswered(log, tables, outcomes), table), "updates")
+    history = with_later_outcomes(decided, tables, outcomes, key)
     changed = as_rows_of(table, merge_updates(tables, history, table, only_edited=True))
     return Changes(upsert={table: changed}, append={outcomes: decided})
 

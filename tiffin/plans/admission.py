@@ -7,8 +7,12 @@ Each pass brackets what the earlier tickets have taken from a pool. A claim that
 and one that does not fit over the lower bound fails. Tickets decided that way leave the problem, which tightens the
 bounds for the rest; the idea is that of Blelloch, Fineman and Shun, "Greedy Sequential Maximal Independent Set and
 Matching are Parallel on Average" (2012). The lower bound climbs up to the pool's capacity, so one pass sees past all
-the points at which pools run dry, and the doubtful claims typically shrink several times over with each. The last
-few are served one by one. The result is exactly that of serving every ticket in turn.
+the points at which pools run dry, and the doubtful claims typically shrink several times over with each.
+
+Passes go on until the doubtful claims are no more than one task's share of all, or until a pass decides few of them,
+which means that they hang together in chains. What is left falls into groups that contend for no common pool, and the
+groups are walked side by side, each once. No step depends on the size of the input, and the result is exactly that of
+serving every ticket in turn.
 
 A claim has these columns:
 
@@ -24,24 +28,23 @@ A claim has these columns:
 from __future__ import annotations
 
 import logging
-import math
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, islice
+from operator import attrgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.plans.components import smallest_connected
 from tiffin.plans.joins import lookup, union_all
 from tiffin.plans.ordering import capped_total_before, totals_before
-from tiffin.sources.scratch import materialize
+from tiffin.session import full_width
+from tiffin.sources.scratch import materialize_counting
 
 log = logging.getLogger(__name__)
 
-# The most leftover claims that one task serves in turn. Passes go on until no more than this are in doubt.
-SERIAL_CLAIMS = 200_000
-
-# A pass that leaves more than this share of the doubtful claims has met a long chain of dependent tickets.
+# A pass that leaves more than this share of its claims in doubt has met long chains of dependent tickets.
 STALLED_SHARE = 0.75
 
 POOL = ["pool", "period", "rule"]
@@ -52,35 +55,35 @@ _GRANTED = f"({_OPEN} and doubts = 0)"
 _TAKEN = f"if({_GRANTED}, demand, 0)"
 
 
-def refusals(claims: DataFrame, refilled_rule: int | None = None) -> DataFrame:
+def refusals(claims: DataFrame, refilled_rule: int | None = None, one_claim_each: bool = False) -> DataFrame:
     """The tickets with a claim that does not fit, as `(position, rule)` with the lowest such rule.
 
     `refilled_rule` saves passes when one rule's pools gain capacity along the queue. They must never lose any, nor
-    start below zero.
+    start below zero. With `one_claim_each`, every pool is a group of its own, which saves looking for the groups.
     """
     claims = claims.where(f"{_OPEN} or rule < refused_by").select(*CLAIM)
-    failures, waiting = [], math.inf
+    failures, sizes = [], []
     while True:
-        marked = _mark_sure(claims, refilled_rule)
-        doubtful = marked.where(f"not {_GRANTED}").count()
-        log.info("admission pass finds %d claims in doubt", doubtful)
-        if doubtful <= SERIAL_CLAIMS:
-            claims = _without_granted(marked)
-            break
-        claims, failed = _refuse_hopeless(marked)
+        marked, size = _mark_sure(claims, refilled_rule)
+        claims, failed, doubtful = _refuse_hopeless(marked)
         failures.append(failed)
-        before, waiting = waiting, claims.count()
-        if waiting <= SERIAL_CLAIMS:
+        sizes.append(size)
+        log.info("admission pass leaves %d of %d claims in doubt", doubtful, size)
+        if doubtful * full_width(claims.sparkSession) <= sizes[0] or doubtful > size * STALLED_SHARE:
             break
-        if waiting > before * STALLED_SHARE:
-            claims, failed = _serve_head(claims)
-            failures.append(failed)
-            waiting -= SERIAL_CLAIMS
-    failures.append(_serve_in_turn(claims))
+    if doubtful:
+        grouped = claims.withColumn("group", F.xxhash64(*POOL)) if one_claim_each else _grouped(claims)
+        failures.append(_serve_groups(grouped))
     return union_all(failures).groupBy("position").agg(F.min("rule").alias("rule"))
 
 
-def _mark_sure(claims: DataFrame, refilled_rule: int | None) -> DataFrame:
+def contested(claims: DataFrame) -> DataFrame:
+    """The claims on pools that could not meet all their demand. Leaving out the others changes no refusal."""
+    pools = claims.groupBy(*POOL).agg(F.expr("sum(cast(greatest(demand, 0) as decimal(19))) > min(capacity) as short"))
+    return lookup(claims, pools.where("short"), POOL, "left_semi")
+
+
+def _mark_sure(claims: DataFrame, refilled_rule: int | None) -> tuple[DataFrame, int]:
     """Mark the claims that fit even if every earlier open ticket takes all it can, and count each ticket's others."""
     step = f"if({_OPEN}, greatest(demand, 0), 0)"
     if refilled_rule is None:
@@ -88,17 +91,12 @@ def _mark_sure(claims: DataFrame, refilled_rule: int | None) -> DataFrame:
     else:
         bounded = capped_total_before(claims, POOL, "most", step, cap=f"if(rule = {refilled_rule}, capacity, null)")
     marked = bounded.selectExpr(*CLAIM, "most + demand <= capacity as sure").where(f"{_OPEN} or not sure")
-    return materialize(marked.selectExpr("*", "count_if(not sure) over (partition by position) as doubts"), "claims")
-
-
-def _without_granted(marked: DataFrame) -> DataFrame:
-    """The marked claims of the tickets still in doubt, net of what is now granted."""
-    doubtful = totals_before(marked, POOL, taken=_TAKEN).where(f"not {_GRANTED}")
-    return doubtful.withColumn("capacity", F.expr("capacity - taken"))
+    marked = marked.selectExpr("*", "count_if(not sure) over (partition by position) as doubts")
+    return materialize_counting(marked, "claims")
 
 
-def _refuse_hopeless(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split marked claims into those still open, net of what is now granted, and those that cannot fit.
+def _refuse_hopeless(marked: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The marked claims still in doubt, net of what is now granted; those that cannot fit; and the number in doubt.
 
     A claim that is its ticket's only doubt either takes its demand or finds the pool too full for it. Either way it
     raises the lower bound.
@@ -125,36 +123,39 @@ def _refuse_hopeless(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         .where(f"fails or {_OPEN} or (rule < refused_by and not sure)")
     )
-    checked = materialize(checked.select(*CLAIM, "fails"), "claims")
-    return checked.where("not fails").select(*CLAIM), checked.where("fails").select("position", "rule")
+    checked, doubtful = materialize_counting(checked.select(*CLAIM, "sure", "fails"), "claims", "not fails")
+    return checked.where("not fails").drop("fails"), checked.where("fails").select("position", "rule"), doubtful
 
 
-def _serve_head(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Serve the first `SERIAL_CLAIMS` claims in turn. Returns the rest, net of what was granted, and the failures."""
-    ranked = totals_before(claims.select("position"), [], ahead="1")
-    last = ranked.where(f"ahead < {SERIAL_CLAIMS}").agg(F.max("position")).first()[0]
-    head, rest = claims.where(F.col("position") <= last), claims.where(F.col("position") > last)
-    failed = materialize(_serve_in_turn(head), "failures")
-    granted = head.where(_OPEN).join(failed, "position", "left_anti")
-    rest = lookup(rest, granted.groupBy(*POOL).agg(F.sum("demand").alias("taken")), POOL)
-    return rest.withColumn("capacity", F.expr("capacity - coalesce(taken, 0)")).select(*CLAIM), failed
+def _grouped(claims: DataFrame) -> DataFrame:
+    """Add a `group` that keeps together the tickets that can affect one another.
 
+    A claim after the last doubt about its pool affects nothing and is dropped, so ample pools tie no tickets together.
+    """
+    spans = claims.groupBy(*POOL).agg(F.min("position").alias("first"), F.expr("max(if(sure, null, position)) as last"))
+    claims = lookup(claims, spans, POOL, "inner").where("position <= last")
+    roots = smallest_connected(claims.selectExpr("position as a", "first as b")).toDF("position", "group")
+    return claims.join(roots, "position", "left").withColumn("group", F.coalesce("group", "position"))
 
-def _serve_in_turn(claims: DataFrame) -> DataFrame:
-    """The failures among a number of claims known to be small enough for one task."""
 
-    def serve(batches):
-        taken, failed = Counter(), []
-        rows = (row for batch in batches for row in batch.itertuples(index=False))
-        for position, ticket in groupby(rows, key=lambda claim: claim.position):
+def _serve_groups(claims: DataFrame) -> DataFrame:
+    """The failures when each group is served in turn. A task streams its groups, and holds one total per pool."""
+
+    def failures(group):
+        taken = Counter()
+        for position, ticket in groupby(group, attrgetter("position")):
             by_pool = {(claim.pool, claim.period, claim.rule): claim for claim in ticket}
-            broken = [claim.rule for pool, claim in by_pool.items() if taken[pool] + claim.demand > claim.capacity]
-            if broken:
-                failed.append((position, min(broken)))
+            if broken := [claim.rule for pool, claim in by_pool.items() if taken[pool] + claim.demand > claim.capacity]:
+                yield position, min(broken)
             else:
                 taken.update({pool: claim.demand for pool, claim in by_pool.items() if claim.is_open})
-        if failed:
-            yield pd.DataFrame(failed, columns=["position", "rule"])
 
-    queue = claims.selectExpr("position", *POOL, "demand", "capacity", f"{_OPEN} as is_open")
-    return queue.repartition(1).sortWithinPartitions("position").mapInPandas(serve, "position bigint, rule int")
+    def serve(batches):
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        failed = (failure for _, group in groupby(rows, attrgetter("group")) for failure in failures(group))
+        while some := list(islice(failed, 10_000)):
+            yield pd.DataFrame(some, columns=["position", "rule"])
+
+    queues = claims.selectExpr("group", "position", *POOL, "demand", "capacity", f"{_OPEN} as is_open")
+    in_turn = queues.repartition("group").sortWithinPartitions("group", "position")
+    return in_turn.mapInPandas(serve, "position bigint, rule int")

@@ -1,13 +1,14 @@
 """Joins that stay balanced when one key is hot, and equi-join forms of inequality, substring and fuzzy matching.
 
 Spark broadcasts a side when its files or its shuffle output measure below the session's threshold, and shuffles it
-otherwise. Only `broadcast_if_small` asks for a broadcast, and only after measuring.
+otherwise. A broadcast is asked for here only after measuring.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tiffin.session import full_width
 _TOP_MAGNITUDE = 14
 
 BROADCAST_BYTES = 32 << 20
+_KEY_RANGES = 12
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -40,13 +42,30 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
     return rows.selectExpr(*computed, "*").join(right, copies, how).drop(*copies)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark `rows` for a broadcast if, written out as text, they fit `BROADCAST_BYTES`, and for a shuffle otherwise.
 
     Measuring runs their plan, so pass a stored table or something cheaply derived from one.
     """
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return rows.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+    return rows.hint("broadcast" if _is_small(rows) else "merge")
+
+
+def near_keys(batch: DataFrame, key: str) -> str:
+    """A SQL condition that holds for every integer `key` of `batch`, as a few ranges parted by the widest gaps.
+
+    Parquet statistics let a scan with this condition skip the files of a long history that the batch has no part in.
+    Keys are first reduced to their leading bits, so at most a few thousand ranges are gathered.
+    """
+    shift = f"greatest(length(bin({key})) - 7, 0)"
+    cells = batch.where(f"{key} is not null").groupBy(F.expr(f"shiftleft(shiftright({key}, {shift}), {shift})"))
+    ranges = sorted(cells.agg(F.min(key).alias("low"), F.max(key).alias("high")).select("low", "high").collect())
+    widest = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1].high - ranges[at].low)[: _KEY_RANGES - 1]
+    cuts = pairwise(sorted({0, *widest, len(ranges)}))
+    return " or ".join(f"{key} between {ranges[a].low} and {ranges[b - 1].high}" for a, b in cuts) or "false"
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -67,11 +86,18 @@ def join_at_most(rows: DataFrame, limit: str, options: DataFrame, value: str) ->
     """Pair every row with the `options` whose integer `value` is at most the row's `limit`.
 
     Each option is filed under its own bit length and all greater ones, and a row looks under that of its limit. The
-    only pairs that are formed and then dropped are those within a factor of two of the limit.
+    only pairs that are formed and then dropped are those within a factor of two of the limit. Most rows share a few
+    bit lengths, so options too many to broadcast are copied to every task, and the rows dealt evenly among the copies.
     """
     filed = options.selectExpr("*", f"explode(sequence({_magnitude(value)}, {_TOP_MAGNITUDE})) as _magnitude")
     probing = rows.selectExpr("*", f"{_magnitude(limit)} as _magnitude")
-    return probing.join(filed, "_magnitude").where(f"{value} <= {limit}").drop("_magnitude")
+    if _is_small(filed):
+        pairs = probing.join(F.broadcast(filed), "_magnitude")
+    else:
+        copies, hashable = full_width(rows.sparkSession), [name for name, kind in rows.dtypes if "map<" not in kind]
+        copied = filed.selectExpr("*", f"explode(sequence(0L, {copies - 1})) as _copy").hint("merge")
+        pairs = probing.withColumn("_copy", F.pmod(F.xxhash64(*hashable), copies)).join(copied, ["_magnitude", "_copy"])
+    return pairs.where(f"{value} <= {limit}").drop("_magnitude", "_copy")
 
 
 def _join_probes(probes: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:

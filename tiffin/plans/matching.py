@@ -2,7 +2,7 @@
 
 This is a priority queue replayed offline. Whether a taker gets an offer from the lower half of the ranks depends only
 on how many of those are waiting, which is a capped running total. So the ranks are halved, and the takers with them,
-until every part is small enough for a heap in one task.
+until every part is small enough for a heap in one task. An offer that is given back returns to the half of its taker.
 """
 
 from __future__ import annotations
@@ -16,42 +16,64 @@ from tiffin.plans.joins import union_all
 from tiffin.plans.ordering import capped_total_before
 from tiffin.sources.scratch import materialize
 
-# One task handles at most this many offers, and as many takers.
+# One task handles at most this many offers, and those who take them.
 RANKS_PER_PAGE = 100_000
 
+# What stands in place of a rank on the events that are no offers.
+_TAKER, _GIVE_BACK = 0, -1
 
-def take_lowest(takers: DataFrame, offers: DataFrame, queue: str, highest_rank: int) -> DataFrame:
+
+def take_lowest(
+    takers: DataFrame, offers: DataFrame, queue: str, highest_rank: int, give_backs: DataFrame | None = None
+) -> DataFrame:
     """The `(position, rank)` of the offer that each taker gets.
 
     `takers` has `(queue, position)` and `offers` has `(queue, position, rank)`, with ranks from 1 to `highest_rank`
     that are unique in a queue. An offer is open from its position until taken. Every taker must find an open offer.
+    With `(queue, position, taker)`, `give_backs` tells when the taker at an earlier position opens its offer again.
     """
-    events = union_all(
-        [
-            offers.selectExpr(queue, "position", "rank", f"(rank - 1) div {RANKS_PER_PAGE} as page"),
-            takers.selectExpr(queue, "position", "0L as rank", "0L as page"),
-        ]
-    )
+    kinds = [
+        offers.selectExpr(queue, "position", "rank", f"(rank - 1) div {RANKS_PER_PAGE} as page", "bigint(null) taker"),
+        takers.selectExpr(queue, "position", f"{_TAKER}L as rank", "0L as page"),
+    ]
+    if give_backs is not None:
+        kinds.append(give_backs.selectExpr(queue, "position", f"{_GIVE_BACK}L as rank", "0L as page", "taker"))
+    events = union_all(kinds).fillna(0, ["taker"])
     last_page = max(highest_rank - 1, 0) // RANKS_PER_PAGE
     for bit in reversed(range(last_page.bit_length())):
-        events = _halve(events, queue, 1 << bit)
+        halved = _halve(events, queue, 1 << bit)
+        events = halved if give_backs is None else _follow_takers(halved, queue, 1 << bit)
 
     def hand_out(page: pd.DataFrame) -> pd.DataFrame:
-        waiting, taken = [], []
-        for position, rank in sorted(zip(page["position"].tolist(), page["rank"].tolist())):
-            if rank:
-                heapq.heappush(waiting, rank)
+        waiting, taken = [], {}
+        for position, rank, taker in sorted(zip(*(page[name].tolist() for name in ("position", "rank", "taker")))):
+            if rank == _TAKER:
+                taken[position] = heapq.heappop(waiting)
             else:
-                taken.append((position, heapq.heappop(waiting)))
-        return pd.DataFrame(taken, columns=["position", "rank"], dtype="int64")
+                heapq.heappush(waiting, taken[taker] if rank == _GIVE_BACK else rank)
+        return pd.DataFrame(taken.items(), columns=["position", "rank"], dtype="int64")
 
     return events.groupBy(queue, "page").applyInPandas(hand_out, "position bigint, rank bigint")
 
 
 def _halve(events: DataFrame, queue: str, half: int) -> DataFrame:
-    """Move a taker `half` pages up if no offer waits in the lower half of its current span of pages."""
-    step = f"case when rank = 0 then 1 when page & {half} = 0 then -1 else 0 end"
+    """Put a taker in the upper `half` of its current span of pages if no offer waits in the lower one."""
+    step = f"case when rank = {_TAKER} then 1 when page & {half} = 0 then -1 else 0 end"
     spans = events.selectExpr("*", f"page div {2 * half} as span")
     counted = capped_total_before(spans, [queue, "span"], "minus_waiting", step, cap="0")
-    page = f"if(rank = 0 and minus_waiting = 0, page + {half}, page) as page"
-    return materialize(counted.selectExpr(queue, "position", "rank", page), "matching")
+    page = f"if(rank = {_TAKER}, span * {2 * half} + if(minus_waiting = 0, {half}, 0), page) as page"
+    return materialize(counted.selectExpr(queue, "position", "rank", "taker", page), "matching")
+
+
+def _follow_takers(halved: DataFrame, queue: str, half: int) -> DataFrame:
+    """Move give-backs to the half of their takers and halve again, until none moves.
+
+    Each round is right up to the first give-back that moves, so the rounds end, and what they end with is exact.
+    """
+    while True:
+        pages = halved.where(f"rank = {_TAKER}").selectExpr("position as taker", "page as taker_page")
+        give_backs = halved.where(f"rank = {_GIVE_BACK}").join(pages, "taker")
+        if give_backs.where("page != taker_page").isEmpty():
+            return halved
+        moved = give_backs.selectExpr(queue, "position", "rank", "taker", "taker_page as page")
+        halved = _halve(halved.where(f"rank != {_GIVE_BACK}").unionByName(moved), queue, half)

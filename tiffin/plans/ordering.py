@@ -7,11 +7,12 @@ Grouping columns must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.plans.joins import union_all
 from tiffin.sources.scratch import materialize
 
 # A block spans 2 ** BLOCK_BITS positions.
@@ -27,6 +28,12 @@ def sequenced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return materialize(in_order.withColumn("position", F.monotonically_increasing_id()), "sequenced")
 
 
+def interleaved(order: Sequence[str], *frames: DataFrame) -> list[DataFrame]:
+    """The frames with positions in one common sequence. A column of `order` that a frame lacks sorts first."""
+    together = sequenced(union_all(rows.withColumn("_frame", F.lit(at)) for at, rows in enumerate(frames)), order)
+    return [together.where(f"_frame = {at}").select(*rows.columns, "position") for at, rows in enumerate(frames)]
+
+
 def _block() -> str:
     return f"shiftright(position, {BLOCK_BITS}) as _block"
 
@@ -66,6 +73,25 @@ def latest_before(rows: DataFrame, by: Sequence[str], **values: str) -> DataFram
     return _scan(rows, by, stamped, "max", "coalesce({local}, {carried}).value")
 
 
+def _as_of(
+    scan: Callable[..., DataFrame], rows: DataFrame, changes: DataFrame, by: Sequence[str], values: Mapping[str, str]
+) -> DataFrame:
+    brought = changes.selectExpr(*by, "position", *(f"{sql} as _new_{name}" for name, sql in values.items()))
+    together = union_all([rows.withColumn("_asks", F.lit(True)), brought]).withColumn("_group", F.struct(*by))
+    scanned = scan(together, ["_group"] if by else [], **{name: f"_new_{name}" for name in values})
+    return scanned.where("_asks").select(*rows.columns, *values)
+
+
+def latest_as_of(rows: DataFrame, changes: DataFrame, by: Sequence[str], **values: str) -> DataFrame:
+    """An as-of join: add to `rows` the last non-null `values` of the group's earlier `changes`. `by` may be null."""
+    return _as_of(latest_before, rows, changes, by, values)
+
+
+def totals_as_of(rows: DataFrame, changes: DataFrame, by: Sequence[str], **steps: str) -> DataFrame:
+    """Add to `rows` the sums of `steps` over the group's earlier `changes`. `by` may be null."""
+    return _as_of(totals_before, rows, changes, by, steps)
+
+
 def _sum_and_dip(rows: DataFrame, earlier: str, steps: Mapping[str, str], name: str, cap: str) -> DataFrame:
     """Unroll `total = least(total + step, cap)` into `total = _sum + least(start, _dip)`.
 

@@ -1,15 +1,24 @@
-"""Converting between the stored tables and the twelve-table layout with Indonesian names that relational hosts use.
+"""The twelve-table layout with Indonesian names that relational hosts use, as one dump or as twelve Parquet tables.
 
-That layout keeps admins, nutritionists and couriers in three tables, each numbered on its own.
+That layout keeps admins, nutritionists and couriers in three tables, each numbered on its own. A dump holds the rows
+of all twelve, each with a unique `dump_id`, its `source_table`, and the columns of every table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.model import ADMIN, COURIER, FOREIGN_KEYS, NUTRITIONIST, Tables, columns_of, fields_of
+from tiffin.model import ADMIN, COURIER, NUTRITIONIST, Tables, columns_of, fields_of
 from tiffin.plans.joins import union_all
+from tiffin.session import concurrently
+from tiffin.sources.files import Location
+from tiffin.sources.scratch import materialize
+
+DUMP = "indonesian_dump"
 
 # For each stored table: its Indonesian name, then those of its columns in the order declared in `tiffin.model`.
 NAMES = {
@@ -31,47 +40,61 @@ STAFF_NAMES = {
     COURIER: ("kurir", "id_kurir nama_kurir"),
 }
 
-TABLE_NAMES = [name for name, _ in (STAFF_NAMES | NAMES).values()]
+TABLE_COLUMNS = {name: columns.split() for name, columns in (STAFF_NAMES | NAMES).values()}
 
 _STAFF_COLUMNS = ("staff_id", "staff_name")
+_TYPES = {"nama_kurir": "string"} | {
+    column: field.type
+    for table, (name, _) in NAMES.items()
+    for column, field in zip(TABLE_COLUMNS[name], fields_of(table))
+}
 
 
-def to_indonesian(tables: Tables) -> dict[str, DataFrame]:
-    """The twelve tables by name. Staff whose role is none of the three have no place in them."""
-    exported = {}
-    for role, (name, columns) in STAFF_NAMES.items():
-        renamed = (F.col(ours).alias(theirs) for ours, theirs in zip(_STAFF_COLUMNS, columns.split()))
-        exported[name] = tables["staff"].where(F.col("staff_role") == role).select(*renamed)
-    for table, (name, columns) in NAMES.items():
-        exported[name] = tables[table].select(*columns_of(table)).toDF(*columns.split())
-    return exported
+def _schema(columns: Iterable[str]) -> str:
+    return ", ".join(f"{column} {_TYPES[column]}" for column in columns)
 
 
-def _typed(rows: DataFrame, table: str) -> DataFrame:
-    return rows.select(*(F.col(field.name).cast(field.type) for field in fields_of(table)))
+def read_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """The dump in `folder`, or else its twelve `<name>.parquet` tables put together as one."""
+    if Location(spark, f"{folder}/{DUMP}.parquet").exists():
+        reader = spark.read.schema(f"dump_id bigint, source_table string, {_schema(_TYPES)}")
+        return reader.parquet(f"{folder}/{DUMP}.parquet")
+    rows = union_all(
+        spark.read.schema(_schema(columns)).parquet(f"{folder}/{name}.parquet").withColumn("source_table", F.lit(name))
+        for name, columns in TABLE_COLUMNS.items()
+    )
+    return materialize(rows.withColumn("dump_id", F.monotonically_increasing_id()), "dump")
+
 
+def from_indonesian(dump: DataFrame) -> dict[str, DataFrame]:
+    """The rows of a dump under the names of the ten stored tables, with their `dump_id`. Staff ids may collide."""
 
-def from_indonesian(given: Tables) -> dict[str, DataFrame]:
-    """The ten stored tables, from DataFrames read by any means, such as JDBC.
+    def renamed(name: str, ours: Iterable[str]) -> DataFrame:
+        columns = (F.col(theirs).alias(column) for theirs, column in zip(TABLE_COLUMNS[name], ours))
+        return dump.where(F.col("source_table") == name).select("dump_id", "source_table", *columns)
 
-    If two roles use the same id, every staff id becomes three times itself, plus 0 for an admin, 1 for a nutritionist
-    or 2 for a courier, wherever it occurs.
-    """
-    tables = {
-        table: _typed(given[name].select(*columns.split()).toDF(*columns_of(table)), table)
-        for table, (name, columns) in NAMES.items()
-    }
-    by_role = (
-        given[name].withColumnsRenamed(dict(zip(columns.split(), _STAFF_COLUMNS))).withColumn("staff_role", F.lit(role))
-        for role, (name, columns) in STAFF_NAMES.items()
+    staff = union_all(
+        renamed(name, _STAFF_COLUMNS).withColumn("staff_role", F.lit(role)) for role, (name, _) in STAFF_NAMES.items()
     )
-    staff = _typed(union_all(by_role), "staff")
-    if not staff.groupBy("staff_id").count().where("count > 1").isEmpty():
-        roles = list(STAFF_NAMES)
-        offset = F.array_position(F.lit(roles), F.col("staff_role")) - 1
-        staff = staff.withColumn("staff_id", F.col("staff_id") * len(roles) + offset)
-        for link in FOREIGN_KEYS:
-            if link.role:
-                renumbered = F.col(link.column) * len(roles) + roles.index(link.role)
-                tables[link.table] = tables[link.table].withColumn(link.column, renumbered)
-    return {"staff": staff, **tables}
+    return {"staff": staff} | {table: renamed(name, columns_of(table)) for table, (name, _) in NAMES.items()}
+
+
+def to_indonesian(tables: Tables) -> dict[str, DataFrame]:
+    """The twelve tables by name. They have no place for staff of another role, nor for the names of non-couriers."""
+    exported = {}
+    for role, (name, _) in STAFF_NAMES.items():
+        renamed = (F.col(ours).alias(theirs) for ours, theirs in zip(_STAFF_COLUMNS, TABLE_COLUMNS[name]))
+        exported[name] = tables["staff"].where(F.col("staff_role") == role).select(*renamed)
+    for table, (name, _) in NAMES.items():
+        exported[name] = tables[table].select(*columns_of(table)).toDF(*TABLE_COLUMNS[name])
+    return exported
+
+
+def write_tables(tables: Tables, folder: Location) -> None:
+    """Write each table as a new `<name>.parquet` in `folder`. None gets its name before all are complete."""
+    if taken := set(folder.names()) & {f"{name}.parquet" for name in tables}:
+        raise FileExistsError(f"{folder} already holds {', '.join(sorted(taken))}")
+    draft = f"_draft-{uuid4().hex}"
+    concurrently(lambda name: tables[name].write.parquet(f"{folder}/{draft}-{name}"), tables)
+    for name in tables:
+        (folder / f"{draft}-{name}").move_to(folder / f"{name}.parquet")

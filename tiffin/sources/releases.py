@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -24,12 +24,13 @@ from tiffin.model import LOGS, STORED_TABLES, Changes, key_of, schema_of
 from tiffin.plans.joins import union_all
 from tiffin.session import concurrently
 from tiffin.sources.files import Location
-from tiffin.sources.scratch import scratch_path
+from tiffin.sources.scratch import scratch_path, scratch_scope
 
 RELEASE_FOLDER = "_releases"
 
-# Once a table has this many appended or upserted folders, the next change folds them into one.
-MAX_LAYERS = 16
+# This many appended or upserted folders of one tier are folded into one of the next. Over n steps, a row is thus
+# rewritten about log n times, and a table has about log n folders.
+LAYERS_PER_TIER = 4
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,7 @@ class TableFiles:
     base: list[str] = field(default_factory=list)
     appended: list[str] = field(default_factory=list)
     upserted: list[str] = field(default_factory=list)
+    tiers: dict[str, int] = field(default_factory=dict)
 
     @property
     def folders(self) -> list[str]:
@@ -49,6 +51,13 @@ class TableFiles:
     def scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*folders)
 
+    def due_for_folding(self, layers: list[str]) -> tuple[list[str], list[str], int]:
+        """Split `layers` into those that stay and those to fold with a new one, and give the tier of the result."""
+        stay, tier, peers = len(layers), 0, LAYERS_PER_TIER - 1
+        while stay >= peers and all(self.tiers.get(folder, 0) == tier for folder in layers[stay - peers : stay]):
+            stay, tier = stay - peers, tier + 1
+        return layers[:stay], layers[stay:], tier
+
     def newest_upserts(self, spark: SparkSession, *pending: DataFrame) -> DataFrame:
         layers = [*(self.scan(spark, [folder]) for folder in self.upserted), *pending]
         if len(layers) == 1:
@@ -88,9 +97,9 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.files)
 
-    def fingerprint(self) -> str:
-        """Identifies the files as they are now."""
-        folders = sorted(folder for table in self.files.values() for folder in table.folders)
+    def fingerprint(self, *tables: str) -> str:
+        """Identifies the files of these `tables`, or of all, as they are now."""
+        folders = sorted(folder for table in tables or self.files for folder in self.files[table].folders)
         stamps = "\n".join(Location(self.spark, folder).stamp() for folder in folders)
         return hashlib.sha256(stamps.encode()).hexdigest()
 
@@ -146,6 +155,11 @@ class Publisher:
                 return latest.step
         return None
 
+    def apply(self, step: str, operator: Callable[..., Changes], *arguments: object) -> Release:
+        """Commit `operator(tables, *arguments)`, and then discard the intermediate tables that it needed."""
+        with scratch_scope(self.spark):
+            return self.commit(step, operator(self.tables, *arguments))
+
     def commit(self, step: str, changes: Changes) -> Release:
         """Write `changes` and make them visible, all at once."""
         touched = changes.replace | changes.append | changes.upsert
@@ -166,17 +180,18 @@ class Publisher:
             files = TableFiles(schema, changes.keys.get(table, rows.columns[:1]))
         if table in changes.replace:
             files = replace(files, base=[self._write(table, changes.replace[table], changes.partition_by.get(table))])
+        tiers = dict(files.tiers)
         if table in changes.append:
-            rows, earlier = changes.append[table], files.appended
-            if len(earlier) >= MAX_LAYERS:
-                rows, earlier = files.scan(self.spark, earlier).unionByName(rows), []
-            files = replace(files, appended=[*earlier, self._write(table, rows)])
+            stay, folded, tier = files.due_for_folding(files.appended)
+            rows = changes.append[table]
+            folder = self._write(table, files.scan(self.spark, folded).unionByName(rows) if folded else rows)
+            files, tiers[folder] = replace(files, appended=[*stay, folder]), tier
         if table in changes.upsert:
-            rows, earlier = changes.upsert[table], files.upserted
-            if len(earlier) >= MAX_LAYERS:
-                rows, earlier = files.newest_upserts(self.spark, rows), []
-            files = replace(files, upserted=[*earlier, self._write(table, rows)])
-        return files
+            stay, folded, tier = files.due_for_folding(files.upserted)
+            rows = replace(files, upserted=folded).newest_upserts(self.spark, changes.upsert[table])
+            folder = self._write(table, rows)
+            files, tiers[folder] = replace(files, upserted=[*stay, folder]), tier
+        return replace(files, tiers={folder: tiers[folder] for folder in files.folders if tiers.get(folder)})
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{self.folder}/{table}/{self._number + 1:08d}-{uuid4().hex[:12]}"

@@ -10,7 +10,8 @@ from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.session import concurrently, is_one_machine
 from tiffin.sources.files import TemporaryFolder
@@ -68,6 +69,13 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(rows: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:
+    """`materialize`, and count on the way the rows that meet a SQL `condition`, which spares a second scan."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) as rows")), label)
+    return stored, observation.get["rows"]
+
+
 def materialize_all(**labelled: DataFrame) -> list[DataFrame]:
     """`materialize` several frames side by side."""
     return list(concurrently(lambda label: materialize(labelled[label], label), labelled).values())

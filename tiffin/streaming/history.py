@@ -1,4 +1,11 @@
-"""What an order stream needs to know of the past, without joining the whole history again for every batch."""
+"""What a stream needs to know of the past, at a cost that follows the batch and not the history.
+
+The opening tables never change, and what the stream has done since is in its outcome tables, which only grow at the
+end. Both are read under conditions on the batch's own dates and ids, by which Parquet skips the older files.
+
+Old and new rows are never joined. So an orphan that points at an id which the stream gives out later stays an orphan,
+and decisions do not depend on where the batches are cut.
+"""
 
 from __future__ import annotations
 
@@ -8,54 +15,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.labels import ACCEPTED
-from tiffin.model import Tables, key_of
-from tiffin.operators.allergens import blocked_dishes
+from tiffin.model import DELIVERED, Tables
+from tiffin.operators.booking import ORDER_OUTCOMES
 from tiffin.operators.couriers import roster
-from tiffin.operators.deliveries import CONFIRM_OUTCOMES
+from tiffin.operators.deliveries import CONFIRM_OUTCOMES, dispatch
 from tiffin.operators.derived import precompute
 from tiffin.operators.intake import daily_calories
-from tiffin.operators.logs import unanswered
-from tiffin.operators.orders import standings
+from tiffin.operators.orders import profiles, with_dish
+from tiffin.operators.rows import last_keys
 from tiffin.operators.trips import open_trips
-from tiffin.plans.joins import lookup
-from tiffin.session import concurrently
+from tiffin.plans.joins import lookup, near_keys
 
 
-class BookingHistory:
-    """Derives its lookups from the opening tables once, and adds to them only the rows that the stream has booked.
+def _accepted_since(opening: Tables, tables: Tables, outcomes: str) -> DataFrame:
+    accepted = tables[outcomes].where(ACCEPTED)
+    return accepted.join(opening[outcomes], "request_id", "left_anti") if outcomes in opening else accepted
 
-    Old and new rows are never joined. So an orphan that points at an id which the stream gives out later stays an
-    orphan, and decisions do not depend on where the batches are cut.
-    """
 
-    def __init__(self, opening: Tables):
-        def last_key(table: str) -> int:
-            return opening[table].agg(F.max(key_of(table))).first()[0] or 0
+def confirmation_view(opening: Tables, tables: Tables, confirmations: DataFrame) -> Tables:
+    """The stream's current `tables`, with only the schedules and deliveries near those that `confirmations` name."""
+    near = near_keys(confirmations, "schedule_id")
+    view = {name: opening[name].where(near) for name in ("schedules", "deliveries")}
+    if CONFIRM_OUTCOMES in tables:
+        done = _accepted_since(opening, tables, CONFIRM_OUTCOMES).where(near).selectExpr("schedule_id", "true as done")
+        status = F.when(F.col("done"), DELIVERED).otherwise(F.col("status"))
+        view["deliveries"] = lookup(view["deliveries"], done, "schedule_id").withColumn("status", status).drop("done")
+    return ChainMap(view, tables)
+
 
+class BookingHistory:
+    """Derives its lookups from the opening tables once, and adds to them only what the stream has booked."""
+
+    def __init__(self, opening: Tables):
         self._opening = opening
-        self._at_opening = precompute(opening, blocked_dishes, standings, roster, daily_calories, open_trips)
-        self._last_keys = concurrently(last_key, ("meal_orders", "schedules", "deliveries"))
-
-    def view(self, tables: Tables) -> Tables:
-        """The stream's current `tables`, with the lookups filled in."""
-        last = self._last_keys
-        booked = ChainMap({name: tables[name].where(f"{key_of(name)} > {last[name]}") for name in last}, tables)
-        is_adopted = f"delivery_id <= {last['deliveries']} and schedule_id > {last['schedules']}"
-        current = {
-            "daily_calories": self._daily_calories(booked),
-            "open_trips": self._still_open(tables).unionByName(open_trips(booked)),
-            "deliveries": tables["deliveries"].where(f"not ({is_adopted})"),
-        }
+        self._at_opening = precompute(opening, profiles, roster, daily_calories, open_trips, last_keys)
+        self._opening_keys = self._newest_keys = self._at_opening["last_keys"].first().asDict()
+
+    def view(self, tables: Tables, confirmations: DataFrame | None = None) -> Tables:
+        """The stream's current `tables`, with the lookups filled in that orders, and these `confirmations`, need."""
+        current = {name: self._at_opening[name] for name in ("daily_calories", "open_trips")}
+        stored = f"schedule_id <= {self._opening_keys['schedule_id']}"
+        unconfirmed = {name: self._opening[name].where(stored) for name in ("schedules", "deliveries")}
+        if ORDER_OUTCOMES in tables:
+            booked = tables[ORDER_OUTCOMES].where(f"order_id > {self._opening_keys['order_id']}")
+            current["daily_calories"] = self._daily_calories(booked)
+            current["open_trips"] = current["open_trips"].union(booked.select(*current["open_trips"].columns))
+            current["last_keys"] = self._last_keys(booked)
+            unconfirmed = {name: unconfirmed[name].unionByName(new) for name, new in dispatch(booked).append.items()}
+        if CONFIRM_OUTCOMES in tables:
+            confirmed = _accepted_since(self._opening, tables, CONFIRM_OUTCOMES)
+            closed = confirmed.selectExpr("schedule_id", "due_date as delivery_date")
+            current["open_trips"] = current["open_trips"].join(closed, closed.columns, "left_anti")
+        if confirmations is not None:
+            tables = confirmation_view(ChainMap(unconfirmed, self._opening), tables, confirmations)
         return ChainMap(current, self._at_opening, tables)
 
-    def _daily_calories(self, booked: Tables) -> DataFrame:
-        days = self._at_opening["daily_calories"].unionByName(daily_calories(booked))
+    def _daily_calories(self, booked: DataFrame) -> DataFrame:
+        day = ["user_id", "delivery_date"]
+        meals = with_dish(self._opening, booked).selectExpr(*day, "1L as meals", "kcal * portions as scheduled_kcal")
         totals = (F.sum(name).alias(name) for name in ("meals", "scheduled_kcal"))
-        return days.groupBy("user_id", "delivery_date").agg(*totals)
-
-    def _still_open(self, tables: Tables) -> DataFrame:
-        trips = self._at_opening["open_trips"]
-        if CONFIRM_OUTCOMES not in tables:
-            return trips
-        confirmed_since = unanswered(tables[CONFIRM_OUTCOMES].where(ACCEPTED), self._opening, CONFIRM_OUTCOMES)
-        return lookup(trips, confirmed_since, "schedule_id", "left_anti")
+        return self._at_opening["daily_calories"].unionByName(meals).groupBy(*day).agg(*totals)
+
+    def _last_keys(self, booked: DataFrame) -> DataFrame:
+        """Keys only rise, so just the bookings since the last look are read."""
+        recent = booked.where(f"order_id > {self._newest_keys['order_id']}")
+        largest = (f"greatest(max({key}), {last}) as {key}" for key, last in self._newest_keys.items())
+        self._newest_keys = recent.selectExpr(*largest).first().asDict()
+        return booked.sparkSession.range(1).selectExpr(*(f"{last}L {key}" for key, last in self._newest_keys.items()))

@@ -22,7 +22,7 @@ from tiffin.operators.logs import BY_ARRIVAL, requests_of
 from tiffin.operators.targets import upsert_targets
 from tiffin.operators.updates import apply_updates
 from tiffin.sources.releases import Publisher
-from tiffin.streaming.history import BookingHistory
+from tiffin.streaming.history import BookingHistory, confirmation_view
 from tiffin.streaming.runner import publish_each_batch
 
 
@@ -40,7 +40,8 @@ def take_confirmations(requests: DataFrame, publisher: Publisher) -> DataStreamW
     """Mark deliveries as delivered, by arrival of their confirmations."""
 
     def apply(tables: Tables, batch: DataFrame) -> Changes:
-        return confirm_deliveries(tables, requests_of(batch, "confirm"), BY_ARRIVAL)
+        view = confirmation_view(publisher.opening, tables, batch)
+        return confirm_deliveries(view, requests_of(batch, "confirm"), BY_ARRIVAL)
 
     return publish_each_batch(requests.where("kind = 'confirm'"), publisher, "confirmations", apply)
 
@@ -48,13 +49,14 @@ def take_confirmations(requests: DataFrame, publisher: Publisher) -> DataStreamW
 def take_orders_and_confirmations(requests: DataFrame, publisher: Publisher) -> DataStreamWriter:
     """Apply orders and confirmations as one sequence, so that a courier who reports back can take the very next order.
 
-    A schedule that the stream books can be confirmed from the next batch on, which is when its id has been published.
+    A schedule that the stream books can be confirmed by any later request, in the same batch or another.
     """
     history = BookingHistory(publisher.opening)
 
     def apply(tables: Tables, batch: DataFrame) -> Changes:
         orders, confirmations = requests_of(batch, "order"), requests_of(batch, "confirm")
-        return process_in_turn(history.view(tables), orders, confirmations, order=BY_ARRIVAL)
+        view = history.view(tables, confirmations)
+        return process_in_turn(view, orders, confirmations, order=BY_ARRIVAL, confirm_new_schedules=True)
 
     return publish_each_batch(requests.where("kind in ('order', 'confirm')"), publisher, "service", apply)
 

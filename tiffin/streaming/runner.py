@@ -48,32 +48,45 @@ def publish_each_batch(
     return stream.writeStream.foreachBatch(publish).option("checkpointLocation", str(progress))
 
 
-def _cut_into_batches(log: DataFrame, key: str, batches: int, target: Location) -> None:
-    """Write `log` as consecutive ranges of `key`, one folder each. `target` appears only once it is complete."""
+def _cut_into_batches(log: DataFrame, key: str, batches: int, parent: Location) -> Location:
+    """Write `log` to a new folder under `parent` as consecutive ranges of `key`, one subfolder each."""
     cuts = log.agg(F.percentile_approx(key, [part / batches for part in range(1, batches + 1)])).first()[0]
-    draft = Location(log.sparkSession, f"{target}-{uuid4().hex}")
+    draft = parent / f"draft-{uuid4().hex}"
     if cuts is None:
         log.write.parquet(f"{draft}/batch=0")
     else:
         number = " + ".join(["0", *(f"int({key} > {cut})" for cut in cuts[:-1])])
         log.withColumn("batch", F.expr(f"lpad({number}, 6, '0')")).write.parquet(str(draft), partitionBy="batch")
-    draft.move_to(target)
+    return draft
 
 
 def replay(job: StreamJob, table: str, publisher: Publisher, batches: int = REPLAY_BATCHES) -> Release:
     """Run a stream job over the stored `table`, delivered in `batches` parts by ascending id; return the tables then.
 
-    Each part is complete in the inbox before the stream looks. A replay that was stopped goes on where it was.
+    Each part is complete in the inbox before the stream looks. A replay that was stopped goes on where it was, and
+    one over a log that has grown since takes in the new rows.
     """
-    waiting, inbox = (publisher.folder / f"_replay/{job.__name__}/{name}" for name in ("waiting", "inbox"))
-    if not waiting.exists():
-        _cut_into_batches(publisher.opening[table], key_of(table), batches, waiting)
+    spark, home, key = publisher.spark, publisher.folder / f"_replay/{job.__name__}", key_of(table)
+    inbox, cuts = home / "inbox", home / "waiting"
     inbox.make_folder()
-    writer = job(read_inbox(publisher.spark, table, str(inbox)), publisher).trigger(availableNow=True)
+    cuts.make_folder()
+    writer = job(read_inbox(spark, table, str(inbox)), publisher).trigger(availableNow=True)
+
+    def deliver(cut: str) -> None:
+        for part in (cuts / cut).names():
+            if part.startswith("batch="):
+                (cuts / cut / part).move_to(inbox / f"{cut}-{part}")
+                writer.start().awaitTermination()
+
     if inbox.names():
         writer.start().awaitTermination()
-    for part in waiting.names():
-        if part.startswith("batch="):
-            (waiting / part).move_to(inbox / part)
-            writer.start().awaitTermination()
+    for cut in cuts.names():
+        deliver(cut)
+    if (version := publisher.opening.fingerprint(table)) not in cuts.names():
+        log = publisher.opening[table]
+        if inbox.names():
+            delivered = spark.read.schema(log.schema).parquet(str(inbox), recursiveFileLookup=True)
+            log = log.join(delivered, key, "left_anti")
+        _cut_into_batches(log, key, batches, home).move_to(cuts / version)
+        deliver(version)
     return publisher.tables
