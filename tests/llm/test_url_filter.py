@@ -1,7 +1,6 @@
 """Rules decide where they fit, and the Markov models equal a character-by-character computation."""
 
 import math
-import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -43,7 +42,7 @@ def test_the_longest_fitting_rule_wins(spark):
 def test_the_ratio_is_that_of_two_witten_bell_models(spark, model):
     def log_likelihood(examples, url):
         following = defaultdict(Counter)
-        for padded in (f"\2\2\2{example}\3" for example in set(examples) if zlib.crc32(example.encode()) % 5):
+        for padded in (f"\2\2\2{example}\3" for example in set(examples)):
             for at in range(3, len(padded)):
                 for depth in range(4):
                     following[padded[at - depth : at]][padded[at]] += 1

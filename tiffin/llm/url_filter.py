@@ -22,7 +22,7 @@ from tiffin.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# One labelled URL in so many is kept out of the counts, to calibrate on.
+# The calibration scores one labelled URL in so many, by the counts of the others.
 CALIBRATION_FOLDS = 5
 # Before any evidence, a character is one of so many equally likely ones.
 ALPHABET_SIZE = 128
@@ -85,16 +85,15 @@ def fit_url_model(labelled: DataFrame, order: int = 4) -> UrlModel:
     If the calibration fold lacks one of the verdicts, the log-odds are the plain `log_ratio`.
     """
     examples = labelled.select("url", "verdict").where((F.col("url") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    examples = examples.distinct()
-    calibrating = F.crc32("url") % CALIBRATION_FOLDS == 0
-    longest = _grams(examples.where(~calibrating), order, "verdict").groupBy("gram").agg(
+    examples = examples.distinct().withColumn("calibrating", F.crc32("url") % CALIBRATION_FOLDS == 0)
+    longest = _grams(examples, order, "verdict", "calibrating").groupBy("gram", "calibrating").agg(
         *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK))
     )
-    counts = _by_context(longest, order).groupBy("context", "symbol").agg(
-        *(F.sum(verdict).alias(verdict) for verdict in (ALLOW, BLOCK))
-    )
-    model = UrlModel(materialize(counts, "url_counts"), order)
-    return _calibrated(model, score_urls(examples.where(calibrating), model))
+    totals = [F.sum(verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
+    by_fold = _by_context(longest, order).groupBy("context", "symbol", "calibrating").agg(*totals)
+    by_fold = materialize(by_fold, "url_counts")
+    unseen = score_urls(examples.where("calibrating"), UrlModel(by_fold.where("not calibrating"), order))
+    return _calibrated(UrlModel(by_fold.groupBy("context", "symbol").agg(*totals), order), unseen)
 
 
 def _calibrated(model: UrlModel, scored: DataFrame) -> UrlModel:
@@ -125,11 +124,11 @@ def _url_key() -> Column:
     return F.unhex(F.md5("url"))
 
 
-def _grams(urls: DataFrame, order: int, carried: str) -> DataFrame:
+def _grams(urls: DataFrame, order: int, *carried: str) -> DataFrame:
     """One `gram` for each character of a URL and for its end: that symbol with the `order` before it."""
     padded = F.concat(F.lit(_START * order), F.lower("url"), F.lit(_END))
     overlapping = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
-    return urls.select(carried, F.explode_outer(overlapping).alias("gram"))
+    return urls.select(*carried, F.explode_outer(overlapping).alias("gram"))
 
 
 def _by_context(grams: DataFrame, order: int) -> DataFrame:
