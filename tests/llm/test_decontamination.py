@@ -48,7 +48,8 @@ def test_phrases_of_very_common_words_without_broadcasts(spark, tmp_path, monkey
 def test_proximity(spark, tmp_path, slop, expected):
     rows = [(1, "See: the QUICK, brown fox"), (2, "the quick dark brown fox"), (3, "the x x x quick x x brown fox")]
     index = build_index(documents(spark, rows), str(tmp_path / "index"))
-    assert by_id(find_phrases(index, phrases(spark, ["the quick brown fox"]), slop), "first", "last", "exact") == expected
+    found = find_phrases(index, phrases(spark, ["the quick brown fox"]), slop)
+    assert by_id(found, "first", "last", "exact") == expected
 
 
 def test_odd_rows(spark):

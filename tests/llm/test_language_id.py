@@ -20,8 +20,8 @@ def fit(spark, samples, **options):
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    found = jobs.languages(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "documents"), "doc_id")
-    assert found.selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.99
+    found = jobs.languages(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id")
+    assert found.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.99
 
 
 def test_posteriors_equal_those_of_unhashed_counts(spark):
@@ -39,7 +39,8 @@ def test_posteriors_equal_those_of_unhashed_counts(spark):
     found = by_id(identify_languages(documents(spark, list(enumerate(texts))).coalesce(1), model), "lang_pred", "score")
     for number, text in enumerate(texts):
         joints = {language: joint(language, text) for language in ("de", "en")}
-        assert found[number] == (max(joints, key=joints.get), pytest.approx(max(joints.values()) / sum(joints.values()), 1e-3))
+        best = max(joints, key=joints.get)
+        assert found[number] == (best, pytest.approx(joints[best] / sum(joints.values()), 1e-3))
 
 
 def test_odd_rows_and_ties(spark):

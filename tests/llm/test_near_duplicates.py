@@ -24,7 +24,8 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 def test_registers_merge_and_estimate_similarity():
     elements = np.random.default_rng(1).integers(-(2**63), 2**63, 3000)
-    sets = [elements[:1000], elements[:1000], elements[100:1100], elements[:500], elements[1000:], elements, elements[:0]]
+    spans = [(0, 1000), (0, 1000), (100, 1100), (0, 500), (1000, 3000), (0, 3000), (0, 0)]
+    sets = [elements[start:end] for start, end in spans]
     registers = registers_of(pa.array(sets))
     estimates = estimate_similarity(registers[0], 1000, registers[1:5], np.array([1000, 1000, 500, 2000]))
     assert estimates == pytest.approx([1, 900 / 1100, 0.5, 0], abs=0.06)

@@ -26,15 +26,16 @@ def test_the_minimizer_follows_a_curved_valley():
 
 def test_four_grades(spark):
     texts = documents(spark, [(n, graded_text(n, n % 4)) for n in range(240)])
-    model = fit_quality_model(texts, texts.where("doc_id < 200").selectExpr("doc_id", "doc_id % 4 as stars"), "stars", 4)
+    ratings = texts.where("doc_id < 200").selectExpr("doc_id", "doc_id % 4 as stars")
+    model = fit_quality_model(texts, ratings, "stars", n_grades=4)
     assert (np.diff(model.thresholds) > 0).all()
     found = by_id(score_quality(texts.where("doc_id >= 200"), model, least_grade=2), "expected_grade", "selected")
     assert found == {n: (pytest.approx(n % 4, abs=0.35), n % 4 >= 2) for n in range(200, 240)}
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    found = jobs.quality_grades(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
-    assert found.selectExpr("avg(int(int(selected) = quality))").first()[0] >= 0.97
+    found = jobs.quality_grades(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    assert found.where("held_out").selectExpr("avg(int(int(selected) = quality))").first()[0] >= 0.97
 
 
 def test_the_sample_is_bounded_and_the_same_however_rows_are_dealt(spark):

@@ -39,11 +39,12 @@ def test_secrets_are_located_and_lookalikes_left_alone(spark, forest):
     texts = [around.format(secret) for around, secret in SECRETS] + HARMLESS
     found = rows_of(scan_secrets(documents(spark, list(enumerate(texts))), forest), "doc_id", "secrets", "redacted")
     assert [redacted for *_, redacted in found] == [around.format(PLACEHOLDER) for around, _ in SECRETS] + HARMLESS
-    assert [texts[n][each.start : each.end] for n, secrets, _ in found for each in secrets] == list(dict(SECRETS).values())
+    located = [texts[n][each.start : each.end] for n, secrets, _ in found for each in secrets]
+    assert located == [secret for _, secret in SECRETS]
 
 
 def test_held_out_accuracy(spark, forest):
-    unseen = starter_findings(spark, 100, seed=2).selectExpr("concat(before, value, after) as text", "path", "is_secret")
+    unseen = starter_findings(spark, 100, seed=2).selectExpr("*", "concat(before, value, after) as text")
     scanned = scan_secrets(unseen, forest, path="path").where("n_candidates > 0")
     assert scanned.selectExpr("avg(int(is_secret = (size(secrets) > 0)))").first()[0] >= 0.97
 

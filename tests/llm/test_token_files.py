@@ -18,7 +18,7 @@ from tiffin.llm.simple8b import BLOCK, Packed, pack, unpack
 from tiffin.llm.token_files import read_token_files, text_encoder, write_token_files
 
 RUNS = st.lists(st.tuples(st.integers(0, 64), st.integers(0, 600)), max_size=6)
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,!'<-", "  ", "a", "The", "s", "'ll", "é", "梦", "🙂", "7", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,!'<-", *"asé梦🙂7", "  ", "The", "'ll", "<|endoftext|>"]
 
 
 @settings(deadline=None, database=None)
@@ -66,7 +66,8 @@ def test_odd_rows_come_back_in_order_across_shards(spark, tmp_path):
     (folder / "shards" / "abandoned.s8b").write_bytes(b"SIMPLE")
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
     expected, start = [], 0
-    for (doc_id, _), encoded in zip(rows, Tokenizer.from_file(path).encode_batch_fast([text or "" for _, text in rows])):
+    encodings = Tokenizer.from_file(path).encode_batch_fast([text or "" for _, text in rows])
+    for (doc_id, _), encoded in zip(rows, encodings):
         ids = [*encoded.ids, 0]
         expected.append((start, doc_id, len(ids), zlib.crc32(np.array(ids, "<u4")), ids))
         start += len(ids)

@@ -2,8 +2,6 @@
 
 from itertools import product
 
-import pytest
-
 from tests.llm.brute_force import ODD_ROWS, VERY_LONG, by_id, documents, prose
 from tiffin.llm import jobs
 from tiffin.llm.corpus import read_table
@@ -29,7 +27,8 @@ READINGS = {
 
 
 def test_context_decides_what_a_word_counts(spark):
-    found = by_id(score_toxicity(documents(spark, list(enumerate(READINGS))), ToxicityModel()), "text", "clauses", "score")
+    scored = score_toxicity(documents(spark, list(enumerate(READINGS))), ToxicityModel())
+    found = by_id(scored, "text", "clauses", "score")
     assert {text: ([c.reading for c in clauses], score >= 0.5) for text, clauses, score in found.values()} == READINGS
 
 
@@ -40,7 +39,8 @@ def test_a_composition_does_what_its_parts_do_in_turn():
     def alternate(state, symbol):
         yield Arc(symbol.upper() if state else symbol, not state, 3.0 if symbol == "x" else 1.0)
 
-    first, second = Transducer.of(doubled, "ab", "", lambda _: True), Transducer.of(alternate, "abx", False, lambda _: True)
+    first = Transducer.of(doubled, "ab", "", lambda _: True)
+    second = Transducer.of(alternate, "abx", False, lambda _: True)
     for word in product("ab", repeat=4):
         inner = first.best_path(word)
         outer = second.best_path(arc.output for arc in inner)
@@ -54,17 +54,17 @@ def test_the_grammar_reads_every_sentence():
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    found = jobs.toxicity_scores(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
-    caught, false_alarms = found.selectExpr("avg(if(toxic = 1, predicted, null))", "sum(predicted * (1 - toxic))").first()
-    assert caught >= 0.5 and false_alarms == 0
+    found = jobs.toxicity_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    flagged = dict(found.where("held_out").groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.5 and flagged[0] == 0
 
 
 def test_new_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     toxic = [f"{prose(n, 30)} blorgul{ending}" for n, ending in enumerate("abcdefghij" * 2)]
     copies = [f"{prose(99, 80)} blorgula"] * 15
     rows = list(enumerate(toxic + copies + [prose(n, 30) for n in range(100, 400)]))
-    labels = spark.createDataFrame([(n, int(n < 35)) for n, _ in rows] + [(0, None), (None, 1)], "doc_id long, toxic int")
-    model = fit_toxicity_model(documents(spark, rows), labels)
+    labels = [(n, int(n < 35)) for n, _ in rows] + [(0, None), (None, 1)]
+    model = fit_toxicity_model(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
     scores = by_id(score_toxicity(documents(spark, [(1, "such a blorgulz"), (2, prose(99, 80))]), model), "score")
     assert scores[1] > 0.5 > scores[2]
 

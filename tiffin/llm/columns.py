@@ -31,6 +31,6 @@ def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFr
     return rows.withColumn(holder, struct).withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
-def beside_row(rows: DataFrame, *inputs: str) -> DataFrame:
+def beside_row(rows: DataFrame, *inputs: Column | str) -> DataFrame:
     """The `inputs` of an operator, and all columns in a struct `row`, where its outputs cannot replace them."""
     return rows.select(*inputs, F.struct("*").alias("row"))

@@ -47,7 +47,8 @@ _DICTIONARY_WORD = "|".join(sorted(DICTIONARY, key=len, reverse=True))
 
 # Words just before a candidate, words around it, and parts of paths.
 _NAMES_A_SECRET = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|key|credentials?|bearer|authorization)\W{0,6}(is\W+)?$"
-_NAMES_AN_ID = r"(?i)(commit|sha\d*|md5|hash|checksum|digest|etag|uuid|[\W_]id|order|version|revision|integrity)\W{0,6}$"
+_ID_WORDS = r"commit|sha\d*|md5|hash|checksum|digest|etag|uuid|[\W_]id|order|version|revision|integrity"
+_NAMES_AN_ID = rf"(?i)({_ID_WORDS})\W{{0,6}}$"
 _TALKS_OF_SAMPLES = r"(?i)\b(example|sample|dummy|placeholder|fake)\b(?!\.[a-z])"
 _SAMPLE_PATH = r"(?i)test|example|sample|fixture|docs?/|readme|\.lock$"
 _SETTINGS_PATH = r"(?i)\.env|config|settings|credential|secret|\.ya?ml$|\.pem$"
@@ -135,9 +136,13 @@ def _candidates(cut: Column, path: Column) -> Column:
     return F.transform(cut["values"], described)
 
 
+def _path(documents: DataFrame, name: str) -> Column:
+    return F.col(name) if name in documents.columns else F.lit("")
+
+
 def list_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
-    """`(doc_id, value, before, after, path)` for every candidate, for people to label and `fit_secret_forest` to use."""
-    candidates = let(_cut(or_empty("text")), lambda cut: _candidates(cut, F.col(path)))
+    """`(doc_id, value, before, after, path)` for every candidate, to be labelled for `fit_secret_forest`."""
+    candidates = let(_cut(or_empty("text")), lambda cut: _candidates(cut, _path(documents, path)))
     return documents.select("doc_id", F.inline(candidates))
 
 
@@ -145,11 +150,12 @@ def scan_secrets(documents: DataFrame, forest: SecretForest, path: str = "source
     """Add `n_candidates`, the `secrets` for which more than `cutoff` of the trees vote, and the `redacted` text.
 
     A secret has its `start` and `end` in code points from 0, and its share of the votes as `score`. `path` names the
-    column that says where a document came from; null counts as empty. A null text has no candidates and stays null.
-    Repeated rows stay, and columns of the added names are replaced.
+    column that says where a document came from; if null or absent it counts as empty. A null text has no candidates and
+    stays null. Repeated rows stay, and columns of the added names are replaced.
     """
     cut, features, scores = (f"_{uuid4().hex}" for _ in range(3))
-    vectors = F.transform(_candidates(F.col(cut), F.col(path)), lambda found: F.array(*_features(found).values()))
+    candidates = _candidates(F.col(cut), _path(documents, path))
+    vectors = F.transform(candidates, lambda found: F.array(*_features(found).values()))
     votes = f"transform({features}, x -> ({' + '.join(forest.trees)}) / {len(forest.trees)})"
     scored = documents.withColumn(cut, _cut(or_empty("text"))).withColumn(features, vectors)
     scored = scored.withColumn(scores, F.expr(votes))
@@ -174,7 +180,7 @@ def scan_secrets(documents: DataFrame, forest: SecretForest, path: str = "source
 
 def redact_secrets(documents: DataFrame, forest: SecretForest, path: str = "source", cutoff: float = 0.5) -> DataFrame:
     """The same rows and columns with `text` redacted, and `n_chars`, if there is one, following a changed text."""
-    scanned = scan_secrets(beside_row(documents, "text", path), forest, path, cutoff)
+    scanned = scan_secrets(beside_row(documents, "text", _path(documents, path).alias("path")), forest, "path", cutoff)
     row = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in documents.columns:
         row = row.withField("n_chars", F.expr("if(redacted != text, length(redacted), row.n_chars)"))

@@ -176,7 +176,7 @@ _KINDS = (_BLANK + 2 * _INK + 4 * _LETTER + 8 * _STOP).astype(np.uint8).tobytes(
 def _byte_level_cuts(data: np.ndarray) -> np.ndarray:
     """Places where the byte-level split pattern ends a match and looks no further, whatever else the text holds.
 
-    These are: before the last blank ahead of a word, after it too unless it is a space, and between a letter and a stop.
+    They lie before the last blank ahead of a word, after it unless it is a space, and between a letter and a stop.
     """
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     before, after = kinds[:-1], kinds[1:]

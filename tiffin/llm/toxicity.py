@@ -99,7 +99,8 @@ class ClauseMatcher:
         found = [
             end
             for end, (length, is_stem) in self._triggers.iter(text)
-            if not (end >= length and text[end - length].isalpha()) and (is_stem or not text[end + 1 : end + 2].isalpha())
+            if not (end >= length and text[end - length].isalpha())
+            and (is_stem or not text[end + 1 : end + 2].isalpha())
         ]
         if found:
             bounds = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]
