@@ -6,6 +6,8 @@ ratings and the benchmark. All but the last return the columns that they were gi
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.llm.corpus import read_table, tokenizer_file
@@ -16,6 +18,7 @@ from tiffin.llm.quality import drop_low_quality, fit_quality_model
 from tiffin.llm.secret_examples import starter_findings
 from tiffin.llm.secret_scan import fit_secret_forest, redact_secrets
 from tiffin.llm.sentence_pieces import encode_pieces
+from tiffin.session import build_session
 from tiffin.sources.scratch import materialize
 
 
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="a folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
