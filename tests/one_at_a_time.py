@@ -197,7 +197,7 @@ class Service:
 
     def recap(self, request: dict) -> dict:
         dish, prices = self.menus.get(request["menu_id"]), [dish["price"] for dish in self.menus.values()]
-        sales = {key: order["total_price"] for key, order in self.orders.items() if order["menu_id"] == request["menu_id"]}
+        sales = {key: row["total_price"] for key, row in self.orders.items() if row["menu_id"] == request["menu_id"]}
         is_dear = dish and dish["price"] * len(prices) > sum(prices)
         return self._lines(request, sales if is_dear else {}) if sales else {"reject_code": "NO_ORDERS"}
 
@@ -219,7 +219,8 @@ class Service:
     def orders_among_edits(self) -> list[dict]:
         """Serve the order requests, with updates of users and dishes and new allergies applied at their own times."""
         invalid = {row[0] for row in query(self.folder, sql_spec("check_columns")).fetchall()}
-        edits = [(row["edited_at"], 0, key, row) for key, row in _by_key(self.rows["edits"]).items() if key not in invalid]
+        edits = [(row["edited_at"], 0, key, row) for key, row in _by_key(self.rows["edits"]).items()]
+        edits = [edit for edit in edits if edit[2] not in invalid]
         orders = [(row["requested_at"], 1, key, row) for key, row in _by_key(self.rows["requests"]).items()]
         outcomes = []
         for _, is_request, _, row in sorted(edits + orders):

@@ -104,13 +104,15 @@ def test_admit_orders_with_edits(run):
 def test_answer_requests(run):
     model = Service(run.input_dir, confirms_new=True)
     outcomes = model.run("target", "order", "confirm", "receipt", "recap", "recommend", "fulfilment")
+    amounts = {"target": "target_kcal", "order": "total_price", "confirm": "rows_updated"}
 
-    def figures(outcome):
-        amount = {"target": "target_kcal", "order": "total_price", "confirm": "rows_updated"}.get(outcome["kind"], "amount")
-        booking = (outcome["schedule_id"] if outcome["kind"] == "order" else None, outcome["courier_id"])
-        return [None] * 4 if outcome["reject_code"] else (outcome["line_count"], outcome[amount], *booking)
+    def answer(outcome):
+        kind, code = outcome["kind"], outcome["reject_code"]
+        booking = (outcome["schedule_id"] if kind == "order" else None, outcome["courier_id"])
+        figures = [None] * 4 if code else (outcome["line_count"], outcome[amounts.get(kind, "amount")], *booking)
+        return outcome["request_id"], kind, code, *figures
 
-    assert_rows(run.result, [(each["request_id"], each["kind"], each["reject_code"], *figures(each)) for each in outcomes])
+    assert_rows(run.result, map(answer, outcomes))
     tables = run.published
     assert_booked(tables, model, outcomes)
     assert_confirmed(tables, model)

@@ -18,10 +18,12 @@ from tiffin.sources.scratch import materialize
 
 def is_valid(table, row):
     def fits(field, value):
-        listed, short = not field.values or value.lower() in field.values, not field.length or len(value) <= field.length
-        return listed and short and not (field.non_negative and value < 0)
+        if value is None:
+            return field.nullable
+        listed = not field.values or value.lower() in field.values
+        return listed and not (field.length and len(value) > field.length) and not (field.non_negative and value < 0)
 
-    return all(field.nullable if row.get(field.name) is None else fits(field, row[field.name]) for field in fields_of(table))
+    return all(fits(field, row.get(field.name)) for field in fields_of(table))
 
 
 def import_one_at_a_time(dump):
@@ -35,8 +37,8 @@ def import_one_at_a_time(dump):
     for kind, (name, _) in (STAFF_NAMES | NAMES).items():
         table, seen = kind if kind in NAMES else "staff", set()
         for source in by_source.pop(name, []):
-            values = [source.get(column) for column in TABLE_COLUMNS[name]]
-            key, row = values[0], dict(zip(columns_of(table), values if kind in NAMES else [values[0], kind, *values[1:]]))
+            key, *values = map(source.get, TABLE_COLUMNS[name])
+            row = dict(zip(columns_of(table), [key, *values] if kind in NAMES else [key, kind, *values]))
             links = [link for link in foreign_keys_of(table) if row[link.column] is not None]
             if key in seen or not is_valid(table, row):
                 fate = "INVALID", None, None
@@ -44,7 +46,8 @@ def import_one_at_a_time(dump):
                 fate = "ORPHANED", None, None
             else:
                 kept[kind][key] = new_ids.get((kind, key), key)
-                fate = "KEPT", kept[kind][key], next((kept[link.role][row[link.column]] for link in links if link.role), None)
+                staff_refs = (kept[link.role][row[link.column]] for link in links if link.role)
+                fate = "KEPT", kept[kind][key], next(staff_refs, None)
             seen.add(key)
             yield source["dump_id"], name, key, table, *fate
     for name, unlisted in by_source.items():

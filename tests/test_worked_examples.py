@@ -145,7 +145,8 @@ def test_subscriptions_expire_by_the_orders_user_whatever_else_is_wrong_with_the
 
 
 def test_a_log_with_more_key_columns_reaches_more_tables(spark, tmp_path):
-    changes = edits({"table_name": "staff", "kind": "rekey", "staff_id": 2}, {"table_name": "allergies", "kind": "delete"})
+    rekey = {"table_name": "staff", "kind": "rekey", "staff_id": 2}
+    changes = edits(rekey, {"table_name": "allergies", "kind": "delete"})
     tables = load_tables(spark, write_tables(tmp_path, canteen(edits=changes)))
     log = tables["edits"].selectExpr("*", "20L as new_staff_id", "1L as allergy_id")
     assert rows_of(rekey_rows(tables, log).replace["deliveries"], "courier_id") == [(20,)]

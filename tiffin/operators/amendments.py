@@ -75,8 +75,8 @@ def _dish_versions(menus: DataFrame, edits: DataFrame) -> DataFrame:
     """Every dish as stored and as each edit leaves it, with the `position` from which that holds."""
     named = {name: f"if(array_contains(named, '{name}'), struct(values.{name} as value), null)" for name in _DISH}
     edits = latest_before(edits, ["menu_id"], **{f"earlier_{name}": value for name, value in named.items()})
-    newest = {name: f"coalesce({value}, earlier_{name}, struct({name} as value)).value" for name, value in named.items()}
-    edited = lookup(edits, menus, "menu_id").selectExpr("menu_id", "position", *newest.values())
+    newest = (f"coalesce({value}, earlier_{name}, struct({name} as value)).value" for name, value in named.items())
+    edited = lookup(edits, menus, "menu_id").selectExpr("menu_id", "position", *newest)
     return menus.selectExpr("menu_id", f"{_STORED} as position", *_DISH).union(edited)
 
 

@@ -38,7 +38,7 @@ def answer_requests(tables: Tables, log: DataFrame) -> Changes:
     """
     changing = (requests_of(log, kind) for kind in ("order", "confirm", "target"))
     served = process_in_turn(tables, *changing, confirm_new_schedules=True)
-    orders, confirmations, targets = (served.append[name] for name in (ORDER_OUTCOMES, CONFIRM_OUTCOMES, TARGET_OUTCOMES))
+    orders, confirmations, targets = map(served.append.get, (ORDER_OUTCOMES, CONFIRM_OUTCOMES, TARGET_OUTCOMES))
     booked, log = orders.where(ACCEPTED), unanswered(log, tables, REQUEST_OUTCOMES)
     (receipts, receipt_lines), (recaps, recap_lines), (days, dishes) = side_by_side(
         lambda: _receipts(tables, requests_of(log, "receipt"), booked, confirmations.where(ACCEPTED)),
@@ -81,7 +81,8 @@ def _ledger(
     totals = (f"{name} + coalesce(stored_{name}, 0) as {name}" for name in sums)
     answered = lookup(timeline.where("asks = 1"), opening, key).selectExpr("request_id", key, *totals)
     entries = stored.withColumn("turn", F.lit(0)).union(timeline.where("asks is null").select(*stored.columns, "turn"))
-    return answered, lookup(entries, timeline.where("asks = 1").select(key, "turn", "request_id"), [key, "turn"], "inner")
+    turns = timeline.where("asks = 1").select(key, "turn", "request_id")
+    return answered, lookup(entries, turns, [key, "turn"], "inner")
 
 
 def _receipts(
@@ -111,9 +112,11 @@ def _receipts(
 
 
 def _recaps(tables: Tables, requests: DataFrame, booked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    line, dishes = ["order_id", "user_id", "menu_id", "total_price"], materialize(priced_dishes(tables["menus"]), "dishes")
+    line = ["order_id", "user_id", "menu_id", "total_price"]
+    dishes = materialize(priced_dishes(tables["menus"]), "dishes")
     stored, added = tables["meal_orders"].select(*line), booked.select(*line, *BY_TIME)
-    answered, lines = _ledger(requests, "menu_id", stored, added, orders="int(order_id is not null)", sales="total_price")
+    sums = {"orders": "int(order_id is not null)", "sales": "total_price"}
+    answered, lines = _ledger(requests, "menu_id", stored, added, **sums)
     lines = lookup(lines, dishes.where("above_average"), "menu_id", "left_semi")
     answered = lookup(answered, dishes, "menu_id").withColumn("reject_code", first_label(NO_ORDERS="orders = 0"))
     return answered, lines.select(*line, "request_id")
@@ -121,8 +124,8 @@ def _recaps(tables: Tables, requests: DataFrame, booked: DataFrame) -> tuple[Dat
 
 def _days(tables: Tables, log: DataFrame, booked: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The calories left at each recommendation or fulfilment request, and the dishes to recommend."""
-    recommendations = requests_of(log, "recommend").selectExpr("*", "to_date(requested_at) for_date", "'recommend' kind")
-    asked = recommendations.union(requests_of(log, "fulfilment").withColumn("kind", F.lit("fulfilment")))
+    asked = union_all(requests_of(log, kind).withColumn("kind", F.lit(kind)) for kind in ("recommend", "fulfilment"))
+    asked = asked.withColumn("for_date", F.expr("if(kind = 'recommend', to_date(requested_at), for_date)"))
     meals = booked.selectExpr(*BY_TIME, "user_id", "delivery_date as for_date", "menu_id", "portions")
     asked, meals = interleaved(BY_TIME, asked, meals)
     meals = lookup(meals, tables["menus"], "menu_id")

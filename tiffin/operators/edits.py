@@ -49,8 +49,9 @@ def check_columns(log: DataFrame) -> DataFrame:
     findings = f"explode_outer(str_to_map(case table_name {by_table} end)) as (column_name, reject_code)"
     return (
         _opened(_chosen(log.select(*_CONTENT), PAYLOAD_FIELDS, "insert", "update"), by_name.values())
-        .selectExpr("edit_id", findings, "table_name")
+        .selectExpr("*", findings)
         .where("reject_code is not null")
+        .select("edit_id", "column_name", "table_name", "reject_code")
     )
 
 

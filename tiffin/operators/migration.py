@@ -63,14 +63,15 @@ def import_dump(dump: DataFrame) -> Changes:
 def _repeats(given: Tables) -> DataFrame:
     """The rows whose key a row with a smaller `dump_id` has in the same source table."""
     keys = union_all(
-        rows.selectExpr(
-            "dump_id", "source_table", f"{key_of(table)} as key", f"'{table}' table_name", f"'{key_of(table)}' column_name"
+        rows.selectExpr("dump_id", "source_table", f"{key_of(table)} as key").withColumns(
+            {"table_name": F.lit(table), "column_name": F.lit(key_of(table))}
         )
         for table, rows in given.items()
     )
     shared = keys.groupBy("source_table", "key").agg(F.min("dump_id").alias("first"), F.count("*").alias("holders"))
     later = lookup(keys, shared.where("holders > 1"), ["source_table", "key"], "inner").where("dump_id > first")
-    return materialize(later.selectExpr("dump_id", "table_name", "column_name", "'DUPLICATE_KEY' reject_code"), "repeats")
+    reasons = later.selectExpr("dump_id", "table_name", "column_name", "'DUPLICATE_KEY' as reject_code")
+    return materialize(reasons, "repeats")
 
 
 def _new_staff_ids(staff: DataFrame) -> DataFrame:
@@ -87,7 +88,8 @@ def _renumbered(rows: DataFrame, table: str, new_ids: DataFrame) -> DataFrame:
     """The rows with new staff ids, their old key as `source_id`, and the staff they refer to as `staff_ref`."""
     rows = rows.selectExpr("*", f"{key_of(table)} as source_id", "bigint(null) as staff_ref")
     if table == "staff":
-        return lookup(rows, new_ids, ["staff_role", "staff_id"]).withColumn("staff_id", F.coalesce("new_id", "staff_id"))
+        rows = lookup(rows, new_ids, ["staff_role", "staff_id"])
+        return rows.withColumn("staff_id", F.coalesce("new_id", "staff_id"))
     for link in foreign_keys_of(table):
         if link.role:
             of_role = new_ids.where(F.col("staff_role") == link.role).selectExpr(f"staff_id as {link.column}", "new_id")

@@ -17,8 +17,8 @@ _DATED = ("schedules", "daily_calories", "open_trips")
 
 def on_dates(rows: DataFrame, *dates: str) -> str:
     """A SQL condition that `delivery_date` is one of these `dates` of `rows`. The calendar bounds their number."""
-    days = rows.selectExpr(f"explode(array({', '.join(dates)})) as day").selectExpr("collect_set(unix_date(day))")
-    listed = ", ".join(f"date_from_unix_date({day})" for day in sorted(days.first()[0]))
+    days = set().union(*rows.selectExpr(*(f"collect_set(unix_date({date}))" for date in dates)).first())
+    listed = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
     return f"delivery_date in ({listed})" if listed else "false"
 
 
