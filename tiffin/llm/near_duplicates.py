@@ -65,6 +65,8 @@ def find_near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5
     worded = sketches.where("n_shingles > 0")
     first = F.min("doc_id").alias("doc_id")
     members = _neighbourhoods(worded.groupBy("set_digest", "n_shingles", "registers").agg(first))
+    # Only these texts are needed again, so the whole corpus takes part in just this one join.
+    texts = materialize(texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi"), "candidates")
 
     roots = smallest_connected(_link_tiles(_within_slices(members), texts, percent, width))
     unsettled = _unsettled(members, roots)
