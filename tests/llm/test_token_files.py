@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.brute_force import ODD_ROWS, documents, prose
 from tests.support import rows_of
+from tiffin.llm import word_cache
 from tiffin.llm.corpus import tokenizer_file
 from tiffin.llm.jobs import BYTE_TOKENIZER
 from tiffin.llm.simple8b import BLOCK, Packed, pack, unpack
@@ -45,7 +46,8 @@ def test_a_file_that_is_cut_short_is_refused():
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
-def test_encoding_by_words_equals_encoding_whole_texts(name):
+def test_encoding_by_words_equals_encoding_whole_texts(name, monkeypatch):
+    monkeypatch.setattr(word_cache, "CACHED_WORDS", 64)
     definition = Path(tokenizer_file(name)).read_text()
     tokenizer, encode = Tokenizer.from_str(definition), text_encoder(definition)
 

@@ -21,6 +21,17 @@ CHUNK_BYTES = 1 << 20
 # What a row weighs beyond its content, so that a chunk of tiny rows is bounded too.
 _ROW_BYTES = 256
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
+
+
+def _use_small_batches(rows: DataFrame) -> None:
+    """Unless the session says otherwise, have Spark hand over little at a time.
+
+    A batch is buffered several times on its way, all outside the heap, so the default costs a task some 200 MB.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def _chunk_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     is_list = pa.types.is_list(values.type)
@@ -29,9 +40,16 @@ def _chunk_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(marks, prepend=-1)).tolist(), len(values)])
 
 
-def chunked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about `CHUNK_BYTES` of `text`. No text is ever cut."""
-    return (batch[start:end] for batch in batches for start, end in _chunk_bounds(batch["text"]))
+def map_chunks(
+    rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow`, with the rows in slices of about `CHUNK_BYTES` of `text`. No text is ever cut."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return transform(batch[start:end] for batch in batches for start, end in _chunk_bounds(batch["text"]))
+
+    _use_small_batches(rows)
+    return rows.mapInArrow(per_task, schema)
 
 
 def with_computed(
@@ -50,6 +68,7 @@ def with_computed(
             typed = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             yield pa.StructArray.from_arrays(typed, fields=fields)
 
+    _use_small_batches(rows)
     return with_fields(rows, F.arrow_udf(per_task, result)(source), result.names)
 
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.batches import chunked, offsets_of, segment_sums, to_list, with_computed
+from tiffin.llm.batches import map_chunks, offsets_of, segment_sums, to_list, with_computed
 from tiffin.llm.columns import or_empty
 
 UNDETERMINED = "und"
@@ -49,9 +49,9 @@ def fit_language_model(
         raise ValueError(f"more than {MAX_CELLS // buckets} languages; lower hash_bits")
     numbers = {language: number for number, language in enumerate(sizes)}
 
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_grams(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(buckets + 1, np.int64))
-        for chunk in chunked(batches):
+        for chunk in chunks:
             for language in chunk["lang"].unique():
                 letters, offsets = _letters(chunk["text"].filter(pc.equal(chunk["lang"], language)))
                 for grams in _hashed_grams(letters, offsets, longest_gram, hash_bits):
@@ -60,7 +60,7 @@ def fit_language_model(
             seen = np.flatnonzero(total[:buckets])
             yield pa.record_batch({"cell": number * buckets + seen, "count": total[seen]})
 
-    partial = examples.mapInArrow(count_grams, "cell long, count long")
+    partial = map_chunks(examples, count_grams, "cell long, count long")
     cells = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.full((len(sizes), buckets), smoothing)
     counts.ravel()[cells["cell"].to_numpy()] += cells["count"].to_numpy()

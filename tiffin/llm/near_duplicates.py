@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.batches import chunked, offsets_of, segment_sums, with_computed
+from tiffin.llm.batches import map_chunks, offsets_of, segment_sums, with_computed
 from tiffin.llm.columns import or_empty
 from tiffin.llm.set_sketch import REGISTERS, estimate_similarity, registers_of, shingle_sets
 from tiffin.plans.components import smallest_connected
@@ -187,22 +187,22 @@ class _Member(NamedTuple):
 def _link_tiles(tiles: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """Edges `(a, b)` between the components that meet in a tile and hold near duplicates; fewer than it has rows."""
 
-    def read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
-        for chunk in chunked(batches):
+    def read_members(chunks: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
+        for chunk in chunks:
             area, tile, side, component = (chunk[name].to_pylist() for name in ("area", "tile", "side", "component"))
             sets = shingle_sets(chunk["text"], width)
             members = map(_Member, zip(area, tile), side, component, _each(sets), registers_of(sets))
             yield from (member for member in members if len(member.shingles))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tile in groupby(read_members(batches), attrgetter("tile")):
+    def link(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tile in groupby(read_members(chunks), attrgetter("tile")):
             members = list(tile)
             before, after = np.array([member.component for member in members]), _connect(members, percent)
             if (moved := before != after).any():
                 yield pa.record_batch({"a": before[moved], "b": after[moved]})
 
     filled = texts.join(broadcast_if_small(tiles), "doc_id")
-    return filled.repartition("area", "tile").sortWithinPartitions("area", "tile").mapInArrow(link, "a long, b long")
+    return map_chunks(filled.repartition("area", "tile").sortWithinPartitions("area", "tile"), link, "a long, b long")
 
 
 def _connect(members: Sequence[_Member], percent: int) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tiffin.llm.batches import chunked, offsets_of, to_list
+from tiffin.llm.batches import map_chunks, offsets_of, to_list
 from tiffin.llm.columns import or_empty
 from tiffin.llm.simple8b import Packed, pack, unpack
 from tiffin.llm.word_cache import WordwiseEncoder, once_per_worker
@@ -49,15 +49,15 @@ def write_token_files(
     target.make_folder()
     shards = str(target)
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        for chunk in chunked(batches):
+    def encoded(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        for chunk in chunks:
             lists = encoder()(chunk["text"])
             ids = np.insert(lists.values.to_numpy().view(np.uint32), lists.offsets.to_numpy()[1:], end_id)
             yield chunk["doc_id"], lists.value_lengths().to_numpy().astype(np.int64) + 1, ids
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for part in encoded(batches):
+        for part in encoded(chunks):
             pending.append(part)
             if sum(len(ids) for _, _, ids in pending) >= ids_per_shard:
                 yield _write_shard(shards, *zip(*pending))
@@ -66,7 +66,7 @@ def write_token_files(
             yield _write_shard(shards, *zip(*pending))
 
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    index = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, _INDEX)
+    index = map_chunks(texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"), write, _INDEX)
     index.withColumn("position", F.monotonically_increasing_id()).write.parquet(f"{folder}/index")
 
 

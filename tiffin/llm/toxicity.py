@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tiffin.llm.batches import chunked, to_list, with_computed
+from tiffin.llm.batches import map_chunks, to_list, with_computed
 from tiffin.llm.columns import or_empty
 from tiffin.llm.corpus import labelled_sample
 from tiffin.llm.fitting import minimize, sigmoid
@@ -192,8 +192,8 @@ class _Tally:
 
 
 def _tally(sample: DataFrame, max_entries: int) -> _Tally:
-    def count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunked(batches):
+    def count_entries(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             holders = Counter(), Counter()
             for text, label in zip(to_list(chunk["text"]), chunk["label"].to_pylist()):
                 words = set(_WORD.findall(text.replace("İ", "I").lower())).difference(WORD_CLASSES)
@@ -206,7 +206,7 @@ def _tally(sample: DataFrame, max_entries: int) -> _Tally:
     n_toxic, n_clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     # Keeps the odds of a word that every text holds far below `LEAST_ODDS`, however the labels are balanced.
     clean_worth = max(4 * n_toxic / max(n_clean, 1), 1.0)
-    partial = sample.select("text", "label").mapInArrow(count_entries, "entry string, toxic long, clean long")
+    partial = map_chunks(sample.select("text", "label"), count_entries, "entry string, toxic long, clean long")
     counts = partial.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     is_common, odds = F.col("entry").isin(COMMON_INSULTS), (F.col("toxic") + 1) / (F.col("clean") * clean_worth + 1)
     telling = (F.col("toxic") >= LEAST_EXAMPLES) & (odds >= LEAST_ODDS) & F.lit(n_clean > 0)

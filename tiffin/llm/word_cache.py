@@ -7,14 +7,17 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from tiffin.llm.batches import offsets_and_bytes, to_list
+from tiffin.llm.batches import hash_strings, offsets_and_bytes, to_list
 
 Built = TypeVar("Built")
 
-# About 150 MB. A full cache starts afresh, which changes no result.
+# The cache takes at most 76 MB: this many words, their bytes and ids, and four slots for each. A full one starts
+# afresh, which changes no result.
 CACHED_WORDS = 1 << 20
+_BYTES_PER_WORD, _ID_BYTES_PER_WORD, _SLOTS_PER_WORD = 20, 32, 4
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
@@ -29,18 +32,41 @@ def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable
     return built
 
 
+class _Shelf:
+    """Byte strings, end to end in a buffer of fixed size. The first is the empty one."""
+
+    def __init__(self, bytes_each: int):
+        self._offsets, self._data = np.zeros(CACHED_WORDS + 1, np.int32), np.empty(CACHED_WORDS * bytes_each, np.uint8)
+        self.count = 1
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(numbers).cast(pa.large_binary())
+
+    def extend(self, strings: pa.Array) -> bool:
+        """Append all the strings, or none if they do not fit."""
+        (offsets, data), used = offsets_and_bytes(strings), int(self._offsets[self.count])
+        if self.count + len(strings) > CACHED_WORDS or used + len(data) > len(self._data):
+            return False
+        self._data[used : used + len(data)] = data
+        self._offsets[self.count : self.count + len(offsets)] = used + offsets
+        self.count += len(strings)
+        return True
+
+
 class WordwiseEncoder:
     """Turns texts into lists of token ids.
 
     `may_cut` marks the UTF-8 bytes before which a text can be cut without changing its tokens, and `encode_words`
-    gives the ids of each of the parts, as the bytes of 32-bit integers.
+    gives the ids of each of the parts, as the bytes of 32-bit integers. Known words are kept in flat arrays, which
+    take a third of the memory of a dictionary. A word's hash names two slots, and a hit is confirmed on its bytes.
     """
 
     def __init__(
         self, may_cut: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[list[bytes]], Iterable[bytes]]
     ):
         self._may_cut, self._encode_words = may_cut, encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         offsets, data = offsets_and_bytes(texts)
@@ -49,14 +75,26 @@ class WordwiseEncoder:
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = words.dictionary_encode()
-        ends, ids = offsets_and_bytes(self._look_up(to_list(coded.dictionary)).take(coded.indices))
+        ends, ids = offsets_and_bytes(self._look_up(coded.dictionary).take(coded.indices))
         return pa.ListArray.from_arrays(ends[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32))
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, self._encode_words([words[at] for at in new]), strict=True):
-            found[at] = self._known[words[at]] = ids
-        return pa.array(found, pa.large_binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        slots = hash_strings(words).view(np.uint32).reshape(-1, 2).T % len(self._slots)
+        numbers, new = np.zeros(len(words), np.int32), np.arange(len(words))
+        for choice in slots:
+            numbers[new] = self._slots[choice[new]]
+            new = new[pc.not_equal(self._words.take(numbers[new]), words.take(new)).to_numpy(zero_copy_only=False)]
+        encoded = pa.array(self._encode_words(to_list(words.take(new))), pa.large_binary())
+        sources = np.arange(len(words))
+        sources[new] = len(words) + np.arange(len(new))
+        found = pa.concat_arrays([self._ids.take(numbers), encoded]).take(sources)
+
+        first, second = slots[:, new]
+        self._slots[np.where(self._slots[first], second, first)] = self._words.count + np.arange(len(new))
+        if not (self._words.extend(words.take(new)) and self._ids.extend(encoded)):
+            self._forget()
+        return found
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(CACHED_WORDS * _SLOTS_PER_WORD, np.int32)
+        self._words, self._ids = _Shelf(_BYTES_PER_WORD), _Shelf(_ID_BYTES_PER_WORD)
