@@ -1,5 +1,6 @@
 """Releases appear whole or not at all, and running a job again applies nothing twice."""
 
+import threading
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -19,6 +20,7 @@ from tiffin.jobs.ordering import place_orders
 from tiffin.jobs.service import run_business_flow
 from tiffin.model import STORED_TABLES, Changes
 from tiffin.operators import deliveries
+from tiffin.session import concurrently
 from tiffin.sources import releases
 from tiffin.sources.releases import Publisher, load_tables
 from tiffin.sources.scratch import materialize, scratch_scope, shared_folder
@@ -154,6 +156,17 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert not written.exists()
 
 
+def test_actions_side_by_side_do_not_share_their_job_properties(spark):
+    context, both_set = spark.sparkContext, threading.Barrier(2)
+
+    def own_value(value):
+        context.setLocalProperty("step", value)
+        both_set.wait()
+        return context.getLocalProperty("step")
+
+    assert concurrently(own_value, "ab") == {"a": "a", "b": "b"}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

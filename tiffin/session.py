@@ -53,9 +53,11 @@ def side_by_side(*actions: Callable[[], Any]) -> list[Any]:
 
     The jobs keep the caller's job group and scheduler pool, and so can be cancelled with it.
     """
-    inherit = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
+    # Each wrapper takes its own copy of the caller's properties; threads must not share one.
+    wrapped = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        started = [pool.submit(copy_context().run, action) for action in wrapped]
         return [future.result() for future in started]
 
 
