@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tests.hostile import hostile_tables
 from tests.support import session_settings, write_tables
 from tiffin.jobs.catalog import JOBS
-from tiffin.plans import components, joins, matching, ordering
+from tiffin.plans import admission, components, joins, matching, ordering
 from tiffin.session import build_session
 from tiffin.sources.releases import Release, load_tables
 from tiffin.sources.scratch import materialize
@@ -62,6 +62,7 @@ def _large_data_paths(spark):
     }
     with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "BLOCK_BITS", 3)
+        patch.setattr(admission, "LEFTOVER_SHARES", 0.3)
         patch.setattr(components, "LINKS_PER_BATCH", 25)
         patch.setattr(joins, "BROADCAST_BYTES", -1)
         patch.setattr(matching, "RANKS_PER_PAGE", 4)

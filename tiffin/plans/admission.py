@@ -9,7 +9,7 @@ bounds for the rest; the idea is that of Blelloch, Fineman and Shun, "Greedy Seq
 Matching are Parallel on Average" (2012). The lower bound climbs up to the pool's capacity, so one pass sees past all
 the points at which pools run dry, and the doubtful claims typically shrink several times over with each.
 
-Passes go on until the doubtful claims are no more than one task's share of all, or until a pass decides few of them,
+Passes go on until the doubtful claims are no more than two tasks' share of all, or until a pass decides few of them,
 which means that they hang together in chains. What is left falls into groups that contend for no common pool, and the
 groups are walked side by side, each once. No step depends on the size of the input, and the result is exactly that of
 serving every ticket in turn.
@@ -44,6 +44,9 @@ from tiffin.sources.scratch import materialize_counting
 
 log = logging.getLogger(__name__)
 
+# Walking this many tasks' share of all claims, even as one group, costs about as much as the first pass did.
+LEFTOVER_SHARES = 2
+
 # A pass that leaves more than this share of its claims in doubt has met long chains of dependent tickets.
 STALLED_SHARE = 0.75
 
@@ -69,7 +72,7 @@ def refusals(claims: DataFrame, refilled_rule: int | None = None, one_claim_each
         failures.append(failed)
         sizes.append(size)
         log.info("admission pass leaves %d of %d claims in doubt", doubtful, size)
-        if doubtful * full_width(claims.sparkSession) <= sizes[0] or doubtful > size * STALLED_SHARE:
+        if doubtful <= LEFTOVER_SHARES * sizes[0] / full_width(claims.sparkSession) or doubtful > size * STALLED_SHARE:
             break
     if doubtful:
         grouped = claims.withColumn("group", F.xxhash64(*POOL)) if one_claim_each else _grouped(claims)
