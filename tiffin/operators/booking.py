@@ -166,7 +166,7 @@ def _book_and_confirm(
         bookings = accepted.join(_new_keys(nearby, accepted), "position")
         bookings = bookings.selectExpr("schedule_id", "delivery_date", "position as taker")
         answered = materialize(decide_new_confirmations(calls, bookings), "confirmations")
-        arrived = answered.where(ACCEPTED)
+        arrived = answered.where(ACCEPTED).withColumnRenamed("due_date", "delivery_date")
         mistaken = assumed.union(arrived.select(*freed)).groupBy(*freed).count().where("count = 1")
         if mistaken.join(short, "delivery_date", "left_semi").isEmpty():
             break
