@@ -62,6 +62,20 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert rows_of(found.where("not kept or n_rows > 1"), "doc_id") == [(4,), (6,), (8,), (11,)]
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_pairs_right_at_the_threshold_are_all_linked(spark, percent):
+    wholes = [prose(seed, 104) for seed in range(1, 1501)]
+    parts = [" ".join(text.split()[: percent + 4]) for text in wholes]
+    found = find_near_duplicates(documents(spark, list(enumerate(wholes + parts))), percent)
+    assert by_id(found, "component_id") == {doc_id: doc_id % len(wholes) for doc_id in range(2 * len(wholes))}
+
+
+@pytest.mark.parametrize("percent", [0, 1, 101])
+def test_thresholds_out_of_reach_are_refused(spark, percent):
+    with pytest.raises(ValueError, match="cannot find overlaps"):
+        find_near_duplicates(documents(spark, []), percent)
+
+
 def test_dropping_leaves_one_row_of_each_group(spark):
     given = documents(spark, [*ODD_ROWS[:-1], (6, "twice the same row")], "kept")
     left = drop_near_duplicates(given)

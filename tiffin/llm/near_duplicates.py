@@ -8,8 +8,8 @@
    a mass of near copies in linear time. Only members that then lie outside its main component, and that have few
    enough shingles of their own to resemble anyone, meet all the other slices.
 
-With 32 bands of 8 registers, two documents share no bucket about once in 30,000 at similarity 0.85, once in 400 at 0.8,
-and never in practice from 0.9. No link is ever false.
+The lower the threshold, the narrower the bands, so that a pair right at it shares no bucket less than once in 10,000,
+and a closer pair far less often. No link is ever false.
 """
 
 from __future__ import annotations
@@ -35,8 +35,11 @@ from tiffin.sources.scratch import materialize
 # A slice holds about this many shingles, and a tile one or two slices. No result depends on it.
 SLICE_SHINGLES = 1 << 18
 
-# A band of one-byte registers is one 64-bit integer.
-_BAND = 8
+# The chance, at most, that two documents whose similarity is just the threshold share no band.
+MISS_CHANCE = 1e-4
+
+# A band of one-byte registers fits one 64-bit integer.
+_WIDEST_BAND = 8
 # An estimate this many standard errors below the threshold is not worth confirming.
 _DOUBT = 5
 
@@ -53,6 +56,14 @@ def sketch_documents(documents: DataFrame, width: int = 5) -> DataFrame:
     return with_computed(documents, or_empty("text"), "n_shingles long, set_digest binary, registers binary", sketch)
 
 
+def band_width(percent: int) -> int:
+    """The most registers per band that keep to `MISS_CHANCE`: 8 at a threshold of 85%, 6 at 80% and 3 at 50%."""
+    for band in range(_WIDEST_BAND, 0, -1):
+        if 0 < percent <= 100 and (1 - (percent / 100) ** band) ** (REGISTERS // band) <= MISS_CHANCE:
+            return band
+    raise ValueError(f"{REGISTERS} registers cannot find overlaps of {percent}%")
+
+
 def find_near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """`(doc_id, n_shingles, component_id, kept, n_rows)`, linking documents whose shingle sets overlap by `percent`.
 
@@ -60,11 +71,12 @@ def find_near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5
     blank text is linked with nothing. The `n_rows` rows under one id are one document, rows without an id are left
     out, and columns other than `doc_id` and `text` are ignored.
     """
+    band = band_width(percent)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     sketches = materialize(sketch_documents(texts, width).drop("text"), "sketches")
     worded = sketches.where("n_shingles > 0")
     first = F.min("doc_id").alias("doc_id")
-    members = _neighbourhoods(worded.groupBy("set_digest", "n_shingles", "registers").agg(first))
+    members = _neighbourhoods(worded.groupBy("set_digest", "n_shingles", "registers").agg(first), band)
     # Only these texts are needed again, so the whole corpus takes part in just this one join.
     texts = materialize(texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi"), "candidates")
 
@@ -92,13 +104,13 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5
     return single.union(repeated.dropDuplicates(["doc_id"]))
 
 
-def _neighbourhoods(distinct: DataFrame) -> DataFrame:
+def _neighbourhoods(distinct: DataFrame, band: int) -> DataFrame:
     """`(area, doc_id, n_shingles)`, such that all members of any bucket are in one `area`, with that area's figures.
 
     A bucket goes by its smallest id, the `hub`. It joins the area of the smallest hub that any of its members has, so
     that a document is seldom in more than one. The `centre` is the member with the most bucket mates.
     """
-    keys = (f"xxhash64({start}, substr(registers, {start + 1}, {_BAND}))" for start in range(0, REGISTERS, _BAND))
+    keys = (f"xxhash64({at * band}, substr(registers, {at * band + 1}, {band}))" for at in range(REGISTERS // band))
     bands = distinct.selectExpr("doc_id", "n_shingles", f"explode(array({', '.join(keys)})) as bucket")
     shared = bands.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("mates")).where("mates > 1")
     mates = F.sum("mates").alias("mates")
@@ -209,7 +221,7 @@ def _connect(members: Sequence[_Member], percent: int) -> np.ndarray:
     """The component of each member once all links in the tile are made. Of two sides, only pairs across are tried."""
     _, sides, components, sets, registers = zip(*members)
     sides, components, registers = np.array(sides), np.array(components), np.stack(registers)
-    bands, sizes = registers.view(np.uint64), np.array([len(shingles) for shingles in sets])
+    bands, sizes = _bands(registers, band_width(percent)), np.array([len(shingles) for shingles in sets])
     one_sided, threshold = (sides == sides[0]).all(), percent / 100
     plausible = threshold - _DOUBT * np.sqrt(threshold * (1 - threshold) / REGISTERS)
     for one in range(1, len(members)):
@@ -229,6 +241,12 @@ def _connect(members: Sequence[_Member], percent: int) -> np.ndarray:
     return components
 
 
+def _bands(registers: np.ndarray, band: int) -> np.ndarray:
+    """Each row's whole bands as integers."""
+    cut = registers[:, : REGISTERS - REGISTERS % band].reshape(len(registers), -1, band)
+    return np.pad(cut, [(0, 0), (0, 0), (0, _WIDEST_BAND - band)]).view(np.uint64)[:, :, 0]
+
+
 def _overlaps(one: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
     joined = np.concatenate(others)
     found = one.take(np.searchsorted(one, joined), mode="clip") == joined
