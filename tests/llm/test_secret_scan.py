@@ -10,6 +10,8 @@ from tiffin.llm.secret_examples import starter_findings
 from tiffin.llm.secret_scan import PLACEHOLDER, fit_secret_forest, list_candidates, redact_secrets, scan_secrets
 
 HEX = sha1(b"made up").hexdigest()
+ENCRYPTED = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{HEX[:32]}\n\nMIIq{HEX}"
+ARMOURED = f"Comment: made-up\n\nlQOY{HEX}\n=Zk81"
 SECRETS = [
     ('to token = "{}" and', HEX),
     ("é🙂 note: password={} next", HEX[:18]),
@@ -17,12 +19,17 @@ SECRETS = [
     ("mysql://root:{}@db.example.com/x", "r7Gq2zPw"),
     ("Authorization: Bearer {}", "Zk81LmQp0aXv7TtR4yHc92Bn"),
     ("key file\n{}\nend", f"-----BEGIN RSA PRIVATE KEY-----\nMIIq{HEX}\n-----END RSA PRIVATE KEY-----"),
+    ("{}\n", f"-----BEGIN RSA PRIVATE KEY-----\n{ENCRYPTED}\n-----END RSA PRIVATE KEY-----"),
+    ("mail\n{} ok", f"-----BEGIN PGP PRIVATE KEY BLOCK-----\n{ARMOURED}\n-----END PGP PRIVATE KEY BLOCK-----"),
+    ('password = "{}"', "r7Gq2z&Pw(4k;Tn"),
 ]
 HARMLESS = [
     f"commit {HEX} fixes it",
     f"sha1: {HEX}",
     'api_key = "your_api_key_here"',
     "password: required",
+    'password = "${DB_PASSWORD}"',
+    '<a href="https://example.com/a?b=1&c=2" style="margin:0;padding:4px">',
     "Here is the secret: patience wins",
     "card 4055105915866795 and +1 (208) 555-1177 at 20.118.157.107",
     "write to jo.81@mail7.example.com or see https://example.com/docs/2024/release-notes",
@@ -66,6 +73,12 @@ def test_odd_rows(spark, forest):
     assert redacted.dtypes == given.dtypes and redacted.count() == len(rows)
 
 
+def test_a_key_block_without_an_end_takes_no_prose_with_it(spark, forest):
+    rest = " well-known" * 100_000
+    given = documents(spark, [(1, f"-----BEGIN PRIVATE KEY-----\nMIIq{HEX}{rest}")])
+    assert by_id(scan_secrets(given, forest), "redacted") == {1: PLACEHOLDER + rest}
+
+
 def test_empty_tables(spark):
     forest = fit_secret_forest(starter_findings(spark, 0))
     assert by_id(scan_secrets(documents(spark, [(1, HEX)]), forest), "redacted") == {1: PLACEHOLDER}

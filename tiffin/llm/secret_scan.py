@@ -22,13 +22,15 @@ from tiffin.llm.columns import beside_row, let, or_empty, with_fields
 PLACEHOLDER = "[SECRET]"
 CONTEXT_CHARS = 48
 
-# Candidates: a private key block, the password in a URL, an assigned value, or a long token with a digit or an
-# issuer's prefix.
+# Candidates: a private key block with any headers, the password in a URL, an assigned value in quotes or bare, or a
+# long token with a digit or an issuer's prefix.
 _ISSUERS = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|hf_|npm_|[sr]k_live_|sk-|xox[abprs]-|eyJ|-----BEGIN"
 _CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----(?:[^-]*+-----END [A-Z ]{0,24}-----|[\w+/=\r\n]*+)",
+        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,24}-----|[\w+/=\r\n]*+)",
         r"(?<=:)[^\s:@/]{4,256}+(?=@\w)",
+        r"""(?<=[=:] ?["'])(?![/\[<{]|\$[{(]|[\w+]++://)[^\s"']{6,}+(?=["'])""",
         r"""(?<=[=:] ?["']?)(?![/\[]|Bearer )[^\s"'`,;&()<>{}=:]{6,}(?<!\.)={0,2}""",
         rf"(?:(?={_ISSUERS})|(?=[A-Za-z_+/-]*+\d))[\w+/-]{{16,}}+(?:\.[\w-]{{16,}}+){{0,2}}={{0,2}}",
     ]
