@@ -2,6 +2,8 @@
 
 from itertools import product
 
+import pytest
+
 from tests.llm.brute_force import ODD_ROWS, VERY_LONG, by_id, documents, prose
 from tiffin.llm import jobs
 from tiffin.llm.corpus import read_table
@@ -69,6 +71,29 @@ def test_new_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert scores[1] > 0.5 > scores[2]
 
 
+def fitted(spark, toxic):
+    rows = list(enumerate(toxic + [prose(n, 30) for n in range(100, 400)]))
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n, _ in rows], "doc_id long, toxic int")
+    return fit_toxicity_model(documents(spark, rows), labels)
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
+def test_thousands_of_copied_words_do_not_crowd_out_a_rare_insult(spark, ending):
+    copied = [" ".join(initial + word for word in prose(50, 1500).split()) for initial in "cfgpvz"]
+    assert len({word for text in copied for word in text.split()}) > 4000
+    copies = [f"{text}, you idiot{ending.format(n)}" for text in copied for n in range(10)]
+    model = fitted(spark, copies + [f"{prose(n, 30)} blorgul" for n in range(6)])
+    scored = score_toxicity(documents(spark, [(1, "you blorgul"), (2, copied[0])]), model)
+    assert by_id(scored, "clauses.reading") == {1: ["aimed insult"], 2: []}
+    scores = by_id(scored, "score")
+    assert scores[1] > 0.5 > scores[2]
+
+
+def test_copies_of_a_text_count_once(spark):
+    toxic = [f"{prose(n, 30)} blorgul" for n in range(6)] + ["lovely pumpkin, you idiot"]
+    assert fitted(spark, toxic + toxic[-1:] * 30) == fitted(spark, toxic)
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9, f"İ {VERY_LONG}. Well, you idiot")]
     found = score_toxicity(documents(spark, rows, "score", "clauses"), ToxicityModel()).collect()

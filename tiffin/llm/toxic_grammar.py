@@ -7,6 +7,7 @@ It reads the class of each word of a sentence. Where a word is abusive it writes
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 from tiffin.llm.transducers import Arc, Transducer
 
@@ -104,6 +105,7 @@ def _reported_speech(state: str, symbol: str) -> Iterator[Arc]:
         yield Arc(symbol, state)
 
 
+@cache
 def abuse_grammar() -> Transducer:
     grammar = Transducer.of(_insult, CLASSES, _IDLE, lambda state: True)
     for rules in (_threat, _target, _negation, _reported_speech):

@@ -38,6 +38,7 @@ from tiffin.llm.toxic_grammar import (
     abuse_grammar,
     is_reading,
 )
+from tiffin.plans.joins import lookup
 from tiffin.sources.scratch import materialize
 
 # A lexicon entry is a word, or a stem of one of these lengths followed by `*`, which covers its inflections.
@@ -128,6 +129,11 @@ def _entries(word: str) -> list[str]:
     return [word, *(f"{word[:length]}*" for length in STEM_LENGTHS if len(word) > length)]
 
 
+def _entries_in(text: str) -> set[str]:
+    words = set(_WORD.findall(text.replace("İ", "I").lower())).difference(WORD_CLASSES)
+    return {entry for word in words for entry in _entries(word)}
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the `score` of the whole `text`, from 0 to 1, and the `clauses` behind it.
 
@@ -156,23 +162,23 @@ def _curve_inputs(evidence: Sequence[float], n_chars: Sequence[int]) -> np.ndarr
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 20_000, max_entries: int = 4_000
+    documents: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 20_000
 ) -> ToxicityModel:
-    """Learn up to `max_entries` insults and the curve from at most `max_examples` documents labelled 0 or 1.
+    """Learn the insults and the curve from at most `max_examples` documents labelled 0 or 1.
 
-    Tasks count and match; only the entries matched in each example are gathered. Without labels the model is the
-    default one.
+    Copies of a text under one label are one example. Every entry that qualifies is weighed, in tables; only those that
+    earn their blame are gathered, with their matches in each example. Without labels the model is the default one.
     """
     sample = labelled_sample(documents, labels.where(F.col(label).isin(0, 1)), label, max_examples)
-    sample = materialize(sample, "toxicity_examples")
-    tally = _tally(sample, max_entries)
-    candidates = {entry: weight for entry in tally.counts if (weight := tally.weight(entry)) > 0}
-    blame = _blame(_matched(sample.where("label = 1"), candidates))
-    lexicon = {
-        entry: weight
-        for entry, weight in candidates.items()
-        if entry in COMMON_INSULTS or blame[entry] >= LEAST_BLAME * tally.counts[entry][0]
-    }
+    sample = materialize(sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")), "toxicity_examples")
+    candidates, clean_worth = _candidates(sample)
+    blame = _blame(_suspects(sample.where("label = 1"), candidates, clean_worth))
+    # The margin keeps the order in which shares were added up from deciding a tie.
+    earned = F.col("blame") >= LEAST_BLAME * F.col("toxic") - 1e-9
+    kept = candidates.join(blame, "entry", "left").where(F.col("entry").isin(COMMON_INSULTS) | earned)
+    learned = {entry: (toxic, clean) for entry, toxic, clean in sorted(kept.drop("blame").collect())}
+    tally = _Tally(dict.fromkeys(COMMON_INSULTS, (0, 0)) | learned, clean_worth)
+    lexicon = tally.lexicon()
     return ToxicityModel(lexicon, _fit_curve(_matched(sample, lexicon), tally))
 
 
@@ -190,14 +196,18 @@ class _Tally:
         odds = (toxic + 1) / (max(clean - (without_label == 0), 0) * self.clean_worth + 1)
         return math.log(odds) if toxic >= LEAST_EXAMPLES and odds >= LEAST_ODDS else 0.0
 
+    def lexicon(self) -> dict[str, float]:
+        return {entry: weight for entry in self.counts if (weight := self.weight(entry)) > 0}
+
+
+def _candidates(sample: DataFrame) -> tuple[DataFrame, float]:
+    """`(entry, toxic, clean)` for every common or telling entry, and what one clean example counts for."""
 
-def _tally(sample: DataFrame, max_entries: int) -> _Tally:
     def count_entries(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
             holders = Counter(), Counter()
             for text, label in zip(to_list(chunk["text"]), chunk["label"].to_pylist()):
-                words = set(_WORD.findall(text.replace("İ", "I").lower())).difference(WORD_CLASSES)
-                holders[label].update({entry for word in words for entry in _entries(word)})
+                holders[label].update(_entries_in(text))
             for label, counter in enumerate(holders):
                 if counter:
                     held = np.fromiter(counter.values(), np.int64)
@@ -210,9 +220,33 @@ def _tally(sample: DataFrame, max_entries: int) -> _Tally:
     counts = partial.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     is_common, odds = F.col("entry").isin(COMMON_INSULTS), (F.col("toxic") + 1) / (F.col("clean") * clean_worth + 1)
     telling = (F.col("toxic") >= LEAST_EXAMPLES) & (odds >= LEAST_ODDS) & F.lit(n_clean > 0)
-    best = counts.where(is_common | telling).orderBy(~is_common, -F.col("toxic") * F.log(odds), "entry")
-    learned = {entry: (toxic, clean) for entry, toxic, clean in best.take(max_entries)}
-    return _Tally(dict.fromkeys(COMMON_INSULTS, (0, 0)) | learned, clean_worth)
+    return materialize(counts.where(is_common | telling), "toxicity_candidates"), clean_worth
+
+
+def _suspects(examples: DataFrame, candidates: DataFrame, clean_worth: float) -> DataFrame:
+    """`(doc_id, entry)` for the candidates that match in each example; threats are under the empty entry.
+
+    An example is matched against just the candidates that it holds, so no task needs them all.
+    """
+
+    def list_entries(chunks: Iterator[pa.Array]) -> Iterator[tuple]:
+        return (([list(_entries_in(text)) for text in to_list(texts)],) for texts in chunks)
+
+    def match(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def entries_of(text: str, held: list[dict] | None) -> list[str]:
+            tally = _Tally({each["entry"]: (each["toxic"], each["clean"]) for each in held or ()}, clean_worth)
+            return list({found.entry or "" for found in ClauseMatcher(tally.lexicon()).matches(text)})
+
+        for chunk in chunks:
+            entries = list(map(entries_of, to_list(chunk["text"]), chunk["held"].to_pylist()))
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "entries": pa.array(entries, pa.list_(pa.string()))})
+
+    listed = with_computed(examples, F.col("text"), "entries array<string>", list_entries)
+    held = lookup(listed.selectExpr("doc_id", "explode(entries) as entry"), candidates, "entry", "inner")
+    held = held.groupBy("doc_id").agg(F.collect_list(F.struct("entry", "toxic", "clean")).alias("held"))
+    schema = f"doc_id {dict(examples.dtypes)['doc_id']}, entries array<string>"
+    matched = map_chunks(examples.join(held, "doc_id", "left"), match, schema)
+    return materialize(matched.selectExpr("doc_id", "explode(entries) as entry"), "toxicity_suspects")
 
 
 def _matched(sample: DataFrame, lexicon: dict[str, float]) -> list[Row]:
@@ -234,18 +268,17 @@ def _matched(sample: DataFrame, lexicon: dict[str, float]) -> list[Row]:
     return sorted(rows, key=attrgetter("doc_id"))
 
 
-def _blame(toxic_examples: list[Row], rounds: int = 3) -> Counter:
-    """Share each example out among its entries, in proportion to what they earned in the round before.
+def _blame(suspects: DataFrame, passes: int = 3) -> DataFrame:
+    """`(entry, blame)`: each example shared out among its entries, in proportion to what they earned the pass before.
 
-    A toxic text that was copied many times makes all its rare words look toxic. They occur only together and beside
-    real insults, and so end up with next to nothing.
+    Near copies of a toxic text make all its rare words look toxic. They occur only together and beside real insults,
+    and so end up with next to nothing.
     """
-    blame = Counter({entry: 1.0 for example in toxic_examples for entry in example.factors})
-    for _ in range(rounds):
-        earlier, blame = blame, Counter()
-        for example in toxic_examples:
-            total = math.fsum(earlier[entry] for entry in example.factors)
-            blame.update({entry: earlier[entry] / total for entry in example.factors})
+    earlier = suspects.withColumn("blame", F.lit(1.0))
+    for _ in range(passes):
+        shares = earlier.selectExpr("entry", "blame / sum(blame) over (partition by doc_id) as share")
+        blame = shares.groupBy("entry").agg(F.sum("share").alias("blame"))
+        earlier = lookup(suspects, blame, "entry", "inner")
     return blame
 
 
