@@ -22,6 +22,12 @@ SECRETS = [
     ("{}\n", f"-----BEGIN RSA PRIVATE KEY-----\n{ENCRYPTED}\n-----END RSA PRIVATE KEY-----"),
     ("mail\n{} ok", f"-----BEGIN PGP PRIVATE KEY BLOCK-----\n{ARMOURED}\n-----END PGP PRIVATE KEY BLOCK-----"),
     ('password = "{}"', "r7Gq2z&Pw(4k;Tn"),
+    ("the password is {}.", "r7Gq2zPw"),
+    ('note: Password \t IS  "{}" now', "r7Gq2z&Pw"),
+    ("password:\t{}", "r7Gq2zPw"),
+    ("password:  {}", "r7Gq2zPw"),
+    (f"password{' ' * 70}={' ' * 5000}'{{}}'", "r7Gq2zPw"),
+    ("Authorization: Bearer {}", "r7Gq2zPw"),
 ]
 HARMLESS = [
     f"commit {HEX} fixes it",
@@ -31,6 +37,10 @@ HARMLESS = [
     'password = "${DB_PASSWORD}"',
     '<a href="https://example.com/a?b=1&c=2" style="margin:0;padding:4px">',
     "Here is the secret: patience wins",
+    "Here is the secret:  patience wins",
+    "The password is incorrect.",
+    "The key is consistency, and the token is refreshed daily",
+    "This release is r7Gq2zPw.",
     "card 4055105915866795 and +1 (208) 555-1177 at 20.118.157.107",
     "write to jo.81@mail7.example.com or see https://example.com/docs/2024/release-notes",
     "Donaudampfschifffahrtsgesellschaft: wunderbar",
@@ -52,8 +62,9 @@ def test_secrets_are_located_and_lookalikes_left_alone(spark, forest):
 
 def test_held_out_accuracy(spark, forest):
     unseen = starter_findings(spark, 100, seed=2).selectExpr("*", "concat(before, value, after) as text")
-    scanned = scan_secrets(unseen, forest, path="path").where("n_candidates > 0")
-    assert scanned.selectExpr("avg(int(is_secret = (size(secrets) > 0)))").first()[0] >= 0.97
+    scanned = scan_secrets(unseen, forest, path="path").selectExpr("*", "int(is_secret = (size(secrets) > 0)) as right")
+    shares = [f"avg(right) filter (where {among})" for among in ("true", "n_candidates > 0", "is_secret")]
+    assert min(scanned.selectExpr(*shares).first()) >= 0.97
 
 
 def test_reviewed_findings_teach_the_forest_about_paths(spark):

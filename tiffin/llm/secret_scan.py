@@ -22,20 +22,24 @@ from tiffin.llm.columns import beside_row, let, or_empty, with_fields
 PLACEHOLDER = "[SECRET]"
 CONTEXT_CHARS = 48
 
-# Candidates: a private key block with any headers, the password in a URL, an assigned value in quotes or bare, or a
-# long token with a digit or an issuer's prefix.
 _ISSUERS = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|hf_|npm_|[sr]k_live_|sk-|xox[abprs]-|eyJ|-----BEGIN"
-_CANDIDATE = "|".join(
-    [
-        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
-        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,24}-----|[\w+/=\r\n]*+)",
-        r"(?<=:)[^\s:@/]{4,256}+(?=@\w)",
-        r"""(?<=[=:] ?["'])(?![/\[<{]|\$[{(]|[\w+]++://)[^\s"']{6,}+(?=["'])""",
-        r"""(?<=[=:] ?["']?)(?![/\[]|Bearer )[^\s"'`,;&()<>{}=:]{6,}(?<!\.)={0,2}""",
-        rf"(?:(?={_ISSUERS})|(?=[A-Za-z_+/-]*+\d))[\w+/-]{{16,}}+(?:\.[\w-]{{16,}}+){{0,2}}={{0,2}}",
-    ]
+_SECRET_WORDS = "pass|password|passwd|passphrase|pwd|secret|token|key|credentials?|bearer|authorization"
+
+# Candidates: the password in a URL, an announced value in quotes or bare, a private key block with any headers, or a
+# long token with a digit or an issuer's prefix.
+_IN_URL = r"(?<=:)[^\s:@/]{4,256}+(?=@\w)"
+_QUOTED = r"""(?<=["'])(?![/\[<{]|\$[{(]|[\w+]++://)[^\s"']{6,}+(?=["'])"""
+_BARE = r"""(?![/\[]|Bearer\h)[^\s"'`,;&()<>{}=:]{6,}(?<!\.)={0,2}"""
+_KEY_BLOCK = (
+    r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,24}-----|[\w+/=\r\n]*+)"
 )
-_CANDIDATE = rf"(?<![\w+/-])(?:{_CANDIDATE})"
+_LONG_TOKEN = rf"(?:(?={_ISSUERS})|(?=[A-Za-z_+/-]*+\d))[\w+/-]{{16,}}+(?:\.[\w-]{{16,}}+){{0,2}}={{0,2}}"
+# A value is announced by `=`, `:` or "<secret word> is". A look-behind cannot span any number of blanks, so what leads
+# up to the value is matched too, as the only group.
+_IS = rf"(?<=\w\h)(?=\h*+(?i:is)\h)(?<=(?i:{_SECRET_WORDS})\h)\h*+(?i:is)"
+_LEAD = rf"""((?:(?<=[=:])|{_IS})\h*+(?:["']?Bearer\h++)?["']?)"""
+_CANDIDATE = rf"(?<![\w+/-])(?:{_IN_URL}|{_LEAD}(?:{_KEY_BLOCK}|{_QUOTED}|{_BARE})|{_KEY_BLOCK}|{_LONG_TOKEN})"
 
 # Words that identifiers and placeholders are made of, and random keys are not.
 DICTIONARY = """
@@ -46,9 +50,11 @@ DICTIONARY = """
     type undefined update user value version with word xxx your
 """.split()
 _DICTIONARY_WORD = "|".join(sorted(DICTIONARY, key=len, reverse=True))
+# Letters that can be spoken: no five consonants in a row, and no j, q, v or z before a consonant.
+_SPEAKABLE = r"^(?!(?i:.*(?:[a-z&&[^aeiouy]]{5}|[jqvz][a-z&&[^aeiouy]])))\pL[\p{Ll}-]*+[!?]?$"
 
 # Words just before a candidate, words around it, and parts of paths.
-_NAMES_A_SECRET = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|key|credentials?|bearer|authorization)\W{0,6}(is\W+)?$"
+_NAMES_A_SECRET = rf"(?i)({_SECRET_WORDS})\W{{0,6}}(is\W+)?$"
 _ID_WORDS = r"commit|sha\d*|md5|hash|checksum|digest|etag|uuid|[\W_]id|order|version|revision|integrity"
 _NAMES_AN_ID = rf"(?i)({_ID_WORDS})\W{{0,6}}$"
 _TALKS_OF_SAMPLES = r"(?i)\b(example|sample|dummy|placeholder|fake)\b(?!\.[a-z])"
@@ -63,9 +69,13 @@ class SecretForest:
     trees: tuple[str, ...]
 
 
+def _single_blanks(text: Column) -> Column:
+    return F.regexp_replace(text, r"\h++", " ")
+
+
 def _features(finding: Column) -> dict[str, Column]:
     value, before, after, path = (or_empty(finding[part]) for part in ("value", "before", "after", "path"))
-    length = F.greatest(F.length(value), F.lit(1))
+    before, length = _single_blanks(before), F.greatest(F.length(value), F.lit(1))
 
     def rate(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
@@ -84,6 +94,7 @@ def _features(finding: Column) -> dict[str, Column]:
         "settings_path": path.rlike(_SETTINGS_PATH),
         "named_secret": before.rlike(_NAMES_A_SECRET) | before.rlike(r"://[^\s/]+:$") & after.startswith("@"),
         "in_sentence": before.endswith(": ") & after.rlike(r"^[.,]? \pL"),
+        "predicate": before.rlike(r"(?i)\bis $") & value.rlike(_SPEAKABLE),
         "named_id": before.rlike(_NAMES_AN_ID),
         "near_samples": F.concat(before, F.lit(" "), after).rlike(_TALKS_OF_SAMPLES),
     }
@@ -122,16 +133,23 @@ def _as_sql(lines: Iterator[str]) -> str:
 def _cut(text: Column) -> Column:
     """A text as its candidate `values`, and the `gaps` before, between and after them."""
 
-    def around(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, _CANDIDATE)).otherwise(F.array(text))
+    def parted(matches: Column, leads: Column) -> Column:
+        values = F.zip_with(matches, leads, lambda match, lead: F.substr(match, F.length(lead) + 1))
+        gaps = F.zip_with(F.split(text, _CANDIDATE), leads, lambda gap, lead: F.concat_ws("", gap, lead))
         return F.struct(values.alias("values"), gaps.alias("gaps"))
 
+    def around(matches: Column) -> Column:
+        cut = let(F.regexp_extract_all(text, F.lit(_CANDIDATE), 1), lambda leads: parted(matches, leads))
+        whole = F.struct(matches.alias("values"), F.array(text).alias("gaps"))
+        return F.when(F.size(matches) > 0, cut).otherwise(whole)
+
     return let(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), around)
 
 
 def _candidates(cut: Column, path: Column) -> Column:
     def described(value: Column, at: Column) -> Column:
-        before = F.right(F.concat_ws("", F.get(cut["values"], at - 1), cut.gaps[at]), F.lit(CONTEXT_CHARS))
+        earlier = F.concat_ws("", F.get(cut["values"], at - 1), cut.gaps[at])
+        before = F.right(_single_blanks(earlier), F.lit(CONTEXT_CHARS))
         after = F.left(F.concat_ws("", cut.gaps[at + 1], F.get(cut["values"], at + 1)), F.lit(CONTEXT_CHARS))
         return F.struct(value.alias("value"), before.alias("before"), after.alias("after"), path.alias("path"))
 
