@@ -12,6 +12,7 @@ from tiffin.llm.fingerprints import (
     merge,
     resemblance,
     sketch,
+    text_resemblance,
 )
 
 
@@ -29,6 +30,14 @@ def test_a_sketch_of_everything_is_exact(spark, other):
         assert tuple(found) == (len(a), len(a & b) / len(a | b), len(a & b) / len(a))
 
 
+def test_texts_with_empty_sketches_are_compared_exactly(spark):
+    rows = [("red fox", "red fox", 1.0), ("red fox", "old owl", 0.0), ("a b c d e f", "a b c d e g", 1 / 3)]
+    pairs = spark.createDataFrame([*rows, ("red fox", None, 0.0), ("", None, 1.0)], "a string, b string, alike double")
+    a, b = sketch(pairs.a, 1 << 20), sketch(pairs.b, 1 << 20)
+    for kept, found, expected in pairs.select(merge(a, b), text_resemblance(pairs.a, pairs.b, a, b), "alike").collect():
+        assert (kept, found) == ([], expected)
+
+
 def test_containment_of_a_page_in_a_book(spark):
     page = " ".join(VERY_LONG.split()[-1500:]) + " " + prose(3, 500)
     pair = sketches(spark, page, VERY_LONG, 8)

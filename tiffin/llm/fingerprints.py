@@ -58,7 +58,7 @@ def as_text(sketch: Column) -> Column:
 
 
 def resemblance(first: Column, second: Column) -> Column:
-    """The estimated Jaccard similarity. Two empty sketches are equal, and so have 1."""
+    """The estimated Jaccard similarity. Two empty sketches have 1; to compare texts, see `text_resemblance`."""
 
     def ratio(shared: Column) -> Column:
         return F.coalesce(F.try_divide(shared, F.size(first) + F.size(second) - shared), F.lit(1.0))
@@ -66,6 +66,19 @@ def resemblance(first: Column, second: Column) -> Column:
     return let(F.size(F.array_intersect(first, second)), ratio)
 
 
+def text_resemblance(
+    first_text: Column, second_text: Column, first: Column, second: Column, width: int = SHINGLE_WORDS
+) -> Column:
+    """The `resemblance` of two texts with the sketches `first` and `second`.
+
+    Two empty sketches say nothing about their texts. Those have few shingles, and all of them are compared instead.
+    """
+    exact = let(
+        F.array(sketch(first_text, 1, width), sketch(second_text, 1, width)), lambda both: resemblance(both[0], both[1])
+    )
+    return F.when((F.size(first) == 0) & (F.size(second) == 0), exact).otherwise(resemblance(first, second))
+
+
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of the shingles of `part` that `whole` has too; null if the sketch of `part` is empty."""
     return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
