@@ -9,6 +9,7 @@ from itertools import groupby
 import pytest
 
 from tests.support import assert_rows
+from tiffin.plans import admission
 from tiffin.plans.admission import refusals
 from tiffin.plans.matching import take_lowest
 
@@ -86,6 +87,15 @@ def test_independent_chains_are_walked_side_by_side(spark, capsys):
     assert "hashpartitioning(group" in plan and "SinglePartition" not in plan
 
 
+def test_a_hot_pool_is_not_walked_whole_because_a_long_chain_stalls_beside_it(passes_needed, monkeypatch):
+    hot = [claim for at in range(2000) for claim in (Claim(at, 0, 0, 1, 1130), Claim(at, 1, at // 100, 1, 60))]
+    chain = [Claim(at, 2, pool, 1, 1) for at in range(2000, 8000) for pool in (at, at + 1)]
+    walked, serve = [], admission._serve_groups
+    monkeypatch.setattr(admission, "_serve_groups", lambda groups: walked.append(groups) or serve(groups))
+    assert passes_needed(hot + chain) <= 5
+    assert walked[0].where("position < 2000").count() <= 1000
+
+
 def test_offers_that_are_given_back_are_taken_again(spark):
     dice, waiting, held, expected, give_backs = random.Random(4), list(range(1, 15)), [], [], []
     for position in range(70):

@@ -9,10 +9,10 @@ bounds for the rest; the idea is that of Blelloch, Fineman and Shun, "Greedy Seq
 Matching are Parallel on Average" (2012). The lower bound climbs up to the pool's capacity, so one pass sees past all
 the points at which pools run dry, and the doubtful claims typically shrink several times over with each.
 
-Passes go on until the doubtful claims are no more than two tasks' share of all, or until a pass decides few of them,
-which means that they hang together in chains. What is left falls into groups that contend for no common pool, and the
-groups are walked side by side, each once. No step depends on the size of the input, and the result is exactly that of
-serving every ticket in turn.
+Passes over all claims go on until the doubtful ones are no more than two tasks' share, or until a pass decides few of
+them. What is left falls into groups that contend for no common pool. Each large group gets further passes for as long
+as they shrink it, so only small groups and chains of dependent tickets remain. Those are walked side by side, each
+once. The result is exactly that of serving every ticket in turn.
 
 A claim has these columns:
 
@@ -50,6 +50,9 @@ LEFTOVER_SHARES = 2
 # A pass that leaves more than this share of its claims in doubt has met long chains of dependent tickets.
 STALLED_SHARE = 0.75
 
+# A group of more claims than this is walked only if it is a chain: one of which a pass leaves more than this share.
+SMALL_GROUP, CHAIN_SHARE = 1_000, 0.9
+
 POOL = ["pool", "period", "rule"]
 CLAIM = ["position", *POOL, "demand", "capacity", "refused_by"]
 
@@ -75,7 +78,10 @@ def refusals(claims: DataFrame, refilled_rule: int | None = None, one_claim_each
         if doubtful <= LEFTOVER_SHARES * sizes[0] / full_width(claims.sparkSession) or doubtful > size * STALLED_SHARE:
             break
     if doubtful:
-        grouped = claims.withColumn("group", F.xxhash64(*POOL)) if one_claim_each else _grouped(claims)
+        grouped = _grouped(claims, one_claim_each)
+        if doubtful > SMALL_GROUP:
+            grouped, failed = _shrink_groups(grouped, refilled_rule, one_claim_each)
+            failures.extend(failed)
         failures.append(_serve_groups(grouped))
     return union_all(failures).groupBy("position").agg(F.min("rule").alias("rule"))
 
@@ -130,11 +136,33 @@ def _refuse_hopeless(marked: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     return checked.where("not fails").drop("fails"), checked.where("fails").select("position", "rule"), doubtful
 
 
-def _grouped(claims: DataFrame) -> DataFrame:
+def _shrink_groups(
+    grouped: DataFrame, refilled_rule: int | None, one_claim_each: bool
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Pass over the large groups until each is small or a chain. Gives the grouped claims left, and the failures."""
+    shrinking = f"size > {SMALL_GROUP} and (size_before is null or size <= size_before * {CHAIN_SHARE})"
+    grouped, left, failures = grouped.selectExpr("*", "bigint(null) as size_before"), [], []
+    while True:
+        sizes = grouped.groupBy("group").agg(F.expr("count(*) as size"))
+        sized, large = materialize_counting(lookup(grouped, sizes, "group", "inner"), "groups", shrinking)
+        left.append(sized.where(f"not ({shrinking})").select("group", *CLAIM))
+        if not large:
+            return union_all(left), failures
+        marked, size = _mark_sure(sized.where(shrinking).select(*CLAIM), refilled_rule)
+        claims, failed, doubtful = _refuse_hopeless(marked)
+        failures.append(failed)
+        log.info("admission pass over large groups leaves %d of %d claims in doubt", doubtful, size)
+        before = sized.where(shrinking).selectExpr("position", "size as size_before").distinct()
+        grouped = _grouped(claims, one_claim_each).join(before, "position")
+
+
+def _grouped(claims: DataFrame, one_claim_each: bool) -> DataFrame:
     """Add a `group` that keeps together the tickets that can affect one another.
 
     A claim after the last doubt about its pool affects nothing and is dropped, so ample pools tie no tickets together.
     """
+    if one_claim_each:
+        return claims.withColumn("group", F.xxhash64(*POOL))
     spans = claims.groupBy(*POOL).agg(F.min("position").alias("first"), F.expr("max(if(sure, null, position)) as last"))
     claims = lookup(claims, spans, POOL, "inner").where("position <= last")
     roots = smallest_connected(claims.selectExpr("position as a", "first as b")).toDF("position", "group")
