@@ -49,5 +49,6 @@ def update_conversions(tables: Tables, requests: DataFrame) -> Changes:
         touched = requests.select("user_id", period, F.expr(reach))
         touched = touched.selectExpr("user_id", "kind", "period + shift as period").distinct()
         earlier = tables[CONVERSION_EVENTS].where(near_keys(touched, "period"))
-        relevant = fresh.unionByName(lookup(earlier, touched, touched.columns, "left_semi"))
+        # Spark would size these rows by the batch's compressed files, and broadcast many millions of them.
+        relevant = fresh.unionByName(lookup(earlier, touched.hint("merge"), touched.columns, "left_semi"))
     return Changes(upsert={CONVERSIONS: match_conversions(relevant)}, append={CONVERSION_EVENTS: fresh})

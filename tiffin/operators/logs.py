@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.labels import ACCEPTED
 from tiffin.model import Tables
-from tiffin.plans.joins import lookup, near_keys
+from tiffin.plans.joins import broadcast_if_small, lookup, near_keys
 
 REQUEST_ARGUMENTS = {
     "order": ("user_id", "menu_id", "slot", "portions"),
@@ -44,7 +44,8 @@ def unanswered(rows: DataFrame, tables: Tables, outcomes: str) -> DataFrame:
     if outcomes not in tables:
         return rows
     key = rows.columns[0]
-    return lookup(rows, tables[outcomes].where(near_keys(rows, key)).select(key), key, "left_anti")
+    answered = tables[outcomes].where(near_keys(rows, key)).select(key)
+    return lookup(rows, broadcast_if_small(answered), key, "left_anti")
 
 
 def with_log_date(outcomes: DataFrame, time: str) -> DataFrame:

@@ -43,34 +43,38 @@ def _earlier(groups: Sequence[str], order: str) -> str:
     return f"over ({partition} order by {order} rows between unbounded preceding and 1 preceding)"
 
 
-def _scan(rows: DataFrame, by: Sequence[str], values: Mapping[str, str], aggregate: str, combine: str) -> DataFrame:
-    blocks = [*by, "_block"]
-    rows = rows.selectExpr("*", _block())
-    summaries = rows.groupBy(*blocks).agg(*(F.expr(f"{aggregate}({sql}) as _{name}") for name, sql in values.items()))
-    carried = summaries.selectExpr(
-        *blocks, *(f"{aggregate}(_{name}) {_earlier(by, '_block')} as _{name}" for name in values)
-    )
-    results = (
-        combine.format(carried=f"_{name}", local=f"{aggregate}({sql}) {_earlier(blocks, 'position')}") + f" as {name}"
-        for name, sql in values.items()
-    )
-    return rows.join(carried, blocks).selectExpr("*", *results).drop("_block", *(f"_{name}" for name in values))
+def _scan(
+    rows: DataFrame, by: Sequence[str], values: Mapping[str, str], summary: str, running: str, result: str = "{0}"
+) -> DataFrame:
+    """Add the `running` aggregate of each value. `summary` reduces a block to one value with the same effect.
+
+    What the earlier blocks amount to enters a block as one more row ahead of its own. Nothing is joined, so nothing
+    can be broadcast, and the summaries of a scan need not run the scans beneath it.
+    """
+    blocks, kept = [*by, "_block"], [*by, *(name for name in rows.columns if name not in by)]
+    grouped = rows.where(" and ".join(f"{name} is not null" for name in [*by, "position"]))
+    rows = grouped.selectExpr("*", _block(), *(f"{sql} as _{name}" for name, sql in values.items()))
+    summaries = rows.groupBy(*blocks).agg(*(F.expr(summary.format(f"_{name}")).alias(f"_{name}") for name in values))
+    so_far = {name: running.format(f"_{name}") for name in values}
+    carried = summaries.selectExpr(*blocks, *(f"{so_far[name]} {_earlier(by, '_block')} as _{name}" for name in values))
+    carried = carried.where(" or ".join(f"_{name} is not null" for name in values))
+    results = (result.format(f"{so_far[name]} {_earlier(blocks, 'position')}") + f" as {name}" for name in values)
+    return union_all([rows, carried]).selectExpr(*kept, *results).where("position is not null")
 
 
 def totals_before(rows: DataFrame, by: Sequence[str], **steps: str) -> DataFrame:
     """Add, under each name, the sum of a SQL expression over the earlier rows of the group; 0 for the first."""
-    return _scan(rows, by, steps, "sum", "coalesce({carried}, 0) + coalesce({local}, 0)")
+    return _scan(rows, by, steps, "sum({0})", "sum({0})", "coalesce({0}, 0)")
 
 
 def numbered(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Add column `name`, which counts the rows of each group from 1."""
-    return _scan(rows, by, {name: "1"}, "sum", "coalesce({carried}, 0) + coalesce({local}, 0) + 1")
+    return _scan(rows, by, {name: "1"}, "sum({0})", "sum({0})", "coalesce({0}, 0) + 1")
 
 
 def latest_before(rows: DataFrame, by: Sequence[str], **values: str) -> DataFrame:
     """Add, under each name, the last non-null value of a SQL expression on the earlier rows of the group."""
-    stamped = {name: f"if(({sql}) is null, null, struct(position, {sql} as value))" for name, sql in values.items()}
-    return _scan(rows, by, stamped, "max", "coalesce({local}, {carried}).value")
+    return _scan(rows, by, values, "max_by({0}, position) filter (where {0} is not null)", "last({0}, true)")
 
 
 def _as_of(
