@@ -2,11 +2,13 @@
 
 import pytest
 
-from tests.canteen import at, canteen, order, requests
+from tests.canteen import YESTERDAY, at, canteen, order, requests, rows
 from tests.support import assert_rows, write_tables
-from tiffin.operators import conversions
+from tiffin.model import DELIVERED
+from tiffin.operators import answers, conversions
 from tiffin.plans import joins
-from tiffin.sources.releases import Publisher
+from tiffin.sources import scratch
+from tiffin.sources.releases import Publisher, load_tables
 
 
 @pytest.fixture
@@ -19,6 +21,28 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def stored(spark, monkeypatch):
+    """Gives the intermediate tables that were stored under a label."""
+    paths, new_path = [], scratch.scratch_path
+
+    def recorded(session, label):
+        paths.append((label, new_path(session, label)))
+        return paths[-1][1]
+
+    monkeypatch.setattr(scratch, "scratch_path", recorded)
+    return lambda wanted: [spark.read.parquet(path) for label, path in paths if label == wanted]
+
+
+def long_history(**replacements):
+    """The canteen, where user 2 also had 500 meals delivered yesterday."""
+    tables, keys = canteen(**replacements), range(2, 502)
+    tables["meal_orders"] += rows("meal_orders", *((key, 2, 2, "malam", 1, at("09:00", YESTERDAY), 9) for key in keys))
+    tables["schedules"] += rows("schedules", *((key, key, 2, 2, None, YESTERDAY) for key in keys))
+    tables["deliveries"] += rows("deliveries", *((key, key, 1, DELIVERED) for key in keys))
+    return tables
+
+
 def test_a_batch_of_conversions_broadcasts_nothing_on_an_estimate(spark, tmp_path, monkeypatch, plan_of):
     calls = requests({"kind": "recommend", "user_id": 1}, order(requested_at=at("05:30")))
     publisher = Publisher(spark, write_tables(tmp_path, canteen(requests=calls)))
@@ -29,3 +53,19 @@ def test_a_batch_of_conversions_broadcasts_nothing_on_an_estimate(spark, tmp_pat
     matches = conversions.update_conversions(tables, log).upsert[conversions.CONVERSIONS]
     assert "Broadcast" not in plan_of(matched[0]) + plan_of(matches)
     assert_rows(matches, [(1, 1, 2, 1, 1800)])
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 10_000), (1 << 12, 1_010)])
+def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    passed = joins.sieved(spark.range(-5_000, 5_000), spark.range(-5_000, 5_000, 10), "id")
+    assert_rows(passed.where("id % 10 = 0"), [(key,) for key in range(-5_000, 5_000, 10)])
+    assert passed.count() <= most
+
+
+def test_a_receipt_does_not_store_the_history_of_other_users(spark, tmp_path, stored):
+    calls = requests({"kind": "receipt", "user_id": 1})
+    tables = load_tables(spark, write_tables(tmp_path, long_history(requests=calls)))
+    lines = answers.answer_requests(tables, tables["requests"]).append[answers.RECEIPT_LINES]
+    assert_rows(lines, [(1, 1, 1, "grilled chicken", 35000, "user 1", 1)])
+    assert [meals.count() for meals in stored("meals")] == [1]

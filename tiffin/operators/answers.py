@@ -6,10 +6,12 @@ each question then adds to the stored figures a running total of what was accept
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.labels import ACCEPTED, IS_BROWSING, blank_if_rejected, first_label
+from tiffin.functions.labels import ACCEPTED, IS_BROWSING, IS_DELIVERED, blank_if_rejected, first_label
 from tiffin.model import Changes, Tables
 from tiffin.operators.booking import ORDER_OUTCOMES, process_in_turn, with_target_in_force
 from tiffin.operators.deliveries import CONFIRM_OUTCOMES
@@ -18,8 +20,8 @@ from tiffin.operators.intake import day_facts, with_analysis, with_remaining_kca
 from tiffin.operators.logs import BY_TIME, requests_of, unanswered
 from tiffin.operators.menus import suitable_dishes
 from tiffin.operators.targets import TARGET_OUTCOMES
-from tiffin.operators.trips import trips
-from tiffin.plans.joins import lookup, union_all
+from tiffin.operators.trips import scheduled_orders
+from tiffin.plans.joins import lookup, sieved, union_all
 from tiffin.plans.ordering import interleaved, totals_as_of, totals_before
 from tiffin.session import side_by_side
 from tiffin.sources.scratch import materialize
@@ -67,48 +69,55 @@ def answer_requests(tables: Tables, log: DataFrame) -> Changes:
 
 
 def _ledger(
-    requests: DataFrame, key: str, stored: DataFrame, added: DataFrame, **sums: str
+    requests: DataFrame, key: str, stored: DataFrame, added: DataFrame, shown: DataFrame, **sums: str
 ) -> tuple[DataFrame, DataFrame]:
     """Follow the entries under each `key`: those `stored`, and those `added` by a request of the log.
 
-    Returns the `requests` with the `sums` over the entries there were by then, and the entries with the `request_id`
-    of the first that saw them.
+    Returns the `requests` with the `sums` over the entries there were by then, and the entries under the keys that
+    are `shown`, with the columns of `shown` and the `request_id` of the first request that saw them.
     """
     asked, added = interleaved(BY_TIME, requests.withColumn("asks", F.lit(1)), added)
-    timeline = union_all([asked, added]).withColumn("account", F.struct(key))
-    timeline = materialize(totals_before(timeline, ["account"], turn="asks", **sums), "ledger")
+    timeline = union_all([asked.drop("requested_at"), added.drop(*BY_TIME)]).withColumn("account", F.struct(key))
+    timeline = totals_before(timeline, ["account"], turn="asks", **sums).drop("account", "position")
+    timeline = materialize(timeline.withColumns({name: F.expr(f"{name} * asks") for name in sums}), "ledger")
     opening = stored.groupBy(key).agg(*(F.expr(f"sum({value}) as stored_{name}") for name, value in sums.items()))
     totals = (f"{name} + coalesce(stored_{name}, 0) as {name}" for name in sums)
     answered = lookup(timeline.where("asks = 1"), opening, key).selectExpr("request_id", key, *totals)
-    entries = stored.withColumn("turn", F.lit(0)).union(timeline.where("asks is null").select(*stored.columns, "turn"))
     turns = timeline.where("asks = 1").select(key, "turn", "request_id")
-    return answered, lookup(entries, turns, [key, "turn"], "inner")
+    # Stored entries all go to their key's first request, so they need not meet the others.
+    firsts = materialize(lookup(turns.where("turn = 0").drop("turn"), shown, key, "inner"), "first_requests")
+    later = lookup(timeline.where("asks is null").select(*stored.columns, "turn"), shown, key, "inner")
+    later = lookup(later, turns.hint("merge"), [key, "turn"], "inner").drop("turn")
+    return answered, lookup(stored, firsts, key, "inner").unionByName(later)
 
 
 def _receipts(
     tables: Tables, requests: DataFrame, booked: DataFrame, confirmed: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
+    """Only the orders of those who ask are traced to their deliveries."""
     line = ["delivery_id", "user_id", "order_id", "menu_name", "total_price"]
-    stored = lookup(trips(tables).where("order_id is not null"), tables["meal_orders"], "order_id", "inner")
+    orders, booked = (sieved(rows, requests, "user_id") for rows in (tables["meal_orders"], booked))
+    deliveries = tables["deliveries"].selectExpr("delivery_id", "schedule_id", f"{IS_DELIVERED} as delivered")
+    stored = lookup(scheduled_orders(ChainMap({"meal_orders": orders}, tables)), deliveries, "schedule_id", "inner")
     meals = lookup(union_all([stored, booked.drop(*BY_TIME)]), tables["menus"], "menu_id")
-    meals = materialize(meals.select(*line, "schedule_id", "delivered"), "meals")
+    meals = materialize(meals.selectExpr(*line, "if(delivered, null, schedule_id) schedule_id", "delivered"), "meals")
     arrived = lookup(meals.where("delivered is not true"), confirmed, "schedule_id", "inner").select(*line, *BY_TIME)
+    accounts = tables["users"].selectExpr("user_id", "user_name", f"{IS_BROWSING} as browsing")
     answered, lines = _ledger(
         requests,
         "user_id",
         meals.where("delivered").select(*line),
         arrived,
+        accounts.where("not browsing"),
         deliveries="int(delivery_id is not null)",
         line_count="int(menu_name is not null)",
         amount="if(menu_name is null, 0, total_price)",
     )
-    accounts = tables["users"].selectExpr("user_id", "user_name", f"{IS_BROWSING} as browsing")
     reject_code = first_label(
         USER_NOT_FOUND="browsing is null", NOT_SUBSCRIBED="browsing", NO_DELIVERED_ORDERS="deliveries = 0"
     )
-    lines = lookup(lines.where("menu_name is not null"), accounts.where("not browsing"), "user_id", "inner")
     answered = lookup(answered, accounts, "user_id").withColumn("reject_code", reject_code)
-    return answered, lines.select(*line, "user_name", "request_id")
+    return answered, lines.where("menu_name is not null").select(*line, "user_name", "request_id")
 
 
 def _recaps(tables: Tables, requests: DataFrame, booked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,8 +125,8 @@ def _recaps(tables: Tables, requests: DataFrame, booked: DataFrame) -> tuple[Dat
     dishes = materialize(priced_dishes(tables["menus"]), "dishes")
     stored, added = tables["meal_orders"].select(*line), booked.select(*line, *BY_TIME)
     sums = {"orders": "int(order_id is not null)", "sales": "total_price"}
-    answered, lines = _ledger(requests, "menu_id", stored, added, **sums)
-    lines = lookup(lines, dishes.where("above_average"), "menu_id", "left_semi")
+    shown = dishes.where("above_average").select("menu_id").distinct()
+    answered, lines = _ledger(requests, "menu_id", stored, added, shown, **sums)
     answered = lookup(answered, dishes, "menu_id").withColumn("reject_code", first_label(NO_ORDERS="orders = 0"))
     return answered, lines.select(*line, "request_id")
 
@@ -127,7 +136,7 @@ def _days(tables: Tables, log: DataFrame, booked: DataFrame, targets: DataFrame)
     asked = union_all(requests_of(log, kind).withColumn("kind", F.lit(kind)) for kind in ("recommend", "fulfilment"))
     asked = asked.withColumn("for_date", F.expr("if(kind = 'recommend', to_date(requested_at), for_date)"))
     meals = booked.selectExpr(*BY_TIME, "user_id", "delivery_date as for_date", "menu_id", "portions")
-    asked, meals = interleaved(BY_TIME, asked, meals)
+    asked, meals = interleaved(BY_TIME, asked, sieved(meals, asked, "user_id", "for_date"))
     meals = lookup(meals, tables["menus"], "menu_id")
     facts = with_target_in_force(day_facts(tables, asked), targets, BY_TIME)
     facts = totals_as_of(materialize(facts, "days"), meals, ["user_id", "for_date"], booked_kcal="kcal * portions")

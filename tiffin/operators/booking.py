@@ -29,7 +29,7 @@ from tiffin.operators.rows import BOOKING_TABLES, as_rows_of, last_keys, next_ke
 from tiffin.operators.stock import deduct_stock, dish_needs
 from tiffin.operators.targets import TARGET_OUTCOMES, upsert_targets
 from tiffin.plans.joins import lookup, scalar, union_all
-from tiffin.plans.ordering import interleaved, numbered, sequenced, totals_as_of
+from tiffin.plans.ordering import interleaved, numbered, sequenced
 from tiffin.session import side_by_side
 from tiffin.sources.scratch import materialize
 
@@ -57,11 +57,8 @@ def prepared_for(tables: Tables, requests: DataFrame, *undated: Derivation) -> T
 
 def _admit(nearby: Tables, queue: DataFrame, returns: DataFrame | None) -> DataFrame:
     """Decide a queue of order facts, with one more free courier on a date after each of its `returns`."""
-    if returns is not None:
-        queue = totals_as_of(queue, returns, ["delivery_date"], returned="1")
-        queue = queue.withColumn("free_couriers", F.expr("free_couriers + returned")).drop("returned")
-        queue = materialize(queue, "queue")
-    return materialize(admit_orders(nearby, queue, couriers_return=returns is not None), "decided")
+    decided = admit_orders(nearby, queue, returns=returns)
+    return materialize(decided.select(*_REQUEST, "position", "delivery_date", "total_price"), "decided")
 
 
 def _new_keys(nearby: Tables, accepted: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,10 +17,10 @@ from tiffin.operators.derived import with_precomputed
 from tiffin.operators.logs import BY_TIME, unanswered
 from tiffin.operators.rows import as_rows_of, last_keys, next_key
 from tiffin.operators.trips import open_trips, trips
-from tiffin.plans.joins import lookup, union_all
+from tiffin.plans.joins import lookup, sieved, union_all
 from tiffin.plans.ordering import numbered, sequenced
 from tiffin.session import side_by_side
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize, materialize_all
 
 CONFIRM_OUTCOMES = "confirmation_outcomes"
 SCHEDULING_OUTCOMES = "scheduling_outcomes"
@@ -70,17 +71,16 @@ def decide_confirmations(tables: Tables, requests: DataFrame, order: Sequence[st
     The winner is found by aggregation, so a flood of requests for one schedule is never sorted.
     """
     is_done = f"bool_or({IS_DELIVERED}) and not bool_or(lower(status) > '{DELIVERED}')"
-    asked = requests.select("schedule_id").distinct()
     states = (
-        lookup(tables["deliveries"], asked, "schedule_id", "left_semi")
+        tables["deliveries"]
         .groupBy("schedule_id")
         .agg(F.count("*").alias("trips"), F.expr(f"{is_done} as done"))
-        .join(tables["schedules"].select("schedule_id", "delivery_date").join(asked, "schedule_id"), "schedule_id")
+        .join(tables["schedules"].select("schedule_id", "delivery_date").hint("merge"), "schedule_id")
     )
     winners = (
         requests.groupBy("schedule_id", F.to_date("requested_at").alias("request_date"))
         .agg(F.min(F.struct(*order)).alias("first"))
-        .join(states, "schedule_id")
+        .join(states.hint("merge"), "schedule_id")
         .groupBy(*states.columns)
         .agg(F.expr("min(if(request_date >= delivery_date and not done, first, null)).request_id as winner"))
     )
@@ -113,8 +113,14 @@ def _with_verdict(requests: DataFrame, kept: Sequence[str]) -> DataFrame:
 def confirm_deliveries(tables: Tables, requests: DataFrame, order: Sequence[str] = BY_TIME) -> Changes:
     """Answer new confirmations and mark all deliveries of each confirmed schedule as delivered."""
     pending = unanswered(requests, tables, CONFIRM_OUTCOMES)
-    outcomes = materialize(decide_confirmations(tables, pending, order), "confirmations")
-    arrived = lookup(tables["deliveries"], outcomes.where(ACCEPTED), "schedule_id", "left_semi")
+    asked = requests.selectExpr("bigint(schedule_id) as schedule_id")
+    deliveries, schedules = materialize_all(
+        deliveries=sieved(tables["deliveries"], asked, "schedule_id"),
+        schedules=sieved(tables["schedules"].select("schedule_id", "delivery_date"), asked, "schedule_id"),
+    )
+    named = ChainMap({"deliveries": deliveries, "schedules": schedules}, tables)
+    outcomes = materialize(decide_confirmations(named, pending, order), "confirmations")
+    arrived = lookup(deliveries, outcomes.where(ACCEPTED).hint("merge"), "schedule_id", "left_semi")
     return Changes(
         upsert={"deliveries": arrived.withColumn("status", F.lit(DELIVERED))}, append={CONFIRM_OUTCOMES: outcomes}
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tiffin.functions.nutrition import TOLERANCE_KCAL, energy_need, intake_statu
 from tiffin.model import Tables
 from tiffin.operators.derived import derived
 from tiffin.operators.trips import on_dates, scheduled_orders, within_dates
-from tiffin.plans.joins import lookup
+from tiffin.plans.joins import lookup, sieved
 from tiffin.plans.ordering import sequenced, totals_before
 
 ANALYSIS = """
@@ -45,6 +47,8 @@ def day_facts(tables: Tables, days: DataFrame) -> DataFrame:
     names = tables["users"].select("user_id", "user_name")
     people = tables["targets"].select("user_id", "target_kcal").join(names, "user_id", "full")
     nearby = within_dates(tables, on_dates(days, "for_date"))
+    asked = days.selectExpr("bigint(user_id) as user_id", "date(for_date) as delivery_date")
+    nearby = ChainMap({"daily_calories": sieved(daily_calories(nearby), asked, *asked.columns)}, nearby)
     return with_scheduled_kcal(lookup(days, people, "user_id"), nearby, "for_date")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tiffin.operators.derived import derived, with_precomputed
 from tiffin.operators.intake import with_scheduled_kcal
 from tiffin.operators.stock import portion_limits
 from tiffin.operators.trips import on_dates, within_dates
-from tiffin.plans.joins import join_at_most, lookup, scalar, spread
+from tiffin.plans.joins import join_at_most, lookup, scalar, sieved, spread
 from tiffin.session import side_by_side
 from tiffin.sources.scratch import materialize
 
@@ -30,8 +32,9 @@ def deliverable_dates(requests: DataFrame) -> str:
 
 
 def near_orders(tables: Tables, requests: DataFrame) -> Tables:
-    """`tables` with only the schedules of the dates on which `requests` can be delivered."""
-    return within_dates(tables, deliverable_dates(requests))
+    """`tables` with only the schedules of the dates on which `requests` can be delivered, and their orders."""
+    nearby = within_dates(tables, deliverable_dates(requests))
+    return ChainMap({"meal_orders": sieved(tables["meal_orders"], nearby["schedules"], "order_id")}, nearby)
 
 
 def delivery_dates(requests: DataFrame) -> DataFrame:

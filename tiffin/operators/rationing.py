@@ -16,6 +16,7 @@ from tiffin.operators.orders import BEYOND_64_BITS, OVER_TARGET
 from tiffin.operators.stock import dish_needs
 from tiffin.plans.admission import contested, refusals
 from tiffin.plans.joins import lookup, union_all
+from tiffin.plans.ordering import totals_as_of
 from tiffin.sources.scratch import materialize
 
 # In order of precedence: an order that breaks several rules is refused under the first.
@@ -84,9 +85,22 @@ def _calorie_claims(queue: DataFrame) -> DataFrame:
     return contested(_claims(orders.where("order_kcal is not null"), "CALORIE_CAP"))
 
 
-def _settle(queue: DataFrame, *rules: str, refilled_rule: int | None = None) -> DataFrame:
+def _courier_claims(queue: DataFrame, returns: DataFrame) -> DataFrame:
+    """A date has room for one more order after each of its `returns`."""
+    freed = returns.selectExpr("position", f"{_CLAIMS['NO_COURIER'][1]} as period")
+    claims = totals_as_of(_claims(queue, "NO_COURIER"), freed, ["period"], returned="1")
+    return claims.withColumn("capacity", F.expr("capacity + returned")).drop("returned")
+
+
+def _settle(queue: DataFrame, *rules: str, returns: DataFrame | None = None) -> DataFrame:
     """Fill in the `reject_code` of the rows that have none yet, from `refused_by` and from the pools of `rules`."""
-    claims = union_all(_calorie_claims(queue) if rule == "CALORIE_CAP" else _claims(queue, rule) for rule in rules)
+
+    def claims_under(rule: str) -> DataFrame:
+        if rule == "NO_COURIER" and returns is not None:
+            return _courier_claims(queue, returns)
+        return _calorie_claims(queue) if rule == "CALORIE_CAP" else _claims(queue, rule)
+
+    claims, refilled_rule = union_all(map(claims_under, rules)), None if returns is None else RULES.index("NO_COURIER")
     failed = refusals(claims, refilled_rule, one_claim_each=rules == ("CALORIE_CAP",))
     reject_code = F.coalesce("reject_code", F.get(F.lit(list(RULES)), F.least("refused_by", "rule")))
     settled = queue.join(failed, "position", "left").withColumn("reject_code", reject_code)
@@ -99,11 +113,11 @@ def _over_cap_alone(tables: Tables) -> str:
 
 
 def admit_orders(
-    tables: Tables, queue: DataFrame, limit_couriers: bool = True, couriers_return: bool = False
+    tables: Tables, queue: DataFrame, limit_couriers: bool = True, returns: DataFrame | None = None
 ) -> DataFrame:
     """Give each row of sequenced `order_facts` its final `reject_code`.
 
-    A user's `target_kcal` may change along the queue, and with `couriers_return` a date's `free_couriers` may grow.
+    A user's `target_kcal` may change along the queue, and each of the sequenced `returns` frees a courier on its date.
     If dishes change their calories, rows bring their `epoch`, and as `later_kcal` what they count in later ones.
     """
     refused_by = _first_rule(
@@ -111,14 +125,13 @@ def admit_orders(
         NOT_SUBSCRIBED="not subscribed",
         ALLERGEN="allergic",
         MISSING_PARENT="subscribed is null",
-        NO_COURIER="free_couriers = 0" if limit_couriers else "false",
+        NO_COURIER="free_couriers = 0" if limit_couriers and returns is None else "false",
         OUT_OF_RANGE=BEYOND_64_BITS,
     )
     reject_code = F.coalesce("reject_code", first_label(NO_TARGET="target_kcal is null"))
     queue = queue.withColumns({"reject_code": reject_code, "refused_by": refused_by})
     rules = [rule for rule in _CLAIMS if limit_couriers or rule != "NO_COURIER"]
-    refilled_rule = RULES.index("NO_COURIER") if couriers_return else None
-    return _settle(_with_scarce_needs(queue, tables), *rules, refilled_rule=refilled_rule)
+    return _settle(_with_scarce_needs(queue, tables), *rules, returns=returns)
 
 
 def admit_on_stock(tables: Tables, queue: DataFrame, **later_rules: str) -> DataFrame:

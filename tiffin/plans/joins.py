@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key is hot, and equi-join forms of inequality, substring and fuzzy matching.
 
 Spark broadcasts a side when its files or its shuffle output measure below the session's threshold, and shuffles it
-otherwise. A broadcast is asked for here only after measuring.
+otherwise. A broadcast is asked for here only after measuring, or for a table of fixed size.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ _TOP_MAGNITUDE = 14
 BROADCAST_BYTES = 32 << 20
 _KEY_RANGES = 12
 
+# A sieve has at most this many 64-bit words, however many keys it is made of.
+SIEVE_WORDS = 1 << 18
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
@@ -42,6 +45,19 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
     return rows.selectExpr(*computed, "*").join(right, copies, how).drop(*copies)
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """All `rows` whose `keys` occur in `wanted`, and a few others. Ahead of an exact join, it spares most shuffling.
+
+    The wanted keys are broadcast as a Bloom filter, so `rows` stay where they are. More keys let more other rows
+    through, but take no more memory. The keys must have the same types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({hashed}, {SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (48, 54))
+    sieve = wanted.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"_word = {word} and (~_bits & ({bits})) = 0"), "left_semi")
+
+
 def _is_small(rows: DataFrame) -> bool:
     return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
 
