@@ -6,7 +6,7 @@ from tests.canteen import YESTERDAY, at, canteen, order, requests, rows
 from tests.support import assert_rows, write_tables
 from tiffin.model import DELIVERED
 from tiffin.operators import answers, conversions
-from tiffin.plans import joins
+from tiffin.plans import admission, joins, matching
 from tiffin.sources import scratch
 from tiffin.sources.releases import Publisher, load_tables
 
@@ -69,3 +69,22 @@ def test_a_receipt_does_not_store_the_history_of_other_users(spark, tmp_path, st
     lines = answers.answer_requests(tables, tables["requests"]).append[answers.RECEIPT_LINES]
     assert_rows(lines, [(1, 1, 1, "grilled chicken", 35000, "user 1", 1)])
     assert [meals.count() for meals in stored("meals")] == [1]
+
+
+def test_no_groups_are_sought_among_many_claims_while_passes_still_settle_them(spark, monkeypatch):
+    pools = "stack(2, 0, 0L, 11300L, 1, id div 1000, 600L) as (rule, pool, capacity)"
+    claims = spark.range(20_000).selectExpr("id as position", pools, "0 period", "1L demand", "int(null) refused_by")
+    ample = spark.range(20_000, 150_000).selectExpr("id", "2", "0L", "1000000L", "0", "1L", "int(null)")
+    searched, group = [], admission._grouped
+    monkeypatch.setattr(admission, "_grouped", lambda left, known: searched.append(left.count()) or group(left, known))
+    refused = [(turn,) for turn in range(20_000) if turn % 1000 >= 600 or turn >= 18_500]
+    assert_rows(admission.refusals(claims.union(ample)).select("position"), refused)
+    assert max(searched, default=0) <= admission.SMALL_GROUP
+
+
+def test_offers_that_wait_from_the_start_are_halved_as_one_row_per_page(spark, monkeypatch, stored):
+    monkeypatch.setattr(matching, "RANKS_PER_PAGE", 50)
+    offers = spark.range(1, 201).selectExpr("1L as lane", "-id as position", "id as rank")
+    takers = spark.range(160).selectExpr("1L as lane", "id as position")
+    assert_rows(matching.take_lowest(takers, offers, "lane", 200), [(turn, turn + 1) for turn in range(160)])
+    assert [events.count() for events in stored("matching")] == [164, 164]

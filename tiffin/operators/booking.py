@@ -64,7 +64,7 @@ def _admit(nearby: Tables, queue: DataFrame, returns: DataFrame | None) -> DataF
 def _new_keys(nearby: Tables, accepted: DataFrame) -> DataFrame:
     """The order, schedule and delivery id at each `position` of the accepted orders."""
     keys = (next_key(nearby, table, "number").alias(key_of(table)) for table in BOOKING_TABLES)
-    return numbered(accepted.select("position"), [], "number").select("position", *keys)
+    return numbered(accepted.select("position"), [], "number").select("position", *keys).hint("merge")
 
 
 def _book(nearby: Tables, decided: DataFrame, assigned: DataFrame, arrived: DataFrame | None = None) -> Changes:

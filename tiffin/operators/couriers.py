@@ -79,14 +79,14 @@ def shortlist(tables: Tables, orders: DataFrame) -> DataFrame:
         "delivery_date", f"explode(sequence(start, least(start + {RANKS_PER_RUN - 1}, reach))) as rank"
     )
     reached = ranks.hint("merge").join(roster(tables), "rank")
-    flagged = reached.join(busy_couriers(tables).withColumn("busy", F.lit(True)), SHIFT, "left")
+    flagged = reached.join(busy_couriers(tables).withColumn("busy", F.lit(True)).hint("merge"), SHIFT, "left")
     return materialize(flagged.fillna(False, ["busy"]), "shortlist")
 
 
 def assign_couriers(orders: DataFrame, candidates: DataFrame) -> DataFrame:
     """Give the k-th of the sequenced `orders` of a date the k-th free courier of its `shortlist`, or `NO_COURIER`."""
     free = candidates.where("not busy").selectExpr(*SHIFT, "rank as position")
-    turns = numbered(free, ["delivery_date"], "turn").drop("position")
+    turns = numbered(free, ["delivery_date"], "turn").drop("position").hint("merge")
     assigned = numbered(orders, ["delivery_date"], "turn").join(turns, ["delivery_date", "turn"], "left")
     return assigned.withColumn("reject_code", first_label(NO_COURIER="courier_id is null")).drop("turn")
 
@@ -100,10 +100,12 @@ def assign_returning_couriers(
     and `own_returns` the same of the courier whom the order at position `taker` got.
     """
     free_from_start = candidates.where("not busy").withColumn("position", F.expr("-rank"))
-    offers = union_all([free_from_start, candidates.join(returns, SHIFT)])
+    offers = union_all([free_from_start, candidates.where("busy").hint("merge").join(returns, SHIFT)])
     highest_rank = candidates.agg(F.max("rank")).first()[0] or 0
     taken = take_lowest(orders, offers, "delivery_date", highest_rank, own_returns)
-    return orders.join(taken, "position").join(candidates, ["delivery_date", "rank"]).drop("rank", "busy")
+    ranks = orders.select("position", "delivery_date").join(taken.hint("merge"), "position")
+    chosen = ranks.join(candidates.hint("merge"), ["delivery_date", "rank"]).select("position", "courier_id")
+    return orders.join(chosen.hint("merge"), "position")
 
 
 def double_bookings(tables: Tables) -> DataFrame:

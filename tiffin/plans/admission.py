@@ -9,8 +9,9 @@ bounds for the rest; the idea is that of Blelloch, Fineman and Shun, "Greedy Seq
 Matching are Parallel on Average" (2012). The lower bound climbs up to the pool's capacity, so one pass sees past all
 the points at which pools run dry, and the doubtful claims typically shrink several times over with each.
 
-Passes over all claims go on until the doubtful ones are no more than two tasks' share, or until a pass decides few of
-them. What is left falls into groups that contend for no common pool. Each large group gets further passes for as long
+Passes over all claims go on until a pass decides few of them, or the doubtful ones are no more than two tasks' share.
+Looking for groups costs more than a pass, so where they are not known, passes also go on until few claims are in doubt.
+What is left falls into groups that contend for no common pool. Each large group gets further passes for as long
 as they shrink it, so only small groups and chains of dependent tickets remain. Those are walked side by side, each
 once. The result is exactly that of serving every ticket in turn.
 
@@ -37,10 +38,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.plans.components import smallest_connected
-from tiffin.plans.joins import lookup, union_all
+from tiffin.plans.joins import lookup, sieved, union_all
 from tiffin.plans.ordering import capped_total_before, totals_before
 from tiffin.session import full_width
-from tiffin.sources.scratch import materialize_counting
+from tiffin.sources.scratch import materialize, materialize_counting
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +68,7 @@ def refusals(claims: DataFrame, refilled_rule: int | None = None, one_claim_each
     `refilled_rule` saves passes when one rule's pools gain capacity along the queue. They must never lose any, nor
     start below zero. With `one_claim_each`, every pool is a group of its own, which saves looking for the groups.
     """
-    claims = claims.where(f"{_OPEN} or rule < refused_by").select(*CLAIM)
+    claims = materialize(claims.where(f"{_OPEN} or rule < refused_by").select(*CLAIM), "claims")
     failures, sizes = [], []
     while True:
         marked, size = _mark_sure(claims, refilled_rule)
@@ -75,7 +76,8 @@ def refusals(claims: DataFrame, refilled_rule: int | None = None, one_claim_each
         failures.append(failed)
         sizes.append(size)
         log.info("admission pass leaves %d of %d claims in doubt", doubtful, size)
-        if doubtful <= LEFTOVER_SHARES * sizes[0] / full_width(claims.sparkSession) or doubtful > size * STALLED_SHARE:
+        leftover = LEFTOVER_SHARES * sizes[0] / full_width(claims.sparkSession)
+        if doubtful <= (leftover if one_claim_each else min(leftover, SMALL_GROUP)) or doubtful > size * STALLED_SHARE:
             break
     if doubtful:
         grouped = _grouped(claims, one_claim_each)
@@ -88,8 +90,9 @@ def refusals(claims: DataFrame, refilled_rule: int | None = None, one_claim_each
 
 def contested(claims: DataFrame) -> DataFrame:
     """The claims on pools that could not meet all their demand. Leaving out the others changes no refusal."""
-    pools = claims.groupBy(*POOL).agg(F.expr("sum(cast(greatest(demand, 0) as decimal(19))) > min(capacity) as short"))
-    return lookup(claims, pools.where("short"), POOL, "left_semi")
+    pools = claims.groupBy(*POOL).agg(F.expr("try_sum(greatest(demand, 0)) <= min(capacity) as ample"))
+    short = materialize(pools.where("ample is not true").select(*POOL), "short_pools")
+    return lookup(sieved(claims, short, *POOL), short.hint("merge"), POOL, "left_semi")
 
 
 def _mark_sure(claims: DataFrame, refilled_rule: int | None) -> tuple[DataFrame, int]:

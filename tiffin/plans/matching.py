@@ -11,6 +11,7 @@ import heapq
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.plans.joins import union_all
 from tiffin.plans.ordering import capped_total_before
@@ -39,10 +40,9 @@ def take_lowest(
     if give_backs is not None:
         kinds.append(give_backs.selectExpr(queue, "position", f"{_GIVE_BACK}L as rank", "0L as page", "taker"))
     events = union_all(kinds).fillna(0, ["taker"])
-    last_page = max(highest_rank - 1, 0) // RANKS_PER_PAGE
-    for bit in reversed(range(last_page.bit_length())):
-        halved = _halve(events, queue, 1 << bit)
-        events = halved if give_backs is None else _follow_takers(halved, queue, 1 << bit)
+    if last_page := max(highest_rank - 1, 0) // RANKS_PER_PAGE:
+        start = takers.agg(F.min("position")).first()[0] or 0
+        events = _paged(events, queue, last_page, start, give_backs is not None)
 
     def hand_out(page: pd.DataFrame) -> pd.DataFrame:
         waiting, taken = [], {}
@@ -56,13 +56,27 @@ def take_lowest(
     return events.groupBy(queue, "page").applyInPandas(hand_out, "position bigint, rank bigint")
 
 
+def _paged(events: DataFrame, queue: str, last_page: int, start: int, with_give_backs: bool) -> DataFrame:
+    """Put every taker on the page of its offer. The offers that wait before the `start` count as one row per page."""
+    is_early = f"rank > 0 and position < {start}"
+    early = events.where(is_early)
+    first = (F.min(name).alias(name) for name in ("position", "rank"))
+    piles = early.groupBy(queue, "page").agg(*first, F.count("*").alias("size"))
+    halved = union_all([events.where(f"not ({is_early})").withColumn("size", F.lit(1)), piles])
+    for bit in reversed(range(last_page.bit_length())):
+        halved = _halve(halved, queue, 1 << bit)
+        if with_give_backs:
+            halved = _follow_takers(halved, queue, 1 << bit)
+    return halved.where(f"not ({is_early})").drop("size").unionByName(early)
+
+
 def _halve(events: DataFrame, queue: str, half: int) -> DataFrame:
     """Put a taker in the upper `half` of its current span of pages if no offer waits in the lower one."""
-    step = f"case when rank = {_TAKER} then 1 when page & {half} = 0 then -1 else 0 end"
+    step = f"case when rank = {_TAKER} then 1 when page & {half} = 0 then -size else 0 end"
     spans = events.selectExpr("*", f"page div {2 * half} as span")
     counted = capped_total_before(spans, [queue, "span"], "minus_waiting", step, cap="0")
     page = f"if(rank = {_TAKER}, span * {2 * half} + if(minus_waiting = 0, {half}, 0), page) as page"
-    return materialize(counted.selectExpr(queue, "position", "rank", "taker", page), "matching")
+    return materialize(counted.selectExpr(queue, "position", "rank", "taker", "size", page), "matching")
 
 
 def _follow_takers(halved: DataFrame, queue: str, half: int) -> DataFrame:
@@ -75,5 +89,5 @@ def _follow_takers(halved: DataFrame, queue: str, half: int) -> DataFrame:
         give_backs = halved.where(f"rank = {_GIVE_BACK}").join(pages, "taker")
         if give_backs.where("page != taker_page").isEmpty():
             return halved
-        moved = give_backs.selectExpr(queue, "position", "rank", "taker", "taker_page as page")
+        moved = give_backs.selectExpr(queue, "position", "rank", "taker", "size", "taker_page as page")
         halved = _halve(halved.where(f"rank != {_GIVE_BACK}").unionByName(moved), queue, half)

@@ -122,7 +122,7 @@ def capped_total_before(rows: DataFrame, by: Sequence[str], name: str, step: str
     starts = _sum_and_dip(summaries, _earlier(by, "_block"), block_steps, name, "_cap").selectExpr(
         *blocks, f"_sum_{name} + least(0, _dip) as _start", *(f"_sum_{each} as _start_{each}" for each in plain)
     )
-    return local.join(starts, blocks).selectExpr(
+    return local.join(starts.hint("merge"), blocks).selectExpr(
         *rows.columns,
         f"_sum_{name} + least(_start, _dip) as {name}",
         *(f"_sum_{each} + _start_{each} as {each}" for each in plain),
