@@ -5,7 +5,8 @@ import pytest
 from tests.canteen import YESTERDAY, at, canteen, order, requests, rows
 from tests.support import assert_rows, write_tables
 from tiffin.model import DELIVERED
-from tiffin.operators import answers, conversions
+from tiffin.operators import amendments, answers, booking, conversions
+from tiffin.operators.logs import requests_of
 from tiffin.plans import admission, joins, matching
 from tiffin.sources import scratch
 from tiffin.sources.releases import Publisher, load_tables
@@ -88,3 +89,14 @@ def test_offers_that_wait_from_the_start_are_halved_as_one_row_per_page(spark, m
     takers = spark.range(160).selectExpr("1L as lane", "id as position")
     assert_rows(matching.take_lowest(takers, offers, "lane", 200), [(turn, turn + 1) for turn in range(160)])
     assert [events.count() for events in stored("matching")] == [164, 164]
+
+
+def test_only_the_days_that_a_change_of_calories_divides_are_counted_again(spark, tmp_path, stored):
+    calls = requests(order(requested_at=at("01:00")), order(), *[order(user_id=2)] * 50)
+    edit = {"edit_id": 1, "edited_at": at("02:00"), "table_name": "menus", "kind": "update", "menu_id": 1}
+    edits = [edit | {"payload": '{"kcal": 900}'}]
+    tables = load_tables(spark, write_tables(tmp_path, canteen(requests=calls, edits=edits)))
+    changes = amendments.admit_orders_with_edits(tables, requests_of(tables["requests"], "order"), tables["edits"])
+    decisions = changes.append[booking.ORDER_OUTCOMES].select("request_id", "reject_code")
+    assert_rows(decisions, enumerate([None, "CALORIE_CAP", *["NOT_SUBSCRIBED"] * 50], 1))
+    assert [orders.count() for orders in stored("recounted_orders")] == [2]

@@ -19,10 +19,10 @@ from tiffin.operators.logs import unanswered
 from tiffin.operators.orders import price_orders, standings
 from tiffin.operators.trips import scheduled_orders
 from tiffin.operators.updates import apply_updates, outcomes_table
-from tiffin.plans.joins import lookup, union_all
+from tiffin.plans.joins import lookup, sieved, union_all
 from tiffin.plans.ordering import interleaved, latest_as_of, latest_before, totals_as_of
 from tiffin.session import side_by_side
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize, materialize_all
 
 _DISH = ("price", "kcal", "allergen_category", "ingredients")
 _DAY = ["user_id", "delivery_date"]
@@ -57,13 +57,14 @@ def admit_orders_with_edits(tables: Tables, requests: DataFrame, log: DataFrame)
     orders = latest_as_of(orders, statuses, ["user_id"], now_subscribed=IS_SUBSCRIBED)
     orders = lookup(price_orders(_with_version(orders, versions)), standings(nearby), "user_id")
     orders = materialize(orders.withColumn("subscribed", F.coalesce("now_subscribed", "subscribed")), "orders")
-    clashes, (scheduled, later) = side_by_side(
-        lambda: materialize(_first_clashes(orders, versions, tables["allergies"], new_allergies), "clashes"),
+    allergic, (scheduled, later) = side_by_side(
+        lambda: _allergic_orders(orders, versions, tables["allergies"], new_allergies),
         lambda: _calories_by_epoch(orders, versions, nearby),
     )
-    facts = lookup(lookup(orders, clashes, ["user_id", "menu_id", "version"]), scheduled, [*_DAY, "epoch"])
-    facts = facts.join(later, "position", "left").fillna(0, ["scheduled_kcal"])
-    facts = with_free_count(facts.withColumn("allergic", F.expr("allergic_since < position")), nearby)
+    # All three come by position, so the orders are shuffled only once for them.
+    for figures in (allergic, scheduled, later):
+        orders = orders.join(figures.hint("merge"), "position", "left")
+    facts = with_free_count(orders.fillna(0, ["scheduled_kcal"]), nearby)
     return users | menus | allergies | admit_and_book(nearby, materialize(facts, "queue"))
 
 
@@ -86,6 +87,19 @@ def _with_version(rows: DataFrame, versions: DataFrame) -> DataFrame:
     return lookup(dated, versions.selectExpr("menu_id", "position as version", "price", "kcal"), ["menu_id", "version"])
 
 
+def _per_order(orders: DataFrame, figures: DataFrame, keys: list[str], name: str, value: str) -> DataFrame:
+    """`(position, name)` for the few `orders` that have `figures` under these `keys`, with the SQL `value`."""
+    concerned = sieved(orders.select("position", *keys), figures, *keys)
+    found = lookup(concerned, figures.hint("merge"), keys, "inner")
+    return found.groupBy("position").agg(F.expr(f"max({value}) as {name}"))
+
+
+def _allergic_orders(orders: DataFrame, versions: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """By `position`, for the orders whose dish ever clashes with their user: whether they were `allergic` by then."""
+    clashes = materialize(_first_clashes(orders, versions, stored, new), "clashes")
+    return _per_order(orders, clashes, ["user_id", "menu_id", "version"], "allergic", "allergic_since < position")
+
+
 def _first_clashes(orders: DataFrame, versions: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
     """For each user and version of a dish that they ask for: the position of their first allergy to it, if any."""
     held = (
@@ -96,7 +110,8 @@ def _first_clashes(orders: DataFrame, versions: DataFrame, stored: DataFrame, ne
     dishes = versions.selectExpr(
         "menu_id", "position as version", "lower(allergen_category) as category", "lower(ingredients) as contents"
     )
-    asked = lookup(orders.select("user_id", "menu_id", "version").distinct(), held, "user_id", "inner")
+    asked = sieved(orders.select("user_id", "menu_id", "version"), held, "user_id").distinct()
+    asked = lookup(asked, held.hint("merge"), "user_id", "inner")
     return (
         lookup(asked, dishes, ["menu_id", "version"], "inner")
         .where(contains_pattern("allergy_text", "category") | contains_pattern("contents", "allergy_text"))
@@ -108,15 +123,23 @@ def _first_clashes(orders: DataFrame, versions: DataFrame, stored: DataFrame, ne
 def _calories_by_epoch(orders: DataFrame, versions: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
     """What meals count in each epoch in which their user orders for that day.
 
-    Returns the `scheduled_kcal` of the stored meals per day and epoch, and the `later_kcal` of each order.
+    Returns, by the `position` of each order, the `scheduled_kcal` of its day's stored meals, and its `later_kcal`.
+    A day without stored meals whose orders share one epoch has neither, and takes no part in the joins.
     """
     orders = orders.where(ACCEPTED)
-    epochs = orders.groupBy(*_DAY, "epoch").agg(F.min("position").alias("position"))
-    stored = scheduled_orders(tables).groupBy(*_DAY, "menu_id").agg(F.sum("portions").alias("portions"))
+    stored, spanning = materialize_all(
+        stored_meals=scheduled_orders(tables).groupBy(*_DAY, "menu_id").agg(F.sum("portions").alias("portions")),
+        spanning_days=orders.groupBy(*_DAY).agg(F.expr("min(epoch) < max(epoch) as spans")).where("spans"),
+    )
+    orders = sieved(orders, stored.select(*_DAY).union(spanning.select(*_DAY)), *_DAY)
+    orders = materialize(orders.select(*stored.columns, "position", "epoch"), "recounted_orders")
+    epochs = orders.groupBy(*_DAY, "epoch").agg(F.min("position").alias("position")).hint("merge")
     asked = orders.selectExpr(*stored.columns, "position as ticket", "epoch as own_epoch")
     meals = lookup(union_all([stored, asked]), epochs, _DAY, "inner").where("ticket is null or own_epoch < epoch")
-    meals = _with_version(meals, versions).withColumn("order_kcal", F.try_multiply("kcal", "portions"))
-    meals = materialize(meals, "meals")
-    scheduled = meals.where("ticket is null").groupBy(*_DAY, "epoch").agg(F.sum("order_kcal").alias("scheduled_kcal"))
+    meals = _with_version(materialize(meals.drop("own_epoch"), "meals"), versions)
+    order_kcal = F.try_multiply("kcal", "portions").alias("order_kcal")
+    meals = materialize(meals.select(*_DAY, "epoch", "ticket", order_kcal), "meals")
+    days = meals.where("ticket is null").groupBy(*_DAY, "epoch").agg(F.sum("order_kcal").alias("kcal"))
+    scheduled = _per_order(orders, days, [*_DAY, "epoch"], "scheduled_kcal", "kcal")
     later = meals.where("ticket is not null").groupBy(F.col("ticket").alias("position"))
     return scheduled, later.agg(F.collect_list(F.struct("epoch", "order_kcal")).alias("later_kcal"))
