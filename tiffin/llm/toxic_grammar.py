@@ -7,7 +7,6 @@ It reads the class of each word of a sentence. Where a word is abusive it writes
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 from tiffin.llm.transducers import Arc, Transducer
 
@@ -105,8 +104,17 @@ def _reported_speech(state: str, symbol: str) -> Iterator[Arc]:
         yield Arc(symbol, state)
 
 
-@cache
+# A function under `functools.cache` is pickled by name, which executors without this package cannot import.
+_composed: list[Transducer] = []
+
+
 def abuse_grammar() -> Transducer:
+    if not _composed:
+        _composed.append(_compose())
+    return _composed[0]
+
+
+def _compose() -> Transducer:
     grammar = Transducer.of(_insult, CLASSES, _IDLE, lambda state: True)
     for rules in (_threat, _target, _negation, _reported_speech):
         grammar = grammar.then(Transducer.of(rules, grammar.outputs(), _IDLE, lambda state: state != _TARGET_OWED))
