@@ -1,12 +1,17 @@
 """Large inputs stay off the driver, and rows are shuffled and stored no more often than a result needs."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.canteen import YESTERDAY, at, canteen, order, requests, rows
+from tests.canteen import TODAY, YESTERDAY, at, canteen, order, requests, rows
 from tests.support import assert_rows, write_tables
-from tiffin.model import DELIVERED
+from tiffin.model import DELIVERED, IN_TRANSIT
 from tiffin.operators import amendments, answers, booking, conversions
 from tiffin.operators.logs import requests_of
+from tiffin.operators.rows import BOOKING_TABLES, from_known_keys, last_keys
 from tiffin.plans import admission, joins, matching
 from tiffin.sources import scratch
 from tiffin.sources.releases import Publisher, load_tables
@@ -35,6 +40,33 @@ def stored(spark, monkeypatch):
     return lambda wanted: [spark.read.parquet(path) for label, path in paths if label == wanted]
 
 
+@pytest.fixture
+def readers(monkeypatch):
+    """Gives, by input table, the number of tables so far that were written straight from it."""
+    read, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        read.extend({Path(file).stem for file in writer._df.inputFiles()})
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return lambda: Counter(read)
+
+
+def untidy_history(**replacements):
+    """The canteen with courier 1 out today, and with made-up faults: nulls, orphans and a delivery stored twice.
+
+    The largest keys, 70, 80 and 90, belong to rows that have nothing to do with today.
+    """
+    tables = canteen(**replacements)
+    tables["allergies"] += rows("allergies", (2, 1, None), (3, None, "chicken"))
+    tables["meal_orders"] += rows("meal_orders", (2, 1, 1, "malam", 1, at("00:00"), 35000), (70,), (None, 2))
+    tables["schedules"] += rows("schedules", (2, 2, 1, 1, None, TODAY), (3, 999, 1, 1, None, TODAY), (80,), (None,))
+    trips = (2, 2, 1, IN_TRANSIT), (2, 2, 1, IN_TRANSIT), (90, 999, 2, IN_TRANSIT), (None, None, None, IN_TRANSIT)
+    tables["deliveries"] += rows("deliveries", *trips)
+    return tables
+
+
 def long_history(**replacements):
     """The canteen, where user 2 also had 500 meals delivered yesterday."""
     tables, keys = canteen(**replacements), range(2, 502)
@@ -100,3 +132,38 @@ def test_only_the_days_that_a_change_of_calories_divides_are_counted_again(spark
     decisions = changes.append[booking.ORDER_OUTCOMES].select("request_id", "reject_code")
     assert_rows(decisions, enumerate([None, "CALORIE_CAP", *["NOT_SUBSCRIBED"] * 50], 1))
     assert [orders.count() for orders in stored("recounted_orders")] == [2]
+
+
+def test_answers_share_their_lookups_and_store_no_recommendation_twice(spark, tmp_path, readers, stored):
+    calls = requests(order(), {"kind": "confirm", "schedule_id": 1}, {"kind": "recommend", "user_id": 1})
+    publisher = Publisher(spark, write_tables(tmp_path, canteen(requests=calls)))
+    publisher.commit("answers", answers.answer_requests(publisher.tables, publisher.tables["requests"]))
+    assert [readers()[table] for table in ("requests", "allergies", "deliveries")] == [4, 1, 4]
+    assert not any("request_id" in dishes.columns for dishes in stored("dishes"))
+
+
+def test_answers_on_an_untidy_history_and_log(spark, tmp_path):
+    asks = [{"kind": kind, "user_id": user_id} for user_id in (1, None) for kind in ("recommend", "receipt")]
+    calls = requests({"kind": "confirm", "schedule_id": 2}, order(), *asks, {"kind": "confirm"}, {"kind": None})
+    tables = load_tables(spark, write_tables(tmp_path, untidy_history(requests=calls * 2)))
+    added = answers.answer_requests(tables, tables["requests"]).append
+    outcomes = [
+        (1, "confirm", None, None, 2, None, None),
+        (2, "order", None, None, 35000, 81, 1),
+        (3, "recommend", None, 2, 799, None, None),
+        (4, "receipt", None, 3, 105000, None, None),
+        (5, "recommend", "NO_TARGET", None, None, None, None),
+        (6, "receipt", "USER_NOT_FOUND", None, None, None, None),
+        (7, "confirm", "SCHEDULE_NOT_FOUND", None, None, None, None),
+    ]
+    assert_rows(added[answers.REQUEST_OUTCOMES], outcomes)
+    assert_rows(added[answers.RECOMMENDED_DISHES].select("request_id", "menu_id"), [(3, 1), (3, 4)])
+    assert_rows(added[booking.ORDER_OUTCOMES].select("order_id", "schedule_id", "delivery_id"), [(71, 81, 91)])
+
+
+@pytest.mark.parametrize(("known", "left"), [([(7, 501, None), (500, 1, None)], [2, 1, 501]), ([], [501] * 3)])
+def test_the_last_keys_are_sought_only_from_the_known_ones_on(spark, tmp_path, known, left):
+    tables = load_tables(spark, write_tables(tmp_path, long_history()))
+    tails = from_known_keys(tables, spark.createDataFrame(known, "order_id long, schedule_id long, delivery_id long"))
+    assert [tails[table].count() for table in BOOKING_TABLES] == left
+    assert_rows(last_keys(tails), [(501, 501, 501)])

@@ -13,24 +13,27 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.labels import ACCEPTED, IS_BROWSING, IS_DELIVERED, blank_if_rejected, first_label
 from tiffin.model import Changes, Tables
-from tiffin.operators.booking import ORDER_OUTCOMES, process_in_turn, with_target_in_force
+from tiffin.operators.allergens import blocked_dishes
+from tiffin.operators.booking import ORDER_OUTCOMES, process_in_turn, with_history_for, with_target_in_force
 from tiffin.operators.deliveries import CONFIRM_OUTCOMES
+from tiffin.operators.derived import with_precomputed
 from tiffin.operators.finance import priced_dishes
-from tiffin.operators.intake import day_facts, with_analysis, with_remaining_kcal
+from tiffin.operators.intake import daily_calories, day_facts, with_analysis, with_remaining_kcal
 from tiffin.operators.logs import BY_TIME, requests_of, unanswered
 from tiffin.operators.menus import suitable_dishes
 from tiffin.operators.targets import TARGET_OUTCOMES
 from tiffin.operators.trips import scheduled_orders
 from tiffin.plans.joins import lookup, sieved, union_all
-from tiffin.plans.ordering import interleaved, totals_as_of, totals_before
+from tiffin.plans.ordering import interleaved, sequenced, totals_as_of, totals_before
 from tiffin.session import side_by_side
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize, materialize_all
 
 REQUEST_OUTCOMES = "request_outcomes"
 RECEIPT_LINES, RECAP_LINES = "receipt_lines", "recap_lines"
 RECOMMENDED_DISHES, FULFILMENT_ANSWERS = "recommended_dishes", "fulfilment_answers"
 
 _FIGURES = ("line_count", "amount", "schedule_id", "courier_id")
+_QUESTIONS = ("receipt", "recap", "recommend", "fulfilment")
 
 
 def answer_requests(tables: Tables, log: DataFrame) -> Changes:
@@ -38,14 +41,19 @@ def answer_requests(tables: Tables, log: DataFrame) -> Changes:
 
     A receipt or recap line is recorded once, with the first request that shows it; later ones show it too.
     """
-    changing = (requests_of(log, kind) for kind in ("order", "confirm", "target"))
-    served = process_in_turn(tables, *changing, confirm_new_schedules=True)
+    to_book, to_confirm, to_renew = (requests_of(log, kind) for kind in ("order", "confirm", "target"))
+    questions = unanswered(log, tables, REQUEST_OUTCOMES).where(F.col("kind").isin(*_QUESTIONS))
+    # Several steps use each of these, and would otherwise go back to the whole log or history.
+    to_confirm, questions = materialize_all(to_confirm=to_confirm, questions=questions)
+    tables = with_precomputed(tables, blocked_dishes)
+    for_booking = with_history_for(tables, to_book, daily_calories)
+    served = process_in_turn(for_booking, to_book, to_confirm, to_renew, confirm_new_schedules=True)
     orders, confirmations, targets = map(served.append.get, (ORDER_OUTCOMES, CONFIRM_OUTCOMES, TARGET_OUTCOMES))
-    booked, log = orders.where(ACCEPTED), unanswered(log, tables, REQUEST_OUTCOMES)
+    booked = orders.where(ACCEPTED)
     (receipts, receipt_lines), (recaps, recap_lines), (days, dishes) = side_by_side(
-        lambda: _receipts(tables, requests_of(log, "receipt"), booked, confirmations.where(ACCEPTED)),
-        lambda: _recaps(tables, requests_of(log, "recap"), booked),
-        lambda: _days(tables, log, booked, targets),
+        lambda: _receipts(tables, requests_of(questions, "receipt"), booked, confirmations.where(ACCEPTED)),
+        lambda: _recaps(tables, requests_of(questions, "recap"), booked),
+        lambda: _days(tables, questions, booked, targets),
     )
     counted_days = days.join(dishes.groupBy("request_id").count(), "request_id", "left")
     figures = [
@@ -76,8 +84,8 @@ def _ledger(
     Returns the `requests` with the `sums` over the entries there were by then, and the entries under the keys that
     are `shown`, with the columns of `shown` and the `request_id` of the first request that saw them.
     """
-    asked, added = interleaved(BY_TIME, requests.withColumn("asks", F.lit(1)), added)
-    timeline = union_all([asked.drop("requested_at"), added.drop(*BY_TIME)]).withColumn("account", F.struct(key))
+    timeline = sequenced(union_all([requests.withColumn("asks", F.lit(1)), added]), BY_TIME).drop("requested_at")
+    timeline = timeline.withColumns({"request_id": F.expr("if(asks = 1, request_id, null)"), "account": F.struct(key)})
     timeline = totals_before(timeline, ["account"], turn="asks", **sums).drop("account", "position")
     timeline = materialize(timeline.withColumns({name: F.expr(f"{name} * asks") for name in sums}), "ledger")
     opening = stored.groupBy(key).agg(*(F.expr(f"sum({value}) as stored_{name}") for name, value in sums.items()))
@@ -86,7 +94,8 @@ def _ledger(
     turns = timeline.where("asks = 1").select(key, "turn", "request_id")
     # Stored entries all go to their key's first request, so they need not meet the others.
     firsts = materialize(lookup(turns.where("turn = 0").drop("turn"), shown, key, "inner"), "first_requests")
-    later = lookup(timeline.where("asks is null").select(*stored.columns, "turn"), shown, key, "inner")
+    later = timeline.where("asks is null").select(*stored.columns, "turn")
+    later = lookup(later, firsts.drop("request_id"), key, "inner")
     later = lookup(later, turns.hint("merge"), [key, "turn"], "inner").drop("turn")
     return answered, lookup(stored, firsts, key, "inner").unionByName(later)
 
@@ -132,7 +141,10 @@ def _recaps(tables: Tables, requests: DataFrame, booked: DataFrame) -> tuple[Dat
 
 
 def _days(tables: Tables, log: DataFrame, booked: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The calories left at each recommendation or fulfilment request, and the dishes to recommend."""
+    """The calories left at each recommendation or fulfilment request, and the dishes to recommend.
+
+    The dishes can be as many as requests times the catalogue. Pairing them costs less than storing and reading them.
+    """
     asked = union_all(requests_of(log, kind).withColumn("kind", F.lit(kind)) for kind in ("recommend", "fulfilment"))
     asked = asked.withColumn("for_date", F.expr("if(kind = 'recommend', to_date(requested_at), for_date)"))
     meals = booked.selectExpr(*BY_TIME, "user_id", "delivery_date as for_date", "menu_id", "portions")
@@ -142,5 +154,6 @@ def _days(tables: Tables, log: DataFrame, booked: DataFrame, targets: DataFrame)
     facts = totals_as_of(materialize(facts, "days"), meals, ["user_id", "for_date"], booked_kcal="kcal * portions")
     facts = facts.withColumn("scheduled_kcal", F.expr("scheduled_kcal + booked_kcal")).drop("booked_kcal", "position")
     days = materialize(with_remaining_kcal(facts), "days")
-    dishes = suitable_dishes(tables, days.where("kind = 'recommend'"))
-    return days, materialize(dishes.select("request_id", "menu_id", "menu_name", "kcal", "price"), "dishes")
+    budget = ["request_id", "reject_code", "user_id", "user_name", "remaining_kcal"]
+    dishes = suitable_dishes(tables, days.where("kind = 'recommend'").select(*budget))
+    return days, dishes.select("request_id", "menu_id", "menu_name", "kcal", "price")

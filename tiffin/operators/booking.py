@@ -25,13 +25,14 @@ from tiffin.operators.intake import daily_calories
 from tiffin.operators.logs import BY_TIME, REQUEST_ARGUMENTS, unanswered
 from tiffin.operators.orders import near_orders, order_facts, profiles
 from tiffin.operators.rationing import admit_orders
-from tiffin.operators.rows import BOOKING_TABLES, as_rows_of, last_keys, next_key
+from tiffin.operators.rows import BOOKING_TABLES, as_rows_of, from_known_keys, last_keys, next_key
 from tiffin.operators.stock import deduct_stock, dish_needs
 from tiffin.operators.targets import TARGET_OUTCOMES, upsert_targets
+from tiffin.operators.trips import open_trips
 from tiffin.plans.joins import lookup, scalar, union_all
 from tiffin.plans.ordering import interleaved, numbered, sequenced
 from tiffin.session import side_by_side
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import materialize, materialize_all
 
 ORDER_OUTCOMES = "order_outcomes"
 
@@ -46,6 +47,23 @@ def record_orders(tables: Tables, orders: DataFrame) -> Changes:
     )
 
 
+def with_history_for(tables: Tables, requests: DataFrame, meals: Derivation) -> Tables:
+    """Store what order `requests` need of past bookings: the `meals` and `open_trips` of their dates, and `last_keys`.
+
+    The orders and trips found on those dates show where the search for the last keys can start.
+    """
+    nearby = near_orders(tables, requests)
+    orders, trips = materialize_all(
+        near_orders=nearby["meal_orders"].select("order_id", "user_id", "menu_id", "portions"),
+        open_trips=open_trips(nearby),
+    )
+    stored = side_by_side(
+        lambda: precompute(ChainMap({"meal_orders": orders}, nearby), meals),
+        lambda: precompute(from_known_keys(tables, union_all([orders, trips])), last_keys),
+    )
+    return ChainMap({"open_trips": trips}, *stored, tables)
+
+
 def prepared_for(tables: Tables, requests: DataFrame, *undated: Derivation) -> Tables:
     """The tables cut to the dates of `requests`, with what admission looks up, and any `undated` lookups, stored."""
     whole, nearby = side_by_side(

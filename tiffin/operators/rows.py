@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ def last_keys(tables: Tables) -> DataFrame:
     return keys.selectExpr(*(f"coalesce(max({key}), 0) as {key}" for key in keys.columns))
 
 
+def from_known_keys(tables: Tables, known: DataFrame) -> Tables:
+    """`tables` with the same `last_keys`, but without the rows below a key that is `known` to be stored.
+
+    Keys count up, so Parquet statistics then let the search for the largest skip most of a long history.
+    """
+    floors = known.select(*(F.max(key_of(table)).alias(table) for table in BOOKING_TABLES)).first().asDict()
+    tails = {name: tables[name].where(F.col(key_of(name)) >= key) for name, key in floors.items() if key is not None}
+    return ChainMap(tails, tables)
+
+
 def next_key(tables: Tables, table: str, number: str) -> Column:
     """The key of the new row with this `number`, counting on from the largest stored key. Gaps are not reused."""
     return scalar(last_keys(tables), "struct(*)")[key_of(table)] + F.expr(number)
