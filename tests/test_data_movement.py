@@ -167,3 +167,30 @@ def test_the_last_keys_are_sought_only_from_the_known_ones_on(spark, tmp_path, k
     tails = from_known_keys(tables, spark.createDataFrame(known, "order_id long, schedule_id long, delivery_id long"))
     assert [tails[table].count() for table in BOOKING_TABLES] == left
     assert_rows(last_keys(tails), [(501, 501, 501)])
+
+
+def richer_chicken(clock):
+    edit = {"edit_id": 1, "edited_at": at(clock), "table_name": "menus", "kind": "update", "menu_id": 1}
+    return edit | {"payload": '{"kcal": 600}'}
+
+
+def test_orders_among_edits_read_past_orders_once_and_edits_on_their_own(spark, tmp_path, readers, stored):
+    given = canteen(requests=requests(order(), order()), edits=[richer_chicken("02:00")])
+    tables = load_tables(spark, write_tables(tmp_path, given))
+    amendments.admit_orders_with_edits(tables, requests_of(tables["requests"], "order"), tables["edits"])
+    # The second reader seeks the last key.
+    assert readers()["meal_orders"] == 2
+    assert stored("daily_calories") == []
+    assert [edits.count() for edits in stored("edits_in_force")] == [1]
+
+
+def test_orders_among_edits_on_an_untidy_history_and_log(spark, tmp_path):
+    calls = requests(order(requested_at=at("01:00")), order(), order(user_id=None), order(menu_id=None))
+    faulty = [{"edit_id": 2, "menu_id": None}, {"edit_id": 3, "payload": None}]
+    edits = [richer_chicken("02:00"), *(richer_chicken("00:30") | fault for fault in faulty)]
+    tables = load_tables(spark, write_tables(tmp_path, untidy_history(requests=calls * 2, edits=edits * 2)))
+    changes = amendments.admit_orders_with_edits(tables, requests_of(tables["requests"], "order"), tables["edits"])
+    outcomes = changes.append[booking.ORDER_OUTCOMES]
+    codes = [None, "CALORIE_CAP", "NO_TARGET", "MENU_NOT_FOUND"]
+    assert_rows(outcomes.select("request_id", "reject_code"), enumerate(codes, 1))
+    assert_rows(outcomes.select("order_id", "schedule_id", "delivery_id", "courier_id").dropna(), [(71, 81, 91, 2)])

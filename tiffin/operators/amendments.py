@@ -6,15 +6,19 @@ each order looks up the latest change before it. Nothing is replayed.
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.labels import ACCEPTED, IS_SUBSCRIBED
 from tiffin.functions.text import contains_pattern
 from tiffin.model import Changes, Tables
-from tiffin.operators.booking import ORDER_OUTCOMES, admit_and_book, prepared_for
+from tiffin.operators.booking import ORDER_OUTCOMES, admit_and_book, prepared_for, with_history_for
 from tiffin.operators.couriers import with_free_count
+from tiffin.operators.derived import derived
 from tiffin.operators.inserts import INSERT_OUTCOMES, append_rows
+from tiffin.operators.intake import daily_calories
 from tiffin.operators.logs import unanswered
 from tiffin.operators.orders import price_orders, standings
 from tiffin.operators.trips import scheduled_orders
@@ -22,7 +26,7 @@ from tiffin.operators.updates import apply_updates, outcomes_table
 from tiffin.plans.joins import lookup, sieved, union_all
 from tiffin.plans.ordering import interleaved, latest_as_of, latest_before, totals_as_of
 from tiffin.session import side_by_side
-from tiffin.sources.scratch import materialize, materialize_all
+from tiffin.sources.scratch import materialize
 
 _DISH = ("price", "kcal", "allergen_category", "ingredients")
 _DAY = ["user_id", "delivery_date"]
@@ -40,12 +44,11 @@ def admit_orders_with_edits(tables: Tables, requests: DataFrame, log: DataFrame)
         lambda: apply_updates(tables, log, "users"),
         lambda: apply_updates(tables, log, "menus"),
         lambda: append_rows(tables, log, ["allergies"]),
-        lambda: prepared_for(tables, requests, standings),
+        lambda: _prepared(tables, requests),
     )
     inserted = allergies.append[INSERT_OUTCOMES].withColumnRenamed("row_id", "allergy_id")
     orders = unanswered(requests, tables, ORDER_OUTCOMES)
-    orders, statuses, dish_edits, new_allergies = interleaved(
-        ["moment", "request_id", "edit_id"],
+    orders, statuses, dish_edits, new_allergies = _on_one_timeline(
         orders.withColumn("moment", F.col("requested_at")),
         _in_force(users.append[outcomes_table("users")].where("values.status is not null"), "user_id", "values.status"),
         _in_force(menus.append[outcomes_table("menus")], "menu_id", "values", "named"),
@@ -68,6 +71,29 @@ def admit_orders_with_edits(tables: Tables, requests: DataFrame, log: DataFrame)
     return users | menus | allergies | admit_and_book(nearby, materialize(facts, "queue"))
 
 
+@derived
+def stored_meals(tables: Tables) -> DataFrame:
+    """The `portions` of each dish that a user has scheduled for a delivery date."""
+    return scheduled_orders(tables).groupBy(*_DAY, "menu_id").agg(F.sum("portions").alias("portions"))
+
+
+def _prepared(tables: Tables, requests: DataFrame) -> Tables:
+    """The tables `prepared_for` order requests, with the `stored_meals` of their dates."""
+    days = materialize(requests.selectExpr("to_date(requested_at) as requested_at").distinct(), "request_days")
+    # Calories are counted by epoch here. Given as a plan, the unused totals at stored calories are never computed.
+    totals = {"daily_calories": daily_calories(tables)}
+    return prepared_for(ChainMap(totals, with_history_for(tables, days, stored_meals)), days, standings)
+
+
+def _on_one_timeline(orders: DataFrame, *edits: DataFrame) -> list[DataFrame]:
+    """The frames `interleaved` by `moment`. The edits are stored apart, so that reading them scans no orders."""
+    tagged = union_all(rows.withColumn("source", F.lit(at)) for at, rows in enumerate(edits))
+    orders, tagged = interleaved(["moment", "request_id", "edit_id"], orders, tagged)
+    tagged = materialize(tagged, "edits_in_force")
+    placed = (tagged.where(f"source = {at}").select(*rows.columns, "position") for at, rows in enumerate(edits))
+    return [orders, *placed]
+
+
 def _in_force(outcomes: DataFrame, *columns: str) -> DataFrame:
     return outcomes.where(ACCEPTED).selectExpr("edited_at as moment", "edit_id", *columns)
 
@@ -127,10 +153,8 @@ def _calories_by_epoch(orders: DataFrame, versions: DataFrame, tables: Tables) -
     A day without stored meals whose orders share one epoch has neither, and takes no part in the joins.
     """
     orders = orders.where(ACCEPTED)
-    stored, spanning = materialize_all(
-        stored_meals=scheduled_orders(tables).groupBy(*_DAY, "menu_id").agg(F.sum("portions").alias("portions")),
-        spanning_days=orders.groupBy(*_DAY).agg(F.expr("min(epoch) < max(epoch) as spans")).where("spans"),
-    )
+    spanning = orders.groupBy(*_DAY).agg(F.expr("min(epoch) < max(epoch) as spans")).where("spans")
+    stored, spanning = stored_meals(tables), materialize(spanning, "spanning_days")
     orders = sieved(orders, stored.select(*_DAY).union(spanning.select(*_DAY)), *_DAY)
     orders = materialize(orders.select(*stored.columns, "position", "epoch"), "recounted_orders")
     epochs = orders.groupBy(*_DAY, "epoch").agg(F.min("position").alias("position")).hint("merge")
