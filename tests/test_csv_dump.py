@@ -2,13 +2,17 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_rows, session_settings
-from tiffin.model import schema_of
+from tests.canteen import canteen
+from tests.support import assert_rows, rows_of, session_settings, write_tables
+from tiffin.jobs import loading
+from tiffin.model import STORED_TABLES, schema_of
 from tiffin.sources.csv_dump import read_dump, write_dump
+from tiffin.sources.releases import RELEASE_FOLDER, load_tables
 
 PIECES = [*'"\\,\n\r\t\0 #%\'', '""', "\\N", "%0A", "%25", "null", "\x1a", "\x85", "\u2028", "\ufeff", "é", "😀"]
 
@@ -36,3 +40,38 @@ def test_a_damaged_dump_is_refused(spark, tmp_path, text):
     (tmp_path / "part.csv").write_text(text)
     with pytest.raises(Py4JJavaError):
         read_dump(spark, "allergies", str(tmp_path)).collect()
+
+
+def test_a_table_takes_one_pass_into_the_dump_and_one_out_of_it(spark, tmp_path):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        loading.dump_and_reload(spark, write_tables(tmp_path, canteen()))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) == 2 * len(STORED_TABLES)
+
+
+def test_empty_tables_and_null_or_repeated_rows_are_counted_and_reloaded(spark, tmp_path):
+    allergies = [{}, {"allergy_id": 1, "user_id": 1, "allergy": ""}] * 2
+    given = write_tables(tmp_path / "in", canteen(allergies=allergies, recipes=[]))
+    digest = loading.dump_and_reload(spark, given, str(tmp_path / "out"))
+    assert_rows(digest.select("user_id", "empty_allergies"), [(1, 2), (2, 0)])
+    for table in ("allergies", "recipes"):
+        assert_rows(load_tables(spark, str(tmp_path / "out"))[table], rows_of(load_tables(spark, given)[table]))
+
+
+@pytest.mark.parametrize("left", [0, 3])
+def test_a_dump_that_lost_rows_is_not_published(spark, tmp_path, monkeypatch, left):
+    def write_and_cut(rows, folder):
+        write_dump(rows, folder)
+        if folder.endswith("/menus"):
+            (part,) = Path(folder.removeprefix("file:")).glob("*.csv")
+            cut = part.rename(part.with_name("cut.csv"))
+            cut.write_text("".join(cut.read_text().splitlines(keepends=True)[: 1 + left]))
+
+    monkeypatch.setattr(loading, "write_dump", write_and_cut)
+    with pytest.raises(RuntimeError, match=f"the dump of menus has {left} rows instead of 4"):
+        loading.dump_and_reload(spark, write_tables(tmp_path / "in", canteen()), str(tmp_path / "out"))
+    assert not (tmp_path / "out" / RELEASE_FOLDER).exists()

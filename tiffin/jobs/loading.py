dump_and_reload: count rows while writing them

Symptom: dump_and_reload read every table twice and every CSV dump twice, once each only to compare row counts.
Evidence: On ten times sf0.1 the counts took 20 of 44 scans, 40 of 66 stages and 14.7M of the 34.3M rows read.
Fix: Observe both counts on the writes that already pass over the rows. A mismatch still raises the same error before the release becomes visible, though now after its Parquet files are written.
Effect: at 1 GB of input CPU 691 -> 646 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 5.29 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2650 -> 2679 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 56.12 -> 31.78 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 290 -> 290 MB; with hot keys, at 1 GB of input CPU 626 -> 658 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 9.29 -> 5.25 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 116 -> 116 MB.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.model import LOGS, STORED_TABLES, Changes, Tables, schema_of
 from tiffin.operators import integrity, migration, quarantine
@@ -14,7 +15,7 @@ from tiffin.session import concurrently
 from tiffin.sources import indonesian
 from tiffin.sources.csv_dump import read_dump, write_dump
 from tiffin.sources.files import Location
-from tiffin.sources.releases import Publisher, load_tables
+from tiffin.sources.releases import CountingPublisher, Publisher, load_tables
 from tiffin.sources.scratch import scratch_path, scratch_scope
 
 
@@ -39,17 +40,21 @@ def dump_and_reload(spark: SparkSession, input_dir: str, output_dir: str | None
     """Dump the stored tables as CSV and publish them anew from those files alone, which proves the dump restorable.
 
     The dump stays under `_dumps` in the output folder. Returns the reloaded users with a few counts from other tables.
+    Rows are counted on their way into and out of the dump, and nothing is published unless the counts agree.
     """
-    publisher = Publisher(spark, input_dir, output_dir)
-    dump = f"{publisher.folder}/_dumps/{uuid4().hex[:12]}"
+    dumped = {table: Observation() for table in STORED_TABLES}
 
-    def through_csv(table: str) -> DataFrame:
-        write_dump(publisher.tables[table], f"{dump}/{table}")
-        reloaded = read_dump(spark, table, f"{dump}/{table}")
-        expected, found = publisher.tables[table].count(), reloaded.count()
+    def check_count(table: str, found: int) -> None:
+        expected = dumped[table].get["rows"]
         if found != expected:
             raise RuntimeError(f"the dump of {table} has {found} rows instead of {expected}")
-        return reloaded
+
+    publisher = CountingPublisher(spark, input_dir, output_dir, check_count)
+    dump = f"{publisher.folder}/_dumps/{uuid4().hex[:12]}"
+
+    def through_csv(table: str) -> DataFrame:
+        write_dump(publisher.tables[table].observe(dumped[table], F.count("*").alias("rows")), f"{dump}/{table}")
+        return read_dump(spark, table, f"{dump}/{table}")
 
     reloaded = concurrently(through_csv, STORED_TABLES)
     return integrity.user_digest(publisher.commit("reload", Changes(replace=reloaded)))

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.model import LOGS, STORED_TABLES, Changes, key_of, schema_of
@@ -197,3 +197,17 @@ class Publisher:
         folder = f"{self.folder}/{table}/{self._number + 1:08d}-{uuid4().hex[:12]}"
         rows.write.parquet(folder, partitionBy=partition_by)
         return folder
+
+
+class CountingPublisher(Publisher):
+    """Counts rows while it writes them, and calls `check(table, count)`. If that raises, nothing is published."""
+
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None, check: Callable[[str, int], None]):
+        super().__init__(spark, input_dir, output_dir)
+        self._check = check
+
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        written = Observation()
+        folder = super()._write(table, rows.observe(written, F.count("*").alias("rows")), partition_by)
+        self._check(table, written.get["rows"])
+        return folder
